@@ -3,13 +3,13 @@
 Hours are fixed one-hour buckets, so a mean is one partial-then-final hash
 aggregation keyed by station and hour: the hot station's rows spread over
 thousands of hour keys and never pile into one task. Filling empty hours
-builds each station's hour grid from its first and last hour (at most one
-row per hour of the covered span) and left-joins the means to it.
+orders each station's hours (at most one row per hour of its span, however
+many raw readings it has) and emits the missing ones after each present hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sootcast.channels import STATION_CHANNELS
@@ -23,16 +23,32 @@ def hourly_means(clean: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def hour_grid(df: DataFrame, keys: list[str], ts: str = "ts") -> DataFrame:
-    """Every hour from the first to the last ``ts`` of each key group, both included."""
-    bounds = df.groupBy(*keys).agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    return bounds.select(*keys, F.explode(
-        F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias(ts))
+def densify(df: DataFrame, keys: list[str], ts: str = "ts",
+            present_flag: str | None = None) -> DataFrame:
+    """Add an all-null row for every missing hour between a group's first and last.
 
-
-def densify(df: DataFrame, keys: list[str], ts: str = "ts") -> DataFrame:
-    """Add an all-null row for every missing hour between a group's first and last."""
-    return hour_grid(df, keys, ts).join(df, [*keys, ts], "left")
+    One pass: ordered by time within its group, every row emits itself plus the
+    empty hours up to the next present one (``lead``). No grid is joined back,
+    so the input plan runs once. ``present_flag`` names an optional boolean
+    column that is true for input rows and false for added ones.
+    """
+    w = Window.partitionBy(*keys).orderBy(ts)
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    nxt = F.lead(ts).over(w)
+    first_gap = F.timestamp_add("HOUR", F.lit(1), F.col(ts))
+    last_gap = F.timestamp_add("HOUR", F.lit(-1), F.col("_next"))
+    gaps = F.when(F.col("_next") > first_gap, F.sequence(first_gap, last_gap, one_hour))
+    gaps = F.coalesce(gaps, F.array().cast(f"array<{df.schema[ts].dataType.simpleString()}>"))
+    hours = F.concat(F.array(F.struct(F.col(ts).alias("h"), F.lit(True).alias("p"))),
+                     F.transform(gaps, lambda h: F.struct(h.alias("h"), F.lit(False).alias("p"))))
+    values = [c for c in df.columns if c not in keys and c != ts]
+    out = (df.withColumn("_next", nxt)
+           .select(*keys, *values, F.explode(hours).alias("_e")))
+    cols = [*[F.col(k) for k in keys], F.col("_e.h").alias(ts),
+            *[F.when(F.col("_e.p"), F.col(c)).alias(c) for c in values]]
+    if present_flag:
+        cols.append(F.col("_e.p").alias(present_flag))
+    return out.select(*cols)
 
 
 def wide_hourly(clean: DataFrame, keys: list[str] | None = None,

@@ -50,19 +50,21 @@ def filter_time_grid(df: DataFrame, start: str, end: str, step_hours: int = 3,
 
 
 def with_split_bounds(df: DataFrame, train_months: int = 12, val_months: int = 6,
-                      key: str = "station_id") -> DataFrame:
+                      key: str = "station_id", eligible: Column | None = None) -> DataFrame:
     """Add each station's calendar boundaries to its rows.
 
     ``t0`` first hour; train is ``[t0, t0 + train_months)``; with ``a`` the last
     train hour, validation starts at the first instant of the month after ``a``
     and lasts ``val_months``; with ``b`` its last hour, test starts at midnight
     of the day after ``b`` and runs through the station's last hour. Bounds with
-    no defining row are null.
+    no defining row are null. Only ``eligible`` rows (all rows by default)
+    define the bounds, but every row receives them.
     """
     if int(train_months) != train_months or int(val_months) != val_months:
         raise ValueError("month counts must be whole numbers")
     w = Window.partitionBy(key)
-    ts = F.col("ts")
+    ok = F.lit(True) if eligible is None else eligible
+    ts = F.when(ok, F.col("ts"))
     out = (df.withColumn("t0", F.min(ts).over(w))
            .withColumn("last_ts", F.max(ts).over(w))
            .withColumn("train_end", add_months(F.col("t0"), F.lit(int(train_months))))
@@ -95,42 +97,36 @@ def calendar_split(df: DataFrame, train_months: int = 12, val_months: int = 6,
 
 
 def calendar_bounds(df: DataFrame, train_months: int = 12, val_months: int = 6) -> DataFrame:
-    """One row per station with its split boundaries."""
-    b = (df.groupBy("station_id").agg(F.min("ts").alias("t0"), F.max("ts").alias("last_ts"))
-         .withColumn("train_end", add_months(F.col("t0"), F.lit(int(train_months)))))
-    a = (df.join(b.select("station_id", "train_end"), "station_id")
-         .where(F.col("ts") < F.col("train_end")).groupBy("station_id")
-         .agg(F.max("ts").alias("_a")))
-    b = (b.join(a, "station_id", "left")
-         .withColumn("val_start", add_months(month_start(F.col("_a")), F.lit(1)))
-         .withColumn("val_end", add_months(F.col("val_start"), F.lit(int(val_months)))))
-    v = (df.join(b.select("station_id", "val_start", "val_end"), "station_id")
-         .where((F.col("ts") >= F.col("val_start")) & (F.col("ts") < F.col("val_end")))
-         .groupBy("station_id").agg(F.max("ts").alias("_b")))
-    b = (b.join(v, "station_id", "left")
-         .withColumn("test_start", F.timestamp_add("DAY", F.lit(1), day_start(F.col("_b")))))
-    return b.select("station_id", *["t0", "train_end", "val_start", "val_end", "test_start", "last_ts"])
-
-
-def label_with_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Label rows by boundaries computed elsewhere (rows of stations without bounds are unassigned)."""
-    return (df.join(bounds, "station_id", "left").withColumn("split", split_label())
-            .drop(*BOUND_COLUMNS))
+    """One row per station with its split boundaries (reuses the station partitioning)."""
+    b = with_split_bounds(df, train_months, val_months)
+    return b.groupBy("station_id").agg(*[F.first(c).alias(c) for c in BOUND_COLUMNS]).select(
+        "station_id", "t0", "train_end", "val_start", "val_end", "test_start", "last_ts")
+
+
+def label_complete_bounds(df: DataFrame, channels: list[str], train_months: int = 12,
+                          val_months: int = 6) -> DataFrame:
+    """Label every row by the boundaries its station's complete rows define."""
+    complete = F.lit(True)
+    for c in channels:
+        complete = complete & F.col(c).isNotNull()
+    out = with_split_bounds(df, train_months, val_months, eligible=complete)
+    return out.withColumn("split", split_label()).drop(*BOUND_COLUMNS)
 
 
 def missing_report(labelled: DataFrame, channels: list[str] | None = None) -> DataFrame:
     """Missing and valid counts per station, split (and 'all') and channel.
 
-    Counts are taken on the wide rows first, so the per-channel unpivot runs on
-    one row per station and split instead of on every hour.
+    One rollup over the wide rows gives both the per-split and the all-rows
+    counts in a single pass; the per-channel unpivot then runs on one row per
+    station and split instead of on every hour.
     """
     channels = channels or DEFAULT_CHANNELS
-    per_split = labelled.groupBy("station_id", "split").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count(c).alias(c) for c in channels])
-    overall = per_split.groupBy("station_id").agg(
-        F.sum("_n").alias("_n"), *[F.sum(c).alias(c) for c in channels]).withColumn("split", F.lit("all"))
-    both = per_split.unionByName(overall)
-    long = both.unpivot(["station_id", "split", "_n"], channels, "channel", "n_valid")
+    counts = (labelled.rollup("station_id", "split")
+              .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("_n"),
+                   *[F.count(c).alias(c) for c in channels])
+              .where(F.col("_g") < 3)
+              .withColumn("split", F.when(F.col("_g") == 0, F.col("split")).otherwise(F.lit("all"))))
+    long = counts.unpivot(["station_id", "split", "_n"], channels, "channel", "n_valid")
     return long.select("station_id", "split", "channel",
                        (F.col("_n") - F.col("n_valid")).alias("n_missing"),
                        F.col("n_valid").cast("long").alias("n_valid"))

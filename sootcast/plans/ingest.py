@@ -94,9 +94,9 @@ def resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def densify_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly reading means with an explicit null row for every empty hour inside a series."""
     means = resample_mean(spark, data_dir)
-    return (hourly.densify(means, ["station_id", "channel"])
-            .select("station_id", "channel", "ts", "value_mean",
-                    F.col("n_rows").isNotNull().alias("filled")))
+    return (hourly.densify(means.select("station_id", "channel", "ts", "value_mean"),
+                           ["station_id", "channel"], present_flag="filled")
+            .select("station_id", "channel", "ts", "value_mean", "filled"))
 
 
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,7 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     boundaries of the complete rows.
     """
     table = splits.select_channels(station_hourly(spark, data_dir))
-    bounds = splits.calendar_bounds(complete_rows(spark, data_dir))
-    return splits.missing_report(splits.label_with_bounds(table, bounds))
+    return splits.missing_report(splits.label_complete_bounds(table, DEFAULT_CHANNELS))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +126,22 @@ def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("pred_id", "run_id",
                     scaling.inverse(F.col("actual_scaled"), off, sc).alias("actual"),
                     scaling.inverse(F.col("predicted_scaled"), off, sc).alias("predicted"))
+
+
+def row_sequences(spark: SparkSession, data_dir: str, length: int = 2, label: str = "next") -> DataFrame:
+    """Windows of consecutive standardised rows per station and split, gaps ignored."""
+    from sootcast.operators.sequences import row_sequences as build
+    return build(scaled_rows(spark, data_dir), length, label)
+
+
+def time_sequences(spark: SparkSession, data_dir: str, length: int = 6, horizon: int = 0) -> DataFrame:
+    """Complete gap-aware lookback windows of standardised rows per station and split."""
+    from sootcast.operators.sequences import time_sequences as build
+    return build(scaled_rows(spark, data_dir), length, horizon)
+
+
+def autoregressive_sequences(spark: SparkSession, data_dir: str, length: int = 6,
+                             horizon: int = 1) -> DataFrame:
+    """Time windows whose steps also carry the target's own history as the first feature."""
+    from sootcast.operators.sequences import time_sequences as build
+    return build(scaled_rows(spark, data_dir), length, horizon, autoregressive=True)

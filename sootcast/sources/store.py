@@ -56,3 +56,67 @@ def read_station_table(spark: SparkSession, path: str, station: int | None = Non
     if station is not None:
         df = df.where(F.col("station_id") == F.lit(station).cast("long"))
     return df.select(*STATION_TABLE_SCHEMA.fieldNames())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:  # no files under the path yet
+        return False
+
+
+def upsert_rows(spark: SparkSession, new: DataFrame, path: str, key: list[str],
+                buckets: int = 16) -> DataFrame:
+    """Insert or replace rows of a stored table by key, rewriting only touched buckets.
+
+    The table is partitioned by a hash bucket of the key. Rows of the touched
+    buckets whose key is not in ``new`` are kept, the rest replaced; the
+    merged buckets are checkpointed (cutting the read of the files about to be
+    replaced) and written with dynamic partition overwrite. Untouched buckets
+    are never rewritten, and rerunning with the same rows gives the same table.
+    """
+    new = new.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
+    if table_exists(spark, path):
+        old = spark.read.parquet(path).select(*new.columns)
+        touched = new.select("_bucket").distinct()
+        kept = (old.join(touched, "_bucket", "left_semi")
+                .join(new.select(*key), key, "left_anti"))
+        merged = kept.unionByName(new)
+    else:
+        merged = new
+    merged = merged.checkpoint()
+    (merged.repartition("_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
+    return spark.read.parquet(path).drop("_bucket")
+
+
+def commit_version(spark: SparkSession, root: str, tables: dict) -> str:
+    """Write a set of tables as one new version and commit it atomically.
+
+    ``tables`` maps a name to ``(DataFrame, partition columns)``. Every table of
+    the version is written first; the version becomes visible only when its
+    row is appended to the commit log, so readers never see half a run and a
+    rerun never disturbs the version being read.
+    """
+    import time
+    import uuid
+
+    version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    base = f"{root}/v_{version}"
+    for name, (df, parts) in tables.items():
+        writer = df.write.mode("error")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(f"{base}/{name}")
+    (spark.createDataFrame([(version,)], "version string")
+     .write.mode("append").parquet(f"{root}/_commits"))
+    return base
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """Folder of the last committed version under ``root``."""
+    v = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()[0]
+    if v is None:
+        raise ValueError(f"nothing committed under {root}")
+    return f"{root}/v_{v}"
