@@ -1,0 +1,416 @@
+"""Small NumPy learners that run inside one Spark task on one station's rows.
+
+A station's model input holds at most one row per hour of its span (a few
+thousand to ~17,500 rows), so each fit is a bounded in-task computation; Spark
+spreads the stations over the cluster. Every learner has ``fit(X, y, w)`` and
+``predict(X)``, with ``w`` optional row weights.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _weights(w, n):
+    return np.ones(n) if w is None else np.asarray(w, float)
+
+
+class HistTree:
+    """Squared-error regression tree grown level by level on binned features.
+
+    Split search uses per-bin weight and label sums gathered with ``bincount``
+    for all nodes of a level at once; leaves predict the weighted mean label.
+    """
+
+    def __init__(self, max_depth=5, min_leaf=1, n_bins=64, edges=None):
+        self.max_depth, self.min_leaf, self.n_bins, self.edges = max_depth, min_leaf, n_bins, edges
+
+    @staticmethod
+    def bin_edges(X, n_bins=64):
+        qs = np.linspace(0, 1, n_bins + 1)[1:-1]
+        return [np.unique(np.quantile(X[:, f], qs)) for f in range(X.shape[1])]
+
+    def fit(self, X, y, w=None, B=None):
+        X, y = np.asarray(X, float), np.asarray(y, float)
+        n, nf = X.shape
+        w = _weights(w, n)
+        if self.edges is None:
+            self.edges = self.bin_edges(X[w > 0], self.n_bins)
+        if B is None:
+            B = np.column_stack([np.searchsorted(self.edges[f], X[:, f], side="left") for f in range(nf)])
+        feat, thr, left, right = [-1], [0.0], [-1], [-1]
+        wy = w * y
+        value = [wy.sum() / max(w.sum(), 1e-300)]
+        node_of = np.zeros(n, dtype=np.int64)
+        frontier = np.array([0])
+        # row counts for the minimum leaf size: bootstrap counts, or rows with weight
+        cnt = w if np.allclose(w, np.round(w)) else (w > 0).astype(float)
+        for _ in range(self.max_depth):
+            k = len(frontier)
+            if k == 0:
+                break
+            loc = np.full(len(feat), -1)
+            loc[frontier] = np.arange(k)
+            li = loc[node_of]
+            act = (li >= 0) & (w > 0)
+            best = np.zeros(k)
+            best_f = np.full(k, -1)
+            best_t = np.zeros(k, dtype=np.int64)
+            lia = li[act]
+            for f in range(nf):
+                nb = len(self.edges[f]) + 1
+                idx = lia * nb + B[act, f]
+                W = np.bincount(idx, w[act], k * nb).reshape(k, nb)
+                S = np.bincount(idx, wy[act], k * nb).reshape(k, nb)
+                C = np.bincount(idx, cnt[act], k * nb).reshape(k, nb)
+                cW, cS, cC = W.cumsum(1)[:, :-1], S.cumsum(1)[:, :-1], C.cumsum(1)[:, :-1]
+                tW, tS, tC = W.sum(1)[:, None], S.sum(1)[:, None], C.sum(1)[:, None]
+                rW, rS, rC = tW - cW, tS - cS, tC - cC
+                ok = (cC >= self.min_leaf) & (rC >= self.min_leaf) & (cW > 0) & (rW > 0)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    gain = np.where(ok, cS ** 2 / cW + rS ** 2 / rW - tS ** 2 / tW, 0.0)
+                if gain.shape[1] == 0:
+                    continue
+                t = gain.argmax(1)
+                g = gain[np.arange(k), t]
+                better = g > best + 1e-12 * np.abs(tS[:, 0] ** 2 / np.maximum(tW[:, 0], 1e-300))
+                best = np.where(better, g, best)
+                best_f = np.where(better, f, best_f)
+                best_t = np.where(better, t, best_t)
+            new_frontier = []
+            go_left_all = np.zeros(n, dtype=bool)
+            for j, node in enumerate(frontier):
+                f = best_f[j]
+                if f < 0 or best[j] <= 0:
+                    continue
+                t = best_t[j]
+                members = act & (li == j)
+                go_left = members & (B[:, f] <= t)
+                go_right = members & ~go_left
+                for side in (go_left, go_right):
+                    feat.append(-1), thr.append(0.0), left.append(-1), right.append(-1)
+                    value.append(wy[side].sum() / max(w[side].sum(), 1e-300))
+                lid, rid = len(feat) - 2, len(feat) - 1
+                feat[node], thr[node], left[node], right[node] = f, float(self.edges[f][t]), lid, rid
+                node_of[go_left], node_of[go_right] = lid, rid
+                go_left_all |= go_left
+                new_frontier += [lid, rid]
+            frontier = np.array(new_frontier, dtype=np.int64)
+        self.feat, self.thr = np.array(feat), np.array(thr)
+        self.left, self.right, self.value = np.array(left), np.array(right), np.array(value)
+        return self
+
+    def predict(self, X):
+        X = np.asarray(X, float)
+        node = np.zeros(len(X), dtype=np.int64)
+        rows = np.arange(len(X))
+        for _ in range(self.max_depth):
+            f = self.feat[node]
+            leaf = f < 0
+            go_left = X[rows, np.maximum(f, 0)] <= self.thr[node]
+            node = np.where(leaf, node, np.where(go_left, self.left[node], self.right[node]))
+        return self.value[node]
+
+
+class Forest:
+    """Bootstrap forest of histogram trees; prediction is the mean of the trees."""
+
+    def __init__(self, n_trees=100, max_depth=10, min_leaf=2, sample_share=1.0, seed=92, n_bins=64):
+        self.n_trees, self.max_depth, self.min_leaf = n_trees, max_depth, min_leaf
+        self.sample_share, self.seed, self.n_bins = sample_share, seed, n_bins
+
+    def fit(self, X, y, w=None):
+        X, y = np.asarray(X, float), np.asarray(y, float)
+        n = len(X)
+        rng = np.random.default_rng(self.seed)
+        edges = HistTree.bin_edges(X, self.n_bins)
+        B = np.column_stack([np.searchsorted(edges[f], X[:, f], side="left") for f in range(X.shape[1])])
+        m = max(1, int(round(self.sample_share * n)))
+        self.trees = []
+        for _ in range(self.n_trees):
+            counts = np.bincount(rng.integers(0, n, m), minlength=n).astype(float)
+            t = HistTree(self.max_depth, self.min_leaf, self.n_bins, edges)
+            self.trees.append(t.fit(X, y, counts, B))
+        return self
+
+    def predict(self, X):
+        return np.mean([t.predict(X) for t in self.trees], axis=0)
+
+
+class NystromSVR:
+    """Epsilon-insensitive support-vector regression on Nystroem kernel features.
+
+    Minimises ``0.5 |beta|^2 + C sum w_i loss(y_i - f(x_i))`` in the feature
+    space of ``landmarks`` kernel centres (RBF ``exp(-gamma |x - z|^2)`` or
+    cubic ``(gamma x.z)^3``), with the hinge smoothed over a narrow band so a
+    damped Newton method converges in a few dozen steps.
+    """
+
+    def __init__(self, C=1.0, gamma=0.1, epsilon=0.1, kernel="rbf", landmarks=400,
+                 smooth=0.02, seed=92, max_iter=60):
+        self.C, self.gamma, self.epsilon, self.kernel = C, gamma, epsilon, kernel
+        self.m, self.smooth, self.seed, self.max_iter = landmarks, smooth, seed, max_iter
+
+    def _k(self, A, Z):
+        if self.kernel == "rbf":
+            d = (A * A).sum(1)[:, None] + (Z * Z).sum(1)[None, :] - 2 * A @ Z.T
+            return np.exp(-self.gamma * np.maximum(d, 0))
+        return (self.gamma * (A @ Z.T)) ** 3
+
+    def _features(self, X):
+        return self._k(X, self.Z) @ self.T
+
+    def fit(self, X, y, w=None):
+        X, y = np.asarray(X, float), np.asarray(y, float)
+        n = len(X)
+        w = _weights(w, n)
+        w = w / w.mean()
+        rng = np.random.default_rng(self.seed)
+        self.Z = X[rng.choice(n, min(self.m, n), replace=False)]
+        s, U = np.linalg.eigh(self._k(self.Z, self.Z))
+        keep = s > 1e-8 * max(s.max(), 1e-300)
+        self.T = U[:, keep] / np.sqrt(s[keep])
+        P = np.column_stack([self._features(X), np.ones(n)])
+        d = P.shape[1]
+        reg = np.ones(d)
+        reg[-1] = 1e-8
+        beta = np.zeros(d)
+        beta[-1] = np.median(y)
+        eps, h, C = self.epsilon, self.smooth, self.C
+
+        def objective(b):
+            a = np.abs(y - P @ b) - eps
+            loss = np.where(a <= 0, 0.0, np.where(a <= h, a * a / (2 * h), a - h / 2))
+            return 0.5 * (reg * b * b).sum() + C * (w * loss).sum()
+
+        f = objective(beta)
+        for _ in range(self.max_iter):
+            r = y - P @ beta
+            a = np.abs(r) - eps
+            psi = np.where(a <= 0, 0.0, np.where(a <= h, a / h, 1.0)) * np.sign(r)
+            quad = (a > 0) & (a <= h)
+            g = reg * beta - C * P.T @ (w * psi)
+            H = np.diag(reg) + (C / h) * (P[quad].T * w[quad]) @ P[quad]
+            step = np.linalg.solve(H + 1e-10 * np.eye(d), g)
+            t = 1.0
+            while t > 1e-6:
+                cand = beta - t * step
+                fc = objective(cand)
+                if fc <= f - 1e-4 * t * g @ step:
+                    break
+                t *= 0.5
+            if t <= 1e-6:
+                break
+            beta, f_old, f = cand, f, fc
+            if abs(f_old - f) <= 1e-9 * max(1.0, abs(f)):
+                break
+        self.beta = beta
+        return self
+
+    def predict(self, X):
+        X = np.asarray(X, float)
+        return self._features(X) @ self.beta[:-1] + self.beta[-1]
+
+
+class _Adam:
+    def __init__(self, params, lr, weight_decay=0.0, b1=0.9, b2=0.999, eps=1e-8):
+        self.p, self.lr, self.wd = params, lr, weight_decay
+        self.b1, self.b2, self.eps, self.t = b1, b2, eps, 0
+        self.m = [np.zeros_like(x) for x in params]
+        self.v = [np.zeros_like(x) for x in params]
+
+    def step(self, grads):
+        self.t += 1
+        for i, (p, g) in enumerate(zip(self.p, grads)):
+            g = g + self.wd * p
+            self.m[i] = self.b1 * self.m[i] + (1 - self.b1) * g
+            self.v[i] = self.b2 * self.v[i] + (1 - self.b2) * g * g
+            mh = self.m[i] / (1 - self.b1 ** self.t)
+            vh = self.v[i] / (1 - self.b2 ** self.t)
+            p -= self.lr * mh / (np.sqrt(vh) + self.eps)
+
+
+class MLP:
+    """tanh multilayer perceptron trained by Adam on mini-batches with early stopping.
+
+    ``alpha`` is an L2 penalty added to the squared loss; training stops after
+    ``patience`` epochs without improvement on the held-out share of rows (or
+    on given validation rows) and keeps the best weights.
+    """
+
+    def __init__(self, hidden=(12, 12), alpha=1e-2, lr=1e-3, batch=128, max_epochs=5000,
+                 patience=10, holdout=0.1, seed=92, activation="tanh", input_dropout=0.0,
+                 batch_norm=False, tol=1e-4):
+        self.hidden, self.alpha, self.lr, self.batch = tuple(hidden), alpha, lr, batch
+        self.max_epochs, self.patience, self.holdout, self.seed = max_epochs, patience, holdout, seed
+        self.activation, self.dropout, self.bn, self.tol = activation, input_dropout, batch_norm, tol
+
+    def _act(self, z):
+        return np.tanh(z) if self.activation == "tanh" else np.maximum(z, 0)
+
+    def _dact(self, a, z):
+        return 1 - a * a if self.activation == "tanh" else (z > 0).astype(float)
+
+    def _forward(self, X, train=False, rng=None):
+        cache = []
+        h = X
+        if self.dropout and train:
+            h = h * (rng.random(h.shape) > self.dropout)
+        if self.bn:
+            if train:
+                mu, var = h.mean(0), h.var(0)
+                self.run_mu = 0.9 * self.run_mu + 0.1 * mu
+                self.run_var = 0.9 * self.run_var + 0.1 * var
+            else:
+                mu, var = self.run_mu, self.run_var
+            xhat = (h - mu) / np.sqrt(var + 1e-5)
+            cache.append(("bn", h, xhat, var))
+            h = xhat * self.gamma + self.beta_bn
+        for i, (W, b) in enumerate(zip(self.W, self.b)):
+            z = h @ W + b
+            last = i == len(self.W) - 1
+            a = z if last else self._act(z)
+            cache.append((h, z, a))
+            h = a
+        return h[:, 0], cache
+
+    def _backward(self, cache, err, n):
+        gW, gb = [None] * len(self.W), [None] * len(self.b)
+        d = (2.0 / n) * err[:, None]
+        for i in range(len(self.W) - 1, -1, -1):
+            h, z, a = cache[i + (1 if self.bn else 0)]
+            if i < len(self.W) - 1:
+                d = d * self._dact(a, z)
+            gW[i] = h.T @ d + self.alpha * self.W[i] / n
+            gb[i] = d.sum(0)
+            d = d @ self.W[i].T
+        extra = []
+        if self.bn:
+            _, hin, xhat, var = cache[0]
+            dg = (d * xhat).sum(0)
+            db = d.sum(0)
+            extra = [dg, db]
+        return gW + gb + extra
+
+    def _loss(self, X, y):
+        p, _ = self._forward(X)
+        return float(np.mean((p - y) ** 2))
+
+    def fit(self, X, y, w=None, X_val=None, y_val=None):
+        X, y = np.asarray(X, float), np.asarray(y, float)
+        rng = np.random.default_rng(self.seed)
+        if X_val is None:
+            order = rng.permutation(len(X))
+            n_hold = max(1, int(round(self.holdout * len(X))))
+            X_val, y_val = X[order[:n_hold]], y[order[:n_hold]]
+            X, y = X[order[n_hold:]], y[order[n_hold:]]
+        sizes = [X.shape[1], *self.hidden, 1]
+        self.W = [rng.normal(0, np.sqrt(2.0 / (a + b)), (a, b)) for a, b in zip(sizes[:-1], sizes[1:])]
+        self.b = [np.zeros(b) for b in sizes[1:]]
+        params = self.W + self.b
+        if self.bn:
+            self.gamma, self.beta_bn = np.ones(X.shape[1]), np.zeros(X.shape[1])
+            self.run_mu, self.run_var = np.zeros(X.shape[1]), np.ones(X.shape[1])
+            params = params + [self.gamma, self.beta_bn]
+        opt = _Adam(params, self.lr)
+        best, best_state, waited = np.inf, None, 0
+        self.epochs_run = 0
+        for epoch in range(self.max_epochs):
+            order = rng.permutation(len(X))
+            for s in range(0, len(X), self.batch):
+                idx = order[s:s + self.batch]
+                p, cache = self._forward(X[idx], train=True, rng=rng)
+                opt.step(self._backward(cache, p - y[idx], len(idx)))
+            self.epochs_run = epoch + 1
+            val = self._loss(X_val, y_val)
+            if val < best - self.tol:
+                best, waited = val, 0
+                best_state = [p.copy() for p in params] + (
+                    [self.run_mu.copy(), self.run_var.copy()] if self.bn else [])
+            else:
+                waited += 1
+                if waited >= self.patience:
+                    break
+        if best_state is not None:
+            for p, saved in zip(params, best_state):
+                p[...] = saved
+            if self.bn:
+                self.run_mu, self.run_var = best_state[-2], best_state[-1]
+        return self
+
+    def predict(self, X):
+        return self._forward(np.asarray(X, float))[0]
+
+
+class AdaBoostR2:
+    """AdaBoost.R2 (Drucker 1997) over weighted base learners, weighted-median prediction."""
+
+    def __init__(self, make_learner, n_rounds=50, learning_rate=0.1, loss="square"):
+        self.make, self.n_rounds, self.lr, self.loss = make_learner, n_rounds, learning_rate, loss
+
+    def fit(self, X, y, w=None):
+        n = len(X)
+        w = _weights(w, n)
+        w = w / w.sum()
+        self.learners, self.votes = [], []
+        for _ in range(self.n_rounds):
+            model = self.make().fit(X, y, w * n)
+            err = np.abs(y - model.predict(X))
+            e = round_loss(err, self.loss)
+            E = float((w * e).sum())
+            if E <= 0:
+                self.learners.append(model)
+                self.votes.append(1.0)
+                break
+            if E >= 0.5:
+                if not self.learners:
+                    self.learners.append(model)
+                    self.votes.append(1.0)
+                break
+            beta = E / (1 - E)
+            self.learners.append(model)
+            self.votes.append(self.lr * np.log(1 / beta))
+            w = w * beta ** ((1 - e) * self.lr)
+            w = w / w.sum()
+        return self
+
+    def predict(self, X):
+        outs = np.column_stack([m.predict(X) for m in self.learners])
+        return weighted_median(outs, np.asarray(self.votes))
+
+
+def round_loss(err, loss="square"):
+    m = err.max() if len(err) else 0.0
+    e = err / m if m > 0 else np.zeros_like(err)
+    if loss == "square":
+        return e ** 2
+    if loss == "exponential":
+        return 1 - np.exp(-e)
+    return e
+
+
+def weighted_median(outs, votes):
+    """Per row, the smallest output whose cumulative vote reaches half the total."""
+    order = np.argsort(outs, axis=1)
+    sorted_votes = votes[order]
+    cum = sorted_votes.cumsum(1)
+    pick = (cum >= 0.5 * votes.sum()).argmax(1)
+    return outs[np.arange(len(outs)), order[np.arange(len(outs)), pick]]
+
+
+class Standardized:
+    """Standardise features on the training rows, then fit the wrapped learner."""
+
+    def __init__(self, learner):
+        self.learner = learner
+
+    def fit(self, X, y, w=None, **kwargs):
+        X = np.asarray(X, float)
+        self.mu = X.mean(0)
+        sd = X.std(0)
+        self.sd = np.where(sd > 0, sd, 1.0)
+        self.learner.fit((X - self.mu) / self.sd, y, w, **kwargs)
+        return self
+
+    def predict(self, X):
+        return self.learner.predict((np.asarray(X, float) - self.mu) / self.sd)

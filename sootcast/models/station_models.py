@@ -1,0 +1,64 @@
+"""Fit one model per station and score all of that station's rows, on the executors.
+
+Rows are ``(station_id, ts, split, label, features)``. Stations with too few
+train rows are dropped by a semi-join before any row is shipped to Python.
+The remaining rows are grouped by station: a group is one station's model
+input, at most one row per hour of its span, so its size is bounded by the
+calendar and not by the raw data volume. Each group fits on its train rows
+and predicts every row in one task.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sootcast.session import ship_package
+
+RESULT_SCHEMA = "station_id long, ts timestamp_ntz, split string, label double, prediction double"
+RESULT_COLUMNS = ["station_id", "ts", "split", "label", "prediction"]
+
+
+def eligible(rows: DataFrame, min_train_rows: int, key: str = "station_id") -> DataFrame:
+    """Rows of stations having at least ``min_train_rows`` train rows."""
+    counts = (rows.where(F.col("split") == "train").groupBy(key).count()
+              .where(F.col("count") >= min_train_rows).select(key))
+    return rows.join(counts, key, "left_semi")
+
+
+def features_matrix(pdf: pd.DataFrame) -> np.ndarray:
+    return np.vstack([np.asarray(v, float) for v in pdf["features"]]) if len(pdf) else np.zeros((0, 0))
+
+
+def fit_score(rows: DataFrame, make_model: Callable, min_train_rows: int = 200,
+              weight_col: str | None = None, use_val: bool = False) -> DataFrame:
+    """Per station: fit ``make_model()`` on train rows, predict all rows.
+
+    ``use_val`` passes the station's validation rows to the model for early
+    stopping; ``weight_col`` passes per-row weights.
+    """
+    cols = ["station_id", "ts", "split", "label", "features"] + ([weight_col] if weight_col else [])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
+        X = features_matrix(pdf)
+        y = pdf["label"].to_numpy(float)
+        tr = (pdf["split"] == "train").to_numpy()
+        model = make_model()
+        kwargs = {}
+        if weight_col:
+            kwargs["w"] = pdf.loc[tr, weight_col].fillna(1.0).to_numpy(float)
+        va = (pdf["split"] == "val").to_numpy()
+        if use_val and va.any():
+            kwargs["X_val"], kwargs["y_val"] = X[va], y[va]
+        model.fit(X[tr], y[tr], **kwargs)
+        out = pdf[["station_id", "ts", "split", "label"]].copy()
+        out["prediction"] = model.predict(X)
+        return out
+
+    ship_package(rows.sparkSession)
+    return eligible(rows.select(*cols), min_train_rows).groupBy("station_id").applyInPandas(run, RESULT_SCHEMA)

@@ -53,3 +53,45 @@ def workspace(spark: SparkSession, data_dir: str, job: str) -> str:
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/sootcast/{tag}/{job}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    The package folder is zipped into the shared folder and added with
+    ``addPyFile``, as ``--py-files`` would do at submit time.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    files = []
+    for folder, _, names in os.walk(pkg_dir):
+        for name in sorted(names):
+            if name.endswith(".py"):
+                path = os.path.join(folder, name)
+                files.append(path)
+                with open(path, "rb") as fh:
+                    digest.update(path.encode() + fh.read())
+    root = shared_dir(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    target_dir = os.path.join(root, "sootcast", "_pyfiles")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"sootcast-{digest.hexdigest()[:12]}.zip")
+    if not os.path.exists(target):
+        partial = f"{target}.{os.getpid()}.part"
+        with zipfile.ZipFile(partial, "w") as zf:
+            for path in files:
+                zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
+        os.replace(partial, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
