@@ -1,0 +1,260 @@
+"""Recurrent and time-delay networks for lookback windows, in NumPy.
+
+Inputs are batches ``(batch, L, F)``; the output is a linear head on the last
+step's hidden state (recurrent cells) or on the convolution positions (TDNN).
+Forward passes keep what the backward pass needs; gradients are exact and are
+checked against finite differences in the tests.
+
+Cells (state starts at zero):
+
+- RNN:  ``h = relu(x W + h U + b)``
+- LSTM: sigmoid gates i, f, o and tanh candidate g; ``c = f*c + i*g``; ``h = o*tanh(c)``
+- GRU:  sigmoid gates r, z; ``n = tanh(x Wn + bn + r*(h Un + dn))``; ``h = (1-z)*n + z*h``
+- TDNN: one unpadded stride-1 convolution of kernel ``k`` over time, ReLU,
+  linear head over the ``L - k + 1`` positions.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _sig(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
+
+
+class SeqNet:
+    def __init__(self, kind="LSTM", n_features=6, hidden=50, layers=1, length=6, kernel=2,
+                 n_filters=1, seed=92):
+        self.kind, self.F, self.H, self.layers = kind.upper(), n_features, hidden, layers
+        self.L, self.k, self.nf = length, kernel, n_filters
+        rng = np.random.default_rng(seed)
+        self.params, self.names = [], []
+
+        def add(name, shape, scale):
+            self.params.append(rng.uniform(-scale, scale, shape))
+            self.names.append(name)
+
+        if self.kind == "TDNN":
+            if kernel > length:
+                raise ValueError("kernel must not exceed the lookback length")
+            s = 1.0 / np.sqrt(kernel * n_features)
+            add("conv_w", (kernel, n_features, n_filters), s)
+            add("conv_b", (n_filters,), s)
+            pos = length - kernel + 1
+            s = 1.0 / np.sqrt(pos * n_filters)
+            add("head_w", (pos * n_filters,), s)
+            add("head_b", (1,), s)
+            return
+        gates = {"RNN": 1, "GRU": 3, "LSTM": 4}[self.kind]
+        s = 1.0 / np.sqrt(hidden)
+        for layer in range(layers):
+            fin = n_features if layer == 0 else hidden
+            add(f"W{layer}", (fin, gates * hidden), s)
+            add(f"U{layer}", (hidden, gates * hidden), s)
+            add(f"b{layer}", (gates * hidden,), s)
+            if self.kind == "GRU":
+                add(f"d{layer}", (hidden,), s)
+        add("head_w", (hidden,), s)
+        add("head_b", (1,), s)
+
+    def p(self, name):
+        return self.params[self.names.index(name)]
+
+    # ---- forward -------------------------------------------------------
+    def forward(self, X):
+        X = np.nan_to_num(np.asarray(X, float))
+        if self.kind == "TDNN":
+            return self._tdnn_forward(X)
+        seq, caches = X, []
+        for layer in range(self.layers):
+            seq, cache = self._cell_forward(layer, seq)
+            caches.append(cache)
+        hL = seq[:, -1, :]
+        out = hL @ self.p("head_w") + self.p("head_b")[0]
+        return out, (caches, hL)
+
+    def _cell_forward(self, layer, X):
+        W, U, b = self.p(f"W{layer}"), self.p(f"U{layer}"), self.p(f"b{layer}")
+        B, L, _ = X.shape
+        H = self.H
+        h = np.zeros((B, H))
+        c = np.zeros((B, H))
+        hs, steps = [], []
+        for t in range(L):
+            x = X[:, t, :]
+            if self.kind == "RNN":
+                a = x @ W + h @ U + b
+                hn = np.maximum(a, 0)
+                steps.append((x, h, a))
+            elif self.kind == "LSTM":
+                g = x @ W + h @ U + b
+                i, f, gg, o = _sig(g[:, :H]), _sig(g[:, H:2 * H]), np.tanh(g[:, 2 * H:3 * H]), _sig(g[:, 3 * H:])
+                cn = f * c + i * gg
+                tc = np.tanh(cn)
+                hn = o * tc
+                steps.append((x, h, c, i, f, gg, o, tc))
+                c = cn
+            else:
+                gx = x @ W + b
+                hu = h @ U
+                r = _sig(gx[:, :H] + hu[:, :H])
+                z = _sig(gx[:, H:2 * H] + hu[:, H:2 * H])
+                hn_lin = hu[:, 2 * H:] + self.p(f"d{layer}")
+                n = np.tanh(gx[:, 2 * H:] + r * hn_lin)
+                hn = (1 - z) * n + z * h
+                steps.append((x, h, r, z, n, hn_lin))
+            h = hn
+            hs.append(h)
+        return np.stack(hs, axis=1), steps
+
+    def _tdnn_forward(self, X):
+        Kw, Kb = self.p("conv_w"), self.p("conv_b")
+        pos = self.L - self.k + 1
+        pre = np.stack([np.einsum("bkf,kfo->bo", X[:, j:j + self.k, :], Kw) + Kb for j in range(pos)], 1)
+        act = np.maximum(pre, 0)
+        flat = act.reshape(len(X), -1)
+        out = flat @ self.p("head_w") + self.p("head_b")[0]
+        return out, (X, pre, flat)
+
+    # ---- backward ------------------------------------------------------
+    def backward(self, cache, dout):
+        grads = {n: np.zeros_like(v) for n, v in zip(self.names, self.params)}
+        if self.kind == "TDNN":
+            X, pre, flat = cache
+            grads["head_w"] = flat.T @ dout
+            grads["head_b"] = np.array([dout.sum()])
+            dact = (dout[:, None] * self.p("head_w")[None, :]).reshape(pre.shape) * (pre > 0)
+            for j in range(pre.shape[1]):
+                grads["conv_w"] += np.einsum("bkf,bo->kfo", X[:, j:j + self.k, :], dact[:, j, :])
+                grads["conv_b"] += dact[:, j, :].sum(0)
+            return [grads[n] for n in self.names]
+        caches, hL = cache
+        grads["head_w"] = hL.T @ dout
+        grads["head_b"] = np.array([dout.sum()])
+        B = len(dout)
+        dseq = np.zeros((B, self.L, self.H))
+        dseq[:, -1, :] = dout[:, None] * self.p("head_w")[None, :]
+        for layer in range(self.layers - 1, -1, -1):
+            dseq = self._cell_backward(layer, caches[layer], dseq, grads)
+        return [grads[n] for n in self.names]
+
+    def _cell_backward(self, layer, steps, dseq, grads):
+        W, U = self.p(f"W{layer}"), self.p(f"U{layer}")
+        H = self.H
+        B, L, _ = dseq.shape
+        dx_seq = np.zeros((B, L, W.shape[0]))
+        dh = np.zeros((B, H))
+        dc = np.zeros((B, H))
+        gW, gU, gb = grads[f"W{layer}"], grads[f"U{layer}"], grads[f"b{layer}"]
+        for t in range(L - 1, -1, -1):
+            dh = dh + dseq[:, t, :]
+            if self.kind == "RNN":
+                x, h, a = steps[t]
+                da = dh * (a > 0)
+                gW += x.T @ da
+                gU += h.T @ da
+                gb += da.sum(0)
+                dx_seq[:, t, :] = da @ W.T
+                dh = da @ U.T
+            elif self.kind == "LSTM":
+                x, h, c, i, f, gg, o, tc = steps[t]
+                do = dh * tc
+                dcn = dc + dh * o * (1 - tc * tc)
+                di, df, dgg = dcn * gg, dcn * c, dcn * i
+                dgates = np.concatenate([di * i * (1 - i), df * f * (1 - f), dgg * (1 - gg * gg),
+                                         do * o * (1 - o)], axis=1)
+                gW += x.T @ dgates
+                gU += h.T @ dgates
+                gb += dgates.sum(0)
+                dx_seq[:, t, :] = dgates @ W.T
+                dh = dgates @ U.T
+                dc = dcn * f
+            else:
+                x, h, r, z, n, hn_lin = steps[t]
+                dn = dh * (1 - z)
+                dz = dh * (h - n)
+                dh_prev = dh * z
+                dn_pre = dn * (1 - n * n)
+                dr = dn_pre * hn_lin
+                dr_pre = dr * r * (1 - r)
+                dz_pre = dz * z * (1 - z)
+                dhn_lin = dn_pre * r
+                dgx = np.concatenate([dr_pre, dz_pre, dn_pre], axis=1)
+                dhu = np.concatenate([dr_pre, dz_pre, dhn_lin], axis=1)
+                gW += x.T @ dgx
+                gb += dgx.sum(0)
+                gU += h.T @ dhu
+                grads[f"d{layer}"] += dhn_lin.sum(0)
+                dx_seq[:, t, :] = dgx @ W.T
+                dh = dh_prev + dhu @ U.T
+        return dx_seq
+
+    def predict(self, X, batch=4096):
+        X = np.asarray(X, float)
+        return np.concatenate([self.forward(X[s:s + batch])[0] for s in range(0, len(X), batch)]) \
+            if len(X) else np.zeros(0)
+
+    def get_flat(self):
+        return np.concatenate([p.ravel() for p in self.params])
+
+    def set_flat(self, flat):
+        k = 0
+        for p in self.params:
+            p[...] = np.asarray(flat[k:k + p.size]).reshape(p.shape)
+            k += p.size
+
+
+class Adam:
+    """Adam with weight decay added to the gradient (L2, not decoupled)."""
+
+    def __init__(self, params, lr=1e-4, weight_decay=0.0, b1=0.9, b2=0.999, eps=1e-8):
+        self.params, self.lr, self.wd, self.b1, self.b2, self.eps = params, lr, weight_decay, b1, b2, eps
+        self.m = [np.zeros_like(p) for p in params]
+        self.v = [np.zeros_like(p) for p in params]
+        self.t = 0
+
+    def step(self, grads):
+        self.t += 1
+        for i, (p, g) in enumerate(zip(self.params, grads)):
+            g = g + self.wd * p
+            self.m[i] = self.b1 * self.m[i] + (1 - self.b1) * g
+            self.v[i] = self.b2 * self.v[i] + (1 - self.b2) * g * g
+            p -= self.lr * (self.m[i] / (1 - self.b1 ** self.t)) / (
+                np.sqrt(self.v[i] / (1 - self.b2 ** self.t)) + self.eps)
+
+
+def mse(net, X, y):
+    if len(X) == 0:
+        return float("nan")
+    return float(np.mean((net.predict(X) - y) ** 2))
+
+
+def train_epoch(net, opt, X, y, batch, rng):
+    order = rng.permutation(len(X))
+    for s in range(0, len(X), batch):
+        idx = order[s:s + batch]
+        out, cache = net.forward(X[idx])
+        opt.step(net.backward(cache, 2.0 * (out - y[idx]) / len(idx)))
+
+
+def fit_early_stopping(net, X, y, X_val, y_val, lr=1e-4, weight_decay=1e-2, batch=128,
+                       max_epochs=5000, patience=10, seed=92):
+    """Train with Adam; stop after ``patience`` epochs without a lower validation loss.
+
+    Returns the loss history ``[(epoch, train_loss, val_loss)]``; the network is
+    left with the weights of its best validation epoch.
+    """
+    rng = np.random.default_rng(seed)
+    opt = Adam(net.params, lr, weight_decay)
+    history, best, best_flat, last_imp = [], np.inf, net.get_flat(), -1
+    for epoch in range(max_epochs):
+        train_epoch(net, opt, X, y, batch, rng)
+        tl, vl = mse(net, X, y), mse(net, X_val, y_val)
+        history.append((epoch, tl, vl))
+        if np.isfinite(vl) and vl < best:
+            best, best_flat, last_imp = vl, net.get_flat(), epoch
+        elif epoch - last_imp >= patience:
+            break
+    net.set_flat(best_flat)
+    return history

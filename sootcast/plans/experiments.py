@@ -1,0 +1,98 @@
+"""End-to-end experiments: raw data to stored results, resumable by stage.
+
+Each stage writes its output under the experiment folder and then records a
+marker (with the output's schema); a rerun after a stop reads finished stages
+back instead of recomputing them and continues with the first missing one.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sootcast.channels import DEFAULT_CHANNELS, DEFAULT_PREDICTORS, DEFAULT_TARGET
+from sootcast.functions.metrics import r2, rmse
+from sootcast.models.learners import Forest
+from sootcast.models.station_models import fit_score
+from sootcast.operators import scaling, splits
+from sootcast.operators.sequences import time_sequences
+from sootcast.plans.forecast import forecast
+from sootcast.plans.ingest import ingest_station_hourly
+from sootcast.session import workspace
+from sootcast.sources.store import table_exists, upsert_rows
+
+
+def stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame],
+          partition_by: list[str] | None = None) -> DataFrame:
+    """Run a stage once: reuse its stored output when its marker exists."""
+    path, marker = f"{root}/{name}", f"{root}/_stages/{name}"
+    if not table_exists(spark, marker):
+        df = build()
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        (spark.createDataFrame([(name, df.schema.json())], "stage string, schema string")
+         .write.mode("overwrite").parquet(marker))
+    schema = T.StructType.fromJson(json.loads(spark.read.parquet(marker).first()["schema"]))
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _prepared(spark: SparkSession, data_dir: str, root: str):
+    table = stage(spark, root, "station_table",
+                  lambda: ingest_station_hourly(spark, data_dir, out_path=f"{root}/station_store"))
+    complete = splits.drop_incomplete(splits.select_channels(table, DEFAULT_CHANNELS))
+    labelled = stage(spark, root, "labelled", lambda: splits.calendar_split(complete))
+    scaled = stage(spark, root, "scaled", lambda: scaling.scale_splits(labelled, DEFAULT_CHANNELS).select(
+        "station_id", "ts", "split", *DEFAULT_CHANNELS), ["split"])
+    scaler = stage(spark, root, "scaler", lambda: scaling.fit_scaler(labelled, DEFAULT_CHANNELS))
+    bc = scaler.where(F.col("channel") == DEFAULT_TARGET).select(
+        "station_id", F.col("offset").alias("_off"), F.col("scale").alias("_sc"))
+    return scaled, bc
+
+
+def _scores(pred: DataFrame, bc: DataFrame, count_name: str) -> DataFrame:
+    j = pred.join(bc, "station_id")
+    a = F.col("label") * F.col("_sc") + F.col("_off")
+    p = F.col("prediction") * F.col("_sc") + F.col("_off")
+    return j.groupBy("station_id", "split").agg(F.count(F.lit(1)).alias(count_name),
+                                                rmse(a, p).alias("rmse"),
+                                                r2(F.col("label"), F.col("prediction")).alias("r2"))
+
+
+def _finish(spark, root, run_id, pred, scores, key_cols):
+    (pred.withColumn("run_id", F.lit(int(run_id)).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{root}/predictions"))
+    upsert_rows(spark, scores.withColumn("run_id", F.lit(int(run_id)).cast("long")),
+                f"{root}/run_report", ["run_id", *key_cols])
+
+
+def tabular_experiment(spark: SparkSession, data_dir: str, run_id: int = 1) -> DataFrame:
+    """Raw data to a random forest per station, with test scores and written results."""
+    root = workspace(spark, data_dir, "tabular_experiment")
+    scaled, bc = _prepared(spark, data_dir, root)
+    rows = stage(spark, root, "features", lambda: scaling.assemble_features(scaled))
+    pred = stage(spark, root, f"forest_run{run_id}",
+                 lambda: fit_score(rows, lambda: Forest(100, 10, 2, 1.0, 92), 200))
+    scores = _scores(pred, bc, "n_rows")
+    _finish(spark, root, run_id, pred, scores, ["station_id", "split"])
+    return scores.select("station_id", "split", "n_rows", "rmse", "r2")
+
+
+def forecast_experiment(spark: SparkSession, data_dir: str, run_id: int = 1, length: int = 6,
+                        horizon: int = 0) -> DataFrame:
+    """Raw data to an LSTM forecaster per station, with scores and written results."""
+    root = workspace(spark, data_dir, "forecast_experiment")
+    scaled, bc = _prepared(spark, data_dir, root)
+    windows = stage(spark, root, f"windows_L{length}_H{horizon}",
+                    lambda: time_sequences(scaled, length, horizon))
+    pred = stage(spark, root, f"lstm_run{run_id}",
+                 lambda: forecast(spark, data_dir, "LSTM", length=length, horizon=horizon,
+                                  windows=windows, out_path=f"{root}/lstm_outputs_run{run_id}"))
+    scores = _scores(pred, bc, "n_windows")
+    _finish(spark, root, run_id, pred, scores, ["station_id", "split"])
+    return scores.select("station_id", "split", "n_windows", "rmse", "r2")

@@ -193,3 +193,52 @@ def quarantine_readings(spark: SparkSession, data_dir: str, out_path: str | None
     out_path = out_path or workspace(spark, data_dir, "quarantine")
     q.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def merge_late_readings(spark: SparkSession, data_dir: str, cutoff: str = "2019-07-01 00:00:00",
+                        root: str | None = None) -> DataFrame:
+    """Merge readings ingested at or after ``cutoff`` into a stored station table.
+
+    The stored table is first built from readings ingested before the cutoff
+    (sheets in full). The merge finds the station-hours the late rows touch,
+    recomputes exactly those hours from all current raw rows (late rows,
+    repeats and corrections included), extends each affected station's hour
+    range with empty hours where needed, and rewrites only the affected
+    station partitions. A merge log records the cutoff once the rewrite has
+    committed, so a rerun does nothing and a restart after a stop recomputes
+    the same values (the recomputation never adds to stored sums).
+    """
+    from sootcast.functions.timeexpr import ntz
+    from sootcast.sources.store import table_exists
+
+    t = Tables(spark, data_dir)
+    tag = cutoff.replace(" ", "T").replace(":", "")
+    root = root or workspace(spark, data_dir, f"merge_{tag}")
+    table_path, log_path = f"{root}/station_hourly", f"{root}/_merge_log"
+    cut = ntz(cutoff)
+    rules, gas, meteo = t.channel_rules, t.gas_sheets, t.meteo_sheets
+    if not table_exists(spark, table_path):
+        early = t.readings.where(F.col("ingested_at") < cut)
+        write_station_table(hourly.station_hourly(ingest.clean_sources(early, gas, meteo, rules)),
+                            table_path)
+    merged = table_exists(spark, log_path) and (
+        spark.read.parquet(log_path).where(F.col("cutoff") == cutoff).limit(1).count() > 0)
+    if not merged:
+        late = t.readings.where(F.col("ingested_at") >= cut)
+        late_clean = ingest.snapped(ingest.attach_rules(ingest.normalise_readings(late, rules), rules))
+        touched = late_clean.select("station_id", F.col("hour").alias("ts")).distinct().checkpoint()
+        stations = touched.select("station_id").distinct()
+        clean = ingest.clean_sources(t.readings.join(stations, "station_id", "left_semi"),
+                                     gas.join(stations, "station_id", "left_semi"),
+                                     meteo.join(stations, "station_id", "left_semi"), rules)
+        fresh = (hourly.wide_hourly(clean, apply_factor=True)
+                 .join(touched, ["station_id", "ts"], "left_semi"))
+        stored = read_station_table(spark, table_path).join(stations, "station_id", "left_semi")
+        kept = stored.join(touched, ["station_id", "ts"], "left_anti")
+        rows = kept.unionByName(fresh.select(*kept.columns))
+        new_part = (hourly.densify(rows, ["station_id"])
+                    .select("station_id", "ts", *STATION_CHANNELS).checkpoint())
+        write_station_table(new_part, table_path)
+        (spark.createDataFrame([(cutoff,)], "cutoff string")
+         .withColumn("merged_at", F.localtimestamp()).write.mode("append").parquet(log_path))
+    return read_station_table(spark, table_path)

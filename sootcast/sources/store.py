@@ -78,7 +78,7 @@ def upsert_rows(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     """
     new = new.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
     if table_exists(spark, path):
-        old = spark.read.parquet(path).select(*new.columns)
+        old = spark.read.schema(new.schema).parquet(path).select(*new.columns)
         touched = new.select("_bucket").distinct()
         kept = (old.join(touched, "_bucket", "left_semi")
                 .join(new.select(*key), key, "left_anti"))
@@ -88,7 +88,7 @@ def upsert_rows(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     merged = merged.checkpoint()
     (merged.repartition("_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
-    return spark.read.parquet(path).drop("_bucket")
+    return spark.read.schema(new.schema).parquet(path).drop("_bucket")
 
 
 def commit_version(spark: SparkSession, root: str, tables: dict) -> str:
