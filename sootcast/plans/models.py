@@ -21,14 +21,20 @@ from sootcast.models.learners import MLP, AdaBoostR2, Forest, HistTree, NystromS
 from sootcast.models.station_models import RESULT_COLUMNS, eligible, features_matrix, fit_score
 from sootcast.operators import scaling
 from sootcast.plans.prepare import assemble_features, split_rows
-from sootcast.session import ship_package, workspace
+from sootcast.session import shared_dir, ship_package, workspace
 from sootcast.sources.store import table_exists, upsert_rows
 
 MIN_TRAIN_ROWS = 200
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assemble_features(spark, data_dir)
+    """The tabular model input, materialised once in the shared checkpoint folder.
+
+    Fitting and scoring both read it, so the ingest and preparation plan runs
+    once per job, and a lost executor recomputes nothing upstream of it.
+    """
+    shared_dir(spark)
+    return assemble_features(spark, data_dir).checkpoint()
 
 
 def linear_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +98,8 @@ def adaboost_svr(spark: SparkSession, data_dir: str, n_rounds: int = 10, learnin
                  n_rounds, learning_rate, loss, MIN_TRAIN_ROWS).select(*RESULT_COLUMNS)
 
 
-def _bc_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    sc = scaling.fit_scaler(split_rows(spark, data_dir), DEFAULT_CHANNELS, "standard")
+def _bc_scaler_from(labelled: DataFrame) -> DataFrame:
+    sc = scaling.fit_scaler(labelled, DEFAULT_CHANNELS, "standard")
     return sc.where(F.col("channel") == DEFAULT_TARGET).select(
         "station_id", F.col("offset").alias("_off"), F.col("scale").alias("_sc"))
 
@@ -115,14 +121,17 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, reload: bool = False,
     Saves the model by run id, writes the test predictions, appends per-split
     metrics to the run report and returns them. Reloading gives identical rows.
     """
-    rows = model_rows(spark, data_dir)
+    shared_dir(spark)
+    labelled = split_rows(spark, data_dir).checkpoint()
+    rows = scaling.assemble_features(scaling.scale_splits(labelled, DEFAULT_CHANNELS).select(
+        "station_id", "ts", "split", *DEFAULT_CHANNELS))
     root = workspace(spark, data_dir, "holdout")
     model_path = f"{root}/models"
     if not (reload and table_exists(spark, model_path)):
         linear.save(linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS), model_path, run_id)
     coef = linear.load(spark, model_path, run_id)
     scored = linear.predict(rows, coef).select(*RESULT_COLUMNS)
-    bc = _bc_scaler(spark, data_dir)
+    bc = _bc_scaler_from(labelled)
     test = (scored.where(F.col("split") == "test").join(bc, "station_id")
             .select("station_id", "ts", "label", "prediction",
                     (F.col("label") * F.col("_sc") + F.col("_off")).alias("actual_phys"),

@@ -45,14 +45,35 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_CODE_TAG: list[str] = []
+
+
+def code_tag() -> str:
+    """Short fingerprint of this package's source, so stored state never outlives the code."""
+    import os
+
+    if not _CODE_TAG:
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha1()
+        for folder, dirs, names in sorted(os.walk(pkg_dir)):
+            dirs.sort()
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    with open(os.path.join(folder, name), "rb") as fh:
+                        digest.update(name.encode() + fh.read())
+        _CODE_TAG.append(digest.hexdigest()[:8])
+    return _CODE_TAG[0]
+
+
 def workspace(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for one job's stored tables over one input folder.
 
-    The same job over the same input always lands in the same place, so a
-    rerun replaces its own output and a restart finds its earlier state.
+    The same job over the same input with the same library code always lands in
+    the same place, so a rerun replaces its own output and a restart finds its
+    earlier state; changed code starts from a clean folder.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/sootcast/{tag}/{job}"
+    return f"{shared_dir(spark)}/sootcast/{tag}-{code_tag()}/{job}"
 
 
 _SHIPPED: set[str] = set()
