@@ -124,3 +124,86 @@ SELECT o.reading_id, o.channel, o.ts,
             ELSE o.ts END AS ts_snapped
 FROM once o JOIN channel_rules c
   ON c.channel = o.channel AND c.valid_from <= o.ts AND (c.valid_to IS NULL OR o.ts < c.valid_to)"""
+
+YEARLY_ALIGNED_HOURS_SQL = _ALL_SOURCES.replace(
+    "SELECT station_id, channel, ts, v, unit_factor, hour FROM hourly_readings",
+    "SELECT station_id, channel, ts, v, unit_factor, hour FROM hourly_readings").replace(
+    "UNION ALL SELECT station_id, channel, ts, v, unit_factor, hour FROM hourly_sheets",
+    "UNION ALL SELECT station_id, channel, ts, v, unit_factor, hour FROM hourly_sheets") + f"""
+SELECT CAST(year(ts) AS INT) AS year, station_id, hour AS ts, {_wide('v')}
+FROM all_hourly GROUP BY year(ts), station_id, hour"""
+
+FILLED_HOURS_SQL = RESAMPLE_MEAN_SQL.replace("""
+SELECT station_id, channel, hour AS ts, avg(v) AS value_mean, count(v) AS n_values,
+       count(*) AS n_rows
+FROM hourly_readings GROUP BY ALL""", """,
+means AS (SELECT station_id, channel, hour AS ts, avg(v) AS value_mean FROM hourly_readings GROUP BY ALL),
+grid AS (SELECT station_id, channel, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts
+         FROM means GROUP BY station_id, channel)
+SELECT g.station_id, g.channel, g.ts, m.value_mean, m.ts IS NOT NULL AS filled
+FROM grid g LEFT JOIN means m USING (station_id, channel, ts)""")
+
+CONVERTED_MEANS_SQL = RESAMPLE_MEAN_SQL.replace("""
+SELECT station_id, channel, hour AS ts, avg(v) AS value_mean, count(v) AS n_values,
+       count(*) AS n_rows
+FROM hourly_readings GROUP BY ALL""", """,
+means AS (SELECT station_id, channel, hour AS ts, avg(v) AS value_mean FROM hourly_readings GROUP BY ALL)
+SELECT m.station_id, m.channel, m.ts, m.value_mean * c.unit_factor AS value
+FROM means m LEFT JOIN channel_rules c
+  ON c.channel = m.channel AND c.valid_from <= m.ts AND (c.valid_to IS NULL OR m.ts < c.valid_to)""")
+
+RAW_NAMES_SQL = """
+WITH k AS (SELECT channel, min(position) AS position FROM channel_rules GROUP BY channel),
+r AS (SELECT channel AS raw_name, count(DISTINCT reading_id) AS n_rows FROM readings GROUP BY channel),
+rn AS (SELECT r.raw_name, k.channel AS canonical, k.position, r.n_rows
+       FROM r LEFT JOIN k ON upper(k.channel) = upper(replace(trim(r.raw_name), '.', ''))),
+g AS (SELECT count(DISTINCT row_id) AS n FROM gas_sheets),
+m AS (SELECT count(DISTINCT row_id) AS n FROM meteo_sheets),
+names AS (
+    SELECT unnest(['SO2', 'NO', 'NO2', 'O3', 'CO', 'NOx']) AS raw_name, (SELECT n FROM g) AS n_rows
+    UNION ALL
+    SELECT unnest(['TEMP', 'HUM', 'PRES', 'Vmax', 'Vdir', 'RAIN']), (SELECT n FROM m)
+),
+sn AS (SELECT n.raw_name, s.channel AS canonical, s.position, n.n_rows
+       FROM names n LEFT JOIN (SELECT DISTINCT source_name, channel, position FROM channel_rules) s
+         ON s.source_name = n.raw_name),
+both_ AS (SELECT * FROM rn UNION ALL SELECT * FROM sn)
+SELECT raw_name, any_value(canonical) AS canonical, any_value(position) AS position, sum(n_rows) AS n_rows
+FROM both_ GROUP BY raw_name"""
+
+SHEET_CELLS_SQL = "WITH " + _CLEAN_SHEETS.split(",\nruled_sheets AS")[0].replace(
+    "SELECT station_id, pts AS ts, 'SO2' AS src, SO2 AS value",
+    "SELECT 'gas' AS sheet, row_id, station_id, pts AS ts, 'SO2' AS src, SO2 AS value").replace(
+    "UNION ALL SELECT station_id, pts,", "UNION ALL SELECT 'gas', row_id, station_id, pts,").replace(
+    "UNION ALL SELECT station_id, date,", "UNION ALL SELECT 'meteo', row_id, station_id, date,") + """
+SELECT s.sheet, s.row_id, s.station_id, s.ts, c.channel,
+       CASE WHEN isnan(s.value) THEN NULL ELSE s.value END AS value
+FROM sheet_cells s JOIN (SELECT DISTINCT source_name, channel FROM channel_rules) c ON c.source_name = s.src"""
+
+QUARANTINE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings),
+k AS (SELECT DISTINCT channel FROM channel_rules),
+flags AS (
+    SELECT r.reading_id, r.station_id,
+           NOT EXISTS (SELECT 1 FROM k WHERE upper(k.channel) = upper(replace(trim(r.channel), '.', ''))) AS unknown_channel,
+           NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = r.sensor_id) AS unknown_sensor,
+           (r.value IS NULL OR isnan(r.value)) AS no_value,
+           NOT EXISTS (SELECT 1 FROM channel_rules c WHERE c.valid_from <= r.ts
+                       AND (c.valid_to IS NULL OR r.ts < c.valid_to)) AS no_rule,
+           row_number() OVER (PARTITION BY r.sensor_id, r.ts ORDER BY r.ingested_at DESC, r.reading_id DESC) > 1
+               AS superseded
+    FROM r
+),
+reasons AS (
+    SELECT 'readings' AS source, reading_id AS row_id, station_id, 'unknown_channel' AS reason FROM flags WHERE unknown_channel
+    UNION ALL SELECT 'readings', reading_id, station_id, 'unknown_sensor' FROM flags WHERE unknown_sensor
+    UNION ALL SELECT 'readings', reading_id, station_id, 'no_value' FROM flags WHERE no_value
+    UNION ALL SELECT 'readings', reading_id, station_id, 'no_rule' FROM flags WHERE no_rule
+    UNION ALL SELECT 'readings', reading_id, station_id, 'superseded' FROM flags WHERE superseded
+    UNION ALL SELECT 'gas', row_id, station_id, 'bad_date' FROM (SELECT DISTINCT * FROM gas_sheets)
+      WHERE NOT (regexp_full_match(trim(date), '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                 AND try_strptime(trim(date), '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+        AND NOT (regexp_full_match(trim(date), '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}')
+                 AND try_strptime(trim(date), '%d/%m/%Y %H:%M') IS NOT NULL)
+)
+SELECT * FROM reasons"""

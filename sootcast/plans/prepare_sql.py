@@ -115,3 +115,21 @@ SELECT station_id, split, channel, count(*) FILTER (WHERE miss) AS n_missing,
 UNION ALL
 SELECT station_id, 'all', channel, count(*) FILTER (WHERE miss), count(*) FILTER (WHERE NOT miss)
 FROM cells GROUP BY station_id, channel"""
+
+STATION_COVERAGE_SQL = _ALL_SOURCES + f""",
+wide AS (SELECT station_id, hour AS ts, {_wide('v * unit_factor')} FROM all_hourly
+         GROUP BY station_id, hour),
+grid AS (SELECT station_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts
+         FROM wide GROUP BY station_id),
+dense AS (SELECT g.station_id, g.ts, {", ".join(f'w."{c}"' for c in _MODEL)}
+          FROM grid g LEFT JOIN wide w USING (station_id, ts))
+SELECT d.station_id, CAST(date_trunc('month', d.ts) AS TIMESTAMP) AS month, s.station_kind, s.city,
+       count(*) AS n_hours, count(*) FILTER (WHERE {_NOT_NULL}) AS n_complete,
+       count(d."BC") AS n_bc
+FROM dense d LEFT JOIN stations s USING (station_id)
+GROUP BY d.station_id, month, s.station_kind, s.city"""
+
+SERIES_BY_SPLIT_SQL = _BOUNDS + """
+SELECT station_id, split, CAST(date_trunc('day', ts) AS TIMESTAMP) AS day, avg("BC") AS mean_value,
+       min("BC") AS min_value, max("BC") AS max_value, count(*) AS n_rows
+FROM labelled GROUP BY ALL"""

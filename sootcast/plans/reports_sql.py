@@ -146,3 +146,28 @@ SELECT station_id, CAST(date_trunc('day', ts) AS TIMESTAMP) AS day, count(*) AS
        count(*) FILTER (WHERE delay > 48 * 3600000000) AS n_late_48h,
        CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_s
 FROM d GROUP BY ALL"""
+
+FAMILY_LEADERBOARD_SQL = _TABLE + """,
+sc AS (
+    SELECT o.run_id, o.split, sqrt(avg((actual - predicted) ^ 2)) AS rmse, count(*) AS n,
+           sum((actual_scaled - predicted_scaled) ^ 2) AS sse,
+           sum((actual_scaled - mu) ^ 2) AS sst
+    FROM ok o JOIN (SELECT run_id, split, avg(actual_scaled) AS mu FROM ok GROUP BY ALL) m USING (run_id, split)
+    GROUP BY o.run_id, o.split
+),
+s2 AS (SELECT *, CASE WHEN n < 2 THEN NULL WHEN sst = 0 THEN (CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END)
+                      ELSE 1 - sse / sst END AS r2 FROM sc),
+v AS (SELECT s2.run_id, r.family, s2.rmse AS rmse_val FROM s2 JOIN runs r USING (run_id) WHERE split = 'val'),
+best AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY family ORDER BY rmse_val, run_id) = 1),
+agg AS (SELECT family, count(*) AS n_runs, avg(rmse_val) AS mean_rmse_val FROM v GROUP BY family)
+SELECT a.family, a.n_runs, a.mean_rmse_val, b.run_id AS best_run_id, b.rmse_val AS best_rmse_val,
+       t.rmse AS best_rmse_test, t.r2 AS best_r2_test
+FROM agg a JOIN best b USING (family) LEFT JOIN s2 t ON t.run_id = b.run_id AND t.split = 'test'"""
+
+SKILL_VS_PERSISTENCE_SQL = _TABLE + """,
+prev AS (SELECT run_id, ts + INTERVAL 1 HOUR AS ts, avg(actual) AS prev FROM pt
+         WHERE actual IS NOT NULL GROUP BY ALL),
+q AS (SELECT o.*, p.prev FROM ok o JOIN prev p USING (run_id, ts)),
+s AS (SELECT run_id, split, count(*) AS n_rows, sqrt(avg((actual - predicted) ^ 2)) AS rmse,
+             sqrt(avg((actual - prev) ^ 2)) AS rmse_persistence FROM q GROUP BY ALL)
+SELECT *, CASE WHEN rmse_persistence <> 0 THEN 1 - rmse / rmse_persistence END AS skill FROM s"""

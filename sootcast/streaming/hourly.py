@@ -19,12 +19,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sootcast.functions.timeexpr import MICROS_PER_HOUR, to_micros
+from sootcast.functions.timeexpr import to_micros
+from sootcast.plans import ingest_sql
 from sootcast.operators import ingest
 from sootcast.session import ship_package
 from sootcast.sources.store import upsert_rows
 
 OUT_SCHEMA = "station_id long, channel string, ts timestamp_ntz, mean_value double, n_values long"
+
+# What the maintained table holds once the whole stream has been read
+# (DuckDB dialect, raw tables as views): accepted rows only, latest version
+# per sensor and timestamp, mean of non-null cleaned values per hour.
+STREAMED_HOURS_SQL = ("WITH " + """
+accepted AS (
+    SELECT * FROM (
+        SELECT DISTINCT r.*, k.channel AS canon
+        FROM readings r
+        JOIN (SELECT DISTINCT channel FROM channel_rules) k
+          ON upper(k.channel) = upper(replace(trim(r.channel), '.', ''))
+    )
+),
+ruled_readings AS (
+    SELECT k.station_id, k.sensor_id, k.reading_id, k.ingested_at, k.canon AS channel, k.ts, k.value,
+           c.snap_minutes, c.unit_factor
+    FROM accepted k JOIN channel_rules c
+      ON c.channel = k.canon AND c.valid_from <= k.ts AND (c.valid_to IS NULL OR k.ts < c.valid_to)
+)""" + "," + ingest_sql._SNAP.format(name="readings") + """,
+in_time AS (SELECT * FROM hourly_readings WHERE ingested_at < hour + INTERVAL 49 HOUR),
+latest AS (SELECT * FROM in_time QUALIFY row_number() OVER (PARTITION BY sensor_id, ts
+                                    ORDER BY ingested_at DESC, reading_id DESC) = 1)
+SELECT station_id, channel, hour AS ts, avg(v) AS mean_value, count(v) AS n_values
+FROM latest GROUP BY ALL""")
+
 STATE_SCHEMA = "versions string"
 
 

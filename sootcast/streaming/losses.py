@@ -16,11 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sootcast.plans import reports_sql
 from sootcast.session import ship_package
 from sootcast.sources.store import upsert_rows
 
 OUT_SCHEMA = "run_id long, epoch int, train_loss double, val_loss double"
 
+# Once the whole log has been read the table equals the batch loss table.
+STREAMED_LOSSES_SQL = reports_sql.EPOCH_LOSS_SQL
+
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     logs = json.loads(state.get[0]) if state.exists else {}

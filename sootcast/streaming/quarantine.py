@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sootcast.functions.timeexpr import to_micros
+from sootcast.plans import ingest_sql
 from sootcast.functions.values import channel_key
 from sootcast.operators.ingest import rule_names
 
 QUARANTINE_SCHEMA = "source string, row_id long, station_id long, reason string"
 
+# Once the whole stream has been read: the batch quarantine rows of readings
+# with row-local reasons (superseded depends on later rows and is left out).
+STREAMED_QUARANTINE_SQL = ingest_sql.QUARANTINE_SQL + """
+WHERE source = 'readings' AND reason <> 'superseded'"""
+
 
 def judged(stream: DataFrame, rules: DataFrame, sensors: DataFrame, watermark: str = "1 hour") -> DataFrame:
     """Readings with an array of their rejection reasons (empty for clean rows)."""

@@ -17,6 +17,12 @@ CASES = [
     ("resample_mean", q.RESAMPLE_MEAN_SQL, ["station_id", "channel", "ts"]),
     ("align_channels", q.ALIGNED_HOURS_SQL, ["station_id", "ts"]),
     ("station_hourly", q.STATION_HOURLY_SQL, ["station_id", "ts"]),
+    ("union_periods", q.YEARLY_ALIGNED_HOURS_SQL, ["year", "station_id", "ts"]),
+    ("densify_buckets", q.FILLED_HOURS_SQL, ["station_id", "channel", "ts"]),
+    ("convert_units", q.CONVERTED_MEANS_SQL, ["station_id", "channel", "ts"]),
+    ("rename_channels", q.RAW_NAMES_SQL, ["raw_name"]),
+    ("read_sheets", q.SHEET_CELLS_SQL, ["sheet", "row_id", "channel"]),
+    ("quarantine_readings", q.QUARANTINE_SQL, ["source", "row_id", "reason"]),
 ]
 
 

@@ -32,6 +32,10 @@ CASES = [
     (reports.prediction_scatter, reports_sql.PREDICTION_SCATTER_SQL, ["run_id", "actual_bin", "predicted_bin"]),
     (reports.adaboost_round, reports_sql.ADABOOST_ROUND_SQL, ["pred_id"]),
     (reports.late_arrival_report, reports_sql.LATE_ARRIVAL_SQL, ["station_id", "day"]),
+    (reports.station_coverage, prepare_sql.STATION_COVERAGE_SQL, ["station_id", "month"]),
+    (reports.series_by_split, prepare_sql.SERIES_BY_SPLIT_SQL, ["station_id", "split", "day"]),
+    (reports.family_leaderboard, reports_sql.FAMILY_LEADERBOARD_SQL, ["family"]),
+    (reports.skill_vs_persistence, reports_sql.SKILL_VS_PERSISTENCE_SQL, ["run_id", "split"]),
 ]
 
 
