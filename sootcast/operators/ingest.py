@@ -83,16 +83,27 @@ def snapped(rows: DataFrame) -> DataFrame:
             .withColumn("value_clean", clean_value("value")))
 
 
+READING_COLUMNS = ["reading_id", "sensor_id", "station_id", "channel", "ts", "value", "ingested_at"]
+
+
 def clean_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Current, rule-matched, snapped and cleaned readings (one row per sensor and ts)."""
-    current = latest_versions(normalise_readings(readings, rules))
+    """Current, rule-matched, snapped and cleaned readings (one row per sensor and ts).
+
+    Only the columns ingest needs enter the dedup, so the scan skips the rest.
+    """
+    current = latest_versions(normalise_readings(readings.select(*READING_COLUMNS), rules))
     return snapped(attach_rules(current, rules))
 
 
+def once_per_id(df: DataFrame) -> DataFrame:
+    """Drop resent copies. Rows sharing an id are whole-row copies, so a plain
+    ``distinct`` (a hash aggregation on all columns) keeps one of each."""
+    return df.distinct()
+
+
 def parsed_gas_sheets(gas: DataFrame) -> DataFrame:
     """Gas sheet rows once per ``row_id`` with the text date parsed to ``ts`` (null if bad)."""
-    return (gas.dropDuplicates(["row_id"])
-            .withColumn("ts", parse_sheet_date("date")))
+    return once_per_id(gas).withColumn("ts", parse_sheet_date("date"))
 
 
 def sheets_long(gas: DataFrame, meteo: DataFrame, rules: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def sheets_long(gas: DataFrame, meteo: DataFrame, rules: DataFrame) -> DataFrame
          .select("row_id", "station_id", "ts", *GAS_SHEET_COLUMNS)
          .unpivot(["row_id", "station_id", "ts"], GAS_SHEET_COLUMNS, "source_name", "value")
          .withColumn("sheet", F.lit("gas")))
-    m = (meteo.dropDuplicates(["row_id"])
+    m = (once_per_id(meteo.select("row_id", "station_id", "date", *METEO_SHEET_COLUMNS))
          .select("row_id", "station_id", F.col("date").alias("ts"), *METEO_SHEET_COLUMNS)
          .unpivot(["row_id", "station_id", "ts"], METEO_SHEET_COLUMNS, "source_name", "value")
          .withColumn("sheet", F.lit("meteo")))

@@ -23,7 +23,7 @@ def reading_row_checks(readings: DataFrame, rules: DataFrame, sensors: DataFrame
                                        F.col("valid_to").alias("_vt")).distinct())
     # one row per reading, hash-partitioned by reading_id; the rule-period check
     # below keeps that partitioning, so joining it back needs no new exchange
-    r = readings.dropDuplicates(["reading_id"])
+    r = readings.distinct()
     covered = (r.select("reading_id", "ts")
                .join(periods, (F.col("_vf") <= F.col("ts"))
                      & (F.col("_vt").isNull() | (F.col("ts") < F.col("_vt"))), "left_semi")
@@ -44,7 +44,7 @@ def reading_row_checks(readings: DataFrame, rules: DataFrame, sensors: DataFrame
 def superseded_readings(readings: DataFrame) -> DataFrame:
     """Readings replaced by a later correction of the same sensor and timestamp."""
     kept = latest_versions(readings).select("reading_id")
-    return (readings.dropDuplicates(["reading_id"]).join(kept, "reading_id", "left_anti")
+    return (readings.distinct().join(kept, "reading_id", "left_anti")
             .select(F.lit("readings").alias("source"), F.col("reading_id").alias("row_id"),
                     "station_id", F.lit("superseded").alias("reason")))
 

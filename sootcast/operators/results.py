@@ -18,7 +18,7 @@ from sootcast.functions.timeexpr import MICROS_PER_HOUR, day_start, month_start
 def prediction_table(preds: DataFrame, runs: DataFrame) -> DataFrame:
     """Stored predictions of known runs, scaled and in physical units (copies once)."""
     r = runs.select("run_id", "target_offset", "target_scale")
-    j = preds.dropDuplicates(["pred_id"]).join(r, "run_id")
+    j = preds.distinct().join(r, "run_id")
     off, sc = F.col("target_offset"), F.col("target_scale")
     return j.select("pred_id", "run_id", "station_id", "ts", "split", "actual_scaled",
                     (F.col("actual_scaled") * sc + off).alias("actual"), "predicted_scaled",
@@ -199,7 +199,7 @@ def adaboost_round(preds: DataFrame, learning_rate: float = 1.0) -> DataFrame:
     grouped aggregates joined back, so a run of any size is pre-aggregated in
     every task rather than held by one.
     """
-    rows = (preds.dropDuplicates(["pred_id"])
+    rows = (preds.distinct()
             .where((F.col("split") == "train") & F.col("actual_scaled").isNotNull()
                    & F.col("predicted_scaled").isNotNull())
             .select("pred_id", "run_id",
@@ -221,7 +221,7 @@ def adaboost_round(preds: DataFrame, learning_rate: float = 1.0) -> DataFrame:
 
 
 def late_arrival_report(readings: DataFrame) -> DataFrame:
-    r = readings.dropDuplicates(["reading_id"])
+    r = readings.distinct()
     delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ingested_at"))
     return r.groupBy("station_id", day_start("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),

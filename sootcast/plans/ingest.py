@@ -21,7 +21,7 @@ from sootcast.sources.tables import Tables
 
 def fix_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading with its cleaned value: absolute, NaN as missing."""
-    r = Tables(spark, data_dir).readings.dropDuplicates(["reading_id"])
+    r = Tables(spark, data_dir).readings.distinct()
     return r.select("reading_id", "value", clean_value("value").alias("value_clean"))
 
 
@@ -29,7 +29,7 @@ def snap_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading of a known channel with its timestamp snapped by its rule."""
     t = Tables(spark, data_dir)
     rules = t.channel_rules
-    r = ingest.normalise_readings(t.readings.dropDuplicates(["reading_id"]), rules)
+    r = ingest.normalise_readings(t.readings.distinct(), rules)
     r = ingest.snapped(ingest.attach_rules(r, rules))
     return r.select("reading_id", "channel", "ts", "ts_snapped")
 
@@ -55,7 +55,7 @@ def rename_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw channel name seen, the canonical name and position it maps to, and its row count."""
     t = Tables(spark, data_dir)
     rules = t.channel_rules
-    raw = (t.readings.dropDuplicates(["reading_id"])
+    raw = (t.readings.distinct()
            .groupBy(F.col("channel").alias("raw_name")).agg(F.count(F.lit(1)).alias("n_rows"))
            .withColumn("channel_key", channel_key("raw_name"))
            .join(F.broadcast(ingest.rule_names(rules)), "channel_key", "left")

@@ -119,7 +119,7 @@ def assemble_features(spark: SparkSession, data_dir: str, target: str = DEFAULT_
 def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scaled predictions of every run returned to physical units."""
     t = Tables(spark, data_dir)
-    preds = t.run_predictions.dropDuplicates(["pred_id"])
+    preds = t.run_predictions.distinct()
     runs = t.runs.select("run_id", "target_offset", "target_scale")
     j = preds.join(runs, "run_id")
     off, sc = F.col("target_offset"), F.col("target_scale")
