@@ -203,15 +203,13 @@ def grid_search(spark: SparkSession, data_dir: str, station: int = 100001, paral
     """Fit every SVR grid point on one station's train rows; score train and val.
 
     Trials are split into ``parallelism`` blocks; the station's rows (bounded by
-    its hours) are copied once per block and each block's trials run in their
-    own task, each trial fitted once.
+    its hours) are copied once per block with ``explode`` and each block's
+    trials run in their own task, each trial fitted once.
     """
     grid = pd.DataFrame(svr_grid(), columns=["trial_id", "C", "gamma", "epsilon"])
     grid["_block"] = (grid["trial_id"] - 1) % parallelism
     rows = model_rows(spark, data_dir).where(F.col("station_id") == station)
-    blocks = spark.createDataFrame([(int(station), b) for b in range(parallelism)],
-                                   "station_id long, _block int")
-    copies = rows.join(F.broadcast(blocks), "station_id")
+    copies = rows.withColumn("_block", F.explode(F.array(*[F.lit(b) for b in range(parallelism)])))
     schema = "trial_id int, rmse_train double, r2_train double, rmse_val double, r2_val double"
     ship_package(spark)
     scores = copies.groupBy("_block").applyInPandas(_grid_block(grid), schema)
@@ -260,8 +258,7 @@ def multi_station_search(spark: SparkSession, data_dir: str, out_path: str | Non
     """
     rows = eligible(model_rows(spark, data_dir), MIN_TRAIN_ROWS)
     names = {i: t for i, t in enumerate(SEARCH_TRIALS)}
-    trials = spark.createDataFrame([(i,) for i in names], "_trial int")
-    copies = rows.join(F.broadcast(trials), how="inner", on=F.lit(True))
+    copies = rows.withColumn("_trial", F.explode(F.array(*[F.lit(i) for i in names])))
     ship_package(spark)
     scores = copies.groupBy("station_id", "_trial").applyInPandas(
         _search_trial(names), "station_id long, trial string, rmse_val double")
