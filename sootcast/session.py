@@ -83,7 +83,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per application).
 
     The package folder is zipped into the shared folder and added with
-    ``addPyFile``, as ``--py-files`` would do at submit time.
+    ``addPyFile``, as ``--py-files`` would do at submit time. When the shared
+    folder is not a mounted path (e.g. an object store), or when
+    ``spark.sootcast.shipPackage`` is ``false``, nothing is shipped and the
+    package is expected on the executors already (installed or submitted with
+    ``--py-files``).
     """
     import os
     import zipfile
@@ -92,6 +96,9 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if spark.conf.get("spark.sootcast.shipPackage", "true").lower() == "false":
+        _SHIPPED.add(app)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     digest = hashlib.sha1()
     files = []
@@ -105,6 +112,9 @@ def ship_package(spark: SparkSession) -> None:
     root = shared_dir(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
+    if "://" in root or not os.path.isabs(root):
+        _SHIPPED.add(app)
+        return
     target_dir = os.path.join(root, "sootcast", "_pyfiles")
     os.makedirs(target_dir, exist_ok=True)
     target = os.path.join(target_dir, f"sootcast-{digest.hexdigest()[:12]}.zip")
