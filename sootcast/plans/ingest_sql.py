@@ -207,3 +207,5 @@ reasons AS (
                  AND try_strptime(trim(date), '%d/%m/%Y %H:%M') IS NOT NULL)
 )
 SELECT * FROM reasons"""
+
+BACKFILLED_STATION_SQL = "SELECT * FROM (" + STATION_HOURLY_SQL + ") WHERE station_id = 100001"

@@ -133,3 +133,57 @@ SERIES_BY_SPLIT_SQL = _BOUNDS + """
 SELECT station_id, split, CAST(date_trunc('day', ts) AS TIMESTAMP) AS day, avg("BC") AS mean_value,
        min("BC") AS min_value, max("BC") AS max_value, count(*) AS n_rows
 FROM labelled GROUP BY ALL"""
+
+SELECTED_CHANNELS_SQL = _ALL_SOURCES + f""",
+wide AS (SELECT station_id, hour AS ts, {_wide('v * unit_factor')} FROM all_hourly
+         GROUP BY station_id, hour),
+grid AS (SELECT station_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts
+         FROM wide GROUP BY station_id)
+SELECT g.station_id, g.ts, {", ".join(f'w."{c}"' for c in _MODEL)}
+FROM grid g LEFT JOIN wide w USING (station_id, ts)"""
+
+COMPLETE_ROWS_SQL = _BOUNDS + "\nSELECT * FROM complete"
+
+TIME_GRID_ROWS_SQL = _BOUNDS + """
+SELECT * FROM complete
+WHERE ts >= TIMESTAMP '2018-03-01 00:00:00' AND ts < TIMESTAMP '2018-09-01 00:00:00'
+  AND date_diff('minute', TIMESTAMP '2018-03-01 00:00:00', ts) % 180 = 0"""
+
+FEATURE_ROWS_SQL = _scaled("standard") + f"""
+SELECT station_id, ts, split, "BC" AS label, [{", ".join(f'"{c}"' for c in _PRED)}] AS features
+FROM scaled"""
+
+_AR_FEATS = "[" + ", ".join(f'r."{c}"' for c in _MODEL) + "]"
+
+AUTOREGRESSIVE_WINDOWS_SQL = _scaled("standard") + f"""
+SELECT t.station_id, t.split, t.ts AS label_ts, t.ts - INTERVAL 1 HOUR AS window_end,
+       list({_AR_FEATS} ORDER BY r.ts) AS features, t."BC" AS label
+FROM scaled t JOIN scaled r
+  ON r.station_id = t.station_id AND r.split = t.split
+ AND r.ts > t.ts - INTERVAL 7 HOUR AND r.ts <= t.ts - INTERVAL 1 HOUR
+GROUP BY t.station_id, t.split, t.ts, t."BC"
+HAVING count(*) = 6"""
+
+_WINDOWS = TIME_WINDOWS_SQL.replace("SELECT t.station_id, t.split, t.ts AS label_ts",
+                                    ", windows AS (SELECT t.station_id, t.split, t.ts AS label_ts", 1)
+# close the windows CTE: the grouped window statement becomes a named step
+_WINDOWS = _WINDOWS.rstrip() + ")"
+_STEP_SUMS = "list_transform(features, lambda f: list_sum(list_transform(f, lambda v: coalesce(v, 0.0))))"
+
+FIXED_RNN_SQL = _WINDOWS + f"""
+SELECT station_id, split, label_ts, label,
+       2 * list_reduce(list_prepend(0.0, list_transform({_STEP_SUMS}, lambda s: 0.1 * s)),
+                       lambda h, x: greatest(0.0, x + 0.5 * h)) + 1 AS prediction
+FROM windows"""
+
+FIXED_RNN_STEPS_SQL = _WINDOWS + f""",
+steps AS (SELECT *, list_transform({_STEP_SUMS}, lambda s: 0.1 * s) AS xs FROM windows)
+SELECT station_id, split, label_ts, CAST(k - 1 AS INT) AS step,
+       2 * list_reduce(list_prepend(0.0, xs[1:k]), lambda h, x: greatest(0.0, x + 0.5 * h)) + 1 AS output
+FROM steps, range(1, 7) r(k)"""
+
+FIXED_TDNN_SQL = _WINDOWS + f""",
+sums AS (SELECT *, {_STEP_SUMS} AS s FROM windows)
+SELECT station_id, split, label_ts, label,
+       list_sum(list_transform(range(1, 6), lambda j: greatest(0.0, s[j + 1] - s[j] - 1.5))) + 1 AS prediction
+FROM sums"""

@@ -171,3 +171,62 @@ q AS (SELECT o.*, p.prev FROM ok o JOIN prev p USING (run_id, ts)),
 s AS (SELECT run_id, split, count(*) AS n_rows, sqrt(avg((actual - predicted) ^ 2)) AS rmse,
              sqrt(avg((actual - prev) ^ 2)) AS rmse_persistence FROM q GROUP BY ALL)
 SELECT *, CASE WHEN rmse_persistence <> 0 THEN 1 - rmse / rmse_persistence END AS skill FROM s"""
+
+SENSOR_UPTIME_SQL = """
+WITH kept AS (
+    SELECT * FROM (
+        SELECT DISTINCT r.*, k.channel AS canon
+        FROM readings r JOIN (SELECT DISTINCT channel FROM channel_rules) k
+          ON upper(k.channel) = upper(replace(trim(r.channel), '.', ''))
+    ) QUALIFY row_number() OVER (PARTITION BY sensor_id, ts ORDER BY ingested_at DESC, reading_id DESC) = 1
+),
+ruled AS (
+    SELECT k.sensor_id, k.ts, c.snap_minutes FROM kept k JOIN channel_rules c
+      ON c.channel = k.canon AND c.valid_from <= k.ts AND (c.valid_to IS NULL OR k.ts < c.valid_to)
+),
+snapped AS (
+    SELECT sensor_id, date_trunc('hour', CASE WHEN snap_minutes > 0 THEN make_timestamp(CAST(
+               epoch_us(date_trunc('day', ts))
+               + round_even((epoch_us(ts) - epoch_us(date_trunc('day', ts))) / (snap_minutes * 60000000.0), 0)
+                 * snap_minutes * 60000000 AS BIGINT)) ELSE ts END) AS hour
+    FROM ruled
+),
+per AS (SELECT sensor_id, hour, count(*) AS n FROM snapped GROUP BY ALL),
+s AS (
+    SELECT sensor_id, station_id, greatest(installed_at, TIMESTAMP '2018-01-01 00:00:00') AS lo,
+           least(coalesce(removed_at, TIMESTAMP '2020-01-01 00:00:00'), TIMESTAMP '2020-01-01 00:00:00') AS hi
+    FROM sensors
+),
+first_hour AS (
+    SELECT *, CASE WHEN date_trunc('hour', lo) < lo THEN date_trunc('hour', lo) + INTERVAL 1 HOUR
+                   ELSE date_trunc('hour', lo) END AS f FROM s
+),
+hours AS (
+    SELECT sensor_id, unnest(generate_series(f, hi - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour
+    FROM first_hour WHERE hi > f
+),
+expected AS (SELECT sensor_id, count(*) AS e FROM hours GROUP BY sensor_id),
+seen AS (SELECT p.sensor_id, count(*) AS n_seen FROM per p JOIN hours h USING (sensor_id, hour) GROUP BY p.sensor_id),
+outside AS (SELECT p.sensor_id, sum(p.n) AS n_out FROM per p ANTI JOIN hours h USING (sensor_id, hour)
+            GROUP BY p.sensor_id)
+SELECT s.sensor_id, s.station_id, coalesce(e.e, 0) AS n_hours_expected, coalesce(n_seen, 0) AS n_hours_seen,
+       CASE WHEN coalesce(e.e, 0) > 0 THEN coalesce(n_seen, 0) / e.e END AS uptime,
+       coalesce(n_out, 0) AS n_outside
+FROM s LEFT JOIN expected e USING (sensor_id) LEFT JOIN seen USING (sensor_id) LEFT JOIN outside USING (sensor_id)"""
+
+RUN_REPORT_SQL = _TABLE + """,
+m AS (SELECT run_id, split, avg(actual_scaled) AS mu FROM ok GROUP BY ALL),
+s AS (
+    SELECT o.run_id, o.split, count(*) AS n, sqrt(avg((o.actual - o.predicted) ^ 2)) AS rmse,
+           sum((o.actual_scaled - o.predicted_scaled) ^ 2) AS sse, sum((o.actual_scaled - m.mu) ^ 2) AS sst
+    FROM ok o JOIN m USING (run_id, split) GROUP BY o.run_id, o.split
+),
+s2 AS (SELECT *, CASE WHEN n < 2 THEN NULL WHEN sst = 0 THEN (CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END)
+                      ELSE 1 - sse / sst END AS r2 FROM s)
+SELECT r.run_id, any_value(r.family) AS family, any_value(r.station_id) AS station_id,
+       any_value(r.scaler) AS scaler, any_value(r.lookback) AS lookback, any_value(r.horizon) AS horizon,
+       any_value(array_to_string(r.predictors, ',')) AS predictors,
+       max(rmse) FILTER (WHERE split = 'train') AS rmse_train, max(r2) FILTER (WHERE split = 'train') AS r2_train,
+       max(rmse) FILTER (WHERE split = 'val') AS rmse_val, max(r2) FILTER (WHERE split = 'val') AS r2_val,
+       max(rmse) FILTER (WHERE split = 'test') AS rmse_test, max(r2) FILTER (WHERE split = 'test') AS r2_test
+FROM runs r LEFT JOIN s2 USING (run_id) GROUP BY r.run_id"""

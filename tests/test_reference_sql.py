@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck
-from sootcast.plans import prepare, prepare_sql, reports, reports_sql
+from sootcast.plans import ingest, ingest_sql, prepare, prepare_sql, reports, reports_sql, scoring, sinks
 
 CASES = [
     (prepare.calendar_split, prepare_sql.CALENDAR_SPLIT_SQL, ["station_id", "ts"]),
@@ -34,6 +34,19 @@ CASES = [
     (reports.late_arrival_report, reports_sql.LATE_ARRIVAL_SQL, ["station_id", "day"]),
     (reports.station_coverage, prepare_sql.STATION_COVERAGE_SQL, ["station_id", "month"]),
     (reports.series_by_split, prepare_sql.SERIES_BY_SPLIT_SQL, ["station_id", "split", "day"]),
+    (prepare.select_channels, prepare_sql.SELECTED_CHANNELS_SQL, ["station_id", "ts"]),
+    (prepare.drop_incomplete, prepare_sql.COMPLETE_ROWS_SQL, ["station_id", "ts"]),
+    (prepare.filter_time_grid, prepare_sql.TIME_GRID_ROWS_SQL, ["station_id", "ts"]),
+    (prepare.assemble_features, prepare_sql.FEATURE_ROWS_SQL, ["station_id", "ts"]),
+    (prepare.autoregressive_sequences, prepare_sql.AUTOREGRESSIVE_WINDOWS_SQL, ["station_id", "split", "label_ts"]),
+    (scoring.predict_fixed_rnn, prepare_sql.FIXED_RNN_SQL, ["station_id", "split", "label_ts"]),
+    (scoring.rnn_per_step, prepare_sql.FIXED_RNN_STEPS_SQL, ["station_id", "split", "label_ts", "step"]),
+    (scoring.predict_fixed_tdnn, prepare_sql.FIXED_TDNN_SQL, ["station_id", "split", "label_ts"]),
+    (reports.sensor_uptime, reports_sql.SENSOR_UPTIME_SQL, ["sensor_id"]),
+    (ingest.read_prepared, ingest_sql.STATION_HOURLY_SQL, ["station_id", "ts"]),
+    (ingest.backfill_station, ingest_sql.BACKFILLED_STATION_SQL, ["station_id", "ts"]),
+    (sinks.write_predictions, reports_sql.PREDICTION_TABLE_SQL, ["pred_id"]),
+    (sinks.append_metrics, reports_sql.RUN_REPORT_SQL, ["run_id"]),
     (reports.family_leaderboard, reports_sql.FAMILY_LEADERBOARD_SQL, ["family"]),
     (reports.skill_vs_persistence, reports_sql.SKILL_VS_PERSISTENCE_SQL, ["run_id", "split"]),
 ]
