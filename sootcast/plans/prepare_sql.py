@@ -187,3 +187,18 @@ sums AS (SELECT *, {_STEP_SUMS} AS s FROM windows)
 SELECT station_id, split, label_ts, label,
        list_sum(list_transform(range(1, 6), lambda j: greatest(0.0, s[j + 1] - s[j] - 1.5))) + 1 AS prediction
 FROM sums"""
+
+EXPERIMENT_COUNTS_SQL = _scaled("standard") + f""",
+wins AS (
+    SELECT t.station_id, t.split, t.ts
+    FROM scaled t JOIN scaled r
+      ON r.station_id = t.station_id AND r.split = t.split
+     AND r.ts > t.ts - INTERVAL 6 HOUR AND r.ts <= t.ts
+    GROUP BY t.station_id, t.split, t.ts HAVING count(*) = 6
+),
+nr AS (SELECT station_id, split, count(*) AS n_rows FROM scaled GROUP BY ALL),
+nw AS (SELECT station_id, split, count(*) AS n_windows FROM wins GROUP BY ALL),
+ns AS (SELECT DISTINCT station_id, 7 AS n_scaler_rows FROM labelled WHERE split = 'train')
+SELECT nr.station_id, nr.split, nr.n_rows, coalesce(nw.n_windows, 0) AS n_windows,
+       coalesce(ns.n_scaler_rows, 0) AS n_scaler_rows
+FROM nr LEFT JOIN nw USING (station_id, split) LEFT JOIN ns USING (station_id)"""

@@ -45,6 +45,7 @@ CASES = [
     (reports.sensor_uptime, reports_sql.SENSOR_UPTIME_SQL, ["sensor_id"]),
     (ingest.read_prepared, ingest_sql.STATION_HOURLY_SQL, ["station_id", "ts"]),
     (ingest.backfill_station, ingest_sql.BACKFILLED_STATION_SQL, ["station_id", "ts"]),
+    (sinks.write_experiment, prepare_sql.EXPERIMENT_COUNTS_SQL, ["station_id", "split"]),
     (sinks.write_predictions, reports_sql.PREDICTION_TABLE_SQL, ["pred_id"]),
     (sinks.append_metrics, reports_sql.RUN_REPORT_SQL, ["run_id"]),
     (reports.family_leaderboard, reports_sql.FAMILY_LEADERBOARD_SQL, ["family"]),
