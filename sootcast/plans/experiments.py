@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sootcast.channels import DEFAULT_CHANNELS, DEFAULT_PREDICTORS, DEFAULT_TARGET
+from sootcast.channels import DEFAULT_CHANNELS, DEFAULT_TARGET
 from sootcast.functions.metrics import r2, rmse
 from sootcast.models.learners import Forest
 from sootcast.models.station_models import fit_score

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sootcast.channels import DEFAULT_PREDICTORS
-from sootcast.models.seqnets import Adam, SeqNet, fit_early_stopping, mse, train_epoch
+from sootcast.models.seqnets import Adam, SeqNet, fit_early_stopping, train_epoch
 from sootcast.models.station_models import eligible
 from sootcast.operators import results
 from sootcast.operators.sequences import time_sequences

@@ -17,7 +17,7 @@ from sootcast.channels import DEFAULT_CHANNELS, DEFAULT_PREDICTORS, DEFAULT_TARG
 from sootcast.functions.metrics import r2, rmse
 from sootcast.models import linear
 from sootcast.models.boosting import boost
-from sootcast.models.learners import MLP, AdaBoostR2, Forest, HistTree, NystromSVR, Standardized
+from sootcast.models.learners import MLP, Forest, HistTree, NystromSVR, Standardized
 from sootcast.models.station_models import RESULT_COLUMNS, eligible, features_matrix, fit_score
 from sootcast.operators import scaling
 from sootcast.plans.prepare import assemble_features, split_rows

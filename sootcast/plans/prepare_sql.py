@@ -4,7 +4,7 @@ Boundaries are computed with grouped self-joins, windows with range joins,
 so the statements share no formulation with the window-function jobs.
 """
 
-from sootcast.plans.ingest_sql import _ALL_SOURCES, _CHANNELS, _wide
+from sootcast.plans.ingest_sql import _ALL_SOURCES, _wide
 
 _MODEL = ["BC", "NO2", "O3", "N", "PM25", "T", "RH"]
 _PRED = ["NO2", "O3", "N", "PM25", "T", "RH"]

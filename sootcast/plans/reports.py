@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sootcast.channels import DEFAULT_CHANNELS
-from sootcast.functions.timeexpr import MICROS_PER_HOUR, hour_start, ntz, to_micros
+from sootcast.functions.timeexpr import MICROS_PER_HOUR, ntz, to_micros
 from sootcast.operators import ingest, results
 from sootcast.plans.ingest import station_hourly
 from sootcast.plans.prepare import split_rows

@@ -87,7 +87,9 @@ def test_holdout_reload_gives_identical_rows(spark, sf001):
 
     fitted = evaluate_holdout(spark, sf001, reload=False, run_id=7).collect()
     reloaded = evaluate_holdout(spark, sf001, reload=True, run_id=7).collect()
-    key = lambda r: (r.station_id, r.split)
+    def key(r):
+        return (r.station_id, r.split)
+
     assert sorted(fitted, key=key) == sorted(reloaded, key=key)
 
 
