@@ -62,3 +62,61 @@ def fit_score(rows: DataFrame, make_model: Callable, min_train_rows: int = 200,
 
     ship_package(rows.sparkSession)
     return eligible(rows.select(*cols), min_train_rows).groupBy("station_id").applyInPandas(run, RESULT_SCHEMA)
+
+
+MODEL_SCHEMA = "station_id long, n_train long, model binary"
+
+
+def fit_models(rows: DataFrame, make_model: Callable, min_train_rows: int = 200,
+               use_val: bool = False) -> DataFrame:
+    """Per station: fit on its train rows and keep the fitted model as bytes.
+
+    The result has one row per modelled station, so it can be stored, reloaded
+    and used to score any later rows of that station (``score_models``).
+    """
+    import pickle
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
+        X, y = features_matrix(pdf), pdf["label"].to_numpy(float)
+        tr, va = (pdf["split"] == "train").to_numpy(), (pdf["split"] == "val").to_numpy()
+        kwargs = {"X_val": X[va], "y_val": y[va]} if use_val and va.any() else {}
+        model = make_model().fit(X[tr], y[tr], **kwargs)
+        return pd.DataFrame({"station_id": [int(pdf["station_id"].iloc[0])], "n_train": [int(tr.sum())],
+                             "model": [pickle.dumps(model)]})
+
+    ship_package(rows.sparkSession)
+    cols = ["station_id", "ts", "split", "label", "features"]
+    return eligible(rows.select(*cols), min_train_rows).groupBy("station_id").applyInPandas(run, MODEL_SCHEMA)
+
+
+def score_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Score rows with the stored model of their station (stations without one are left out).
+
+    Rows and models are co-grouped by station, so each model meets only its
+    own station's rows and no model table is broadcast.
+    """
+    import pickle
+
+    def run(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) == 0 or len(mdf) == 0:
+            return pd.DataFrame(columns=RESULT_COLUMNS)
+        model = pickle.loads(mdf["model"].iloc[0])
+        out = pdf[["station_id", "ts", "split", "label"]].copy()
+        out["prediction"] = model.predict(features_matrix(pdf))
+        return out
+
+    ship_package(rows.sparkSession)
+    return (rows.select("station_id", "ts", "split", "label", "features").groupBy("station_id")
+            .cogroup(models.groupBy("station_id")).applyInPandas(run, RESULT_SCHEMA))
+
+
+def save_models(models: DataFrame, path: str, run_id: int) -> None:
+    """Store a run's fitted models, replacing only that run's folder."""
+    (models.withColumn("run_id", F.lit(int(run_id)).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+
+
+def load_models(spark, path: str, run_id: int) -> DataFrame:
+    return (spark.read.schema(MODEL_SCHEMA + ", run_id long").parquet(path)
+            .where(F.col("run_id") == int(run_id)).drop("run_id"))

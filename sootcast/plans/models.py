@@ -18,7 +18,8 @@ from sootcast.functions.metrics import r2, rmse
 from sootcast.models import linear
 from sootcast.models.boosting import boost
 from sootcast.models.learners import MLP, Forest, HistTree, NystromSVR, Standardized
-from sootcast.models.station_models import RESULT_COLUMNS, eligible, features_matrix, fit_score
+from sootcast.models.station_models import (RESULT_COLUMNS, eligible, features_matrix, fit_models, fit_score,
+                                             load_models, save_models, score_models)
 from sootcast.operators import scaling
 from sootcast.plans.prepare import assemble_features, split_rows
 from sootcast.session import shared_dir, ship_package, workspace
@@ -145,21 +146,41 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, reload: bool = False,
     return metrics.select("station_id", "split", "n_rows", "rmse", "r2")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, run_id: int = 1) -> DataFrame:
-    """Save per-station linear models, reload them by run id and compare scores row by row."""
+def model_roundtrip(spark: SparkSession, data_dir: str, run_id: int = 1, family: str = "linear") -> DataFrame:
+    """Save per-station models, reload them by run id and compare scores row by row.
+
+    ``family`` is ``linear`` (coefficient table) or any per-station learner of
+    this module (``tree``, ``forest``, ``svr``, ``mlp``), stored as one fitted
+    model per station.
+    """
     rows = model_rows(spark, data_dir)
-    coef = linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS).checkpoint()
-    before = linear.predict(rows, coef).select("station_id", "ts", F.col("prediction").alias("_p0"))
-    path = f"{workspace(spark, data_dir, 'roundtrip')}/models"
-    linear.save(coef, path, run_id)
-    after = linear.predict(rows, linear.load(spark, path, run_id)).select(
-        "station_id", "ts", F.col("prediction").alias("_p1"))
-    j = before.join(after, ["station_id", "ts"], "full")
+    path = f"{workspace(spark, data_dir, f'roundtrip_{family}')}/models"
+    if family == "linear":
+        coef = linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS).checkpoint()
+        before = linear.predict(rows, coef)
+        linear.save(coef, path, run_id)
+        after = linear.predict(rows, linear.load(spark, path, run_id))
+    else:
+        fitted = fit_models(rows, LEARNERS[family], MIN_TRAIN_ROWS).checkpoint()
+        before = score_models(rows, fitted)
+        save_models(fitted, path, run_id)
+        after = score_models(rows, load_models(spark, path, run_id))
+    j = (before.select("station_id", "ts", F.col("prediction").alias("_p0"))
+         .join(after.select("station_id", "ts", F.col("prediction").alias("_p1")), ["station_id", "ts"], "full"))
     return j.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.max(F.coalesce(F.abs(F.col("_p0") - F.col("_p1")), F.lit(float("inf")))).alias("max_abs_diff"))
 
 
+LEARNERS = {
+    "tree": lambda: HistTree(5, 1),
+    "forest": lambda: Forest(100, 10, 2, 1.0, 92),
+    "svr": lambda: NystromSVR(1.0, 0.1, 0.1),
+    "mlp": lambda: MLP((12, 12), alpha=1e-2, lr=1e-3, batch=128, max_epochs=5000, patience=10,
+                       holdout=0.1, seed=92),
+}
+
+
 def _grid_block(trials: pd.DataFrame):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         block = int(pdf["_block"].iloc[0])

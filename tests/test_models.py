@@ -111,3 +111,19 @@ def test_lstm_forecaster_learns_lagged_target(spark):
     val = pdf[pdf.split == "val"]
     train_mean = pdf[pdf.split == "train"].label.mean()
     assert np.sqrt(np.mean((val.label - val.prediction) ** 2)) < np.sqrt(np.mean((val.label - train_mean) ** 2))
+
+
+def test_stored_forest_scores_like_the_fitted_one(spark, planted):
+    import tempfile
+
+    from sootcast.models.station_models import fit_models, load_models, save_models, score_models
+
+    direct = {(r.station_id, r.ts): r.prediction
+              for r in fit_score(planted, lambda: Forest(10, 6, 2, 1.0, 92), 200).collect()}
+    models = fit_models(planted, lambda: Forest(10, 6, 2, 1.0, 92), 200)
+    path = tempfile.mkdtemp(prefix="sootcast-models-") + "/m"
+    save_models(models, path, run_id=3)
+    reloaded = {(r.station_id, r.ts): r.prediction
+                for r in score_models(planted, load_models(spark, path, 3)).collect()}
+    assert reloaded.keys() == direct.keys()
+    assert all(abs(reloaded[k] - direct[k]) < 1e-12 for k in direct)
