@@ -41,6 +41,16 @@ def reading_row_checks(readings: DataFrame, rules: DataFrame, sensors: DataFrame
                     "station_id", F.explode(reasons).alias("reason"))
 
 
+def unknown_channel_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Readings whose normalised channel text matches no rule channel (each reading once)."""
+    names = F.broadcast(rule_names(rules).select("channel_key"))
+    return (readings.select("reading_id", "station_id", "channel").distinct()
+            .withColumn("channel_key", channel_key("channel"))
+            .join(names, "channel_key", "left_anti")
+            .select(F.lit("readings").alias("source"), F.col("reading_id").alias("row_id"),
+                    "station_id", F.lit("unknown_channel").alias("reason")))
+
+
 def superseded_readings(readings: DataFrame) -> DataFrame:
     """Readings replaced by a later correction of the same sensor and timestamp."""
     kept = latest_versions(readings).select("reading_id")

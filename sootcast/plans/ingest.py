@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sootcast.channels import GAS_SHEET_COLUMNS, METEO_SHEET_COLUMNS, METEO_SPARE_COLUMNS, STATION_CHANNELS
 from sootcast.functions.values import channel_key, clean_value
 from sootcast.operators import hourly, ingest
-from sootcast.operators.quarantine import QUARANTINE_COLUMNS, bad_gas_dates, quarantine, reading_row_checks
+from sootcast.operators.quarantine import QUARANTINE_COLUMNS, bad_gas_dates, quarantine, unknown_channel_readings
 from sootcast.session import workspace
 from sootcast.sources.store import read_station_table, write_station_table
 from sootcast.sources.tables import Tables
@@ -148,8 +148,7 @@ def ingest_station_hourly(spark: SparkSession, data_dir: str, out_path: str | No
     t = Tables(spark, data_dir)
     out_path = out_path or station_table_path(spark, data_dir)
     quarantine_path = quarantine_path or workspace(spark, data_dir, "ingest_quarantine")
-    rejected = (reading_row_checks(t.readings, t.channel_rules, t.sensors)
-                .where(F.col("reason") == "unknown_channel")
+    rejected = (unknown_channel_readings(t.readings, t.channel_rules)
                 .unionByName(bad_gas_dates(t.gas_sheets)))
     rejected.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
     write_station_table(station_hourly(spark, data_dir), out_path)
