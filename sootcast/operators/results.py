@@ -239,3 +239,28 @@ def station_coverage(table: DataFrame, stations: DataFrame, channels: list[str])
         F.count("BC").alias("n_bc"))
     return (m.join(stations.select("station_id", "station_kind", "city"), "station_id", "left")
             .select("station_id", "month", "station_kind", "city", "n_hours", "n_complete", "n_bc"))
+
+
+def station_health(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per station and day of raw readings: how healthy the instruments look.
+
+    Counts each reading once; reports channels reporting (canonical names),
+    the share of negative and of missing (null or NaN) values, corrections
+    (extra versions of a sensor and timestamp) and rows with channel text no
+    rule knows. All grouped aggregates, pre-aggregated per task.
+    """
+    from sootcast.functions.values import channel_key
+    from sootcast.operators.ingest import rule_names
+
+    names = F.broadcast(rule_names(rules).select("channel_key", "canonical"))
+    r = (readings.distinct().withColumn("channel_key", channel_key("channel"))
+         .join(names, "channel_key", "left"))
+    v = F.col("value")
+    missing = v.isNull() | F.isnan(v)
+    return r.groupBy("station_id", day_start("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_distinct("canonical").alias("n_channels"),
+        F.avg(F.when(~missing, (v < 0).cast("double")).otherwise(F.lit(0.0))).alias("share_negative"),
+        F.avg(missing.cast("double")).alias("share_missing"),
+        (F.count(F.lit(1)) - F.count_distinct("sensor_id", "ts")).alias("n_corrections"),
+        F.count_if(F.col("canonical").isNull()).alias("n_unknown_channel"))

@@ -139,3 +139,9 @@ def sensor_uptime(spark: SparkSession, data_dir: str, period_start: str = "2018-
                       F.when(F.col("n_hours_expected") > 0,
                              seen_n / F.col("n_hours_expected")).alias("uptime"),
                       F.coalesce(F.col("n_outside"), F.lit(0)).cast("long").alias("n_outside"))
+
+
+def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, instrument health seen in the raw readings."""
+    t = Tables(spark, data_dir)
+    return results.station_health(t.readings, t.channel_rules)

@@ -230,3 +230,16 @@ SELECT r.run_id, any_value(r.family) AS family, any_value(r.station_id) AS stati
        max(rmse) FILTER (WHERE split = 'val') AS rmse_val, max(r2) FILTER (WHERE split = 'val') AS r2_val,
        max(rmse) FILTER (WHERE split = 'test') AS rmse_test, max(r2) FILTER (WHERE split = 'test') AS r2_test
 FROM runs r LEFT JOIN s2 USING (run_id) GROUP BY r.run_id"""
+
+STATION_HEALTH_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings),
+k AS (SELECT DISTINCT channel FROM channel_rules),
+named AS (SELECT r.*, k.channel AS canonical FROM r LEFT JOIN k
+            ON upper(k.channel) = upper(replace(trim(r.channel), '.', '')))
+SELECT station_id, CAST(date_trunc('day', ts) AS TIMESTAMP) AS day, count(*) AS n_readings,
+       count(DISTINCT canonical) AS n_channels,
+       avg(CASE WHEN value IS NOT NULL AND NOT isnan(value) AND value < 0 THEN 1.0 ELSE 0.0 END) AS share_negative,
+       avg(CASE WHEN value IS NULL OR isnan(value) THEN 1.0 ELSE 0.0 END) AS share_missing,
+       count(*) - count(DISTINCT (sensor_id, ts)) AS n_corrections,
+       count(*) FILTER (WHERE canonical IS NULL) AS n_unknown_channel
+FROM named GROUP BY ALL"""

@@ -48,6 +48,7 @@ CASES = [
     (sinks.write_experiment, prepare_sql.EXPERIMENT_COUNTS_SQL, ["station_id", "split"]),
     (sinks.write_predictions, reports_sql.PREDICTION_TABLE_SQL, ["pred_id"]),
     (sinks.append_metrics, reports_sql.RUN_REPORT_SQL, ["run_id"]),
+    (reports.station_health, reports_sql.STATION_HEALTH_SQL, ["station_id", "day"]),
     (reports.family_leaderboard, reports_sql.FAMILY_LEADERBOARD_SQL, ["family"]),
     (reports.skill_vs_persistence, reports_sql.SKILL_VS_PERSISTENCE_SQL, ["run_id", "split"]),
 ]
