@@ -88,9 +88,22 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_summary(split_rows(spark, data_dir))
 
 
-def fit_scaler(spark: SparkSession, data_dir: str, scaler: str = "standard") -> DataFrame:
-    """Per-station, per-channel offset and scale fitted on train rows only."""
-    return scaling.fit_scaler(split_rows(spark, data_dir), DEFAULT_CHANNELS, scaler)
+def fit_scaler(spark: SparkSession, data_dir: str, scaler: str = "standard",
+               out_root: str | None = None) -> DataFrame:
+    """Per-station, per-channel offset and scale fitted on train rows only.
+
+    The labelled splits (partitioned by split) and the scaler table are
+    written side by side under ``out_root``; the stored scaler is returned.
+    """
+    from sootcast.session import shared_dir, workspace
+
+    shared_dir(spark)
+    labelled = split_rows(spark, data_dir).checkpoint()
+    root = out_root or workspace(spark, data_dir, f"scaled_inputs_{scaler}")
+    labelled.write.mode("overwrite").partitionBy("split").parquet(f"{root}/splits")
+    table = scaling.fit_scaler(labelled, DEFAULT_CHANNELS, scaler)
+    table.write.mode("overwrite").parquet(f"{root}/scaler")
+    return spark.read.schema(table.schema).parquet(f"{root}/scaler")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
