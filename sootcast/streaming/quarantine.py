@@ -38,7 +38,7 @@ def judged(stream: DataFrame, rules: DataFrame, sensors: DataFrame, watermark: s
          .dropDuplicatesWithinWatermark(["reading_id"])
          .withColumn("channel_key", channel_key("channel"))
          .join(names, "channel_key", "left")
-         .join(F.broadcast(listed), "sensor_id", "left")
+         .join(listed, "sensor_id", "left")
          .join(periods, (F.col("_vf") <= F.col("ts")) & (F.col("_vt").isNull() | (F.col("ts") < F.col("_vt"))),
                "left"))
     reasons = F.array_compact(F.array(
