@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sootcast.channels import STATION_CHANNELS
+from sootcast.operators.lookup import lookup_side
 
 
 def hourly_means(clean: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def station_hourly(clean: DataFrame) -> DataFrame:
 
 def convert_units(means: DataFrame, rules: DataFrame) -> DataFrame:
     """Hourly means times the unit factor of the rule valid at the hour start."""
-    r = F.broadcast(rules.select(F.col("channel").alias("_c"), F.col("valid_from").alias("_f"),
+    r = lookup_side(rules.select(F.col("channel").alias("_c"), F.col("valid_from").alias("_f"),
                                  F.col("valid_to").alias("_t"), "unit_factor"))
     cond = ((F.col("channel") == F.col("_c")) & (F.col("_f") <= F.col("ts"))
             & (F.col("_t").isNull() | (F.col("ts") < F.col("_t"))))

@@ -6,17 +6,19 @@ the timestamp snapped to the channel's grid by the rule valid at the raw
 timestamp, its hour, and the absolute value (NaN as missing).
 
 The rules table (``channel_rules``) is a small fixed table, one row per channel
-and validity period, so it is broadcast to every task; nothing else is.
+and validity period, so it is broadcast to every task once its size is checked
+(``sootcast.operators.lookup``); nothing else is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sootcast.channels import GAS_SHEET_COLUMNS, METEO_SHEET_COLUMNS
 from sootcast.functions.timeexpr import hour_start, parse_sheet_date, snap
 from sootcast.functions.values import channel_key, clean_value, missing_as_null
+from sootcast.operators.lookup import lookup_side
 
 
 def rule_names(rules: DataFrame) -> DataFrame:
@@ -32,13 +34,31 @@ def sheet_names(rules: DataFrame) -> DataFrame:
             .dropDuplicates(["source_name"]))
 
 
+def rule_periods(rules: DataFrame) -> DataFrame:
+    """Disjoint time spans ``(_vf, _vt)`` in which at least one rule of any channel is valid.
+
+    Overlapping and touching validity periods are merged, so a timestamp falls
+    in at most one span (a null ``_vt`` is open-ended). The ordering window runs
+    over the rules table alone, a handful of rows.
+    """
+    end = F.coalesce(F.col("valid_to"), F.lit("9999-12-31 00:00:00").cast("timestamp"))
+    p = rules.select(F.col("valid_from").alias("_f"), end.alias("_e")).distinct()
+    w = Window.orderBy("_f", "_e")
+    reach = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = p.withColumn("_new", F.when(reach.isNull() | (F.col("_f") > reach), 1).otherwise(0))
+    spans = (starts.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("_g").agg(F.min("_f").alias("_vf"), F.max("_e").alias("_vt")))
+    open_end = F.col("_vt") == F.lit("9999-12-31 00:00:00").cast("timestamp")
+    return spans.select("_vf", F.when(open_end, F.lit(None).cast("timestamp")).otherwise(F.col("_vt")).alias("_vt"))
+
+
 def normalise_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Readings whose channel text matches a rule channel, with ``channel`` made canonical.
 
     Text is trimmed, upper-cased and stripped of '.', then compared without case;
     unmatched rows are dropped.
     """
-    names = F.broadcast(rule_names(rules).select("channel_key", "canonical"))
+    names = lookup_side(rule_names(rules).select("channel_key", "canonical"))
     return (readings.withColumn("channel_key", channel_key("channel"))
             .join(names, "channel_key")
             .drop("channel_key", "channel")
@@ -67,7 +87,7 @@ def attach_rules(rows: DataFrame, rules: DataFrame, channel: str = "channel",
     Validity is half-open, ``valid_from <= ts < valid_to``, with a null
     ``valid_to`` open-ended. Rows with no valid rule are dropped.
     """
-    r = F.broadcast(rules.select(
+    r = lookup_side(rules.select(
         F.col("channel").alias("_rule_channel"), F.col("valid_from").alias("_valid_from"),
         F.col("valid_to").alias("_valid_to"), "snap_minutes", "unit_factor"))
     cond = ((F.col(channel) == F.col("_rule_channel"))
@@ -121,7 +141,7 @@ def sheets_long(gas: DataFrame, meteo: DataFrame, rules: DataFrame) -> DataFrame
          .select("row_id", "station_id", F.col("date").alias("ts"), *METEO_SHEET_COLUMNS)
          .unpivot(["row_id", "station_id", "ts"], METEO_SHEET_COLUMNS, "source_name", "value")
          .withColumn("sheet", F.lit("meteo")))
-    names = F.broadcast(sheet_names(rules).select("source_name", "canonical"))
+    names = lookup_side(sheet_names(rules).select("source_name", "canonical"))
     return (g.unionByName(m).join(names, "source_name")
             .select("sheet", "row_id", "station_id", "ts",
                     F.col("canonical").alias("channel"),

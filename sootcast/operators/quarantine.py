@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sootcast.functions.values import channel_key
-from sootcast.operators.ingest import latest_versions, parsed_gas_sheets, rule_names
+from sootcast.operators.ingest import latest_versions, parsed_gas_sheets, rule_names, rule_periods
+from sootcast.operators.lookup import lookup_side
 
 QUARANTINE_COLUMNS = ["source", "row_id", "station_id", "reason"]
 
@@ -18,9 +19,8 @@ def reading_row_checks(readings: DataFrame, rules: DataFrame, sensors: DataFrame
     ``unknown_sensor``: the sensor is not listed. ``no_value``: null or NaN.
     ``no_rule``: no rule of the table is valid at the reading's raw timestamp.
     """
-    names = F.broadcast(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)))
-    periods = F.broadcast(rules.select(F.col("valid_from").alias("_vf"),
-                                       F.col("valid_to").alias("_vt")).distinct())
+    names = lookup_side(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)))
+    periods = lookup_side(rule_periods(rules))
     # one row per reading, hash-partitioned by reading_id; the rule-period check
     # below keeps that partitioning, so joining it back needs no new exchange
     r = readings.distinct()
@@ -43,7 +43,7 @@ def reading_row_checks(readings: DataFrame, rules: DataFrame, sensors: DataFrame
 
 def unknown_channel_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Readings whose normalised channel text matches no rule channel (each reading once)."""
-    names = F.broadcast(rule_names(rules).select("channel_key"))
+    names = lookup_side(rule_names(rules).select("channel_key"))
     return (readings.select("reading_id", "station_id", "channel").distinct()
             .withColumn("channel_key", channel_key("channel"))
             .join(names, "channel_key", "left_anti")

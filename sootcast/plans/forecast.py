@@ -202,6 +202,7 @@ def sequence_sweep(spark: SparkSession, data_dir: str, station: int = 100001, ki
         wins = w if wins is None else wins.unionByName(w)
     trials = [(i + 1, L, h) for i, (L, h) in enumerate((L, h) for L in SWEEP_LOOKBACKS for h in SWEEP_HIDDEN)]
     tdf = spark.createDataFrame(trials, "trial_id int, lookback int, hidden_nodes int")
+    # the trial grid is fixed at 15 rows, so it is broadcast without a check
     copies = wins.join(F.broadcast(tdf), "lookback")
     schema = "trial_id int, epoch int, train_loss double, val_loss double"
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sootcast.functions.timeexpr import to_micros
 from sootcast.plans import ingest_sql
 from sootcast.functions.values import channel_key
-from sootcast.operators.ingest import rule_names
+from sootcast.operators.ingest import rule_names, rule_periods
+from sootcast.operators.lookup import lookup_side
 
 QUARANTINE_SCHEMA = "source string, row_id long, station_id long, reason string"
 
@@ -29,9 +30,9 @@ WHERE source = 'readings' AND reason <> 'superseded'"""
 
 def judged(stream: DataFrame, rules: DataFrame, sensors: DataFrame, watermark: str = "1 hour") -> DataFrame:
     """Readings with an array of their rejection reasons (empty for clean rows)."""
-    names = F.broadcast(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)))
-    periods = F.broadcast(rules.select(F.col("valid_from").alias("_vf"),
-                                       F.col("valid_to").alias("_vt")).distinct())
+    names = lookup_side(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)))
+    # disjoint spans, so the left join below keeps one row per reading
+    periods = lookup_side(rule_periods(rules))
     listed = sensors.select("sensor_id").distinct().withColumn("_listed", F.lit(True))
     r = (stream.withColumn("_event_time", F.timestamp_micros(to_micros(F.col("ingested_at"))))
          .withWatermark("_event_time", watermark)

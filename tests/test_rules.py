@@ -201,3 +201,31 @@ def test_mask_features_share_and_reproducible(spark):
     assert m.where(F.col("BC") == 0).count() == 0
     again = scaling.mask_features(df.repartition(7), p=0.1, seed=92)
     assert m.exceptAll(again).count() == 0
+
+
+def test_rule_periods_merge_overlaps(spark):
+    from sootcast.operators.ingest import rule_periods
+
+    rules = spark.createDataFrame(
+        [("A", ts(day=0), ts(day=2)), ("B", ts(day=1), ts(day=3)), ("C", ts(day=3), ts(day=4)),
+         ("A", ts(day=6), ts(day=7)), ("B", ts(day=8), None), ("C", ts(day=9), ts(day=10))],
+        "channel string, valid_from timestamp, valid_to timestamp")
+    got = sorted((r["_vf"], r["_vt"]) for r in rule_periods(rules).collect())
+    assert got == [(ts(day=0), ts(day=4)), (ts(day=6), ts(day=7)), (ts(day=8), None)]
+
+
+def test_lookup_side_broadcasts_only_within_bound(spark):
+    from sootcast.operators.lookup import fits_broadcast, lookup_side
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    assert fits_broadcast(small, 10) and not fits_broadcast(big, 999)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(lookup_side(small, 10), "k")._jdf.queryExecution().executedPlan().toString()
+        beyond = small.join(lookup_side(big, 999), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond
+    assert within and big.join(lookup_side(small, 10), "k").count() == 10
