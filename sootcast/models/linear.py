@@ -18,8 +18,8 @@ from sootcast.session import ship_package
 COEF_SCHEMA = "station_id long, n_train long, intercept double, coefficients array<double>"
 
 
-def moments(train: DataFrame, n_features: int, key: str = "station_id") -> DataFrame:
-    """Count, sums, and cross-product sums of features and label per station."""
+def moments(train: DataFrame, n_features: int, key: str | list[str] = "station_id") -> DataFrame:
+    """Count, sums, and cross-product sums of features and label per station (or per ``key``)."""
     x = [F.element_at("features", i + 1) for i in range(n_features)]
     y = F.col("label")
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
@@ -27,7 +27,7 @@ def moments(train: DataFrame, n_features: int, key: str = "station_id") -> DataF
     aggs.append(F.array(*[F.sum(xi * y) for xi in x]).alias("sxy"))
     aggs.append(F.array(*[F.sum(x[i] * x[j]) for i in range(n_features)
                           for j in range(n_features)]).alias("sxx"))
-    return train.groupBy(key).agg(*aggs)
+    return train.groupBy(*([key] if isinstance(key, str) else key)).agg(*aggs)
 
 
 def solve_moments(m: pd.DataFrame, rel_tol: float = 1e-10) -> pd.DataFrame:
@@ -49,19 +49,41 @@ def solve_moments(m: pd.DataFrame, rel_tol: float = 1e-10) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["station_id", "n_train", "intercept", "coefficients"])
 
 
-def fit(rows: DataFrame, n_features: int, min_train_rows: int = 200) -> DataFrame:
-    """Coefficient table ``(station_id, n_train, intercept, coefficients)`` from train rows."""
+def fit(rows: DataFrame, n_features: int, min_train_rows: int = 200,
+        extra_keys: list[str] | None = None) -> DataFrame:
+    """Coefficient table ``(station_id, n_train, intercept, coefficients)`` from train rows.
+
+    ``extra_keys`` fit one model per station and value of those columns (which
+    then lead the table, after ``station_id``).
+    """
+    extra = list(extra_keys or [])
     train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
     ship_package(rows.sparkSession)
-    m = moments(train, n_features).where(F.col("n") >= min_train_rows)
-    return m.groupBy("station_id").applyInPandas(lambda pdf: solve_moments(pdf), COEF_SCHEMA)
+    m = moments(train, n_features, ["station_id", *extra]).where(F.col("n") >= min_train_rows)
+    if not extra:
+        return m.groupBy("station_id").applyInPandas(lambda pdf: solve_moments(pdf), COEF_SCHEMA)
+    types = dict(m.dtypes)
+    schema = ", ".join(["station_id long", *[f"{k} {types[k]}" for k in extra]] + COEF_SCHEMA.split(", ")[1:])
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = solve_moments(pdf)
+        for k in extra:
+            out[k] = pdf[k].iloc[0]
+        return out[["station_id", *extra, "n_train", "intercept", "coefficients"]]
+
+    return m.groupBy("station_id", *extra).applyInPandas(solve, schema)
+
 
+def predict(rows: DataFrame, coef: DataFrame, extra_keys: list[str] | None = None,
+            carry: tuple[str, ...] = ()) -> DataFrame:
+    """``intercept + coefficients . features`` for rows of stations with a model.
 
-def predict(rows: DataFrame, coef: DataFrame) -> DataFrame:
-    """``intercept + coefficients . features`` for rows of stations with a model."""
+    ``carry`` names coefficient-table columns (such as ``n_train``) kept on the rows.
+    """
+    keys = ["station_id", *(extra_keys or [])]
     dot = F.aggregate(F.zip_with("features", "coefficients", lambda a, b: a * b),
                       F.col("intercept"), lambda acc, v: acc + v)
-    return (rows.join(coef.select("station_id", "intercept", "coefficients"), "station_id")
+    return (rows.join(coef.select(*keys, *carry, "intercept", "coefficients"), keys)
             .withColumn("prediction", dot).drop("intercept", "coefficients"))
 
 

@@ -45,6 +45,45 @@ def linear_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.predict(rows, coef).select(*RESULT_COLUMNS)
 
 
+SKILL_HORIZONS = list(range(7))
+
+
+def horizon_skill(rows: DataFrame, horizons: list[int], n_features: int,
+                  min_train_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
+    """Test error of a per-station linear proxy that predicts the target ``h`` hours ahead.
+
+    For horizon ``h`` the features of hour ``ts`` predict the label of hour
+    ``ts + h`` (both hours in the same split, so no pair straddles the
+    train/test boundary). Label rows are replicated once per horizon with
+    ``explode`` and meet their feature rows in one shuffle join on the
+    station-hour key; each (station, horizon) is then fitted from aggregated
+    moments and scored on its test pairs. ``persistence_rmse`` is the error of
+    carrying the label of hour ``ts`` forward, the baseline a forecast must beat.
+    """
+    labels = (rows.select("station_id", F.col("ts").alias("label_ts"), F.col("split").alias("label_split"),
+                          "label")
+              .withColumn("horizon", F.explode(F.array(*[F.lit(int(h)) for h in horizons])))
+              .withColumn("ts", F.timestamp_add("HOUR", -F.col("horizon"), F.col("label_ts"))))
+    pairs = (rows.select("station_id", "ts", "split", "features", F.col("label").alias("label_now"))
+             .join(labels, ["station_id", "ts"])
+             .where(F.col("split") == F.col("label_split"))
+             .drop("label_split", "label_ts"))
+    coef = linear.fit(pairs, n_features, min_train_rows, extra_keys=["horizon"])
+    test = linear.predict(pairs.where(F.col("split") == "test"), coef, extra_keys=["horizon"],
+                          carry=("n_train",))
+    return (test.groupBy("station_id", "horizon")
+            .agg(F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+                 rmse("label", "prediction").alias("rmse"),
+                 r2("label", "prediction").alias("r2"),
+                 rmse("label", "label_now").alias("persistence_rmse"))
+            .select("station_id", "horizon", "n_train", "n_test", "rmse", "r2", "persistence_rmse"))
+
+
+def forecast_horizon_skill(spark: SparkSession, data_dir: str, horizons: list[int] | None = None) -> DataFrame:
+    """Per station, how the linear proxy's test error grows with the forecast horizon (0 to 6 hours)."""
+    return horizon_skill(model_rows(spark, data_dir), horizons or SKILL_HORIZONS, len(DEFAULT_PREDICTORS))
+
+
 def tree_proxy(spark: SparkSession, data_dir: str, max_depth: int = 5, min_leaf: int = 1,
                weight_col: str | None = None) -> DataFrame:
     """One squared-error regression tree per station (optionally row-weighted)."""

@@ -127,3 +127,52 @@ def test_stored_forest_scores_like_the_fitted_one(spark, planted):
                 for r in score_models(planted, load_models(spark, path, 3)).collect()}
     assert reloaded.keys() == direct.keys()
     assert all(abs(reloaded[k] - direct[k]) < 1e-12 for k in direct)
+
+
+def test_horizon_skill_matches_brute_force(spark):
+    from sootcast.plans.models import horizon_skill
+
+    # made-up hourly rows: two stations with a gap each, and one station too short to fit
+    n, gap = 360, {100, 101, 250}
+    rows = []
+    rng = np.random.default_rng(5)
+    for sid, length in [(1, n), (2, n), (3, 40)]:
+        x = rng.normal(size=(length, 3))
+        y = np.convolve(x[:, 0], [0.5, 0.3, 0.2], mode="same") + 0.1 * rng.normal(size=length)
+        for i in range(length):
+            if sid < 3 and i in gap:
+                continue
+            split = "train" if i < int(length * 0.7) else "test"
+            rows.append((sid, np.datetime64("2020-03-01T00") + np.timedelta64(i, "h"), split,
+                         float(y[i]), [float(v) for v in x[i]]))
+    df = spark.createDataFrame([(a, b.astype("datetime64[s]").item(), c, d, e) for a, b, c, d, e in rows],
+                               "station_id long, ts timestamp_ntz, split string, label double, features array<double>")
+    got = {(r["station_id"], r["horizon"]): r for r in horizon_skill(df, [0, 1, 3], 3, min_train_rows=50).collect()}
+
+    by_key = {(a, b.astype("datetime64[s]").item()): (c, d, e) for a, b, c, d, e in rows}
+    expected = {}
+    for sid in (1, 2, 3):
+        for h in (0, 1, 3):
+            pairs = [(c, e, by_key[(s, t + np.timedelta64(h, "h").item())][1], d)
+                     for (s, t), (c, d, e) in by_key.items()
+                     if s == sid and (s, t + np.timedelta64(h, "h").item()) in by_key
+                     and by_key[(s, t + np.timedelta64(h, "h").item())][0] == c]
+            tr = [p for p in pairs if p[0] == "train"]
+            te = [p for p in pairs if p[0] == "test"]
+            if len(tr) < 50:
+                continue
+            X = np.array([[1.0, *p[1]] for p in tr])
+            b = np.linalg.lstsq(X, np.array([p[2] for p in tr]), rcond=None)[0]
+            Xt = np.array([[1.0, *p[1]] for p in te])
+            yt, now = np.array([p[2] for p in te]), np.array([p[3] for p in te])
+            err = Xt @ b - yt
+            expected[(sid, h)] = (len(tr), len(te), np.sqrt(np.mean(err ** 2)),
+                                  1 - (err ** 2).sum() / ((yt - yt.mean()) ** 2).sum(),
+                                  np.sqrt(np.mean((now - yt) ** 2)))
+    assert set(got) == set(expected) and (3, 0) not in got
+    for k, (ntr, nte, e_rmse, e_r2, e_pers) in expected.items():
+        r = got[k]
+        assert (r["n_train"], r["n_test"]) == (ntr, nte)
+        assert r["rmse"] == pytest.approx(e_rmse, rel=1e-6)
+        assert r["r2"] == pytest.approx(e_r2, rel=1e-6)
+        assert r["persistence_rmse"] == pytest.approx(e_pers, abs=1e-9)
