@@ -74,7 +74,7 @@ def station_hourly(clean: DataFrame) -> DataFrame:
 def convert_units(means: DataFrame, rules: DataFrame) -> DataFrame:
     """Hourly means times the unit factor of the rule valid at the hour start."""
     r = lookup_side(rules.select(F.col("channel").alias("_c"), F.col("valid_from").alias("_f"),
-                                 F.col("valid_to").alias("_t"), "unit_factor"))
+                                 F.col("valid_to").alias("_t"), "unit_factor"), bounded_by=rules)
     cond = ((F.col("channel") == F.col("_c")) & (F.col("_f") <= F.col("ts"))
             & (F.col("_t").isNull() | (F.col("ts") < F.col("_t"))))
     return (means.join(r, cond, "left")

@@ -58,7 +58,7 @@ def normalise_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
     Text is trimmed, upper-cased and stripped of '.', then compared without case;
     unmatched rows are dropped.
     """
-    names = lookup_side(rule_names(rules).select("channel_key", "canonical"))
+    names = lookup_side(rule_names(rules).select("channel_key", "canonical"), bounded_by=rules)
     return (readings.withColumn("channel_key", channel_key("channel"))
             .join(names, "channel_key")
             .drop("channel_key", "channel")
@@ -89,7 +89,7 @@ def attach_rules(rows: DataFrame, rules: DataFrame, channel: str = "channel",
     """
     r = lookup_side(rules.select(
         F.col("channel").alias("_rule_channel"), F.col("valid_from").alias("_valid_from"),
-        F.col("valid_to").alias("_valid_to"), "snap_minutes", "unit_factor"))
+        F.col("valid_to").alias("_valid_to"), "snap_minutes", "unit_factor"), bounded_by=rules)
     cond = ((F.col(channel) == F.col("_rule_channel"))
             & (F.col("_valid_from") <= F.col(ts))
             & (F.col("_valid_to").isNull() | (F.col(ts) < F.col("_valid_to"))))
@@ -141,7 +141,7 @@ def sheets_long(gas: DataFrame, meteo: DataFrame, rules: DataFrame) -> DataFrame
          .select("row_id", "station_id", F.col("date").alias("ts"), *METEO_SHEET_COLUMNS)
          .unpivot(["row_id", "station_id", "ts"], METEO_SHEET_COLUMNS, "source_name", "value")
          .withColumn("sheet", F.lit("meteo")))
-    names = lookup_side(sheet_names(rules).select("source_name", "canonical"))
+    names = lookup_side(sheet_names(rules).select("source_name", "canonical"), bounded_by=rules)
     return (g.unionByName(m).join(names, "source_name")
             .select("sheet", "row_id", "station_id", "ts",
                     F.col("canonical").alias("channel"),

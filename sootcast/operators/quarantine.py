@@ -19,8 +19,9 @@ def reading_row_checks(readings: DataFrame, rules: DataFrame, sensors: DataFrame
     ``unknown_sensor``: the sensor is not listed. ``no_value``: null or NaN.
     ``no_rule``: no rule of the table is valid at the reading's raw timestamp.
     """
-    names = lookup_side(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)))
-    periods = lookup_side(rule_periods(rules))
+    names = lookup_side(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)),
+                        bounded_by=rules)
+    periods = lookup_side(rule_periods(rules), bounded_by=rules)
     # one row per reading, hash-partitioned by reading_id; the rule-period check
     # below keeps that partitioning, so joining it back needs no new exchange
     r = readings.distinct()
@@ -43,7 +44,7 @@ def reading_row_checks(readings: DataFrame, rules: DataFrame, sensors: DataFrame
 
 def unknown_channel_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Readings whose normalised channel text matches no rule channel (each reading once)."""
-    names = lookup_side(rule_names(rules).select("channel_key"))
+    names = lookup_side(rule_names(rules).select("channel_key"), bounded_by=rules)
     return (readings.select("reading_id", "station_id", "channel").distinct()
             .withColumn("channel_key", channel_key("channel"))
             .join(names, "channel_key", "left_anti")

@@ -253,7 +253,7 @@ def station_health(readings: DataFrame, rules: DataFrame) -> DataFrame:
     from sootcast.operators.ingest import rule_names
     from sootcast.operators.lookup import lookup_side
 
-    names = lookup_side(rule_names(rules).select("channel_key", "canonical"))
+    names = lookup_side(rule_names(rules).select("channel_key", "canonical"), bounded_by=rules)
     r = (readings.distinct().withColumn("channel_key", channel_key("channel"))
          .join(names, "channel_key", "left"))
     v = F.col("value")

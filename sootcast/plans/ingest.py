@@ -59,7 +59,7 @@ def rename_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = (t.readings.distinct()
            .groupBy(F.col("channel").alias("raw_name")).agg(F.count(F.lit(1)).alias("n_rows"))
            .withColumn("channel_key", channel_key("raw_name"))
-           .join(lookup_side(ingest.rule_names(rules)), "channel_key", "left")
+           .join(lookup_side(ingest.rule_names(rules), bounded_by=rules), "channel_key", "left")
            .select("raw_name", "canonical", "position", "n_rows"))
     # every distinct sheet row carries each of its sheet's column names once
     gas_cols = t.gas_sheets.select("row_id").distinct().select(
@@ -70,7 +70,7 @@ def rename_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet_cols = (gas_cols.unionByName(meteo_cols).groupBy("raw_name")
                   .agg(F.count(F.lit(1)).alias("n_rows")))
     names = ingest.sheet_names(rules).withColumnRenamed("source_name", "raw_name")
-    sheets = (sheet_cols.join(lookup_side(names), "raw_name", "left")
+    sheets = (sheet_cols.join(lookup_side(names, bounded_by=rules), "raw_name", "left")
               .select("raw_name", "canonical", "position", "n_rows"))
     return (raw.unionByName(sheets).groupBy("raw_name")
             .agg(F.first("canonical", ignorenulls=True).alias("canonical"),

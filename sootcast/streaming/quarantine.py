@@ -30,9 +30,10 @@ WHERE source = 'readings' AND reason <> 'superseded'"""
 
 def judged(stream: DataFrame, rules: DataFrame, sensors: DataFrame, watermark: str = "1 hour") -> DataFrame:
     """Readings with an array of their rejection reasons (empty for clean rows)."""
-    names = lookup_side(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)))
+    names = lookup_side(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)),
+                        bounded_by=rules)
     # disjoint spans, so the left join below keeps one row per reading
-    periods = lookup_side(rule_periods(rules))
+    periods = lookup_side(rule_periods(rules), bounded_by=rules)
     listed = sensors.select("sensor_id").distinct().withColumn("_listed", F.lit(True))
     r = (stream.withColumn("_event_time", F.timestamp_micros(to_micros(F.col("ingested_at"))))
          .withWatermark("_event_time", watermark)

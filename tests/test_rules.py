@@ -229,3 +229,16 @@ def test_lookup_side_broadcasts_only_within_bound(spark):
     assert "BroadcastHashJoin" in within
     assert "BroadcastHashJoin" not in beyond
     assert within and big.join(lookup_side(small, 10), "k").count() == 10
+
+
+def test_lookup_side_counts_a_bounding_table_once(spark, monkeypatch):
+    from sootcast.operators import lookup
+
+    calls = []
+    real = lookup.fits_broadcast
+    monkeypatch.setattr(lookup, "fits_broadcast", lambda df, n: calls.append(n) or real(df, n))
+    rules = spark.range(5).withColumnRenamed("id", "k")
+    a = lookup.lookup_side(rules.select("k"), 10, bounded_by=rules)
+    b = lookup.lookup_side(rules.distinct(), 10, bounded_by=rules)
+    assert calls == [10]
+    assert a.join(b, "k").count() == 5
