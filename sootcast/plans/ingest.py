@@ -149,10 +149,12 @@ def ingest_station_hourly(spark: SparkSession, data_dir: str, out_path: str | No
     t = Tables(spark, data_dir)
     out_path = out_path or station_table_path(spark, data_dir)
     quarantine_path = quarantine_path or workspace(spark, data_dir, "ingest_quarantine")
-    rejected = (unknown_channel_readings(t.readings, t.channel_rules)
+    rules = t.channel_rules  # one object, so its size is checked once for both writes
+    rejected = (unknown_channel_readings(t.readings, rules)
                 .unionByName(bad_gas_dates(t.gas_sheets)))
     rejected.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
-    write_station_table(station_hourly(spark, data_dir), out_path)
+    clean = ingest.clean_sources(t.readings, t.gas_sheets, t.meteo_sheets, rules)
+    write_station_table(hourly.station_hourly(clean), out_path)
     return read_station_table(spark, out_path)
 
 
