@@ -40,3 +40,20 @@ def test_split_and_windows_do_not_depend_on_partitioning(spark, sf001):
     w1 = sequences.time_sequences(scaled.repartition(1), 6, 0)
     w2 = sequences.time_sequences(scaled.repartition(11, "ts"), 6, 0)
     assert w1.exceptAll(w2).count() == 0 and w2.exceptAll(w1).count() == 0
+
+
+def test_horizon_pairs_meet_in_one_equi_join(spark):
+    from pyspark.sql import functions as F
+
+    from sootcast.plans.models import horizon_skill
+
+    # made-up hourly rows of two stations
+    rows = spark.range(600).select((F.col("id") % 2).alias("station_id"),
+                                   F.timestamp_add("HOUR", F.col("id"), F.lit("2020-01-01 00:00:00")
+                                                   .cast("timestamp_ntz")).alias("ts"),
+                                   F.when(F.col("id") < 400, "train").otherwise("test").alias("split"),
+                                   F.sin("id").alias("label"),
+                                   F.array(F.cos("id"), F.sin(F.col("id") / 3)).alias("features"))
+    plan = _plan(horizon_skill(rows, [0, 1, 2], 2, min_train_rows=10))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
