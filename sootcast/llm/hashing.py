@@ -1,6 +1,6 @@
 """Hash the words of many texts at once, on the raw UTF-8 bytes of an Arrow column.
 
-A word is a run of bytes that are no ASCII white space. Its hash is a polynomial
+A word is a run of bytes that are no ASCII white space (or, if asked for, no ASCII sign either). Its hash is a polynomial
 over a random byte table, read off one running sum for a whole slice of texts, so
 no Python string is made for any word. Equal words hash alike in every task.
 """
@@ -19,8 +19,10 @@ SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that part words: ASCII white space, or that and all ASCII signs.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE_AND_SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -70,7 +72,7 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def hashed_words(texts: pa.Array) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, parting: np.ndarray = SPACE) -> Iterator[Words]:
     """The hashes of every text's words, lower-cased for A-Z, in slices of whole texts (null: no words)."""
     texts = texts.cast(pa.large_string())
     if not len(texts):
@@ -84,13 +86,13 @@ def hashed_words(texts: pa.Array) -> Iterator[Words]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _slice_words(data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first], first)
+        yield _slice_words(data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first], first, parting)
         first = last
 
 
-def _slice_words(data: np.ndarray, offsets: np.ndarray, first: int) -> Words:
+def _slice_words(data: np.ndarray, offsets: np.ndarray, first: int, parting: np.ndarray) -> Words:
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~parting[data]
     breaks = np.zeros(n + 1, dtype=bool)
     breaks[offsets] = True
     before = np.concatenate(([False], inside[:-1])) if n else inside
