@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +13,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "sootcast", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with adaptive execution, UTC clock and no web UI.
 
-    ``checkpoint_dir`` is applied only when the cluster has not named one.
+    ``checkpoint_dir`` names the shared working folder where the cluster sets none.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -25,19 +27,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
-    spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    return spark
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs keep their stored tables and checkpoints under it, never on a
-    machine-local folder.
+    machine-local folder. Only a local session without the setting gets a
+    temporary folder of its own, as its executors run in the same process.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^,]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="sootcast-")
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if not spark.sparkContext.getCheckpointDir():
