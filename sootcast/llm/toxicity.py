@@ -213,7 +213,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, score_column: str = "score
         automaton = matcher(lexicon)
         for batch in batches:
             x = np.array([density(t, automaton) for t in batch[text_column].to_pylist()], dtype=float)
-            score = 1 / (1 + np.exp(-np.clip(lexicon.slope * x + lexicon.offset, -700, 700)))
+            score = np.exp(-np.logaddexp(0, -(lexicon.slope * x + lexicon.offset)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], [*batch.schema.names, score_column])
 
     ship_package(docs.sparkSession)
