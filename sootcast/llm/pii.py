@@ -15,6 +15,8 @@ result. All other columns are kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,25 +39,29 @@ def _is(value: Column, pattern: str) -> Column:
     return value.rlike(f"^(?:{pattern})$")
 
 
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often ``then`` uses it."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
 def permuted(values: Column, bases: Column, key: str) -> Column:
     """Permute an array of numbers, the i-th from 0 to bases[i] - 1, by a keyed Feistel network.
 
     Each round adds to one half of the places amounts that depend on the key, the round
     and the other half.
     """
-    half = F.floor(F.size(values) / 2).cast("int")
-
-    def one_round(now: Column, k: Column) -> Column:
-        first = F.slice(now, F.lit(1), half)
-        rest = F.slice(now, half + 1, F.size(now) - half)
-        fixed = F.when(k % 2 == 0, first).otherwise(rest)
-        seed = F.concat_ws(",", F.lit(key), k.cast("string"), F.array_join(bases.cast("array<string>"), "."), F.array_join(fixed.cast("array<string>"), "."))
-        # 32 numbers of 16 bits, more than any half has places
-        stream = F.sha2(seed, 512)
-        place = lambda i: F.conv(F.substring(stream, (i % 32) * 4 + 1, F.lit(4)), 16, 10).cast("int")
-        return F.transform(now, lambda x, i: F.when((i < half) == (k % 2 == 0), x).otherwise((x + place(i)) % F.element_at(bases, i + 1)))
+    def one_round(now: Column, k: Column, x: Column) -> Column:
+        first = k % 2 == 0
+        fixed = F.when(first, F.slice(now, F.lit(1), x["half"])).otherwise(F.slice(now, x["half"] + 1, F.size(now) - x["half"]))
+        seed = F.concat_ws(",", F.lit(key), k.cast("string"), x["form"], F.array_join(fixed.cast("array<string>"), "."))
+        # 32 numbers of 16 bits
+        amount = lambda stream, i: F.conv(F.substring(stream, (i % 32) * 4 + 1, F.lit(4)), 16, 10).cast("int")
+        return once(F.sha2(seed, 512), lambda stream: F.transform(
+            now, lambda v, i: F.when((i < x["half"]) == first, v).otherwise((v + amount(stream, i)) % F.get(x["bases"], i))))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), values, one_round)
+    given = F.struct(values.alias("values"), bases.alias("bases"), F.floor(F.size(values) / 2).cast("int").alias("half"),
+                     F.array_join(bases.cast("array<string>"), ".").alias("form"))
+    return once(given, lambda x: F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), x["values"], lambda now, k: one_round(now, k, x)))
 
 
 def _characters(text: Column) -> Column:
@@ -64,12 +70,17 @@ def _characters(text: Column) -> Column:
 
 def permuted_characters(text: Column, key: str) -> Column:
     """Permute the ASCII letters and digits of a text among those of their kind; other characters stay."""
-    signs = _characters(text)
-    code = lambda c: F.ascii(c)
-    base = lambda c: F.when(c.rlike("[0-9]"), 10).when(c.rlike("[A-Za-z]"), 26).otherwise(1)
-    zero = lambda c: F.when(c.rlike("[0-9]"), 48).when(c.rlike("[A-Z]"), 65).when(c.rlike("[a-z]"), 97).otherwise(code(c))
-    moved = permuted(F.transform(signs, lambda c: code(c) - zero(c)), F.transform(signs, base), key)
-    return F.array_join(F.zip_with(moved, signs, lambda v, c: F.when(base(c) == 1, c).otherwise(F.char(v + zero(c)))), "")
+    def read(c: Column) -> Column:
+        code = F.ascii(c)
+        kind = lambda base, zero: F.struct(c.alias("sign"), F.lit(base).alias("base"), F.lit(zero).alias("zero"), (code - zero).alias("value"))
+        return (F.when(code.between(48, 57), kind(10, 48)).when(code.between(65, 90), kind(26, 65)).when(code.between(97, 122), kind(26, 97))
+                .otherwise(F.struct(c.alias("sign"), F.lit(1).alias("base"), F.lit(0).alias("zero"), F.lit(0).alias("value"))))
+
+    def moved(signs: Column) -> Column:
+        new = permuted(signs["value"], signs["base"], key)
+        return F.array_join(F.zip_with(new, signs, lambda v, x: F.when(x["base"] == 1, x["sign"]).otherwise(F.char(v + x["zero"]))), "")
+
+    return once(F.transform(_characters(text), read), moved)
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -92,17 +103,22 @@ def _respaced(plain: Column, pattern: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    def moved(digits: Column) -> Column:
+        new = permuted_characters(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+        return once(new, lambda n: F.concat(n, ((10 - luhn_sum(F.concat(n, F.lit("0")))) % 10).cast("string")))
+
     digits = F.regexp_replace(value, "[^0-9]", "")
-    moved = permuted_characters(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
-    check = (10 - luhn_sum(F.concat(moved, F.lit("0")))) % 10
-    return F.when(luhn_sum(digits) == 0, _respaced(F.concat(moved, check.cast("string")), value)).otherwise(value)
+    return F.when(luhn_sum(digits) == 0, once(once(digits, moved), lambda new: _respaced(new, value))).otherwise(value)
 
 
 def _iban(value: Column, key: str) -> Column:
+    def moved(plain: Column) -> Column:
+        country = F.substring(plain, 1, 2)
+        check = lambda n: F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), n))).cast("string"), 2, "0")
+        return once(permuted_characters(F.substring(plain, 5, 40), key), lambda n: F.concat(country, check(n), n))
+
     plain = F.replace(value, F.lit(" "), F.lit(""))
-    country, moved = F.substring(plain, 1, 2), permuted_characters(F.substring(plain, 5, 40), key)
-    check = F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), moved))).cast("string"), 2, "0")
-    return F.when(iban_remainder(plain) == 1, _respaced(F.concat(country, check, moved), value)).otherwise(value)
+    return F.when(iban_remainder(plain) == 1, once(once(plain, moved), lambda new: _respaced(new, value))).otherwise(value)
 
 
 def _ipv4(value: Column, key: str) -> Column:
@@ -119,8 +135,8 @@ def _date(value: Column, key: str) -> Column:
         days = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), start)
         inner = F.pmod(days, F.lit(65536))
         moved = permuted(F.array(F.floor(inner / 256).cast("int"), inner % 256), F.array(F.lit(256), F.lit(256)), key)
-        day = F.date_add(start, days - inner + moved[0] * 256 + moved[1])
-        out = F.when(value.contains(sign) & days.isNotNull() & F.year(day).between(0, 9999), F.date_format(day, form)).otherwise(out)
+        day = once(moved, lambda m: F.date_add(start, days - inner + F.get(m, F.lit(0)) * 256 + F.get(m, F.lit(1))))
+        out = F.when(value.contains(sign) & days.isNotNull(), F.date_format(day, form)).otherwise(out)
     return out
 
 
