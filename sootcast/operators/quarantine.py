@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sootcast.functions.values import channel_key
-from sootcast.operators.ingest import latest_versions, parsed_gas_sheets, rule_names, rule_periods
+from sootcast.operators.ingest import parsed_gas_sheets, rule_names, rule_periods
 from sootcast.operators.lookup import lookup_side
 
 QUARANTINE_COLUMNS = ["source", "row_id", "station_id", "reason"]
@@ -24,7 +24,7 @@ def reading_row_checks(readings: DataFrame, rules: DataFrame, sensors: DataFrame
     periods = lookup_side(rule_periods(rules), bounded_by=rules)
     # one row per reading, hash-partitioned by reading_id; the rule-period check
     # below keeps that partitioning, so joining it back needs no new exchange
-    r = readings.distinct()
+    r = readings.select("reading_id", "station_id", "sensor_id", "channel", "ts", "value").distinct()
     covered = (r.select("reading_id", "ts")
                .join(periods, (F.col("_vf") <= F.col("ts"))
                      & (F.col("_vt").isNull() | (F.col("ts") < F.col("_vt"))), "left_semi")
@@ -54,8 +54,10 @@ def unknown_channel_readings(readings: DataFrame, rules: DataFrame) -> DataFrame
 
 def superseded_readings(readings: DataFrame) -> DataFrame:
     """Readings replaced by a later correction of the same sensor and timestamp."""
-    kept = latest_versions(readings).select("reading_id")
-    return (readings.distinct().join(kept, "reading_id", "left_anti")
+    order = F.struct("ingested_at", "reading_id")
+    one = F.struct("reading_id", "station_id")
+    versions = readings.groupBy("sensor_id", "ts").agg(F.max_by("reading_id", order).alias("kept"), F.collect_set(one).alias("all"))
+    return (versions.where(F.size("all") > 1).select("kept", F.inline("all")).where("reading_id <> kept")
             .select(F.lit("readings").alias("source"), F.col("reading_id").alias("row_id"),
                     "station_id", F.lit("superseded").alias("reason")))
 

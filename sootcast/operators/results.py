@@ -221,7 +221,7 @@ def adaboost_round(preds: DataFrame, learning_rate: float = 1.0) -> DataFrame:
 
 
 def late_arrival_report(readings: DataFrame) -> DataFrame:
-    r = readings.distinct()
+    r = readings.select("reading_id", "station_id", "ts", "ingested_at").distinct()
     delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ingested_at"))
     return r.groupBy("station_id", day_start("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -254,7 +254,8 @@ def station_health(readings: DataFrame, rules: DataFrame) -> DataFrame:
     from sootcast.operators.lookup import lookup_side
 
     names = lookup_side(rule_names(rules).select("channel_key", "canonical"), bounded_by=rules)
-    r = (readings.distinct().withColumn("channel_key", channel_key("channel"))
+    needed = readings.select("reading_id", "station_id", "sensor_id", "channel", "ts", "value")
+    r = (needed.distinct().withColumn("channel_key", channel_key("channel"))
          .join(names, "channel_key", "left"))
     v = F.col("value")
     missing = v.isNull() | F.isnan(v)

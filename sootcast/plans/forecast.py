@@ -1,235 +1,94 @@
-"""Sequence-model jobs: per-station forecasters, a data-parallel trainer and a sweep.
-
-Per-station forecasters group one station's lookback windows (bounded by its
-hours) into one task that trains with early stopping on the station's
-validation windows and scores all of its windows. The distributed trainer fits
-one network on every station's windows: each epoch broadcasts the weights,
-every shard trains locally, and the shard weights are averaged by row count
-(federated averaging); weights are stored every epoch so a restart resumes.
-"""
+"""Data-parallel training of one network on the lookback windows of all stations."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sootcast.channels import DEFAULT_PREDICTORS
-from sootcast.models.seqnets import Adam, SeqNet, fit_early_stopping, train_epoch
-from sootcast.models.station_models import eligible
-from sootcast.operators import results
+from sootcast.models.lstm import Lstm
 from sootcast.operators.sequences import time_sequences
 from sootcast.plans.prepare import scaled_rows
 from sootcast.session import ship_package, workspace
 from sootcast.sources.store import table_exists
 
-MIN_TRAIN_WINDOWS = 500
-OUT_SCHEMA = ("station_id long, kind string, split string, label_ts timestamp_ntz, label double, "
-              "prediction double, epoch int, train_loss double, val_loss double")
-PRED_COLUMNS = ["station_id", "split", "label_ts", "label", "prediction"]
+#: Train windows in a shard, which one task holds in memory; more windows make more shards.
+SHARD_WINDOWS = 50_000
+HISTORY = "epoch int, n_train long, n_val long, train_loss double, val_loss double"
 
 
 def windows_array(pdf: pd.DataFrame) -> np.ndarray:
-    return np.stack([np.stack([np.asarray(s, float) for s in w]) for w in pdf["features"]]) \
-        if len(pdf) else np.zeros((0, 0, 0))
-
-
-def _station_forecaster(kind: str, hidden: int, layers: int, length: int, lr: float,
-                        weight_decay: float, batch: int, max_epochs: int, patience: int, seed: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["split", "label_ts"], kind="stable").reset_index(drop=True)
-        X, y = windows_array(pdf), pdf["label"].to_numpy(float)
-        tr, va = (pdf["split"] == "train").to_numpy(), (pdf["split"] == "val").to_numpy()
-        net = SeqNet(kind, X.shape[2], hidden, layers, length, seed=seed)
-        hist = fit_early_stopping(net, X[tr], y[tr], X[va], y[va], lr, weight_decay, batch,
-                                  max_epochs, patience, seed)
-        sid = int(pdf["station_id"].iloc[0])
-        preds = pd.DataFrame({"station_id": sid, "kind": "prediction", "split": pdf["split"],
-                              "label_ts": pdf["label_ts"], "label": y, "prediction": net.predict(X),
-                              "epoch": None, "train_loss": None, "val_loss": None})
-        losses = pd.DataFrame([(sid, "loss", None, None, None, None, e, tl, vl) for e, tl, vl in hist],
-                              columns=preds.columns)
-        return pd.concat([preds, losses], ignore_index=True)
-
-    return run
-
-
-def forecast(spark: SparkSession, data_dir: str, kind: str, hidden: int = 50, layers: int = 1,
-             length: int = 6, horizon: int = 0, lr: float = 1e-4, weight_decay: float = 1e-2,
-             batch: int = 128, max_epochs: int = 5000, patience: int = 10, seed: int = 92,
-             min_train_windows: int = MIN_TRAIN_WINDOWS, windows: DataFrame | None = None,
-             out_path: str | None = None) -> DataFrame:
-    """Fit ``kind`` per station on its train windows; returns predictions for all its windows.
-
-    The loss history per station and epoch and the predictions are written to
-    ``out_path`` (folders ``loss_history`` and ``predictions``); the network with
-    the best validation epoch is the one that scores.
-    """
-    windows = windows if windows is not None else time_sequences(scaled_rows(spark, data_dir), length, horizon)
-    ship_package(spark)
-    w = eligible(windows, min_train_windows)
-    out = w.groupBy("station_id").applyInPandas(
-        _station_forecaster(kind, hidden, layers, length, lr, weight_decay, batch, max_epochs,
-                            patience, seed), OUT_SCHEMA)
-    out_path = out_path or workspace(spark, data_dir, f"forecast_{kind.lower()}_h{hidden}_l{layers}_L{length}")
-    out.write.mode("overwrite").partitionBy("kind").parquet(out_path)
-    stored = spark.read.schema(OUT_SCHEMA).parquet(out_path)
-    return stored.where(F.col("kind") == "prediction").select(*PRED_COLUMNS)
-
-
-def rnn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stacked ReLU RNN forecaster per station (one layer of 50 by default)."""
-    return forecast(spark, data_dir, "RNN")
-
+    return np.stack([np.stack([np.asarray(s, float) for s in w]) for w in pdf["features"]])
 
-def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LSTM forecaster per station."""
-    return forecast(spark, data_dir, "LSTM")
 
+def averaged_weights(shards: DataFrame, net: Lstm, rate: float, batch: int, seed: tuple[int, ...]) -> np.ndarray:
+    """Train a copy of the network on every shard once; the mean of their weights by number of windows.
 
-def gru_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GRU forecaster per station."""
-    return forecast(spark, data_dir, "GRU")
-
-
-def tdnn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time-delay (kernel-2 convolution) forecaster per station."""
-    return forecast(spark, data_dir, "TDNN")
-
-
-# ---- data-parallel training ------------------------------------------------
-
-def fit_distributed(spark: SparkSession, data_dir: str, kind: str = "LSTM", hidden: int = 50,
-                    length: int = 6, lr: float = 1e-3, epochs: int = 50, batch: int = 128,
-                    shards: int | None = None, seed: int = 92, state_root: str | None = None) -> DataFrame:
-    """Train one network on all stations' windows across workers; one row per epoch.
-
-    Every epoch: broadcast the weights, let each shard run local mini-batch Adam
-    over its train windows, average the shard weights by row count, store them,
-    then score every train and validation window once with the averaged
-    weights for the epoch's losses. A restart resumes after the last stored epoch.
+    ``shards`` has ``shard``, ``features`` and ``label``. However many batches a shard
+    arrives in, it yields one set of weights. Spark averages them, so one set reaches
+    the driver.
     """
-    ship_package(spark)
-    n_features = len(DEFAULT_PREDICTORS)
-    shards = shards or max(2, spark.sparkContext.defaultParallelism)
-    root = state_root or workspace(spark, data_dir, f"distributed_{kind.lower()}_h{hidden}_L{length}")
-    windows = time_sequences(scaled_rows(spark, data_dir), length, 0)
-    data = (windows.select("station_id", "split", "label_ts", "features", "label")
-            .repartition(shards, "station_id", "label_ts").checkpoint())
-    counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
-    hist_path, weights_path = f"{root}/history", f"{root}/weights"
-    start = 0
-    net = SeqNet(kind, n_features, hidden, 1, length, seed=seed)
-    if table_exists(spark, weights_path):
-        last = spark.read.parquet(weights_path).orderBy(F.desc("epoch")).first()
-        net.set_flat(np.asarray(last["w"], float))
-        start = int(last["epoch"]) + 1
-    for epoch in range(start, epochs):
-        bc = spark.sparkContext.broadcast(net.get_flat())
-
-        def local(it, bc=bc, epoch=epoch):
-            from pyspark import TaskContext
-
-            for pdf in it:
-                train = pdf[pdf["split"] == "train"]
-                if len(train) == 0:
-                    continue
-                local_net = SeqNet(kind, n_features, hidden, 1, length)
-                local_net.set_flat(bc.value)
-                X, y = windows_array(train), train["label"].to_numpy(float)
-                rng = np.random.default_rng((seed, epoch, TaskContext.get().partitionId()))
-                train_epoch(local_net, Adam(local_net.params, lr), X, y, batch, rng)
-                yield pd.DataFrame({"n": [len(train)], "w": [local_net.get_flat().tolist()]})
-
-        parts = data.mapInPandas(local, "n long, w array<double>").collect()
-        if parts:
-            total = sum(p["n"] for p in parts)
-            net.set_flat(sum(np.asarray(p["w"]) * p["n"] for p in parts) / total)
-        bc.unpersist()
-        bc = spark.sparkContext.broadcast(net.get_flat())
-
-        def score(it, bc=bc):
-            scorer = SeqNet(kind, n_features, hidden, 1, length)
-            scorer.set_flat(bc.value)
-            for pdf in it:
-                for split, g in pdf.groupby("split"):
-                    err = scorer.predict(windows_array(g)) - g["label"].to_numpy(float)
-                    yield pd.DataFrame({"split": [split], "sse": [float((err ** 2).sum())], "n": [len(g)]})
-
-        loss = (data.mapInPandas(score, "split string, sse double, n long")
-                .groupBy("split").agg((F.sum("sse") / F.sum("n")).alias("loss")).collect())
-        bc.unpersist()
-        lm = {r["split"]: r["loss"] for r in loss}
-        (spark.createDataFrame([(epoch, int(counts.get("train", 0)), int(counts.get("val", 0)),
-                                 lm.get("train"), lm.get("val"))],
-                               "epoch int, n_train long, n_val long, train_loss double, val_loss double")
-         .write.mode("append").parquet(hist_path))
-        (spark.createDataFrame([(epoch, net.get_flat().tolist())], "epoch int, w array<double>")
-         .write.mode("append").parquet(weights_path))
-    final = spark.createDataFrame(
-        [(n, list(map(int, p.shape)), p.ravel().tolist()) for n, p in zip(net.names, net.params)],
-        "name string, shape array<int>, values array<double>")
-    final.write.mode("overwrite").parquet(f"{root}/final_weights")
-    if not table_exists(spark, hist_path):
-        return spark.createDataFrame([], "epoch int, n_train long, n_val long, train_loss double, val_loss double")
-    h = spark.read.parquet(hist_path)
-    latest = Window.partitionBy("epoch").orderBy(F.monotonically_increasing_id().desc())
-    return (h.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
-            .select("epoch", "n_train", "n_val", "train_loss", "val_loss"))
-
-
-# ---- lookback and hidden-size sweep ----------------------------------------
-
-SWEEP_LOOKBACKS = [1, 2, 6, 12, 24]
-SWEEP_HIDDEN = [6, 50, 100]
-
-
-def sequence_sweep(spark: SparkSession, data_dir: str, station: int = 100001, kind: str = "LSTM",
-                   max_epochs: int = 5000, patience: int = 10, out_path: str | None = None) -> DataFrame:
-    """Train the forecaster for every lookback and hidden size on one station; rank the trials.
-
-    Windows are built once per lookback; each (lookback, hidden size) trial is
-    its own group, so trials train in parallel. Each trial's loss history is
-    written; its best epoch is taken as a checkpoint keeper would (early stop
-    with ``patience``, lowest validation loss).
+    def trained(pdf: pd.DataFrame) -> pd.DataFrame:
+        own = Lstm(net.features, net.hidden)
+        own.flat = net.flat
+        pdf = pdf.sort_values(["station_id", "label_ts"], kind="stable")
+        shard = int(pdf["shard"].iloc[0])
+        own.train_epoch(windows_array(pdf), pdf["label"].to_numpy(float), rate, batch, np.random.default_rng((*seed, shard)))
+        return pd.DataFrame({"n": [len(pdf)], "w": [own.flat.tolist()]})
+
+    parts = shards.groupBy("shard").applyInPandas(trained, "n long, w array<double>")
+    mean = parts.select("n", F.posexplode("w").alias("place", "value")).groupBy("place").agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("value"))
+    found = mean.toPandas().sort_values("place")
+    return found["value"].to_numpy() if len(found) else net.flat
+
+
+def losses(data: DataFrame, net: Lstm) -> dict[str, tuple[int, float]]:
+    """Number of windows and mean squared error of each split."""
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for split, g in pdf.groupby("split"):
+                error = net.predict(windows_array(g)) - g["label"].to_numpy(float)
+                yield pd.DataFrame({"split": [split], "sse": [float(error @ error)], "n": [len(g)]})
+
+    rows = data.select("split", "features", "label").mapInPandas(scored, "split string, sse double, n long").groupBy("split").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+    return {r["split"]: (r["n"], r["sse"] / r["n"]) for r in rows.collect()}
+
+
+def fit_on_windows(windows: DataFrame, root: str, hidden: int = 50, rate: float = 1e-3, epochs: int = 50, batch: int = 128,
+                   seed: int = 92) -> DataFrame:
+    """Train one LSTM on all windows and return a row of losses per epoch.
+
+    Every epoch trains each shard's copy of the network and averages the weights, which
+    are stored with the losses in one row; a restart resumes after the last such row.
     """
+    spark = windows.sparkSession
     ship_package(spark)
-    scaled = scaled_rows(spark, data_dir).where(F.col("station_id") == station)
-    wins = None
-    for L in SWEEP_LOOKBACKS:
-        w = time_sequences(scaled, L, 0).withColumn("lookback", F.lit(L))
-        wins = w if wins is None else wins.unionByName(w)
-    trials = [(i + 1, L, h) for i, (L, h) in enumerate((L, h) for L in SWEEP_LOOKBACKS for h in SWEEP_HIDDEN)]
-    tdf = spark.createDataFrame(trials, "trial_id int, lookback int, hidden_nodes int")
-    # the trial grid is fixed at 15 rows, so it is broadcast without a check
-    copies = wins.join(F.broadcast(tdf), "lookback")
-    schema = "trial_id int, epoch int, train_loss double, val_loss double"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["split", "label_ts"], kind="stable").reset_index(drop=True)
-        L, h, tid = int(pdf["lookback"].iloc[0]), int(pdf["hidden_nodes"].iloc[0]), int(pdf["trial_id"].iloc[0])
-        X, y = windows_array(pdf), pdf["label"].to_numpy(float)
-        tr, va = (pdf["split"] == "train").to_numpy(), (pdf["split"] == "val").to_numpy()
-        if not tr.any() or not va.any():
-            return pd.DataFrame(columns=["trial_id", "epoch", "train_loss", "val_loss"])
-        net = SeqNet(kind, X.shape[2], h, 1, L, seed=92)
-        hist = fit_early_stopping(net, X[tr], y[tr], X[va], y[va], 1e-4, 1e-2, 128, max_epochs, patience, 92)
-        return pd.DataFrame([(tid, e, tl, vl) for e, tl, vl in hist], columns=["trial_id", "epoch", "train_loss", "val_loss"])
-
-    history = copies.groupBy("trial_id").applyInPandas(run, schema)
-    out_path = out_path or workspace(spark, data_dir, f"sweep_{station}_{kind.lower()}")
-    history.write.mode("overwrite").parquet(f"{out_path}/loss_history")
-    hist = spark.read.schema(schema).parquet(f"{out_path}/loss_history").withColumnRenamed("trial_id", "run_id")
-    best = results.best_epoch(hist, results.early_stop(hist, patience)).withColumnRenamed("run_id", "trial_id")
-    n = wins.groupBy("lookback").agg(F.count_if(F.col("split") == "train").alias("n_train"),
-                                     F.count_if(F.col("split") == "val").alias("n_val"))
-    table = (tdf.join(n, "lookback", "left").join(best, "trial_id", "left")
-             .select("trial_id", "lookback", "hidden_nodes",
-                     F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
-                     F.coalesce("n_val", F.lit(0)).cast("long").alias("n_val"),
-                     F.col("best_epoch").cast("int").alias("best_epoch"), "val_loss")
-             .withColumn("rank", F.row_number().over(
-                 Window.orderBy(F.col("val_loss").asc_nulls_last(), "trial_id")).cast("int")))
-    table.write.mode("overwrite").parquet(f"{out_path}/sweep")
-    return spark.read.parquet(f"{out_path}/sweep")
+    data = windows.select("station_id", "split", "label_ts", "features", "label").checkpoint()
+    count = data.where("split = 'train'").count()
+    shards = max(2, spark.sparkContext.defaultParallelism, -(-count // SHARD_WINDOWS))
+    train = data.where("split = 'train'").withColumn("shard", F.pmod(F.xxhash64("station_id", "label_ts"), F.lit(shards)))
+    net, start, path = Lstm(len(DEFAULT_PREDICTORS), hidden, seed), 0, f"{root}/epochs"
+    if table_exists(spark, path):
+        last = spark.read.parquet(path).orderBy(F.desc("epoch")).first()
+        net.flat, start = np.asarray(last["weights"]), last["epoch"] + 1
+    for epoch in range(start, epochs if count else 0):
+        net.flat = averaged_weights(train, net, rate, batch, (seed, epoch))
+        found = losses(data, net)
+        (n, loss), (n_val, val_loss) = found["train"], found.get("val", (0, None))
+        row = (epoch, n, n_val, loss, val_loss, net.flat.tolist())
+        spark.createDataFrame([row], f"{HISTORY}, weights array<double>").write.mode("append").parquet(path)
+    gates, head = net._split(net.flat)
+    final = [("gates", list(gates.shape), gates.ravel().tolist()), ("head", list(head.shape), head.tolist())]
+    spark.createDataFrame(final, "name string, shape array<int>, values array<double>").write.mode("overwrite").parquet(f"{root}/final_weights")
+    return spark.read.parquet(path).drop("weights") if count else spark.createDataFrame([], HISTORY)
+
+
+def fit_distributed(spark: SparkSession, data_dir: str, hidden: int = 50, length: int = 6, rate: float = 1e-3, epochs: int = 50,
+                    batch: int = 128, seed: int = 92, state_root: str | None = None) -> DataFrame:
+    """Train one LSTM on all stations' windows across workers; one row per epoch."""
+    root = state_root or workspace(spark, data_dir, f"distributed_h{hidden}_L{length}_r{rate}_b{batch}_s{seed}")
+    return fit_on_windows(time_sequences(scaled_rows(spark, data_dir), length, 0), root, hidden, rate, epochs, batch, seed)

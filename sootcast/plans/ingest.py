@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sootcast.channels import GAS_SHEET_COLUMNS, METEO_SHEET_COLUMNS, METEO_SPARE_COLUMNS, STATION_CHANNELS
+from sootcast.functions.timeexpr import hour_start, ntz
 from sootcast.functions.values import channel_key, clean_value
 from sootcast.operators import hourly, ingest
 from sootcast.operators.lookup import lookup_side
 from sootcast.operators.quarantine import QUARANTINE_COLUMNS, bad_gas_dates, quarantine, unknown_channel_readings
 from sootcast.session import workspace
-from sootcast.sources.store import read_station_table, write_station_table
+from sootcast.sources.store import empty_stations, read_station_table, table_exists, write_station_table
 from sootcast.sources.tables import Tables
 
 
 def fix_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading with its cleaned value: absolute, NaN as missing."""
-    r = Tables(spark, data_dir).readings.distinct()
+    r = Tables(spark, data_dir).readings.select("reading_id", "value").distinct()
     return r.select("reading_id", "value", clean_value("value").alias("value_clean"))
 
 
@@ -30,7 +31,7 @@ def snap_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading of a known channel with its timestamp snapped by its rule."""
     t = Tables(spark, data_dir)
     rules = t.channel_rules
-    r = ingest.normalise_readings(t.readings.distinct(), rules)
+    r = ingest.normalise_readings(t.readings.select("reading_id", "channel", "ts", "value").distinct(), rules)
     r = ingest.snapped(ingest.attach_rules(r, rules))
     return r.select("reading_id", "channel", "ts", "ts_snapped")
 
@@ -56,7 +57,7 @@ def rename_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw channel name seen, the canonical name and position it maps to, and its row count."""
     t = Tables(spark, data_dir)
     rules = t.channel_rules
-    raw = (t.readings.distinct()
+    raw = (t.readings.select("reading_id", "channel").distinct()
            .groupBy(F.col("channel").alias("raw_name")).agg(F.count(F.lit(1)).alias("n_rows"))
            .withColumn("channel_key", channel_key("raw_name"))
            .join(lookup_side(ingest.rule_names(rules), bounded_by=rules), "channel_key", "left")
@@ -161,10 +162,9 @@ def ingest_station_hourly(spark: SparkSession, data_dir: str, out_path: str | No
 def stored_station_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored station table, built first if this input has none yet."""
     path = station_table_path(spark, data_dir)
-    try:
-        return read_station_table(spark, path)
-    except Exception:  # no stored table yet
+    if not table_exists(spark, path):
         return ingest_station_hourly(spark, data_dir, out_path=path)
+    return read_station_table(spark, path)
 
 
 def read_prepared(spark: SparkSession, data_dir: str, station: int | None = None) -> DataFrame:
@@ -184,7 +184,10 @@ def backfill_station(spark: SparkSession, data_dir: str,
     keep = F.col("station_id").isin([int(s) for s in stations])
     clean = ingest.clean_sources(t.readings.where(keep), t.gas_sheets.where(keep),
                                  t.meteo_sheets.where(keep), t.channel_rules)
-    write_station_table(hourly.station_hourly(clean), path)
+    fresh = hourly.station_hourly(clean).checkpoint()
+    found = {r.station_id for r in fresh.select("station_id").distinct().collect()}
+    write_station_table(fresh, path, only_written_stations=True)
+    empty_stations(spark, path, [s for s in stations if s not in found])
     return read_station_table(spark, path).where(keep)
 
 
@@ -199,48 +202,40 @@ def quarantine_readings(spark: SparkSession, data_dir: str, out_path: str | None
 
 def merge_late_readings(spark: SparkSession, data_dir: str, cutoff: str = "2019-07-01 00:00:00",
                         root: str | None = None) -> DataFrame:
-    """Merge readings ingested at or after ``cutoff`` into a stored station table.
-
-    The stored table is first built from readings ingested before the cutoff
-    (sheets in full). The merge finds the station-hours the late rows touch,
-    recomputes exactly those hours from all current raw rows (late rows,
-    repeats and corrections included), extends each affected station's hour
-    range with empty hours where needed, and rewrites only the affected
-    station partitions. A merge log records the cutoff once the rewrite has
-    committed, so a rerun does nothing and a restart after a stop recomputes
-    the same values (the recomputation never adds to stored sums).
+    """Merge readings ingested at or after ``cutoff`` into the stored station table.
+
+    If there is no stored table yet, it is first built from readings ingested
+    before the cutoff (sheets in full). The merge finds the station-hours the late
+    rows touch, aggregates the current raw rows of exactly those hours (late rows,
+    repeats and corrections included), fills empty hours where a station's range
+    has grown, and rewrites only the affected station partitions. All cutoffs share
+    one table and one log; a cutoff in the log is not merged again, and a restart
+    after a stop computes the same values.
     """
-    from sootcast.functions.timeexpr import ntz
-    from sootcast.sources.store import table_exists
-
     t = Tables(spark, data_dir)
-    tag = cutoff.replace(" ", "T").replace(":", "")
-    root = root or workspace(spark, data_dir, f"merge_{tag}")
+    root = root or workspace(spark, data_dir, "merge")
     table_path, log_path = f"{root}/station_hourly", f"{root}/_merge_log"
     cut = ntz(cutoff)
     rules, gas, meteo = t.channel_rules, t.gas_sheets, t.meteo_sheets
     if not table_exists(spark, table_path):
         early = t.readings.where(F.col("ingested_at") < cut)
-        write_station_table(hourly.station_hourly(ingest.clean_sources(early, gas, meteo, rules)),
-                            table_path)
-    merged = table_exists(spark, log_path) and (
-        spark.read.parquet(log_path).where(F.col("cutoff") == cutoff).limit(1).count() > 0)
-    if not merged:
-        late = t.readings.where(F.col("ingested_at") >= cut)
-        late_clean = ingest.snapped(ingest.attach_rules(ingest.normalise_readings(late, rules), rules))
-        touched = late_clean.select("station_id", F.col("hour").alias("ts")).distinct().checkpoint()
-        stations = touched.select("station_id").distinct()
-        clean = ingest.clean_sources(t.readings.join(stations, "station_id", "left_semi"),
-                                     gas.join(stations, "station_id", "left_semi"),
-                                     meteo.join(stations, "station_id", "left_semi"), rules)
-        fresh = (hourly.wide_hourly(clean, apply_factor=True)
-                 .join(touched, ["station_id", "ts"], "left_semi"))
-        stored = read_station_table(spark, table_path).join(stations, "station_id", "left_semi")
-        kept = stored.join(touched, ["station_id", "ts"], "left_anti")
-        rows = kept.unionByName(fresh.select(*kept.columns))
-        new_part = (hourly.densify(rows, ["station_id"])
-                    .select("station_id", "ts", *STATION_CHANNELS).checkpoint())
-        write_station_table(new_part, table_path)
-        (spark.createDataFrame([(cutoff,)], "cutoff string")
-         .withColumn("merged_at", F.localtimestamp()).write.mode("append").parquet(log_path))
+        write_station_table(hourly.station_hourly(ingest.clean_sources(early, gas, meteo, rules)), table_path)
+    if table_exists(spark, log_path) and not spark.read.parquet(log_path).where(F.col("cutoff") == cutoff).isEmpty():
+        return read_station_table(spark, table_path)
+    late = t.readings.where(F.col("ingested_at") >= cut)
+    late = ingest.snapped(ingest.attach_rules(ingest.normalise_readings(late, rules), rules))
+    touched = late.select("station_id", "hour").distinct().checkpoint()
+    # snapping moves a reading by less than an hour, so the hours around a touched one hold all its raw rows
+    near = touched.select("station_id", F.explode(F.array(*[F.timestamp_add("HOUR", F.lit(k), F.col("hour")) for k in (-1, 0, 1)])).alias("_hour")).distinct()
+    raw = t.readings.withColumn("_hour", hour_start("ts")).join(near, ["station_id", "_hour"], "left_semi").drop("_hour")
+    stations = touched.select("station_id").distinct()
+    clean = ingest.clean_sources(raw, gas.join(stations, "station_id", "left_semi"), meteo.join(stations, "station_id", "left_semi"), rules)
+    fresh = hourly.wide_hourly(clean.join(touched, ["station_id", "hour"], "left_semi"), apply_factor=True)
+    stored = read_station_table(spark, table_path).join(stations, "station_id", "left_semi")
+    kept = stored.join(touched.withColumnRenamed("hour", "ts"), ["station_id", "ts"], "left_anti")
+    rows = kept.unionByName(fresh.select(*kept.columns))
+    merged = hourly.densify(rows, ["station_id"]).select("station_id", "ts", *STATION_CHANNELS).checkpoint()
+    write_station_table(merged, table_path, only_written_stations=True)
+    (spark.createDataFrame([(cutoff,)], "cutoff string")
+     .withColumn("merged_at", F.localtimestamp()).write.mode("append").parquet(log_path))
     return read_station_table(spark, table_path)

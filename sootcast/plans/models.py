@@ -8,22 +8,17 @@ input row of each station with enough train rows.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sootcast.channels import DEFAULT_CHANNELS, DEFAULT_PREDICTORS, DEFAULT_TARGET
 from sootcast.functions.metrics import r2, rmse
-from sootcast.models import linear
-from sootcast.models.boosting import boost
-from sootcast.models.learners import MLP, Forest, HistTree, NystromSVR, Standardized
-from sootcast.models.station_models import (RESULT_COLUMNS, eligible, features_matrix, fit_models, fit_score,
-                                             load_models, save_models, score_models)
+from sootcast.models import linear, trees
+from sootcast.models.trees import RESULT_COLUMNS
 from sootcast.operators import scaling
 from sootcast.plans.prepare import assemble_features, split_rows
-from sootcast.session import shared_dir, ship_package, workspace
-from sootcast.sources.store import table_exists, upsert_rows
+from sootcast.session import shared_dir, workspace
+from sootcast.sources.store import upsert_rows
 
 MIN_TRAIN_ROWS = 200
 
@@ -84,58 +79,16 @@ def forecast_horizon_skill(spark: SparkSession, data_dir: str, horizons: list[in
     return horizon_skill(model_rows(spark, data_dir), horizons or SKILL_HORIZONS, len(DEFAULT_PREDICTORS))
 
 
-def tree_proxy(spark: SparkSession, data_dir: str, max_depth: int = 5, min_leaf: int = 1,
-               weight_col: str | None = None) -> DataFrame:
-    """One squared-error regression tree per station (optionally row-weighted)."""
-    rows = model_rows(spark, data_dir)
-    return fit_score(rows, lambda: HistTree(max_depth, min_leaf), MIN_TRAIN_ROWS, weight_col)
+def tree_proxy(spark: SparkSession, data_dir: str, max_depth: int = 5, min_leaf: int = 1) -> DataFrame:
+    """One squared-error regression tree per station."""
+    return trees.fit_score(model_rows(spark, data_dir), max_depth, min_leaf, MIN_TRAIN_ROWS)
 
 
 def forest_proxy(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10,
                  min_leaf: int = 2, sample_share: float = 1.0, seed: int = 92) -> DataFrame:
     """Bootstrap random forest of squared-error trees per station."""
-    rows = model_rows(spark, data_dir)
-    return fit_score(rows, lambda: Forest(n_trees, max_depth, min_leaf, sample_share, seed), MIN_TRAIN_ROWS)
-
-
-def svr_proxy(spark: SparkSession, data_dir: str, C: float = 1.0, gamma: float = 0.1,
-              epsilon: float = 0.1) -> DataFrame:
-    """Gaussian-kernel support-vector regression per station (Nystroem features)."""
-    rows = model_rows(spark, data_dir)
-    return fit_score(rows, lambda: NystromSVR(C, gamma, epsilon), MIN_TRAIN_ROWS)
-
-
-def mlp_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """tanh MLP (12, 12) per station, early-stopped on a held-out tenth of train."""
-    rows = model_rows(spark, data_dir)
-    return fit_score(rows, lambda: MLP((12, 12), alpha=1e-2, lr=1e-3, batch=128, max_epochs=5000,
-                                       patience=10, holdout=0.1, seed=92), MIN_TRAIN_ROWS)
-
-
-def dense_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Input dropout, batch norm, one ReLU layer of 50 and a linear head, per station."""
-    rows = model_rows(spark, data_dir)
-    return fit_score(rows, lambda: MLP((50,), alpha=0.0, lr=1e-4, batch=128, max_epochs=5000,
-                                       patience=10, seed=92, activation="relu", input_dropout=0.1,
-                                       batch_norm=True, tol=0.0), MIN_TRAIN_ROWS, use_val=True)
-
-
-def adaboost_tree(spark: SparkSession, data_dir: str, n_rounds: int = 50, learning_rate: float = 0.1,
-                  loss: str = "square", max_depth: int = 5, state_root: str | None = None) -> DataFrame:
-    """AdaBoost.R2 over weighted depth-5 trees per station, rounds checkpointed."""
-    root = state_root or workspace(spark, data_dir, f"adaboost_tree_r{n_rounds}_lr{learning_rate}_{loss}")
-    return boost(spark, model_rows(spark, data_dir), lambda: HistTree(max_depth, 1), root,
-                 n_rounds, learning_rate, loss, MIN_TRAIN_ROWS).select(*RESULT_COLUMNS)
-
-
-def adaboost_svr(spark: SparkSession, data_dir: str, n_rounds: int = 10, learning_rate: float = 0.1,
-                 loss: str = "square", C: float = 1.0, gamma: float = 0.1, epsilon: float = 0.1,
-                 kernel: str = "rbf", state_root: str | None = None) -> DataFrame:
-    """AdaBoost.R2 over weighted SVRs per station, features re-standardised on train rows."""
-    root = state_root or workspace(spark, data_dir, f"adaboost_svr_r{n_rounds}_{kernel}_{C}_{gamma}")
-    return boost(spark, model_rows(spark, data_dir),
-                 lambda: Standardized(NystromSVR(C, gamma, epsilon, kernel)), root,
-                 n_rounds, learning_rate, loss, MIN_TRAIN_ROWS).select(*RESULT_COLUMNS)
+    return trees.fit_score(model_rows(spark, data_dir), max_depth, min_leaf, MIN_TRAIN_ROWS,
+                           trees.bootstrap_weight(sample_share, seed), n_trees)
 
 
 def _bc_scaler_from(labelled: DataFrame) -> DataFrame:
@@ -167,9 +120,11 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, reload: bool = False,
         "station_id", "ts", "split", *DEFAULT_CHANNELS))
     root = workspace(spark, data_dir, "holdout")
     model_path = f"{root}/models"
-    if not (reload and table_exists(spark, model_path)):
+    if not reload:
         linear.save(linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS), model_path, run_id)
     coef = linear.load(spark, model_path, run_id)
+    if reload and coef.isEmpty():
+        raise ValueError(f"no stored model of run {run_id} under {model_path}")
     scored = linear.predict(rows, coef).select(*RESULT_COLUMNS)
     bc = _bc_scaler_from(labelled)
     test = (scored.where(F.col("split") == "test").join(bc, "station_id")
@@ -181,154 +136,20 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, reload: bool = False,
      .parquet(f"{root}/test_predictions"))
     metrics = physical_scores(scored, bc).where(F.col("split").isin("train", "val", "test"))
     report = metrics.withColumn("run_id", F.lit(int(run_id)).cast("long"))
-    upsert_rows(spark, report, f"{root}/report", ["run_id", "station_id", "split"])
-    return metrics.select("station_id", "split", "n_rows", "rmse", "r2")
+    stored = upsert_rows(spark, report, f"{root}/report", ["run_id", "station_id", "split"])
+    return stored.where(F.col("run_id") == run_id).select("station_id", "split", "n_rows", "rmse", "r2")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, run_id: int = 1, family: str = "linear") -> DataFrame:
-    """Save per-station models, reload them by run id and compare scores row by row.
-
-    ``family`` is ``linear`` (coefficient table) or any per-station learner of
-    this module (``tree``, ``forest``, ``svr``, ``mlp``), stored as one fitted
-    model per station.
-    """
+def model_roundtrip(spark: SparkSession, data_dir: str, run_id: int = 1) -> DataFrame:
+    """Save per-station linear models, reload them by run id and compare scores row by row."""
     rows = model_rows(spark, data_dir)
-    path = f"{workspace(spark, data_dir, f'roundtrip_{family}')}/models"
-    if family == "linear":
-        coef = linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS).checkpoint()
-        before = linear.predict(rows, coef)
-        linear.save(coef, path, run_id)
-        after = linear.predict(rows, linear.load(spark, path, run_id))
-    else:
-        fitted = fit_models(rows, LEARNERS[family], MIN_TRAIN_ROWS).checkpoint()
-        before = score_models(rows, fitted)
-        save_models(fitted, path, run_id)
-        after = score_models(rows, load_models(spark, path, run_id))
+    path = f"{workspace(spark, data_dir, 'roundtrip')}/models"
+    coef = linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS).checkpoint()
+    before = linear.predict(rows, coef)
+    linear.save(coef, path, run_id)
+    after = linear.predict(rows, linear.load(spark, path, run_id))
     j = (before.select("station_id", "ts", F.col("prediction").alias("_p0"))
          .join(after.select("station_id", "ts", F.col("prediction").alias("_p1")), ["station_id", "ts"], "full"))
     return j.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.max(F.coalesce(F.abs(F.col("_p0") - F.col("_p1")), F.lit(float("inf")))).alias("max_abs_diff"))
-
-
-LEARNERS = {
-    "tree": lambda: HistTree(5, 1),
-    "forest": lambda: Forest(100, 10, 2, 1.0, 92),
-    "svr": lambda: NystromSVR(1.0, 0.1, 0.1),
-    "mlp": lambda: MLP((12, 12), alpha=1e-2, lr=1e-3, batch=128, max_epochs=5000, patience=10,
-                       holdout=0.1, seed=92),
-}
-
-
-def _grid_block(trials: pd.DataFrame):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        block = int(pdf["_block"].iloc[0])
-        mine = trials[trials["_block"] == block]
-        X, y = features_matrix(pdf), pdf["label"].to_numpy(float)
-        tr, va = (pdf["split"] == "train").to_numpy(), (pdf["split"] == "val").to_numpy()
-        out = []
-        for _, t in mine.iterrows():
-            m = NystromSVR(float(t["C"]), float(t["gamma"]), float(t["epsilon"])).fit(X[tr], y[tr])
-            p = m.predict(X)
-            scores = []
-            for mask in (tr, va):
-                if mask.sum() == 0:
-                    scores += [np.nan, np.nan]
-                    continue
-                a, q = y[mask], p[mask]
-                sse, sst = float(((a - q) ** 2).sum()), float(((a - a.mean()) ** 2).sum())
-                r = np.nan if mask.sum() < 2 else (1.0 - sse / sst if sst > 0 else (1.0 if sse == 0 else 0.0))
-                scores += [float(np.sqrt(sse / mask.sum())), r]
-            out.append((int(t["trial_id"]), *scores))
-        return pd.DataFrame(out, columns=["trial_id", "rmse_train", "r2_train", "rmse_val", "r2_val"])
-
-    return run
-
-
-def svr_grid() -> list[tuple[int, float, float, float]]:
-    """The SVR search grid: C and gamma 1e-3..1e3 by decades, five epsilons (C slowest)."""
-    decades = [10.0 ** k for k in range(-3, 4)]
-    epsilons = [0.1, 0.275, 0.45, 0.625, 0.8]
-    grid, i = [], 1
-    for c in decades:
-        for g in decades:
-            for e in epsilons:
-                grid.append((i, c, g, e))
-                i += 1
-    return grid
-
-
-def grid_search(spark: SparkSession, data_dir: str, station: int = 100001, parallelism: int = 8,
-                out_path: str | None = None) -> DataFrame:
-    """Fit every SVR grid point on one station's train rows; score train and val.
-
-    Trials are split into ``parallelism`` blocks; the station's rows (bounded by
-    its hours) are copied once per block with ``explode`` and each block's
-    trials run in their own task, each trial fitted once.
-    """
-    grid = pd.DataFrame(svr_grid(), columns=["trial_id", "C", "gamma", "epsilon"])
-    grid["_block"] = (grid["trial_id"] - 1) % parallelism
-    rows = model_rows(spark, data_dir).where(F.col("station_id") == station)
-    copies = rows.withColumn("_block", F.explode(F.array(*[F.lit(b) for b in range(parallelism)])))
-    schema = "trial_id int, rmse_train double, r2_train double, rmse_val double, r2_val double"
-    ship_package(spark)
-    scores = copies.groupBy("_block").applyInPandas(_grid_block(grid), schema)
-    params = spark.createDataFrame(grid[["trial_id", "C", "gamma", "epsilon"]])
-    from pyspark.sql import Window
-    res = (scores.join(params, "trial_id")
-           .withColumn("rank", F.row_number().over(
-               Window.orderBy(F.col("rmse_val").asc_nulls_last(), "trial_id")).cast("int"))
-           .withColumn("params", F.create_map(F.lit("C"), F.col("C").cast("string"),
-                                              F.lit("gamma"), F.col("gamma").cast("string"),
-                                              F.lit("epsilon"), F.col("epsilon").cast("string")))
-           .select(F.col("trial_id").cast("int"), "rmse_train", "r2_train", "rmse_val", "r2_val",
-                   "rank", "params"))
-    out_path = out_path or workspace(spark, data_dir, "grid_search")
-    res.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
-SEARCH_TRIALS = [("linear", None, None)] + [
-    (f"forest_d{d}_t{t}", d, t) for d in (5, 10, 20) for t in (100, 500)]
-
-
-def _search_trial(names: dict):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        name, depth, trees = names[int(pdf["_trial"].iloc[0])]
-        X, y = features_matrix(pdf), pdf["label"].to_numpy(float)
-        tr, va = (pdf["split"] == "train").to_numpy(), (pdf["split"] == "val").to_numpy()
-        if depth is None:
-            A = np.column_stack([np.ones(tr.sum()), X[tr]])
-            coef = np.linalg.lstsq(A, y[tr], rcond=None)[0]
-            p = np.column_stack([np.ones(len(X)), X]) @ coef
-        else:
-            p = Forest(trees, depth, 2, 1.0, 92).fit(X[tr], y[tr]).predict(X)
-        score = float(np.sqrt(np.mean((y[va] - p[va]) ** 2))) if va.any() else None
-        return pd.DataFrame([(int(pdf["station_id"].iloc[0]), name, score)],
-                            columns=["station_id", "trial", "rmse_val"])
-
-    return run
-
-
-def multi_station_search(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Linear and forest configurations for every station at once; best per station.
-
-    Every (station, trial) pair is its own group, so a heavy station's seven
-    fits spread over seven tasks instead of stalling one.
-    """
-    rows = eligible(model_rows(spark, data_dir), MIN_TRAIN_ROWS)
-    names = {i: t for i, t in enumerate(SEARCH_TRIALS)}
-    copies = rows.withColumn("_trial", F.explode(F.array(*[F.lit(i) for i in names])))
-    ship_package(spark)
-    scores = copies.groupBy("station_id", "_trial").applyInPandas(
-        _search_trial(names), "station_id long, trial string, rmse_val double")
-    out_path = out_path or workspace(spark, data_dir, "station_search")
-    scores.write.mode("overwrite").parquet(out_path)
-    s = spark.read.parquet(out_path)
-    best = F.min_by(F.struct("trial", "rmse_val"), F.struct("rmse_val", "trial"))
-    return (s.groupBy("station_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_trials"),
-        F.min_by("trial", F.when(F.col("rmse_val").isNotNull(), F.struct("rmse_val", "trial"))).alias("best_trial"),
-        F.min("rmse_val").alias("best_rmse_val"),
-        F.max(F.when(F.col("trial") == "linear", F.col("rmse_val"))).alias("linear_rmse_val"))
-        .select("station_id", "n_trials", "best_trial", "best_rmse_val", "linear_rmse_val"))

@@ -34,7 +34,8 @@ def write_predictions(spark: SparkSession, data_dir: str, out_path: str | None =
     if runs:
         table = table.where(F.col("run_id").isin([int(r) for r in runs]))
     out_path = out_path or workspace(spark, data_dir, "predictions")
-    (table.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # a rebalanced shuffle splits the rows of a large run over several tasks
+    (table.hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(out_path))
     stored = spark.read.parquet(out_path)
     return stored.select("pred_id", F.col("run_id").cast("long").alias("run_id"), "station_id", "ts",

@@ -7,9 +7,10 @@ import re
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "sootcast", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with adaptive execution, UTC clock and no web UI.
 
@@ -19,7 +20,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -27,6 +27,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
@@ -69,14 +71,23 @@ def code_tag() -> str:
     return _CODE_TAG[0]
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Fingerprint of the folder's files: their names, sizes and times of change."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    row = files.agg(F.count("h"), F.bit_xor("h")).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def workspace(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A stable folder for one job's stored tables over one input folder.
+    """The folder for one job's stored tables over one state of an input folder.
 
-    The same job over the same input with the same library code always lands in
+    The same job over the same files with the same library code always lands in
     the same place, so a rerun replaces its own output and a restart finds its
-    earlier state; changed code starts from a clean folder.
+    earlier state; new or changed input files, and changed code, start from a
+    clean folder. ``job`` names every parameter that the stored tables depend on.
     """
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')} {input_state(spark, data_dir)}".encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/sootcast/{tag}-{code_tag()}/{job}"
 
 

@@ -2,13 +2,14 @@
 
 Each station's rows go to their own ``station_id=`` folder, written by one
 task (a station holds at most one row per hour of the covered span, so no
-station partition can grow with the number of raw readings). Writes replace
-only the station folders present in the written rows (dynamic partition
-overwrite), which is what backfills and merges rely on.
+station partition can grow with the number of raw readings). A full ingest replaces the
+whole table; backfills and merges replace only the folders of the stations they
+write (dynamic partition overwrite).
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,14 +22,21 @@ STATION_TABLE_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType(), True) for c in STATION_CHANNELS])
 
 
-def write_station_table(df: DataFrame, path: str) -> None:
-    """Write (or replace the written stations of) the station table at ``path``."""
+def write_station_table(df: DataFrame, path: str, only_written_stations: bool = False) -> None:
+    """Replace the station table at ``path``, or with ``only_written_stations`` just those in ``df``."""
     (df.select(*STATION_TABLE_SCHEMA.fieldNames())
      .repartition("station_id").sortWithinPartitions("ts")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_written_stations else "static")
      .partitionBy("station_id").parquet(path))
 
 
+def empty_stations(spark: SparkSession, path: str, stations: list[int]) -> None:
+    """Leave the given stations' partitions without rows."""
+    columns = [f for f in STATION_TABLE_SCHEMA.fields if f.name != "station_id"]
+    for station in stations:
+        spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite").parquet(f"{path}/station_id={station}")
+
+
 def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType,
                         partition_columns: tuple[str, ...] = ("station_id",)) -> None:
     """Fail when a stored column is missing or has another type than declared.
@@ -59,10 +67,13 @@ def read_station_table(spark: SparkSession, path: str, station: int | None = Non
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``. Any other failure to read it is raised."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:  # no files under the path yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

@@ -59,8 +59,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table of ``data_dir`` with its declared schema; fail if a column is missing."""
+    path = table_path(data_dir, name)
+    missing = set(SCHEMAS[name].fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"table {path} lacks {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sootcast.models import linear
-from sootcast.models.learners import MLP, AdaBoostR2, Forest, HistTree, NystromSVR, Standardized
-from sootcast.models.station_models import fit_score
+from sootcast.models import trees
+from sootcast.models.lstm import Lstm
 from sootcast.operators.sequences import time_sequences
 from sootcast.functions.timeexpr import ntz
 
@@ -69,64 +70,99 @@ def test_collinear_station_is_left_out(spark, planted):
     assert linear.fit(dup, 2, 200).count() == 0
 
 
-@pytest.mark.parametrize("name,make", [
-    ("tree", lambda: HistTree(5, 1)),
-    ("forest", lambda: Forest(20, 10, 2, 1.0, 92)),
-    ("svr", lambda: NystromSVR(1.0, 0.1, 0.1)),
-    ("mlp", lambda: MLP((12, 12), alpha=1e-2, lr=1e-3, max_epochs=200, patience=10)),
-    ("adaboost_tree", lambda: AdaBoostR2(lambda: HistTree(5, 1), 10, 0.1)),
-    ("adaboost_svr", lambda: AdaBoostR2(lambda: Standardized(NystromSVR(1.0, 0.1, 0.1, landmarks=150)), 3, 0.1)),
-])
-def test_model_beats_train_mean(planted, name, make):
-    scored = fit_score(planted, make, 200)
-    assert scored.count() == planted.count()
-    assert scored.where(F.col("prediction").isNull()).count() == 0
-    for sid, (model, mean) in _val_rmse_vs_mean(scored, planted).items():
-        assert model < mean, (name, sid, model, mean)
-
+def _plain_tree(X, y, w, depth, min_leaf):
+    """Predictions of a greedy tree grown by trying every threshold."""
+    def grow(rows, depth):
+        best = (1e-12 * w[rows].sum(), None)
+        total = (w[rows] * y[rows]).sum() ** 2 / w[rows].sum()
+        for f in range(X.shape[1]) if depth else ():
+            for v in np.unique(X[rows, f])[:-1]:
+                left = X[rows, f] <= v
+                a, b = rows[left], rows[~left]
+                if min(len(a), len(b)) >= min_leaf:
+                    gain = sum((w[r] * y[r]).sum() ** 2 / w[r].sum() for r in (a, b)) - total
+                    if gain > best[0] + 1e-9:
+                        best = (gain, (a, b))
+        if best[1]:
+            for part in best[1]:
+                grow(part, depth - 1)
+        else:
+            out[rows] = (w[rows] * y[rows]).sum() / w[rows].sum()
+
+    out = np.zeros(len(y))
+    grow(np.arange(len(y)), depth)
+    return out
 
-def test_tree_has_at_most_32_leaves(planted):
-    scored = fit_score(planted, lambda: HistTree(5, 1), 200)
-    per = scored.groupBy("station_id").agg(F.count_distinct("prediction").alias("k")).collect()
-    assert all(r.k <= 32 for r in per)
 
+@pytest.mark.parametrize("min_leaf", [1, 7])
+def test_tree_equals_one_grown_by_trying_every_threshold(spark, min_leaf):
+    rng = np.random.default_rng(1)
+    X, y = np.round(rng.standard_normal((120, 3)), 1), rng.standard_normal(120)
+    w = rng.integers(1, 4, 120).astype(float)
+    rows = spark.createDataFrame([(1, i, "train", float(y[i]), X[i].tolist(), float(w[i])) for i in range(120)],
+                                 "station_id long, i int, split string, label double, features array<double>, weight double")
+    rows = rows.withColumn("ts", F.timestamp_add("HOUR", "i", ntz("2018-01-01 00:00:00")))
+    got = trees.fit_score(rows, 4, min_leaf, 100, F.col("weight")).orderBy("ts").toPandas()
+    assert np.allclose(got.prediction, _plain_tree(X, y, w, 4, min_leaf))
+
+
+def test_tree_and_forest_beat_the_train_mean(planted):
+    tree = trees.fit_score(planted, 5).checkpoint()
+    assert tree.count() == planted.count()
+    assert max(r[0] for r in tree.groupBy("station_id").agg(F.count_distinct("prediction")).select("count(DISTINCT prediction)").collect()) <= 32
+    forest = trees.fit_score(planted, 5, 2, weight=trees.bootstrap_weight(1.0, 3), trees=8).checkpoint()
+    assert forest.count() == planted.count()
+    one, many = _val_rmse_vs_mean(tree, planted), _val_rmse_vs_mean(forest, planted)
+    assert all(error < mean for error, mean in one.values()) and all(many[k][0] < one[k][0] for k in one)
+
+
+def test_bootstrap_draws_each_row_once_on_average(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("station_id"), F.lit(1).alias("ts"), F.lit(1).alias("tree"))
+    drawn = rows.select(trees.bootstrap_weight(1.0, 5).alias("n")).agg(F.avg("n"), F.avg((F.col("n") == 0).cast("int"))).first()
+    assert abs(drawn[0] - 1) < 0.03 and abs(drawn[1] - np.exp(-1)) < 0.02
+
+
+def test_lstm_gradient_equals_finite_differences():
+    rng = np.random.default_rng(2)
+    net, x, y = Lstm(3, 4, seed=1), rng.standard_normal((5, 6, 3)), rng.standard_normal(5)
+    gradient, flat = net.gradient(x, y), net.flat
+    for k in rng.choice(len(flat), 40, replace=False):
+        loss = []
+        for step in (1e-5, -1e-5):
+            net.flat = flat.copy()
+            net.flat[k] += step
+            loss.append(np.mean((net.predict(x) - y) ** 2))
+        assert abs((loss[0] - loss[1]) / 2e-5 - gradient[k]) < 1e-6
+
+
+def test_distributed_training_learns_and_resumes(spark):
+    """The target is a predictor of two hours before. Arrow batches are smaller than a shard."""
+    import tempfile
 
-def test_lstm_forecaster_learns_lagged_target(spark):
-    from sootcast.plans.forecast import forecast
+    from sootcast.plans import forecast
 
-    n = 900
-    base = spark.range(n).select(F.lit(1).cast("long").alias("station_id"), F.col("id").alias("i"))
+    base = spark.range(1200).select(F.lit(1).cast("long").alias("station_id"), F.col("id").alias("i"))
     x0 = F.sin(F.col("i") * 0.7) + 0.2 * _noise(5, "i")
-    rows = base.select("station_id", "i", x0.alias("NO2"), *[(0.1 * _noise(k, "i")).alias(c)
-                       for k, c in enumerate(["O3", "N", "PM25", "T", "RH"])])
-    w = rows.withColumn("BC", F.lag("NO2", 2).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("i")))
-    w = w.where(F.col("BC").isNotNull()).select(
+    rows = base.select("station_id", "i", x0.alias("NO2"), *[(0.1 * _noise(k, "i")).alias(c) for k, c in enumerate(["O3", "N", "PM25", "T", "RH"])])
+    rows = rows.withColumn("BC", F.lag("NO2", 2).over(Window.orderBy("i"))).where(F.col("BC").isNotNull()).select(
         "station_id", F.timestamp_add("HOUR", F.col("i"), ntz("2018-01-01 00:00:00")).alias("ts"),
-        F.when(F.col("i") < 700, "train").otherwise("val").alias("split"), "BC", "NO2", "O3", "N", "PM25", "T", "RH")
-    windows = time_sequences(w, 6, 0)
-    out = forecast(spark, "unused", "LSTM", hidden=8, lr=1e-2, max_epochs=40, patience=10,
-                   min_train_windows=100, windows=windows,
-                   out_path=f"{spark.conf.get('spark.checkpoint.dir')}/test_lstm_forecast")
-    pdf = out.toPandas()
-    val = pdf[pdf.split == "val"]
-    train_mean = pdf[pdf.split == "train"].label.mean()
-    assert np.sqrt(np.mean((val.label - val.prediction) ** 2)) < np.sqrt(np.mean((val.label - train_mean) ** 2))
-
-
-def test_stored_forest_scores_like_the_fitted_one(spark, planted):
-    import tempfile
-
-    from sootcast.models.station_models import fit_models, load_models, save_models, score_models
-
-    direct = {(r.station_id, r.ts): r.prediction
-              for r in fit_score(planted, lambda: Forest(10, 6, 2, 1.0, 92), 200).collect()}
-    models = fit_models(planted, lambda: Forest(10, 6, 2, 1.0, 92), 200)
-    path = tempfile.mkdtemp(prefix="sootcast-models-") + "/m"
-    save_models(models, path, run_id=3)
-    reloaded = {(r.station_id, r.ts): r.prediction
-                for r in score_models(planted, load_models(spark, path, 3)).collect()}
-    assert reloaded.keys() == direct.keys()
-    assert all(abs(reloaded[k] - direct[k]) < 1e-12 for k in direct)
+        F.when(F.col("i") < 1000, "train").otherwise("val").alias("split"), "BC", "NO2", "O3", "N", "PM25", "T", "RH")
+    windows, root = time_sequences(rows, 6, 0), tempfile.mkdtemp(prefix="sootcast-")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        shards = windows.where("split = 'train'").withColumn("shard", F.lit(0))
+        net = Lstm(6, 8, seed=1)
+        alone = Lstm(6, 8, seed=1)
+        own = shards.toPandas().sort_values("label_ts")
+        alone.train_epoch(forecast.windows_array(own), own["label"].to_numpy(float), 1e-2, 16, np.random.default_rng((7, 0, 0)))
+        assert np.allclose(forecast.averaged_weights(shards, net, 1e-2, 16, (7, 0)), alone.flat)
+        forecast.fit_on_windows(windows, root, hidden=8, rate=1e-2, epochs=3, batch=16)
+        history = forecast.fit_on_windows(windows, root, hidden=8, rate=1e-2, epochs=10, batch=16).toPandas().sort_values("epoch")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    val = windows.where("split = 'val'").toPandas().label
+    assert history.epoch.tolist() == list(range(10)) and set(history.n_val) == {len(val)}
+    assert history.val_loss.min() < val.var()
 
 
 def test_horizon_skill_matches_brute_force(spark):

@@ -5,14 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sootcast.functions.metrics import adjusted_r2, r2, rmse
 from sootcast.functions.timeexpr import hour_start, ntz, parse_sheet_date, snap
 from sootcast.models.fixed_nets import score_fixed_rnn, score_fixed_tdnn
-from sootcast.models.learners import round_loss, weighted_median
 from sootcast.operators import hourly, results, scaling, sequences, splits
 
 T0 = dt.datetime(2018, 1, 1)
@@ -170,9 +168,6 @@ def test_adaboost_round_example(spark):
     assert math.isclose(out[0].avg_loss, 0.3125)
     assert math.isclose(out[0].vote, math.log(2.2))
     assert math.isclose(sum(r.weight for r in out), 1.0)
-    e = round_loss(np.array([0.0, 0.0, 1.0, 2.0]))
-    assert math.isclose(float(e.mean()), 0.3125)
-    assert weighted_median(np.array([[1.0, 2.0, 10.0]]), np.array([0.2, 0.2, 0.7]))[0] == 10.0
 
 
 def test_fixed_networks(spark):

@@ -31,8 +31,9 @@ def test_station_table_round_trip_and_partition_replace(spark):
     back = read_station_table(spark, path)
     assert back.columns == df.columns
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    write_station_table(_station_rows(spark, stations=(2,), hours=3, value=7.0), path)
+    write_station_table(_station_rows(spark, stations=(2,), hours=3, value=7.0), path, only_written_stations=True)
     after = read_station_table(spark, path)
+    assert after.where("station_id = 1").count() == 5
     assert after.where("station_id = 1").exceptAll(df.where("station_id = 1")).count() == 0
     assert after.where("station_id = 2").count() == 3
     assert read_station_table(spark, path, station=2).select(F.max("N")).first()[0] == 7.0
@@ -93,21 +94,86 @@ def test_holdout_reload_gives_identical_rows(spark, sf001):
     assert sorted(fitted, key=key) == sorted(reloaded, key=key)
 
 
-def test_boosting_resumes_from_last_committed_round(spark):
-    from sootcast.models.boosting import boost
-    from sootcast.models.learners import HistTree
-
-    rows = spark.range(600).select(
-        F.lit(1).cast("long").alias("station_id"),
-        F.timestamp_add("HOUR", F.col("id"), F.expr("TIMESTAMP_NTZ'2018-01-01 00:00:00'")).alias("ts"),
-        F.when(F.col("id") < 500, "train").otherwise("val").alias("split"),
-        F.sin(F.col("id") / 7.0).alias("label"),
-        F.array(F.sin(F.col("id") / 7.0 + 0.1), F.cos(F.col("id") / 5.0)).alias("features"))
-    resumed_root, fresh_root = _folder(), _folder()
-    boost(spark, rows, lambda: HistTree(3, 1), resumed_root, n_rounds=2, min_train_rows=100)
-    resumed = boost(spark, rows, lambda: HistTree(3, 1), resumed_root, n_rounds=4, min_train_rows=100)
-    fresh = boost(spark, rows, lambda: HistTree(3, 1), fresh_root, n_rounds=4, min_train_rows=100)
-    assert spark.read.parquet(f"{resumed_root}/_rounds").count() == 4
-    a = {r.ts: r.prediction for r in resumed.collect()}
-    b = {r.ts: r.prediction for r in fresh.collect()}
-    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+def test_holdout_reload_without_a_stored_model_fails(spark, sf001):
+    from sootcast.plans.models import evaluate_holdout
+
+    evaluate_holdout(spark, sf001, run_id=7)
+    with pytest.raises(ValueError):
+        evaluate_holdout(spark, sf001, reload=True, run_id=12345)
+
+
+def _copied(spark, source, change=lambda name, df: df):
+    folder = _folder()
+    for name in ("readings", "gas_sheets", "meteo_sheets", "channel_rules"):
+        change(name, spark.read.parquet(f"{source}/{name}.parquet")).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_changed_input_gives_new_results(spark, sf0001):
+    """A station that left the data leaves the stored table, by a new ingest and by a backfill."""
+    from sootcast.plans import ingest
+
+    folder = _copied(spark, sf0001)
+    before = {r.station_id for r in ingest.read_prepared(spark, folder).select("station_id").distinct().collect()}
+    gone, path = min(before), ingest.station_table_path(spark, folder)
+    rest = _copied(spark, sf0001, lambda name, df: df.where(F.col("station_id") != gone) if "station_id" in df.columns else df)
+    ingest.ingest_station_hourly(spark, rest, out_path=path)
+    assert {r.station_id for r in ingest.read_station_table(spark, path).select("station_id").distinct().collect()} == before - {gone}
+    other = min(before - {gone})
+    for name in ("readings", "gas_sheets", "meteo_sheets"):
+        old = spark.read.parquet(f"{folder}/{name}.parquet").where(F.col("station_id") != other).checkpoint()
+        old.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    assert ingest.station_table_path(spark, folder) != path
+    assert other not in {r.station_id for r in ingest.read_prepared(spark, folder).select("station_id").distinct().collect()}
+    assert ingest.backfill_station(spark, folder, [other]).count() == 0
+
+
+def test_backfill_empties_a_station_without_rows(spark):
+    from sootcast.sources.store import empty_stations
+
+    path = _folder() + "/t"
+    write_station_table(_station_rows(spark), path)
+    empty_stations(spark, path, [1])
+    assert {r.station_id for r in read_station_table(spark, path).collect()} == {2}
+
+
+def test_mistyped_stored_table_and_missing_raw_column_fail(spark, sf0001):
+    from sootcast.plans import ingest
+
+    folder = _copied(spark, sf0001, lambda name, df: df.drop("value") if name == "readings" else df)
+    with pytest.raises(ValueError, match="value"):
+        ingest.fix_negatives(spark, folder)
+    folder = _copied(spark, sf0001)
+    stored = ingest.read_prepared(spark, folder).withColumn("BC", F.col("BC").cast("string")).checkpoint()
+    stored.write.mode("overwrite").partitionBy("station_id").parquet(ingest.station_table_path(spark, folder))
+    with pytest.raises(ValueError, match="BC"):
+        ingest.read_prepared(spark, folder)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_two_merges_give_the_full_ingest(spark, request, folder):
+    from sootcast.plans import ingest
+
+    data, root = request.getfixturevalue(folder), _folder()
+    ingest.merge_late_readings(spark, data, "2018-09-01 00:00:00", root).count()
+    merged = ingest.merge_late_readings(spark, data, "2019-03-01 00:00:00", root)
+    want = ingest.station_hourly(spark, data).select(merged.columns)
+    rounded = lambda df: df.select("station_id", "ts", *[F.round(c, 6).alias(c) for c in df.columns[2:]])
+    assert rounded(merged).exceptAll(rounded(want)).isEmpty() and merged.count() == want.count()
+
+
+def test_a_large_run_is_written_by_several_tasks(spark):
+    from sootcast.plans.sinks import write_predictions
+
+    folder = _folder()
+    spark.range(400_000).selectExpr("id AS pred_id", "1L AS run_id", "1L AS station_id", "timestamp_ntz'2018-01-01' AS ts", "'test' AS split",
+                                    "rand(1) AS actual_scaled", "rand(2) AS predicted_scaled").write.parquet(f"{folder}/run_predictions.parquet")
+    from sootcast.sources.tables import SCHEMAS
+    run = {f.name: None for f in SCHEMAS["runs"].fields} | {"run_id": 1, "family": "MLR", "target": "BC", "target_offset": 0.0, "target_scale": 1.0}
+    spark.createDataFrame([tuple(run.values())], SCHEMAS["runs"]).write.parquet(f"{folder}/runs.parquet")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        stored = write_predictions(spark, folder)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert stored.count() == 400_000 and len(stored.inputFiles()) > 1
