@@ -49,8 +49,16 @@ def filter_time_grid(df: DataFrame, start: str, end: str, step_hours: int = 3,
     return df.where((F.col(ts) >= lo) & upper & (F.pmod(minutes, F.lit(step_hours * 60)) == 0))
 
 
-def with_split_bounds(df: DataFrame, train_months: int = 12, val_months: int = 6,
-                      key: str = "station_id", eligible: Column | None = None) -> DataFrame:
+def _months(count: int | Column) -> Column:
+    if isinstance(count, Column):
+        return count
+    if int(count) != count:
+        raise ValueError("month counts must be whole numbers")
+    return F.lit(int(count))
+
+
+def with_split_bounds(df: DataFrame, train_months: int | Column = 12, val_months: int | Column = 6,
+                      key: str | list[str] = "station_id", eligible: Column | None = None) -> DataFrame:
     """Add each station's calendar boundaries to its rows.
 
     ``t0`` first hour; train is ``[t0, t0 + train_months)``; with ``a`` the last
@@ -58,19 +66,19 @@ def with_split_bounds(df: DataFrame, train_months: int = 12, val_months: int = 6
     and lasts ``val_months``; with ``b`` its last hour, test starts at midnight
     of the day after ``b`` and runs through the station's last hour. Bounds with
     no defining row are null. Only ``eligible`` rows (all rows by default)
-    define the bounds, but every row receives them.
+    define the bounds, but every row receives them. Month counts may be columns that
+    are constant within a ``key``.
     """
-    if int(train_months) != train_months or int(val_months) != val_months:
-        raise ValueError("month counts must be whole numbers")
+    train_months, val_months = _months(train_months), _months(val_months)
     w = Window.partitionBy(key)
     ok = F.lit(True) if eligible is None else eligible
     ts = F.when(ok, F.col("ts"))
     out = (df.withColumn("t0", F.min(ts).over(w))
            .withColumn("last_ts", F.max(ts).over(w))
-           .withColumn("train_end", add_months(F.col("t0"), F.lit(int(train_months))))
+           .withColumn("train_end", add_months(F.col("t0"), train_months))
            .withColumn("_a", F.max(F.when(ts < F.col("train_end"), ts)).over(w))
            .withColumn("val_start", add_months(month_start(F.col("_a")), F.lit(1)))
-           .withColumn("val_end", add_months(F.col("val_start"), F.lit(int(val_months))))
+           .withColumn("val_end", add_months(F.col("val_start"), val_months))
            .withColumn("_b", F.max(F.when((ts >= F.col("val_start")) & (ts < F.col("val_end")), ts))
                        .over(w))
            .withColumn("test_start", F.timestamp_add("DAY", F.lit(1), day_start(F.col("_b")))))

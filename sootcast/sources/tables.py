@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sootcast.channels import STATION_CHANNELS
+
 _L, _D, _S, _I, _TS = T.LongType(), T.DoubleType(), T.StringType(), T.IntegerType(), T.TimestampNTZType()
 
 
@@ -33,6 +35,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "meteo_sheets": _schema(
         ("row_id", _L), ("station_id", _L), ("date", _TS), ("TEMP", _D), ("HUM", _D),
         ("PRES", _D), ("Vmax", _D), ("Vdir", _D), ("RAIN", _D)),
+    "prepared_hours": _schema(
+        ("row_id", _L), ("station_id", _L), ("ts", _TS), *[(c, _D) for c in STATION_CHANNELS]),
     "channel_rules": _schema(
         ("rule_id", _I), ("channel", _S), ("source_name", _S), ("position", _I),
         ("valid_from", _TS), ("valid_to", _TS), ("snap_minutes", _I), ("unit_factor", _D)),
