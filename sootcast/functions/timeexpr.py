@@ -32,10 +32,10 @@ def from_micros(us) -> Column:
     return F.timestamp_add("MICROSECOND", us, epoch())
 
 
-def floor_to(ts, step_micros: int) -> Column:
+def floor_to(ts, step_micros: int | Column) -> Column:
     """Start of the fixed-length bucket holding ``ts`` (buckets anchored at the epoch)."""
     us = to_micros(ts)
-    return from_micros(us - F.pmod(us, F.lit(step_micros)))
+    return from_micros(us - F.pmod(us, step_micros if isinstance(step_micros, Column) else F.lit(step_micros)))
 
 
 def hour_start(ts) -> Column:

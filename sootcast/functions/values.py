@@ -16,9 +16,30 @@ def missing_as_null(value) -> Column:
     return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
 
 
-def clean_value(value) -> Column:
-    """Absolute value with NaN as missing (sub-zero readings are taken as sensor noise)."""
-    return F.abs(missing_as_null(value))
+def clean_value(value, negatives: str = "absolute") -> Column:
+    """The value with NaN as missing and negative values treated as ``negatives`` says.
+
+    ``absolute`` (sub-zero readings are taken as sensor noise) drops the sign, ``zero``
+    gives 0, ``missing`` null, and ``keep`` leaves them, as for temperatures in frost.
+    """
+    v = missing_as_null(value)
+    if negatives == "absolute":
+        return F.abs(v)
+    if negatives == "zero":
+        return F.when(v < 0, 0.0).otherwise(v)
+    if negatives == "missing":
+        return F.when(v >= 0, v)
+    if negatives == "keep":
+        return v
+    raise ValueError(f"unknown treatment of negative values {negatives!r}; use absolute, zero, missing or keep")
+
+
+def clean_channel_value(channel, value, negatives: dict[str, str]) -> Column:
+    """``clean_value`` with a treatment per channel; channels not named get ``absolute``."""
+    out = clean_value(value)
+    for name, treatment in negatives.items():
+        out = F.when(_c(channel) == name, clean_value(value, treatment)).otherwise(out)
+    return out
 
 
 def channel_key(text) -> Column:

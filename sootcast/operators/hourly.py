@@ -9,10 +9,11 @@ many raw readings it has) and emits the missing ones after each present hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sootcast.channels import STATION_CHANNELS
+from sootcast.functions.timeexpr import MICROS_PER_MINUTE, floor_to
 from sootcast.operators.lookup import lookup_side
 
 
@@ -25,20 +26,23 @@ def hourly_means(clean: DataFrame) -> DataFrame:
 
 
 def densify(df: DataFrame, keys: list[str], ts: str = "ts",
-            present_flag: str | None = None) -> DataFrame:
+            present_flag: str | None = None, step_minutes: Column | None = None) -> DataFrame:
     """Add an all-null row for every missing hour between a group's first and last.
 
+    ``step_minutes`` gives another step than an hour; it may differ between groups.
+
     One pass: ordered by time within its group, every row emits itself plus the
     empty hours up to the next present one (``lead``). No grid is joined back,
     so the input plan runs once. ``present_flag`` names an optional boolean
     column that is true for input rows and false for added ones.
     """
     w = Window.partitionBy(*keys).orderBy(ts)
-    one_hour = F.expr("INTERVAL 1 HOUR")
+    minutes = F.lit(60) if step_minutes is None else step_minutes
+    step = F.make_dt_interval(mins=minutes)
     nxt = F.lead(ts).over(w)
-    first_gap = F.timestamp_add("HOUR", F.lit(1), F.col(ts))
-    last_gap = F.timestamp_add("HOUR", F.lit(-1), F.col("_next"))
-    gaps = F.when(F.col("_next") > first_gap, F.sequence(first_gap, last_gap, one_hour))
+    first_gap = F.timestamp_add("MINUTE", minutes, F.col(ts))
+    last_gap = F.timestamp_add("MINUTE", -minutes, F.col("_next"))
+    gaps = F.when(F.col("_next") > first_gap, F.sequence(first_gap, last_gap, step))
     gaps = F.coalesce(gaps, F.array().cast(f"array<{df.schema[ts].dataType.simpleString()}>"))
     hours = F.concat(F.array(F.struct(F.col(ts).alias("h"), F.lit(True).alias("p"))),
                      F.transform(gaps, lambda h: F.struct(h.alias("h"), F.lit(False).alias("p"))))
@@ -71,6 +75,22 @@ def station_hourly(clean: DataFrame) -> DataFrame:
     return densify(wide, ["station_id"]).select("station_id", "ts", *STATION_CHANNELS)
 
 
+def station_periods(clean: DataFrame, periods: list[int]) -> DataFrame:
+    """The station table for buckets of several lengths at once, in minutes that divide a day.
+
+    Every value enters one bucket per period, counted from midnight, so a day's mean is
+    that of its single values. Tasks sum up their buckets before the shuffle.
+    """
+    if not periods or any(p < 1 or 1440 % p for p in periods):
+        raise ValueError("periods are whole minutes that divide a day")
+    minutes = F.explode(F.array(*[F.lit(int(p)) for p in sorted(set(periods))]))
+    keyed = clean.withColumn("period_minutes", minutes)
+    keyed = keyed.withColumn("hour", floor_to("ts_snapped", F.col("period_minutes").cast("long") * MICROS_PER_MINUTE))
+    keys = ["period_minutes", "station_id"]
+    return (densify(wide_hourly(keyed, keys, apply_factor=True), keys, step_minutes=F.col("period_minutes"))
+            .select(*keys, "ts", *STATION_CHANNELS))
+
+
 def convert_units(means: DataFrame, rules: DataFrame) -> DataFrame:
     """Hourly means times the unit factor of the rule valid at the hour start."""
     r = lookup_side(rules.select(F.col("channel").alias("_c"), F.col("valid_from").alias("_f"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sootcast.channels import GAS_SHEET_COLUMNS, METEO_SHEET_COLUMNS
 from sootcast.functions.timeexpr import hour_start, parse_sheet_date, snap
-from sootcast.functions.values import channel_key, clean_value, missing_as_null
+from sootcast.functions.values import channel_key, clean_channel_value, missing_as_null
 from sootcast.operators.lookup import lookup_side
 
 
@@ -96,23 +96,26 @@ def attach_rules(rows: DataFrame, rules: DataFrame, channel: str = "channel",
     return rows.join(r, cond).drop("_rule_channel", "_valid_from", "_valid_to")
 
 
-def snapped(rows: DataFrame) -> DataFrame:
-    """Add ``ts_snapped``, its ``hour`` and ``value_clean`` from the attached rule."""
+def snapped(rows: DataFrame, negatives: dict[str, str] | None = None) -> DataFrame:
+    """Add ``ts_snapped``, its ``hour`` and ``value_clean`` from the attached rule.
+
+    ``negatives`` names channels whose negative values aren't made absolute.
+    """
     return (rows.withColumn("ts_snapped", snap("ts", "snap_minutes"))
             .withColumn("hour", hour_start("ts_snapped"))
-            .withColumn("value_clean", clean_value("value")))
+            .withColumn("value_clean", clean_channel_value("channel", "value", negatives or {})))
 
 
 READING_COLUMNS = ["reading_id", "sensor_id", "station_id", "channel", "ts", "value", "ingested_at"]
 
 
-def clean_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
+def clean_readings(readings: DataFrame, rules: DataFrame, negatives: dict[str, str] | None = None) -> DataFrame:
     """Current, rule-matched, snapped and cleaned readings (one row per sensor and ts).
 
     Only the columns ingest needs enter the dedup, so the scan skips the rest.
     """
     current = latest_versions(normalise_readings(readings.select(*READING_COLUMNS), rules))
-    return snapped(attach_rules(current, rules))
+    return snapped(attach_rules(current, rules), negatives)
 
 
 def once_per_id(df: DataFrame) -> DataFrame:
@@ -148,15 +151,15 @@ def sheets_long(gas: DataFrame, meteo: DataFrame, rules: DataFrame) -> DataFrame
                     missing_as_null("value").alias("value")))
 
 
-def clean_sheets(gas: DataFrame, meteo: DataFrame, rules: DataFrame) -> DataFrame:
-    return snapped(attach_rules(sheets_long(gas, meteo, rules), rules))
+def clean_sheets(gas: DataFrame, meteo: DataFrame, rules: DataFrame, negatives: dict[str, str] | None = None) -> DataFrame:
+    return snapped(attach_rules(sheets_long(gas, meteo, rules), rules), negatives)
 
 
 HOURLY_COLUMNS = ["station_id", "channel", "ts", "ts_snapped", "hour", "value_clean", "unit_factor"]
 
 
 def clean_sources(readings: DataFrame, gas: DataFrame, meteo: DataFrame,
-                  rules: DataFrame) -> DataFrame:
+                  rules: DataFrame, negatives: dict[str, str] | None = None) -> DataFrame:
     """All kept source values, readings and sheet cells alike, in one long table."""
-    return (clean_readings(readings, rules).select(*HOURLY_COLUMNS)
-            .unionByName(clean_sheets(gas, meteo, rules).select(*HOURLY_COLUMNS)))
+    return (clean_readings(readings, rules, negatives).select(*HOURLY_COLUMNS)
+            .unionByName(clean_sheets(gas, meteo, rules, negatives).select(*HOURLY_COLUMNS)))

@@ -7,6 +7,8 @@ session's shared checkpoint folder (see ``sootcast.session.workspace``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,6 +161,26 @@ def ingest_station_hourly(spark: SparkSession, data_dir: str, out_path: str | No
     return read_station_table(spark, out_path)
 
 
+def prepare_periods(spark: SparkSession, data_dir: str, periods: list[int] | None = None,
+                    negatives: dict[str, str] | None = None, out_path: str | None = None) -> DataFrame:
+    """The station table at several resampling periods, stored so that one period can be read alone.
+
+    ``periods`` are minutes that divide a day: half-hours, hours and days by default.
+    ``negatives`` treats negative values per channel (see ``clean_value``); by default
+    temperatures keep their sign and all other values are made absolute.
+    """
+    t = Tables(spark, data_dir)
+    periods = periods or [30, 60, 1440]
+    negatives = {"T": "keep"} if negatives is None else negatives
+    clean = ingest.clean_sources(t.readings, t.gas_sheets, t.meteo_sheets, t.channel_rules, negatives)
+    table = hourly.station_periods(clean, periods)
+    settings = hashlib.sha1(repr((sorted(set(periods)), sorted(negatives.items()))).encode()).hexdigest()[:10]
+    path = out_path or workspace(spark, data_dir, f"station_periods-{settings}")
+    (table.repartition("period_minutes", "station_id").sortWithinPartitions("period_minutes", "station_id", "ts")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_minutes").parquet(path))
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def stored_station_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored station table, built first if this input has none yet."""
     path = station_table_path(spark, data_dir)

@@ -95,6 +95,25 @@ grid AS (SELECT station_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1
 SELECT g.station_id, g.ts, {", ".join(f'w."{c}"' for c in _CHANNELS)}
 FROM grid g LEFT JOIN wide w USING (station_id, ts)"""
 
+# Half-hours, hours and days; temperatures keep their sign.
+STATION_PERIODS_SQL = ("WITH " + _CLEAN_READINGS + "," + _CLEAN_SHEETS + ","
+                       + _SNAP.format(name="readings") + "," + _SNAP.format(name="sheets") + f""",
+single AS (
+    SELECT station_id, channel, ts_snapped, value, v, unit_factor FROM snapped_readings
+    UNION ALL SELECT station_id, channel, ts_snapped, value, v, unit_factor FROM snapped_sheets
+),
+signed AS (SELECT * REPLACE (CASE WHEN channel <> 'T' THEN v WHEN NOT isnan(value) THEN value END AS v) FROM single),
+bucketed AS (
+    SELECT period_minutes, s.*, make_timestamp(CAST(
+           epoch_us(ts_snapped) // (period_minutes * 60000000) * (period_minutes * 60000000) AS BIGINT)) AS ts
+    FROM signed s, (SELECT unnest([30, 60, 1440])::BIGINT AS period_minutes)
+),
+wide AS (SELECT period_minutes, station_id, ts, {_wide('v * unit_factor')} FROM bucketed GROUP BY ALL),
+grid AS (SELECT period_minutes, station_id, unnest(generate_series(min(ts), max(ts), to_minutes(period_minutes))) AS ts
+         FROM wide GROUP BY period_minutes, station_id)
+SELECT CAST(g.period_minutes AS INT) AS period_minutes, g.station_id, g.ts, {", ".join(f'w."{c}"' for c in _CHANNELS)}
+FROM grid g LEFT JOIN wide w USING (period_minutes, station_id, ts)""")
+
 PARSED_GAS_DATES_SQL = "WITH " + _CLEAN_SHEETS.split("meteo_once")[0].rstrip().rstrip(",") + """
 SELECT row_id, date AS date_text, pts AS ts FROM gas_parsed"""
 

@@ -44,6 +44,7 @@ CASES = [
     (scoring.predict_fixed_tdnn, prepare_sql.FIXED_TDNN_SQL, ["station_id", "split", "label_ts"]),
     (reports.sensor_uptime, reports_sql.SENSOR_UPTIME_SQL, ["sensor_id"]),
     (ingest.read_prepared, ingest_sql.STATION_HOURLY_SQL, ["station_id", "ts"]),
+    (ingest.prepare_periods, ingest_sql.STATION_PERIODS_SQL, ["period_minutes", "station_id", "ts"]),
     (ingest.backfill_station, ingest_sql.BACKFILLED_STATION_SQL, ["station_id", "ts"]),
     (sinks.write_experiment, prepare_sql.EXPERIMENT_COUNTS_SQL, ["station_id", "split"]),
     (sinks.write_predictions, reports_sql.PREDICTION_TABLE_SQL, ["pred_id"]),

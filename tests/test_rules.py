@@ -237,3 +237,14 @@ def test_lookup_side_counts_a_bounding_table_once(spark, monkeypatch):
     b = lookup.lookup_side(rules.distinct(), 10, bounded_by=rules)
     assert calls == [10]
     assert a.join(b, "k").count() == 5
+
+
+def test_treatments_of_negative_values(spark):
+    from sootcast.functions.values import clean_channel_value
+
+    rows = spark.createDataFrame([(c, v) for c in ("BC", "T", "O3", "N") for v in (-5.0, 2.0, float("nan"), None)], "channel string, value double")
+    treated = rows.select("channel", clean_channel_value("channel", "value", {"T": "keep", "O3": "zero", "N": "missing"}).alias("v"))
+    found = {}
+    for row in treated.collect():
+        found.setdefault(row.channel, []).append(row.v)
+    assert found == {"BC": [5.0, 2.0, None, None], "T": [-5.0, 2.0, None, None], "O3": [0.0, 2.0, None, None], "N": [None, 2.0, None, None]}
