@@ -10,7 +10,7 @@ write (dynamic partition overwrite).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,16 +78,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_rows(spark: SparkSession, new: DataFrame, path: str, key: list[str],
-                buckets: int = 16) -> DataFrame:
+                buckets: int = 16, partition: Column | None = None) -> DataFrame:
     """Insert or replace rows of a stored table by key, rewriting only touched buckets.
 
-    The table is partitioned by a hash bucket of the key. Rows of the touched
+    The table is partitioned by a hash bucket of the key, or by ``partition``, a whole
+    number that follows from the key. Rows of the touched
     buckets whose key is not in ``new`` are kept, the rest replaced; the
     merged buckets are checkpointed (cutting the read of the files about to be
     replaced) and written with dynamic partition overwrite. Untouched buckets
     are never rewritten, and rerunning with the same rows gives the same table.
     """
-    new = new.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
+    if partition is None:
+        partition = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))
+    new = new.withColumn("_bucket", partition)
     if table_exists(spark, path):
         old = spark.read.schema(new.schema).parquet(path).select(*new.columns)
         touched = new.select("_bucket").distinct()

@@ -7,12 +7,13 @@ lateness. State is kept per (station, channel, hour): the latest version of
 each (sensor, timestamp) in that hour, so a correction replaces the value it
 corrects and a resent copy changes nothing. Updated hours are emitted on every
 micro-batch and upserted by key; an hour's state is dropped once the
-watermark on ``ingested_at`` passes its acceptance deadline.
+watermark on ``ingested_at`` passes its acceptance deadline. Rows may arrive up
+to two days out of order (``watermark``) and still count.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from sootcast.functions.timeexpr import to_micros
 from sootcast.plans import ingest_sql
 from sootcast.operators import ingest
 from sootcast.session import ship_package
-from sootcast.sources.store import upsert_rows
+from sootcast.streaming.upserts import by_day, keep_current
 
 OUT_SCHEMA = "station_id long, channel string, ts timestamp_ntz, mean_value double, n_values long"
 
@@ -51,7 +52,9 @@ latest AS (SELECT * FROM in_time QUALIFY row_number() OVER (PARTITION BY sensor_
 SELECT station_id, channel, hour AS ts, avg(v) AS mean_value, count(v) AS n_values
 FROM latest GROUP BY ALL""")
 
-STATE_SCHEMA = "versions string"
+# One entry per (sensor, timestamp) of an hour; times in microseconds.
+VERSION_COLUMNS = ["sensor_id", "ts", "ingested_at", "reading_id", "value"]
+STATE_SCHEMA = "sensor_id array<long>, ts array<long>, ingested_at array<long>, reading_id array<long>, value array<double>"
 
 
 def accepted_readings(stream: DataFrame, rules: DataFrame, lateness_hours: int = 48) -> DataFrame:
@@ -59,39 +62,35 @@ def accepted_readings(stream: DataFrame, rules: DataFrame, lateness_hours: int =
     r = ingest.snapped(ingest.attach_rules(ingest.normalise_readings(stream, rules), rules))
     deadline = F.timestamp_add("HOUR", F.lit(1 + lateness_hours), F.col("hour"))
     return (r.where(F.col("ingested_at") < deadline)
-            .withColumn("deadline_ms", F.floor(to_micros(deadline) / 1000))
-            .withColumn("_event_time", F.timestamp_micros(to_micros(F.col("ingested_at"))))
-            .select("station_id", "channel", "hour", "sensor_id", "ts", "reading_id", "ingested_at",
-                    "_event_time", "value_clean", "deadline_ms"))
+            .select("station_id", "channel", "hour", "sensor_id", to_micros("ts").alias("ts"),
+                    to_micros("ingested_at").alias("ingested_at"), "reading_id", F.col("value_clean").alias("value"),
+                    F.floor(to_micros(deadline) / 1000).alias("deadline_ms"),
+                    F.timestamp_micros(to_micros("ingested_at")).alias("_event_time")))
 
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    import json
+def latest_per_reading(versions: pd.DataFrame) -> pd.DataFrame:
+    """The version of every (sensor, timestamp) that was ingested last, ties to the largest id."""
+    return versions.sort_values(["ingested_at", "reading_id"]).drop_duplicates(["sensor_id", "ts"], keep="last")
+
 
+def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    versions = json.loads(state.get[0]) if state.exists else {}
-    deadline = None
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            k = f"{r.sensor_id}|{pd.Timestamp(r.ts).value}"
-            order = [pd.Timestamp(r.ingested_at).value, int(r.reading_id)]
-            v = None if pd.isna(r.value_clean) else float(r.value_clean)
-            if k not in versions or order > versions[k][0]:
-                versions[k] = [order, v]
-            deadline = int(r.deadline_ms)
-    state.update((json.dumps(versions),))
-    if deadline is not None:
-        state.setTimeoutTimestamp(deadline)
-    values = [v for _, v in versions.values() if v is not None]
+    parts = list(batches)
+    deadline = int(parts[0]["deadline_ms"].iloc[0])
+    if state.exists:
+        parts.append(pd.DataFrame(dict(zip(VERSION_COLUMNS, state.get))))
+    kept = latest_per_reading(pd.concat([p[VERSION_COLUMNS] for p in parts if len(p)]))
+    value = kept["value"].astype("float64")
+    state.update(tuple(kept[c].tolist() for c in VERSION_COLUMNS[:-1]) + ([None if pd.isna(v) else v for v in value],))
+    state.setTimeoutTimestamp(deadline)
     yield pd.DataFrame({"station_id": [key[0]], "channel": [key[1]], "ts": [key[2]],
-                        "mean_value": [sum(values) / len(values) if values else None],
-                        "n_values": [len(values)]})
+                        "mean_value": [value.mean() if value.count() else None], "n_values": [value.count()]})
 
 
 def hourly_updates(stream: DataFrame, rules: DataFrame, lateness_hours: int = 48,
-                   watermark: str = "1 hour") -> DataFrame:
+                   watermark: str = "48 hours") -> DataFrame:
     """Streaming DataFrame of changed hours: ``(station_id, channel, ts, mean_value, n_values)``."""
     ship_package(stream.sparkSession)
     acc = accepted_readings(stream, rules, lateness_hours).withWatermark("_event_time", watermark)
@@ -100,21 +99,11 @@ def hourly_updates(stream: DataFrame, rules: DataFrame, lateness_hours: int = 48
 
 
 def run_hourly_stream(spark: SparkSession, source_dir: str, rules: DataFrame, table_path: str,
-                      checkpoint_path: str, reading_schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Process every readings file under ``source_dir`` and return the maintained hourly table.
+                      checkpoint_path: str, reading_schema) -> DataFrame:
+    """Process the readings files that are new under ``source_dir`` and return the hourly table.
 
-    Progress and state live in ``checkpoint_path``; each micro-batch upserts its
-    changed hours into ``table_path`` by key, so a replayed batch rewrites the
-    same rows instead of adding to them.
+    Each run takes up where the last one ended (see ``keep_current``). The table is
+    partitioned by day, so a batch rewrites only the days it changes.
     """
-    stream = (spark.readStream.schema(reading_schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    updates = hourly_updates(stream, rules)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch.sparkSession, batch, table_path, ["station_id", "channel", "ts"])
-
-    q = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-         .foreachBatch(sink).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(OUT_SCHEMA + ", _bucket int").parquet(table_path).drop("_bucket")
+    stream = spark.readStream.schema(reading_schema).parquet(source_dir)
+    return keep_current(hourly_updates(stream, rules), table_path, checkpoint_path, ["station_id", "channel", "ts"], by_day())

@@ -1,69 +1,45 @@
 """Per-run, per-epoch loss kept current while training logs stream in.
 
-State per (run, epoch) holds the latest log of every (split, shard): a
-restart's rows (later ``logged_at``, ties to the larger ``log_id``) replace the
+State per (run, epoch) holds the distinct log rows. Of every (split, shard) the latest one
+counts: a restart's rows (later ``logged_at``, ties to the larger ``log_id``) replace the
 earlier ones. Each micro-batch emits the changed epochs' row-weighted losses,
 which are upserted into the loss table by (run, epoch).
 """
 
 from __future__ import annotations
 
-import json
-import math
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sootcast.plans import reports_sql
-from sootcast.session import ship_package
-from sootcast.sources.store import upsert_rows
-
-OUT_SCHEMA = "run_id long, epoch int, train_loss double, val_loss double"
+from sootcast.streaming.upserts import keep_current
 
 # Once the whole log has been read the table equals the batch loss table.
 STREAMED_LOSSES_SQL = reports_sql.EPOCH_LOSS_SQL
 
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    logs = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            k = f"{r.split}|{int(r.shard)}"
-            order = [pd.Timestamp(r.logged_at).value, int(r.log_id)]
-            if k not in logs or order > logs[k][0]:
-                logs[k] = [order, float(r.sse), int(r.n_rows)]
-    state.update((json.dumps(logs),))
-
-    def loss(split):
-        kept = [v for k, v in logs.items() if k.split("|")[0] == split]
-        if not kept or any(math.isnan(v[1]) for v in kept):
-            return None
-        n = sum(v[2] for v in kept)
-        return sum(v[1] for v in kept) / n if n else None
-
-    yield pd.DataFrame({"run_id": [key[0]], "epoch": [key[1]],
-                        "train_loss": [loss("train")], "val_loss": [loss("val")]})
+def _loss(split: str) -> Column:
+    """Summed errors over summed rows of a split's latest logs; null without rows or with an undefined error."""
+    logs = F.filter("latest", lambda e: e["split"] == split)
+    total = F.aggregate(logs, F.lit(0.0), lambda acc, e: acc + e["sse"])
+    rows = F.aggregate(logs, F.lit(0).cast("long"), lambda acc, e: acc + e["n_rows"])
+    return F.when((rows > 0) & ~F.isnan(total), F.try_divide(total, rows))
 
 
 def loss_updates(stream: DataFrame) -> DataFrame:
-    ship_package(stream.sparkSession)
-    return stream.groupBy("run_id", "epoch").applyInPandasWithState(
-        _update, OUT_SCHEMA, "logs string", "update", GroupStateTimeout.NoTimeout)
+    """Streaming DataFrame of changed epochs: ``(run_id, epoch, train_loss, val_loss)``."""
+    log = F.struct("split", "shard", "logged_at", "log_id", "sse", "n_rows")
+    logs = stream.groupBy("run_id", "epoch").agg(F.sort_array(F.collect_set(log), asc=False).alias("logs"))
 
+    def first_of_shard(e: Column, i: Column) -> Column:
+        newer = F.get("logs", i - 1)
+        return (i == 0) | (e["split"] != newer["split"]) | (e["shard"] != newer["shard"])
 
-def run_loss_stream(spark: SparkSession, source_dir: str, log_schema, table_path: str,
-                    checkpoint_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Process every log file under ``source_dir``; returns the maintained loss table."""
-    stream = (spark.readStream.schema(log_schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    return (logs.withColumn("latest", F.filter("logs", first_of_shard))
+            .select("run_id", "epoch", _loss("train").alias("train_loss"), _loss("val").alias("val_loss")))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch.sparkSession, batch, table_path, ["run_id", "epoch"])
 
-    q = (loss_updates(stream).writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint_path).foreachBatch(sink)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(OUT_SCHEMA + ", _bucket int").parquet(table_path).drop("_bucket")
+def run_loss_stream(spark: SparkSession, source_dir: str, log_schema, table_path: str, checkpoint_path: str) -> DataFrame:
+    """Process the log files that are new under ``source_dir``; returns the maintained loss table."""
+    stream = spark.readStream.schema(log_schema).parquet(source_dir)
+    return keep_current(loss_updates(stream), table_path, checkpoint_path, ["run_id", "epoch"])

@@ -1,12 +1,11 @@
 """Stream validation of readings: rejected rows to a quarantine table as they arrive.
 
-Each reading is judged once (resent copies are dropped within the watermark;
-a copy carries the same ``ingested_at``, which is the event time, taken as
-microseconds since the epoch so no session time zone applies). Reasons are row-local: unknown
-channel, unknown sensor (static sensor table), no value, and no rule valid at
-the raw timestamp. Every micro-batch writes its quarantined rows and its
-clean rows into folders named by batch id, so a replayed batch overwrites
-its own output and nothing is lost or doubled.
+Reasons are row-local: unknown channel, unknown sensor (static sensor table), no
+value, and no rule valid at the raw timestamp. So the stream needs no state, rows may
+arrive in any order, and a resent copy gets the verdict of the first; copies count once in
+the table returned. Every micro-batch writes its quarantined rows, and the rows
+that hourly means can use, into folders named by batch id: a replayed batch overwrites
+its own output and nothing is lost or doubled. The hourly stream reads the second folder.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sootcast.functions.timeexpr import to_micros
 from sootcast.plans import ingest_sql
 from sootcast.functions.values import channel_key
 from sootcast.operators.ingest import rule_names, rule_periods
@@ -28,17 +26,14 @@ STREAMED_QUARANTINE_SQL = ingest_sql.QUARANTINE_SQL + """
 WHERE source = 'readings' AND reason <> 'superseded'"""
 
 
-def judged(stream: DataFrame, rules: DataFrame, sensors: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def judged(stream: DataFrame, rules: DataFrame, sensors: DataFrame) -> DataFrame:
     """Readings with an array of their rejection reasons (empty for clean rows)."""
     names = lookup_side(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)),
                         bounded_by=rules)
     # disjoint spans, so the left join below keeps one row per reading
     periods = lookup_side(rule_periods(rules), bounded_by=rules)
     listed = sensors.select("sensor_id").distinct().withColumn("_listed", F.lit(True))
-    r = (stream.withColumn("_event_time", F.timestamp_micros(to_micros(F.col("ingested_at"))))
-         .withWatermark("_event_time", watermark)
-         .dropDuplicatesWithinWatermark(["reading_id"])
-         .withColumn("channel_key", channel_key("channel"))
+    r = (stream.withColumn("channel_key", channel_key("channel"))
          .join(names, "channel_key", "left")
          .join(listed, "sensor_id", "left")
          .join(periods, (F.col("_vf") <= F.col("ts")) & (F.col("_vt").isNull() | (F.col("ts") < F.col("_vt"))),
@@ -51,22 +46,31 @@ def judged(stream: DataFrame, rules: DataFrame, sensors: DataFrame, watermark: s
     return r.withColumn("reasons", reasons)
 
 
+def usable_folder(out_root: str) -> str:
+    """Where the quarantine stream puts the rows for the hourly stream."""
+    return f"{out_root}/usable"
+
+
 def run_quarantine_stream(spark: SparkSession, source_dir: str, reading_schema, rules: DataFrame,
-                          sensors: DataFrame, out_root: str, checkpoint_path: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Validate every readings file under ``source_dir``; returns the quarantine table."""
-    stream = (spark.readStream.schema(reading_schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    cols = [c for c in stream.columns]
+                          sensors: DataFrame, out_root: str, checkpoint_path: str) -> DataFrame:
+    """Validate the readings files that are new under ``source_dir``; returns the quarantine table.
+
+    Rows of a known channel with a valid rule go on to ``usable_folder(out_root)``, also
+    those without a value or of an unlisted sensor, which hourly means take into account.
+    """
+    stream = spark.readStream.schema(reading_schema).parquet(source_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        (batch.select(F.lit("readings").alias("source"), F.col("reading_id").alias("row_id"),
-                      "station_id", F.explode("reasons").alias("reason"))
-         .write.mode("overwrite").parquet(f"{out_root}/quarantine/batch={batch_id}"))
-        (batch.where(F.size("reasons") == 0).select(*cols)
-         .write.mode("overwrite").parquet(f"{out_root}/clean/batch={batch_id}"))
-        batch.unpersist()
+        try:
+            (batch.select(F.lit("readings").alias("source"), F.col("reading_id").alias("row_id"),
+                          "station_id", F.explode("reasons").alias("reason"))
+             .write.mode("overwrite").parquet(f"{out_root}/quarantine/batch={batch_id}"))
+            usable = ~F.arrays_overlap("reasons", F.array(F.lit("unknown_channel"), F.lit("no_rule")))
+            (batch.where(usable).select(*stream.columns)
+             .write.mode("overwrite").parquet(f"{usable_folder(out_root)}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     q = (judged(stream, rules, sensors).writeStream.option("checkpointLocation", checkpoint_path)
          .foreachBatch(sink).trigger(availableNow=True).start())
