@@ -3,15 +3,19 @@
 Every job starts from the tabular model input (standardised target as
 ``label``, ordered predictors as ``features``) and returns
 ``(station_id, ts, split, label, prediction)`` in scaled units, one row per
-input row of each station with enough train rows.
+input row of each station with enough train rows. A ``ModelInput`` chooses target,
+predictors, scaler and split months.
 """
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sootcast.channels import DEFAULT_CHANNELS, DEFAULT_PREDICTORS, DEFAULT_TARGET
+from sootcast.channels import DEFAULT_PREDICTORS, DEFAULT_TARGET
 from sootcast.functions.metrics import r2, rmse
 from sootcast.models import linear, trees
 from sootcast.models.trees import RESULT_COLUMNS
@@ -23,20 +27,44 @@ from sootcast.sources.store import upsert_rows
 MIN_TRAIN_ROWS = 200
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class ModelInput:
+    """What the models of a job learn: a target from predictors, ``standard`` or ``minmax`` scaled, over calendar splits."""
+
+    target: str = DEFAULT_TARGET
+    predictors: tuple[str, ...] = tuple(DEFAULT_PREDICTORS)
+    scaler: str = "standard"
+    train_months: int = 12
+    val_months: int = 6
+
+    @property
+    def channels(self) -> list[str]:
+        return [self.target, *self.predictors]
+
+    @property
+    def tag(self) -> str:
+        """A short name of these settings, for folders of stored results."""
+        return hashlib.sha1(repr(self).encode()).hexdigest()[:10]
+
+
+USUAL_INPUT = ModelInput()
+
+
+def model_rows(spark: SparkSession, data_dir: str, source: ModelInput = USUAL_INPUT) -> DataFrame:
     """The tabular model input, materialised once in the shared checkpoint folder.
 
     Fitting and scoring both read it, so the ingest and preparation plan runs
     once per job, and a lost executor recomputes nothing upstream of it.
     """
     shared_dir(spark)
-    return assemble_features(spark, data_dir).checkpoint()
+    return assemble_features(spark, data_dir, source.target, list(source.predictors), source.scaler,
+                             source.train_months, source.val_months).checkpoint()
 
 
-def linear_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_proxy(spark: SparkSession, data_dir: str, source: ModelInput = USUAL_INPUT) -> DataFrame:
     """Ordinary least squares with intercept per station, fitted on its train rows."""
-    rows = model_rows(spark, data_dir)
-    coef = linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS)
+    rows = model_rows(spark, data_dir, source)
+    coef = linear.fit(rows, len(source.predictors), MIN_TRAIN_ROWS)
     return linear.predict(rows, coef).select(*RESULT_COLUMNS)
 
 
@@ -74,32 +102,35 @@ def horizon_skill(rows: DataFrame, horizons: list[int], n_features: int,
             .select("station_id", "horizon", "n_train", "n_test", "rmse", "r2", "persistence_rmse"))
 
 
-def forecast_horizon_skill(spark: SparkSession, data_dir: str, horizons: list[int] | None = None) -> DataFrame:
+def forecast_horizon_skill(spark: SparkSession, data_dir: str, horizons: list[int] | None = None,
+                           source: ModelInput = USUAL_INPUT) -> DataFrame:
     """Per station, how the linear proxy's test error grows with the forecast horizon (0 to 6 hours)."""
-    return horizon_skill(model_rows(spark, data_dir), horizons or SKILL_HORIZONS, len(DEFAULT_PREDICTORS))
+    return horizon_skill(model_rows(spark, data_dir, source), horizons or SKILL_HORIZONS, len(source.predictors))
 
 
-def tree_proxy(spark: SparkSession, data_dir: str, max_depth: int = 5, min_leaf: int = 1) -> DataFrame:
+def tree_proxy(spark: SparkSession, data_dir: str, max_depth: int = 5, min_leaf: int = 1,
+               source: ModelInput = USUAL_INPUT) -> DataFrame:
     """One squared-error regression tree per station."""
-    return trees.fit_score(model_rows(spark, data_dir), max_depth, min_leaf, MIN_TRAIN_ROWS)
+    return trees.fit_score(model_rows(spark, data_dir, source), max_depth, min_leaf, MIN_TRAIN_ROWS)
 
 
 def forest_proxy(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10,
-                 min_leaf: int = 2, sample_share: float = 1.0, seed: int = 92) -> DataFrame:
+                 min_leaf: int = 2, sample_share: float = 1.0, seed: int = 92,
+                 source: ModelInput = USUAL_INPUT) -> DataFrame:
     """Bootstrap random forest of squared-error trees per station."""
-    return trees.fit_score(model_rows(spark, data_dir), max_depth, min_leaf, MIN_TRAIN_ROWS,
+    return trees.fit_score(model_rows(spark, data_dir, source), max_depth, min_leaf, MIN_TRAIN_ROWS,
                            trees.bootstrap_weight(sample_share, seed), n_trees)
 
 
-def _bc_scaler_from(labelled: DataFrame) -> DataFrame:
-    sc = scaling.fit_scaler(labelled, DEFAULT_CHANNELS, "standard")
-    return sc.where(F.col("channel") == DEFAULT_TARGET).select(
+def target_scaler(labelled: DataFrame, source: ModelInput) -> DataFrame:
+    """Offset and scale of the target per station."""
+    return scaling.fit_scaler(labelled, [source.target], source.scaler).select(
         "station_id", F.col("offset").alias("_off"), F.col("scale").alias("_sc"))
 
 
-def physical_scores(scored: DataFrame, bc_scaler: DataFrame, count_name: str = "n_rows") -> DataFrame:
+def physical_scores(scored: DataFrame, scaler: DataFrame, count_name: str = "n_rows") -> DataFrame:
     """RMSE in physical units and R2 per station and split."""
-    j = scored.join(bc_scaler, "station_id")
+    j = scored.join(scaler, "station_id")
     actual = F.col("label") * F.col("_sc") + F.col("_off")
     pred = F.col("prediction") * F.col("_sc") + F.col("_off")
     return j.groupBy("station_id", "split").agg(
@@ -108,43 +139,43 @@ def physical_scores(scored: DataFrame, bc_scaler: DataFrame, count_name: str = "
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, reload: bool = False,
-                     run_id: int = 1) -> DataFrame:
+                     run_id: int = 1, source: ModelInput = USUAL_INPUT) -> DataFrame:
     """Fit the linear proxy on train only (or reload it), score, write results.
 
     Saves the model by run id, writes the test predictions, appends per-split
     metrics to the run report and returns them. Reloading gives identical rows.
     """
     shared_dir(spark)
-    labelled = split_rows(spark, data_dir).checkpoint()
-    rows = scaling.assemble_features(scaling.scale_splits(labelled, DEFAULT_CHANNELS).select(
-        "station_id", "ts", "split", *DEFAULT_CHANNELS))
-    root = workspace(spark, data_dir, "holdout")
+    labelled = split_rows(spark, data_dir, source.channels, source.train_months, source.val_months).checkpoint()
+    scaled = scaling.scale_splits(labelled, source.channels, source.scaler)
+    rows = scaling.assemble_features(scaled, source.target, list(source.predictors))
+    root = workspace(spark, data_dir, f"holdout-{source.tag}")
     model_path = f"{root}/models"
     if not reload:
-        linear.save(linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS), model_path, run_id)
+        linear.save(linear.fit(rows, len(source.predictors), MIN_TRAIN_ROWS), model_path, run_id)
     coef = linear.load(spark, model_path, run_id)
     if reload and coef.isEmpty():
         raise ValueError(f"no stored model of run {run_id} under {model_path}")
     scored = linear.predict(rows, coef).select(*RESULT_COLUMNS)
-    bc = _bc_scaler_from(labelled)
-    test = (scored.where(F.col("split") == "test").join(bc, "station_id")
+    scaler = target_scaler(labelled, source)
+    test = (scored.where(F.col("split") == "test").join(scaler, "station_id")
             .select("station_id", "ts", "label", "prediction",
                     (F.col("label") * F.col("_sc") + F.col("_off")).alias("actual_phys"),
                     (F.col("prediction") * F.col("_sc") + F.col("_off")).alias("predicted_phys"))
             .withColumn("run_id", F.lit(int(run_id)).cast("long")))
     (test.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
      .parquet(f"{root}/test_predictions"))
-    metrics = physical_scores(scored, bc).where(F.col("split").isin("train", "val", "test"))
+    metrics = physical_scores(scored, scaler).where(F.col("split").isin("train", "val", "test"))
     report = metrics.withColumn("run_id", F.lit(int(run_id)).cast("long"))
     stored = upsert_rows(spark, report, f"{root}/report", ["run_id", "station_id", "split"])
     return stored.where(F.col("run_id") == run_id).select("station_id", "split", "n_rows", "rmse", "r2")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, run_id: int = 1) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, run_id: int = 1, source: ModelInput = USUAL_INPUT) -> DataFrame:
     """Save per-station linear models, reload them by run id and compare scores row by row."""
-    rows = model_rows(spark, data_dir)
-    path = f"{workspace(spark, data_dir, 'roundtrip')}/models"
-    coef = linear.fit(rows, len(DEFAULT_PREDICTORS), MIN_TRAIN_ROWS).checkpoint()
+    rows = model_rows(spark, data_dir, source)
+    path = f"{workspace(spark, data_dir, f'roundtrip-{source.tag}')}/models"
+    coef = linear.fit(rows, len(source.predictors), MIN_TRAIN_ROWS).checkpoint()
     before = linear.predict(rows, coef)
     linear.save(coef, path, run_id)
     after = linear.predict(rows, linear.load(spark, path, run_id))

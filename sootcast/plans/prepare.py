@@ -36,9 +36,9 @@ def split_rows(spark: SparkSession, data_dir: str, channels: list[str] | None =
 
 
 def scaled_rows(spark: SparkSession, data_dir: str, scaler: str = "standard",
-                channels: list[str] | None = None) -> DataFrame:
+                channels: list[str] | None = None, train_months: int = 12, val_months: int = 6) -> DataFrame:
     channels = channels or DEFAULT_CHANNELS
-    labelled = split_rows(spark, data_dir, channels)
+    labelled = split_rows(spark, data_dir, channels, train_months, val_months)
     return scaling.scale_splits(labelled, channels, scaler).select(
         "station_id", "ts", "split", *channels)
 
@@ -122,10 +122,11 @@ def mask_features(spark: SparkSession, data_dir: str, p: float = 0.1, seed: int
 
 
 def assemble_features(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
-                      predictors: list[str] | None = None) -> DataFrame:
+                      predictors: list[str] | None = None, scaler: str = "standard",
+                      train_months: int = 12, val_months: int = 6) -> DataFrame:
     """Tabular model rows: label and ordered feature array per station-hour."""
     predictors = predictors or DEFAULT_PREDICTORS
-    rows = scaled_rows(spark, data_dir, "standard", [target] + predictors)
+    rows = scaled_rows(spark, data_dir, scaler, [target] + predictors, train_months, val_months)
     return scaling.assemble_features(rows, target, predictors)
 
 

@@ -212,3 +212,22 @@ def test_horizon_skill_matches_brute_force(spark):
         assert r["rmse"] == pytest.approx(e_rmse, rel=1e-6)
         assert r["r2"] == pytest.approx(e_r2, rel=1e-6)
         assert r["persistence_rmse"] == pytest.approx(e_pers, abs=1e-9)
+
+
+def test_jobs_take_target_predictors_scaler_and_months(spark, sf001):
+    """The same model from the prepared rows, in NumPy."""
+    from sootcast.plans import models, prepare
+
+    source = models.ModelInput("NO2", ("NO", "O3"), "minmax", 9, 3)
+    rows = prepare.split_rows(spark, sf001, source.channels, 9, 3).toPandas()
+    got = models.evaluate_holdout(spark, sf001, source=source).toPandas().set_index(["station_id", "split"])
+    scored = models.linear_proxy(spark, sf001, source).toPandas()
+    assert len(got) and scored[scored.split == "train"].label.between(0, 1).all()
+    for station in got.index.get_level_values(0).unique():
+        mine = rows[rows.station_id == station]
+        design = lambda r: np.column_stack([np.ones(len(r)), r[["NO", "O3"]]])
+        train = mine[mine.split == "train"]
+        found = np.linalg.lstsq(design(train), train.NO2, rcond=None)[0]
+        for split, part in mine[mine.split != "unassigned"].groupby("split"):
+            want = np.sqrt(np.mean((part.NO2 - design(part) @ found) ** 2))
+            assert got.rmse[station, split] == pytest.approx(want, rel=1e-6) and got.n_rows[station, split] == len(part)
