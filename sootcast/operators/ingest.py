@@ -34,22 +34,26 @@ def sheet_names(rules: DataFrame) -> DataFrame:
             .dropDuplicates(["source_name"]))
 
 
+#: Key of the spans in which a rule of any channel is valid.
+ANY_CHANNEL = ""
+
+
 def rule_periods(rules: DataFrame) -> DataFrame:
-    """Disjoint time spans ``(_vf, _vt)`` in which at least one rule of any channel is valid.
+    """Disjoint time spans ``(_vf, _vt)`` in which a rule is valid, per ``_rule_key``.
 
+    The key is a channel's match key, or ``ANY_CHANNEL`` for rules of any channel.
     Overlapping and touching validity periods are merged, so a timestamp falls
-    in at most one span (a null ``_vt`` is open-ended). The ordering window runs
-    over the rules table alone, a handful of rows.
+    in at most one span of a key (a null ``_vt`` is open-ended).
     """
-    end = F.coalesce(F.col("valid_to"), F.lit("9999-12-31 00:00:00").cast("timestamp"))
-    p = rules.select(F.col("valid_from").alias("_f"), end.alias("_e")).distinct()
-    w = Window.orderBy("_f", "_e")
+    end = F.coalesce(F.col("valid_to"), F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"))
+    p = rules.select(F.explode(F.array(channel_key("channel"), F.lit(ANY_CHANNEL))).alias("_rule_key"),
+                     F.col("valid_from").alias("_f"), end.alias("_e")).distinct()
+    w = Window.partitionBy("_rule_key").orderBy("_f", "_e")
     reach = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = p.withColumn("_new", F.when(reach.isNull() | (F.col("_f") > reach), 1).otherwise(0))
     spans = (starts.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("_g").agg(F.min("_f").alias("_vf"), F.max("_e").alias("_vt")))
-    open_end = F.col("_vt") == F.lit("9999-12-31 00:00:00").cast("timestamp")
-    return spans.select("_vf", F.when(open_end, F.lit(None).cast("timestamp")).otherwise(F.col("_vt")).alias("_vt"))
+             .groupBy("_rule_key", "_g").agg(F.min("_f").alias("_vf"), F.max("_e").alias("_vt")))
+    return spans.select("_rule_key", "_vf", F.when(F.year("_vt") < 9999, F.col("_vt")).alias("_vt"))
 
 
 def normalise_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -81,11 +85,12 @@ def latest_versions(readings: DataFrame, with_versions: bool = False) -> DataFra
 
 
 def attach_rules(rows: DataFrame, rules: DataFrame, channel: str = "channel",
-                 ts: str = "ts") -> DataFrame:
+                 ts: str = "ts", keep_unruled: bool = False) -> DataFrame:
     """Join each row to the rule of its channel valid at its raw timestamp.
 
     Validity is half-open, ``valid_from <= ts < valid_to``, with a null
-    ``valid_to`` open-ended. Rows with no valid rule are dropped.
+    ``valid_to`` open-ended. Rows with no valid rule are dropped, or with
+    ``keep_unruled`` stay with a null rule.
     """
     r = lookup_side(rules.select(
         F.col("channel").alias("_rule_channel"), F.col("valid_from").alias("_valid_from"),
@@ -93,7 +98,7 @@ def attach_rules(rows: DataFrame, rules: DataFrame, channel: str = "channel",
     cond = ((F.col(channel) == F.col("_rule_channel"))
             & (F.col("_valid_from") <= F.col(ts))
             & (F.col("_valid_to").isNull() | (F.col(ts) < F.col("_valid_to"))))
-    return rows.join(r, cond).drop("_rule_channel", "_valid_from", "_valid_to")
+    return rows.join(r, cond, "left" if keep_unruled else "inner").drop("_rule_channel", "_valid_from", "_valid_to")
 
 
 def snapped(rows: DataFrame, negatives: dict[str, str] | None = None) -> DataFrame:

@@ -179,12 +179,12 @@ def prediction_scatter(table: DataFrame, bins: int = 20) -> DataFrame:
                      bin_of("predicted").alias("predicted_bin")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def skill_vs_persistence(table: DataFrame) -> DataFrame:
-    """RMSE of each run against repeating the previous hour's actual value."""
+def skill_vs_persistence(table: DataFrame, lag_hours: int = 3) -> DataFrame:
+    """RMSE of each run against repeating the station's actual value of ``lag_hours`` earlier."""
     prev = (table.where(F.col("actual").isNotNull())
-            .groupBy("run_id", F.timestamp_add("HOUR", F.lit(1), F.col("ts")).alias("ts"))
+            .groupBy("run_id", "station_id", F.timestamp_add("HOUR", F.lit(lag_hours), F.col("ts")).alias("ts"))
             .agg(F.avg("actual").alias("_prev")))
-    rows = _scored(table).join(prev, ["run_id", "ts"])
+    rows = _scored(table).join(prev, ["run_id", "station_id", "ts"])
     s = rows.groupBy("run_id", "split").agg(
         F.count(F.lit(1)).alias("n_rows"), rmse("actual", "predicted").alias("rmse"),
         rmse("actual", "_prev").alias("rmse_persistence"))

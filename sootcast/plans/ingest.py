@@ -30,12 +30,12 @@ def fix_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snap_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct reading of a known channel with its timestamp snapped by its rule."""
+    """Each distinct reading of a known channel with its timestamp snapped by its rule (null if none is valid)."""
     t = Tables(spark, data_dir)
     rules = t.channel_rules
     r = ingest.normalise_readings(t.readings.select("reading_id", "channel", "ts", "value").distinct(), rules)
-    r = ingest.snapped(ingest.attach_rules(r, rules))
-    return r.select("reading_id", "channel", "ts", "ts_snapped")
+    r = ingest.snapped(ingest.attach_rules(r, rules, keep_unruled=True))
+    return r.select("reading_id", "channel", "ts", F.when(F.col("snap_minutes").isNotNull(), F.col("ts_snapped")).alias("ts_snapped"))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

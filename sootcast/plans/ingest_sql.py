@@ -140,8 +140,8 @@ SELECT o.reading_id, o.channel, o.ts,
             epoch_us(date_trunc('day', o.ts))
             + round_even((epoch_us(o.ts) - epoch_us(date_trunc('day', o.ts)))
                          / (c.snap_minutes * 60000000.0), 0) * c.snap_minutes * 60000000 AS BIGINT))
-            ELSE o.ts END AS ts_snapped
-FROM once o JOIN channel_rules c
+            WHEN c.snap_minutes = 0 THEN o.ts END AS ts_snapped
+FROM once o LEFT JOIN channel_rules c
   ON c.channel = o.channel AND c.valid_from <= o.ts AND (c.valid_to IS NULL OR o.ts < c.valid_to)"""
 
 YEARLY_ALIGNED_HOURS_SQL = _ALL_SOURCES.replace(
@@ -200,14 +200,15 @@ SELECT s.sheet, s.row_id, s.station_id, s.ts, c.channel,
 FROM sheet_cells s JOIN (SELECT DISTINCT source_name, channel FROM channel_rules) c ON c.source_name = s.src"""
 
 QUARANTINE_SQL = """
-WITH r AS (SELECT DISTINCT * FROM readings),
-k AS (SELECT DISTINCT channel FROM channel_rules),
+WITH k AS (SELECT DISTINCT channel AS known FROM channel_rules),
+r AS (SELECT DISTINCT readings.*, k.known
+      FROM readings LEFT JOIN k ON upper(k.known) = upper(replace(trim(readings.channel), '.', ''))),
 flags AS (
-    SELECT r.reading_id, r.station_id,
-           NOT EXISTS (SELECT 1 FROM k WHERE upper(k.channel) = upper(replace(trim(r.channel), '.', ''))) AS unknown_channel,
+    SELECT r.reading_id, r.station_id, r.known IS NULL AS unknown_channel,
            NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = r.sensor_id) AS unknown_sensor,
            (r.value IS NULL OR isnan(r.value)) AS no_value,
            NOT EXISTS (SELECT 1 FROM channel_rules c WHERE c.valid_from <= r.ts
+                       AND c.channel = coalesce(r.known, c.channel)
                        AND (c.valid_to IS NULL OR r.ts < c.valid_to)) AS no_rule,
            row_number() OVER (PARTITION BY r.sensor_id, r.ts ORDER BY r.ingested_at DESC, r.reading_id DESC) > 1
                AS superseded

@@ -88,9 +88,9 @@ def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.prediction_scatter(_table(spark, data_dir))
 
 
-def skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's RMSE against the previous hour's actual as a forecast."""
-    return results.skill_vs_persistence(_table(spark, data_dir))
+def skill_vs_persistence(spark: SparkSession, data_dir: str, lag_hours: int = 3) -> DataFrame:
+    """Each run's RMSE against the actual value of ``lag_hours`` earlier as a forecast."""
+    return results.skill_vs_persistence(_table(spark, data_dir), lag_hours)
 
 
 def adaboost_round(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,9 +165,9 @@ SELECT a.family, a.n_runs, a.mean_rmse_val, b.run_id AS best_run_id, b.rmse_val
 FROM agg a JOIN best b USING (family) LEFT JOIN s2 t ON t.run_id = b.run_id AND t.split = 'test'"""
 
 SKILL_VS_PERSISTENCE_SQL = _TABLE + """,
-prev AS (SELECT run_id, ts + INTERVAL 1 HOUR AS ts, avg(actual) AS prev FROM pt
+prev AS (SELECT run_id, station_id, ts + INTERVAL 3 HOUR AS ts, avg(actual) AS prev FROM pt
          WHERE actual IS NOT NULL GROUP BY ALL),
-q AS (SELECT o.*, p.prev FROM ok o JOIN prev p USING (run_id, ts)),
+q AS (SELECT o.*, p.prev FROM ok o JOIN prev p USING (run_id, station_id, ts)),
 s AS (SELECT run_id, split, count(*) AS n_rows, sqrt(avg((actual - predicted) ^ 2)) AS rmse,
              sqrt(avg((actual - prev) ^ 2)) AS rmse_persistence FROM q GROUP BY ALL)
 SELECT *, CASE WHEN rmse_persistence <> 0 THEN 1 - rmse / rmse_persistence END AS skill FROM s"""

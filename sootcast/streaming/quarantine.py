@@ -13,10 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sootcast.operators.quarantine import with_reasons
 from sootcast.plans import ingest_sql
-from sootcast.functions.values import channel_key
-from sootcast.operators.ingest import rule_names, rule_periods
-from sootcast.operators.lookup import lookup_side
 
 QUARANTINE_SCHEMA = "source string, row_id long, station_id long, reason string"
 
@@ -26,26 +24,6 @@ STREAMED_QUARANTINE_SQL = ingest_sql.QUARANTINE_SQL + """
 WHERE source = 'readings' AND reason <> 'superseded'"""
 
 
-def judged(stream: DataFrame, rules: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Readings with an array of their rejection reasons (empty for clean rows)."""
-    names = lookup_side(rule_names(rules).select("channel_key").withColumn("_known", F.lit(True)),
-                        bounded_by=rules)
-    # disjoint spans, so the left join below keeps one row per reading
-    periods = lookup_side(rule_periods(rules), bounded_by=rules)
-    listed = sensors.select("sensor_id").distinct().withColumn("_listed", F.lit(True))
-    r = (stream.withColumn("channel_key", channel_key("channel"))
-         .join(names, "channel_key", "left")
-         .join(listed, "sensor_id", "left")
-         .join(periods, (F.col("_vf") <= F.col("ts")) & (F.col("_vt").isNull() | (F.col("ts") < F.col("_vt"))),
-               "left"))
-    reasons = F.array_compact(F.array(
-        F.when(F.col("_known").isNull(), F.lit("unknown_channel")),
-        F.when(F.col("_listed").isNull(), F.lit("unknown_sensor")),
-        F.when(F.col("value").isNull() | F.isnan("value"), F.lit("no_value")),
-        F.when(F.col("_vf").isNull(), F.lit("no_rule"))))
-    return r.withColumn("reasons", reasons)
-
-
 def usable_folder(out_root: str) -> str:
     """Where the quarantine stream puts the rows for the hourly stream."""
     return f"{out_root}/usable"
@@ -72,7 +50,7 @@ def run_quarantine_stream(spark: SparkSession, source_dir: str, reading_schema,
         finally:
             batch.unpersist()
 
-    q = (judged(stream, rules, sensors).writeStream.option("checkpointLocation", checkpoint_path)
+    q = (with_reasons(stream, rules, sensors).writeStream.option("checkpointLocation", checkpoint_path)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
     return (spark.read.schema(QUARANTINE_SCHEMA + ", batch long").parquet(f"{out_root}/quarantine")

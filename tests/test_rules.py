@@ -199,14 +199,43 @@ def test_mask_features_share_and_reproducible(spark):
 
 
 def test_rule_periods_merge_overlaps(spark):
-    from sootcast.operators.ingest import rule_periods
+    from sootcast.operators.ingest import ANY_CHANNEL, rule_periods
 
     rules = spark.createDataFrame(
         [("A", ts(day=0), ts(day=2)), ("B", ts(day=1), ts(day=3)), ("C", ts(day=3), ts(day=4)),
          ("A", ts(day=6), ts(day=7)), ("B", ts(day=8), None), ("C", ts(day=9), ts(day=10))],
         "channel string, valid_from timestamp, valid_to timestamp")
-    got = sorted((r["_vf"], r["_vt"]) for r in rule_periods(rules).collect())
-    assert got == [(ts(day=0), ts(day=4)), (ts(day=6), ts(day=7)), (ts(day=8), None)]
+    got = {}
+    for r in rule_periods(rules).orderBy("_vf").collect():
+        got.setdefault(r["_rule_key"], []).append((r["_vf"], r["_vt"]))
+    assert got == {ANY_CHANNEL: [(ts(day=0), ts(day=4)), (ts(day=6), ts(day=7)), (ts(day=8), None)],
+                   "A": [(ts(day=0), ts(day=2)), (ts(day=6), ts(day=7))], "B": [(ts(day=1), ts(day=3)), (ts(day=8), None)],
+                   "C": [(ts(day=3), ts(day=4)), (ts(day=9), ts(day=10))]}
+
+
+def test_reading_without_a_valid_rule_of_its_channel(spark):
+    from sootcast.operators.quarantine import reading_row_checks
+
+    rules = spark.createDataFrame([("PM25", 1, ts(day=0), ts(day=2)), ("BC", 2, ts(day=1), None)],
+                                  "channel string, position int, valid_from timestamp, valid_to timestamp")
+    sensors = spark.createDataFrame([(1,)], "sensor_id long")
+    rows = [(1, " pm2.5", 1), (2, "pm2.5", 2), (3, "bc", 0), (4, "XX", 0), (5, "XX", -1), (5, "XX", -1)]
+    readings = spark.createDataFrame([(i, 1, 1, c, ts(day=d) if d >= 0 else ts(day=0).replace(year=1999), 1.0) for i, c, d in rows],
+                                     "reading_id long, station_id long, sensor_id long, channel string, ts timestamp, value double")
+    got = sorted((r.row_id, r.reason) for r in reading_row_checks(readings, rules, sensors).collect())
+    assert got == [(2, "no_rule"), (3, "no_rule"), (4, "unknown_channel"), (5, "no_rule"), (5, "unknown_channel")]
+
+
+def test_skill_against_an_earlier_value(spark):
+    from sootcast.operators.results import skill_vs_persistence
+
+    hour = lambda h: ts(day=0).replace(hour=h)
+    rows = [(1, 7, hour(0), "train", 1.0, 1.0), (1, 7, hour(3), "test", 3.0, 2.0), (1, 8, hour(6), "test", 9.0, 9.0),
+            (1, 7, hour(6), "test", 3.0, None), (2, 7, hour(3), "test", 5.0, 5.0)]
+    table = spark.createDataFrame(rows, "run_id long, station_id long, ts timestamp, split string, actual double, predicted double")
+    scaled = table.withColumns({"actual_scaled": F.col("actual"), "predicted_scaled": F.col("predicted")})
+    # only the second row has an earlier value of its run and station, and a prediction
+    assert [tuple(r) for r in skill_vs_persistence(scaled).collect()] == [(1, "test", 1, 1.0, 2.0, 0.5)]
 
 
 def test_lookup_side_broadcasts_only_within_bound(spark):
