@@ -5,9 +5,11 @@ and are compared once. Every class gets a SetSketch: exponentially spaced, trunc
 minima, which merge by maximum and agree between two sets about as often as the sets
 overlap. Registers are banded; in each bucket of a band, all classes are held against the
 smallest one, and the overlap of such a pair is estimated from both sketches by maximum
-likelihood. Pairs that may overlap by half or more join into families, and inside each
-family all full sets are compared, so that no link is lost to the choice of a bucket's
-smallest class. Large families are compared in tiles of bounded size, and only tiles whose
+likelihood. Where many texts share a passage, a bucket's smallest class is often a stranger
+to near copies in it. Classes that aren't clearly near copies of it are therefore grouped
+again, by runs of their shingles in hash order, which hold more than the shared passage.
+Pairs that may overlap by half or more join into families, and inside each family all full
+sets are compared. Large families are compared in tiles of bounded size, and only tiles whose
 set sizes allow a link.
 
 A null or empty text, and one without words, has an empty set and is linked with nothing.
@@ -39,6 +41,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 SPACING, OFFSET = 1.12, 24
 #: Estimated overlap from which classes count as one family.
 FAMILY_OVERLAP = 0.5
+#: From this overlap with a bucket's smallest class on, a near copy of a class reaches FAMILY_OVERLAP with it too.
+SURE_OVERLAP = 0.75
+#: The other classes are grouped again by so many runs of so many shingles.
+RUNS, RUN_SHINGLES = 64, 3
 #: A tile's block holds at most about so many shingles; each set counts as SET_COST more.
 BLOCK_SHINGLES, SET_COST = 1 << 21, 1 << 10
 
@@ -99,10 +105,40 @@ def sketched(docs: DataFrame, size: int, id_column: str, text_column: str) -> Da
     return docs.select(id_column, text_column).mapInArrow(read, schema)
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of a class and the smallest class of one of its buckets, with an estimated overlap of FAMILY_OVERLAP or more."""
+def shingle_runs(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of the first RUNS runs of RUN_SHINGLES neighbours in a set's ascending hashes; a smaller set is one run."""
+    hashes = hashes[: RUNS + RUN_SHINGLES - 1]
+    width = min(RUN_SHINGLES, len(hashes))
+    out = np.zeros(len(hashes) - width + 1, dtype=np.uint64)
+    for k in range(width):
+        out = mixed(out + hashes[k: k + len(out)])
+    return out
+
+
+def _by_bands(classes: DataFrame) -> DataFrame:
     places = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.substring("sketch", k * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS)))
-    keyed = classes.select("class", F.posexplode(places).alias("band", "key"))
+    return classes.select("class", F.posexplode(places).alias("band", "key"))
+
+
+def _by_runs(docs: DataFrame, classes: DataFrame, size: int, id_column: str, text_column: str) -> DataFrame:
+    texts = docs.select(F.col(id_column).alias("class"), F.col(text_column).alias("text")).join(classes.select("class", "d1", "d2"), "class")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, bounds in text_sets(batch["text"], size):
+                rows = batch.slice(first, len(bounds) - 1)
+                d1, d2 = _digests(hashes, bounds)
+                own = np.flatnonzero((rows["d1"].to_numpy() == d1) & (rows["d2"].to_numpy() == d2))  # not another text with the same id
+                runs = [shingle_runs(hashes[bounds[k]: bounds[k + 1]]) for k in own]
+                keys = np.concatenate([np.zeros(0, np.uint64), *runs]).view(np.int64)
+                at = np.repeat(own, [len(r) for r in runs]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([rows["class"].take(pa.array(at)), pa.array(np.zeros(len(at), np.int32)), pa.array(keys)], ["class", "band", "key"])
+
+    return texts.mapInArrow(read, StructType([texts.schema["class"], *StructType.fromDDL("band int, key long").fields]))
+
+
+def _estimates(keyed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each class with the smallest class (``least``) of each of its buckets, and their estimated ``overlap``."""
     smallest = keyed.groupBy("band", "key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").drop("most")
     pairs = keyed.join(smallest, ["band", "key"]).where("class <> least").select("class", "least").distinct()
     pairs = pairs.join(classes.select("class", "n", "sketch"), "class")
@@ -114,9 +150,17 @@ def _candidates(classes: DataFrame) -> DataFrame:
             for k in range(0, batch.num_rows, 2000):
                 b = batch.slice(k, 2000)
                 overlap = estimated_overlap(matrix(b["sketch"]), matrix(b["sketch2"]), b["n"].to_numpy(), b["n2"].to_numpy())
-                yield b.select(["class", "least"]).filter(pa.array(overlap >= FAMILY_OVERLAP))
+                yield pa.RecordBatch.from_arrays([b["class"], b["least"], pa.array(overlap, pa.float64())], ["class", "least", "overlap"])
+
+    return pairs.mapInArrow(estimated, StructType([*pairs.select("class", "least").schema.fields, *StructType.fromDDL("overlap double").fields]))
+
 
-    return pairs.mapInArrow(estimated, pairs.select("class", "least").schema)
+def _candidates(docs: DataFrame, classes: DataFrame, size: int, id_column: str, text_column: str) -> DataFrame:
+    """Pairs of classes with an estimated overlap of FAMILY_OVERLAP or more, which link near copies directly or by way of others."""
+    first = stored(_estimates(_by_bands(classes), classes), "estimates")
+    unsure = classes.join(first.where(F.col("overlap") < SURE_OVERLAP).select("class").distinct(), "class", "left_semi")
+    second = _estimates(_by_runs(docs, unsure, size, id_column, text_column), unsure)
+    return first.unionByName(second).where(F.col("overlap") >= FAMILY_OVERLAP).select("class", "least")
 
 
 def linked_pairs(sets: list[np.ndarray], split: int | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +270,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     profiles = stored(sketched(docs, size, id_column, text_column), "sketches")
     digest = ["n", "d1", "d2"]
     classes = stored(profiles.where("n > 0").groupBy(*digest).agg(F.min(id_column).alias("class"), F.min("sketch").alias("sketch")), "classes")
-    families = components(_candidates(classes), "families").withColumnRenamed("component", "family")
+    families = components(_candidates(docs, classes, size, id_column, text_column), "families").withColumnRenamed("component", "family")
     members = classes.drop("sketch").join(families.withColumnRenamed("node", "class"), "class")
     groups = components(_links(docs, members, size, percent, id_column, text_column), "groups")
     of_class = classes.drop("sketch").join(groups.withColumnRenamed("node", "class"), "class", "left")

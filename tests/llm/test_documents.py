@@ -98,6 +98,18 @@ def test_near_duplicates_are_those_of_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_copies_meet_among_many_texts_that_share_half(spark, monkeypatch):
+    """With few short bands, strangers that share a long passage lead most buckets."""
+    monkeypatch.setattr(near_duplicates, "BANDS", 6)
+    monkeypatch.setattr(near_duplicates, "BAND_REGISTERS", 1)
+    rng = random.Random(6)
+    shared = prose(rng, 80)
+    texts = [shared + " " + prose(rng, 75) for _ in range(200)]
+    texts += [t + " " + prose(rng, 12) for t in texts[100:]]
+    got = near_duplicates.near_duplicates(table(spark, texts), size=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k if k < 200 else k - 100 for k in range(300)}
+
+
 def test_near_duplicates_with_repeated_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words altogether stand in this row"), (2, "a b c d e f"), (None, "a b c d e f"), (3, None)]
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
