@@ -13,6 +13,7 @@ rows and for empty tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sootcast.llm import decontamination, near_duplicates, packing, pii, quality
 from sootcast.llm.queries import LEAST_SCORE, pseudonym_key, word_vocabulary
@@ -26,9 +27,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies keep the document with the smallest id; of rows with one id, one stays."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of every group of near copies keep the row with the smallest id, one without an id only if none has any.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")  # stored, so that a row keeps its number
+    groups = near_duplicates.near_duplicates(rows, id_column="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

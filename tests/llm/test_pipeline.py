@@ -47,6 +47,15 @@ def test_each_stage_takes_effect(spark, folder):
     assert "ann.lee" not in text and text.endswith("@example.org")
 
 
+def test_near_copies_are_dropped_by_row(spark, folder):
+    """Null and repeated ids cost no text."""
+    rows = [(None, "one text without an id"), (None, "another text without an id at all"), (7, "the first text of this id"), (7, "some other words under the same id"),
+            (None, "the first text of this id"), (8, "the first text of this id"), (None, "one text without an id"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_near_copies(spark, docs, folder).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([*rows[:4], rows[7]], key=str)
+
+
 def test_run_returns_whole_sequences(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert len({r.doc_id for r in rows}) == 123 and sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
