@@ -26,7 +26,7 @@ from sootcast.session import ship_package
 
 #: N-grams in a profile.
 RANKS = 300
-#: At most so many texts of known language, chosen by a hash of their id, make up the profiles.
+#: About so many texts of each language at most, chosen by a hash of their id, make up its profile.
 TRAINING_TEXTS = 8000
 #: The language of a text that has no letters.
 UNDETERMINED = "und"
@@ -93,12 +93,13 @@ def nearest(text: str | None, profiles: Profiles) -> tuple[str, float]:
 
 def fit_profiles(docs: DataFrame, most: int = TRAINING_TEXTS, id_column: str = "doc_id", text_column: str = "text",
                  language_column: str = "lang") -> Profiles:
-    """Profiles of all languages found among at most ``most`` texts with a language and a text."""
+    """Profiles of all languages that texts are labelled with, each from about ``most`` of its texts, or all if it has fewer."""
     language, text = F.col(language_column), F.col(text_column)
     known = docs.where(language.isNotNull() & text.isNotNull() & F.col(id_column).isNotNull())
-    chosen = known.select(F.col(id_column).alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(most)
-    sample = known.select(F.col(id_column).alias("_id"), text.alias("_text"), language.alias("_language"))
-    sample = sample.join(F.broadcast(chosen), "_id").select("_text", "_language")
+    known = known.select(F.col(id_column).alias("_id"), text.alias("_text"), language.alias("_language"))
+    shares = known.groupBy("_language").agg((most / F.approx_count_distinct("_id")).alias("_share"))
+    place = F.pmod(F.xxhash64("_id"), F.lit(1 << 40)) / (1 << 40)
+    sample = known.join(F.broadcast(shares), "_language").where(place < F.col("_share")).select("_text", "_language")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -39,6 +39,14 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_language(table(spark, []), profiles).count() == 0
 
 
+def test_rare_languages_get_a_profile(spark):
+    rng = random.Random(7)
+    texts = [syllables(rng, EN, 10) for _ in range(600)] + [syllables(rng, DE, 40) for _ in range(3)]
+    profiles = language.fit_profiles(table(spark, texts, ["en"] * 600 + ["de"] * 3), most=20)
+    assert profiles.languages == ["de", "en"]
+    assert language.identify_language(table(spark, [syllables(rng, DE, 40)]), profiles).first().lang_pred == "de"
+
+
 def test_ngram_counts_do_not_depend_on_the_pieces(monkeypatch):
     text = "The quick brown fox, the lazy dog. " * 20
     whole = language.ngram_counts(text)
