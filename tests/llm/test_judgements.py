@@ -155,6 +155,12 @@ def test_main_text_of_odd_and_common_pages(spark):
     assert main_text.extract_main_text(rows.limit(0), chain).count() == 0
 
 
+def test_an_empty_drawing_hides_no_text():
+    texts = lambda html: [b.text for b in main_text.leaf_blocks(html)]
+    assert texts('<p>One <svg class="a > b" href="#x" /> two</p><p>Three</p>') == ["One two", "Three"]
+    assert texts("<svg/><p>One</p><svg width='9'><title>No</title><path d='M0'/></svg><p>Two</p>") == ["One", "Two"]
+
+
 def test_decoding_finds_the_best_path():
     """Against all labellings of short pages."""
     from itertools import product
