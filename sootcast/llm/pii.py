@@ -30,7 +30,8 @@ DATE = r"(?<![0-9A-Za-z/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9
 SSN = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z]|-[0-9])"
 PHONE = (r"(?<![0-9A-Za-z])(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
          r"|\+[0-9]{1,3}[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4})(?![0-9A-Za-z])")
-CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+#: Groups of digits that may hold card numbers, up to a blank before a value of another kind.
+CARD = rf"(?<![0-9A-Za-z])[0-9](?:(?! (?:{IPV4}|{DATE}|{SSN}))[ -]?[0-9]){{12,}}(?![0-9A-Za-z])"
 #: Where two kinds could begin at the same place, the first wins.
 KINDS = (EMAIL, IBAN, IPV4, DATE, SSN, PHONE, CARD)
 
@@ -103,12 +104,27 @@ def _respaced(plain: Column, pattern: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """Groups of digits with a pseudonym for each card number: a valid group, or else the longest valid run of groups, of 13 to 19 digits."""
     def moved(digits: Column) -> Column:
         new = permuted_characters(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
         return once(new, lambda n: F.concat(n, ((10 - luhn_sum(F.concat(n, F.lit("0")))) % 10).cast("string")))
 
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    return F.when(luhn_sum(digits) == 0, once(once(digits, moved), lambda new: _respaced(new, value))).otherwise(value)
+    plain = lambda run: F.regexp_replace(run, "[^0-9]", "")
+    valid = lambda run: once(plain(run), lambda digits: F.when(F.length(digits).between(13, 19), luhn_sum(digits) == 0).otherwise(False))
+
+    def read(groups: Column) -> Column:
+        def step(state: Column, k: Column) -> Column:
+            runs = F.transform(F.concat(F.array(F.lit(1)), F.sequence(F.least(F.lit(19), F.size(groups) - k), F.lit(1), F.lit(-1))),
+                               lambda n: F.struct(n.alias("n"), F.array_join(F.slice(groups, k + 1, n), "").alias("run")))
+            card = F.get(F.filter(runs, lambda r: valid(r["run"])), F.lit(0))
+            found = once(card, lambda c: F.when(c.isNull(), F.struct(F.get(groups, k).alias("text"), (k + 1).alias("next"))).otherwise(
+                F.struct(once(once(plain(c["run"]), moved), lambda new: _respaced(new, c["run"])).alias("text"), (k + c["n"]).alias("next"))))
+            return F.when(k < state["next"], state).otherwise(once(found, lambda f: F.struct(F.concat(state["text"], f["text"]).alias("text"), f["next"].alias("next"))))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda state: state["text"])
+
+    return once(F.split(value, "(?<=[ -])"), read)
 
 
 def _iban(value: Column, key: str) -> Column:

@@ -172,6 +172,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pii.pseudonymise(table(spark, []), "key").count() == 0
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    """Made-up card numbers, with a security code, an expiry date or other numbers next to them."""
+    card, spaced = "4539578763621486", "4539 5787 6362 1486"
+    frames = ["{} 124", "{} 12/27", "1234 {}", "{} 1250 5", "{} 123-45-6789"]
+    texts = [f.format(c) for f in frames for c in (card, spaced)] + [card + " 123"]  # all 19 digits pass the check too
+    got = [r.text for r in pii.pseudonymise(table(spark, texts + [card, spaced]), "key").orderBy("doc_id").collect()]
+    assert got[:8] == [f.format(c) for f in frames[:4] for c in got[-2:]]
+    assert got[10] == got[-2] + " 123"
+    assert all(g.startswith(c + " ") and "123-45-6789" not in g for g, c in zip(got[8:10], got[-2:]))
+
+
 def test_pseudonyms_are_a_permutation(spark):
     texts = [f"198.51.{a}.{b}" for a in range(4) for b in range(256)] + [f"{d:03}-00-0000" for d in range(1000)]
     got = [r.text for r in pii.pseudonymise(table(spark, texts), "key").collect()]
