@@ -4,7 +4,8 @@ Runs of three words that are rare in the corpus seed the search: where a text ho
 seed of an item, the stretch of the text around it is aligned with the item by Smith and
 Waterman's algorithm over words. How rare a run is follows from the counts of its words in
 the whole corpus, so an item that leaked into many texts keeps its seeds; every item keeps
-its rarest ones in any case. Case (A-Z) and ASCII punctuation don't matter.
+its rarest ones in any case. A short item must be there nearly whole, and in words that are
+unlikely to meet by chance in a corpus of this size. Case (A-Z) and ASCII punctuation don't matter.
 
 Null and empty texts or items match nothing. An item with fewer than three words is a
 single seed. Texts of any length are read whole. Of items or texts with the same id each
@@ -35,6 +36,10 @@ KEPT_SEEDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Of a longer item, an alignment of so many words counts as whole.
 WHOLE_WORDS = 50
+#: Items of up to SHORT_WORDS words need a share of SHORT_SHARE; from there to LONG_WORDS words it falls to the common least share.
+SHORT_WORDS, LONG_WORDS, SHORT_SHARE = 8, 15, 0.9
+#: The words found of an item below LONG_WORDS may be expected to meet by chance so many times in the corpus, at most.
+CHANCE = 0.01
 #: Items are sent to the tasks in parts of at most so many characters; each part is one more pass over the texts.
 PART_CHARACTERS = 1 << 25
 
@@ -92,7 +97,8 @@ class _Items:
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]))
 
     def choose_seeds(self, counts: np.ndarray, total: int) -> None:
-        rarity = -np.log((counts + 0.5) / (total + 1.0))
+        self.rarity = rarity = -np.log((counts + 0.5) / (total + 1.0))
+        self.least_rarity = math.log((total + 1.0) / CHANCE)
         by_seed: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for item, words in enumerate(self.words):
             if not len(words):
@@ -107,6 +113,16 @@ class _Items:
         self.seeds = np.array(sorted(by_seed), dtype=np.uint64)
         self.places = [by_seed[int(s)] for s in self.seeds]
 
+    def by_chance(self, item: int, passage: np.ndarray) -> bool:
+        """Whether the item is short and the words that it shares with the passage are common enough to meet by chance."""
+        shared = passage[np.isin(passage, self.words[item])]
+        return len(self.words[item]) < LONG_WORDS and self.rarity[np.searchsorted(self.vocabulary, shared)].sum() < self.least_rarity
+
+
+def needed_share(length: int, least_share: float) -> float:
+    """The share of an item of so many words that a text must hold."""
+    return max(least_share, float(np.interp(length, (SHORT_WORDS, LONG_WORDS), (SHORT_SHARE, least_share))))
+
 
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all runs of ``width`` words."""
@@ -147,9 +163,10 @@ def _contaminated(docs: DataFrame, items: _Items, least_share: float, id_column:
                         if score > best[0]:
                             best = (score, a, a + end)
                     share = min(best[0] / (MATCH * min(len(wanted), WHOLE_WORDS)), 1.0)
-                    if share >= least_share:
+                    if share >= needed_share(len(wanted), least_share):
                         _, back = align(wanted[::-1], own[best[1]: best[2]][::-1])
-                        rows.append((words.first + text, item, share, best[2] - back, best[2]))
+                        if not items.by_chance(item, own[best[2] - back: best[2]]):
+                            rows.append((words.first + text, item, share, best[2] - back, best[2]))
             text, item, share, start, end = (list(x) for x in zip(*rows)) if rows else ([], [], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch[id_column].take(pa.array(text, pa.int64())), pa.array([items.ids[k] for k in item], item_schema[1]), pa.array(share, pa.float64()),
@@ -164,7 +181,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least_share: fl
     """One row for each text and benchmark item of which it holds a passage.
 
     ``score`` is the alignment's share (0 to 1) of what the whole item, or WHOLE_WORDS
-    words of it, would score; rows below ``least_share`` are left out. ``start_word`` and
+    words of it, would score; rows below ``least_share``, or the higher share that a short
+    item needs, are left out. ``start_word`` and
     ``end_word`` bound the passage among the text's words.
     """
     ship_package(docs.sparkSession)

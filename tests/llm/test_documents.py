@@ -134,6 +134,16 @@ def test_leaks_are_found_whether_exact_or_edited(spark):
     assert decontamination.contaminated_passages(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_must_be_there_nearly_whole(spark):
+    rng = random.Random(4)
+    filler = [prose(rng, 30) + " what is the " + prose(rng, 30) for _ in range(60)]
+    items = ["What is the capital of Atlantis?", "what", "is the", "who wrote the ballad of Zanzibar"]
+    texts = filler + ["so what is the capital of Atlantis then", "what is the colour of it", "he wrote the ballad", "who wrote the ballad of zanzibar"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.contaminated_passages(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(60, 0), (63, 3)}
+
+
 def test_alignment_equals_the_full_table():
     import numpy as np
 
