@@ -2,10 +2,11 @@
 
 Found and replaced: e-mail addresses (the part before the "@"), payment card numbers
 with a valid check digit, IBANs with valid check digits, phone numbers in international
-form or with a bracketed area code, US social security numbers, IPv4 addresses and
+form, with a bracketed area code or in common local forms, US social security numbers, IPv4 addresses and
 calendar dates. A keyed Feistel network permutes each value within its own format: a
 letter becomes a letter, a digit a digit, an octet an octet, a date a date, and check
-digits are valid again. The same value gets the same pseudonym in every document, two
+digits are valid again. Slashed dates are read as day/month, or as month/day where only that
+is a date. The same value gets the same pseudonym in every document, two
 values never the same one, and only who has the key can tell which is which.
 
 Numbers that fail their check stay as they are. A null text stays null; texts of any
@@ -29,11 +30,16 @@ IPV4 = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0
 DATE = r"(?<![0-9A-Za-z/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9A-Za-z]|[/.-][0-9])"
 SSN = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z]|-[0-9])"
 PHONE = (r"(?<![0-9A-Za-z])(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
-         r"|\+[0-9]{1,3}[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4})(?![0-9A-Za-z])")
+         r"|\+[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:[0-9][ .-])?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4})(?![0-9A-Za-z])")
+#: Local phone numbers that can't be part of a card number: 555-123-4567 and 06 12 34 56 78.
+LOCAL = (r"(?<![0-9A-Za-z]|[0-9][.-])(?:(?:1[ .-])?(?:[2-9][0-9]{2}-[0-9]{3}-[0-9]{4}|[2-9][0-9]{2}\.[0-9]{3}\.[0-9]{4})"
+         r"|0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4}))(?![0-9A-Za-z]|[.-][0-9])")
+#: Others: 555 123 4567, 020 7946 0958 and 0171 1234567.
+SPACED = r"(?<![0-9A-Za-z]|[0-9][ .-])(?:(?:1 )?[2-9][0-9]{2} [0-9]{3} [0-9]{4}|0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4})(?![0-9A-Za-z]|[ .-][0-9])"
 #: Groups of digits that may hold card numbers, up to a blank before a value of another kind.
-CARD = rf"(?<![0-9A-Za-z])[0-9](?:(?! (?:{IPV4}|{DATE}|{SSN}))[ -]?[0-9]){{12,}}(?![0-9A-Za-z])"
+CARD = rf"(?<![0-9A-Za-z])[0-9](?:(?! (?:{IPV4}|{DATE}|{SSN}|{LOCAL}))[ -]?[0-9]){{12,}}(?![0-9A-Za-z])"
 #: Where two kinds could begin at the same place, the first wins.
-KINDS = (EMAIL, IBAN, IPV4, DATE, SSN, PHONE, CARD)
+KINDS = (EMAIL, IBAN, IPV4, DATE, SSN, PHONE, LOCAL, SPACED, CARD)
 
 
 def _is(value: Column, pattern: str) -> Column:
@@ -146,13 +152,20 @@ def _date(value: Column, key: str) -> Column:
     """A date moves within its own stretch of 65,536 days, the one in use being 1900-01-01 to 2079-06-05."""
     start = F.lit("1900-01-01").cast("date")
     forms = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
-    out = value
-    for sign, form in forms.items():
-        days = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), start)
+    read = lambda form: F.try_to_timestamp(value, F.lit(form)).cast("date")
+
+    def moved(date: Column) -> Column:
+        days = F.datediff(date, start)
         inner = F.pmod(days, F.lit(65536))
-        moved = permuted(F.array(F.floor(inner / 256).cast("int"), inner % 256), F.array(F.lit(256), F.lit(256)), key)
-        day = once(moved, lambda m: F.date_add(start, days - inner + F.get(m, F.lit(0)) * 256 + F.get(m, F.lit(1))))
-        out = F.when(value.contains(sign) & days.isNotNull(), F.date_format(day, form)).otherwise(out)
+        new = permuted(F.array(F.floor(inner / 256).cast("int"), inner % 256), F.array(F.lit(256), F.lit(256)), key)
+        return once(new, lambda m: F.date_add(start, days - inner + F.get(m, F.lit(0)) * 256 + F.get(m, F.lit(1))))
+
+    # moved on until the day is above 12 again, so that no day/month date has the same pseudonym
+    on = lambda date, k: F.when((k > 1) & (F.dayofmonth(date) > 12), date).otherwise(moved(date))
+    month_first = F.aggregate(F.sequence(F.lit(1), F.lit(60)), read("MM/dd/yyyy"), on)
+    out = F.when(value.contains("/") & read("MM/dd/yyyy").isNotNull(), F.date_format(month_first, "MM/dd/yyyy")).otherwise(value)
+    for sign, form in forms.items():
+        out = F.when(value.contains(sign) & read(form).isNotNull(), F.date_format(moved(read(form)), form)).otherwise(out)
     return out
 
 
@@ -164,7 +177,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike("^[A-Z]"), _iban(value, key))
             .when(_is(value, IPV4), _ipv4(value, key))
             .when(_is(value, DATE), _date(value, key))
-            .when(_is(value, SSN) | value.rlike(r"^[+(]"), F.concat(code, permuted_characters(F.substring(value, F.length(code) + 1, F.length(value)), key)))
+            .when(_is(value, SSN) | _is(value, LOCAL) | _is(value, SPACED) | value.rlike(r"^[+(]"), F.concat(code, permuted_characters(F.substring(value, F.length(code) + 1, F.length(value)), key)))
             .otherwise(_card(value, key)))
 
 

@@ -193,6 +193,19 @@ def test_card_numbers_beside_other_numbers(spark):
     assert all(g.startswith(c + " ") and "123-45-6789" not in g for g, c in zip(got[8:10], got[-2:]))
 
 
+def test_month_first_dates_and_local_phone_numbers(spark):
+    """Made-up dates and phone numbers."""
+    phones = ["+33 6 12 34 56 78", "+61 2 9876 5432", "+44 (0)20 7946 0958", "555-123-4567", "1-555-123-4567", "555.123.4567", "555 123 4567", "06 12 34 56 78", "020 7946 0958", "0171 1234567"]
+    dates = [f"{m:02}/{d}/{y}" for m in range(1, 13) for d in range(13, 29) for y in (1999, 2004)]
+    got = [r.text for r in pii.pseudonymise(table(spark, [f"on {v}, then" for v in phones + dates]), "key").orderBy("doc_id").collect()]
+    new = [re.fullmatch("on (.*), then", g)[1] for g in got]
+    for old, text in zip(phones, new):
+        assert text != old and re.sub("[0-9]", "0", text) == re.sub("[0-9]", "0", old)
+        assert sum(a != b for a, b in zip(old, text)) >= 5
+    found = [datetime.datetime.strptime(t, "%m/%d/%Y") for t in new[len(phones):]]
+    assert len(set(found)) == len(dates) and all(d.day > 12 for d in found)
+
+
 def test_pseudonyms_are_a_permutation(spark):
     texts = [f"198.51.{a}.{b}" for a in range(4) for b in range(256)] + [f"{d:03}-00-0000" for d in range(1000)]
     got = [r.text for r in pii.pseudonymise(table(spark, texts), "key").collect()]
