@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sootcast.llm import decontamination, language, main_text, near_duplicates, near_vectors, packing, pii, quality, toxicity, url_rules
+from sootcast.llm import (centroids, decontamination, language, main_text, near_duplicates, near_vectors, packing, pii, quality, sharding,
+                          token_links, toxicity, url_rules)
 from sootcast.llm.store import id_remainder
 
 #: Rules as (host, path, verdict).
@@ -21,12 +22,17 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def word_vocabulary(folder: str | None = None) -> str:
-    """The word tokenizer's JSON text, from ``folder`` or that in TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def vocabulary(name: str, folder: str | None = None) -> str:
+    """A tokenizer's JSON text, from ``folder`` or that in TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
+def word_vocabulary(folder: str | None = None) -> str:
+    """The JSON text of the tokenizer that packs documents."""
+    return vocabulary("word_bpe_49k.json", folder)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret key of pseudonyms, from spark.sootcast.pseudonymKey; set it wherever results leave the house."""
     return spark.conf.get("spark.sootcast.pseudonymKey", "not a secret")
@@ -95,3 +101,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = quality.fit_quality(docs, labels.where(id_remainder("doc_id", 5) != 0))
     return _with_verdict(quality.score_quality(docs.select("doc_id", "text"), model), 5, 0)
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, each with a checksum of its centroid."""
+    found = centroids.cluster_vectors(_table(spark, data_dir, "embeddings"), dimension=64, centroids=16, rounds=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """The shard of every document, and the one it would have with one more shard."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, data_dir, "documents").select("doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    found = sharding.shard_records(docs, dict.fromkeys(range(shards), 1.0))
+    grown = sharding.winning_shard(F.col("doc_id"), dict.fromkeys(range(shards + 1), 1.0))
+    return found.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual the pairs are in the corpus."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(pieces, "rb") as file:
+        index = token_links.index_links(_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), file.read(), groups=F.sha2("groups", 256))
+    scores = token_links.document_scores(index).withColumnRenamed("groups", "groups_sha256")
+    return scores.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.col("groups_sha256")).otherwise(""))
