@@ -33,11 +33,11 @@ from sootcast.llm.store import stored
 from sootcast.session import ship_package
 
 #: A block of documents ends at so many documents or tokens.
-BLOCK_DOCS, BLOCK_TOKENS = 1 << 15, 1 << 22
+BLOCK_DOCS, BLOCK_TOKENS = 1 << 15, 1 << 20
 #: Tokens are aligned in this many runs for each block; a run may end within a long text.
 RUNS = 8
 #: Characters of words whose tokens a Python worker remembers; beyond it, the worker forgets all and starts anew.
-REMEMBERED = 1 << 24
+REMEMBERED = 1 << 22
 #: Groups with more links than this are counted by distinct ids instead of link by link.
 LARGE_GROUP = 64
 #: A bitmap of a whole block; shorter ones are lists of 16-bit places.
@@ -68,27 +68,44 @@ class TokenPairs:
         self.b_sizes = np.array([len(t) for t in self._texts], dtype=np.int64)
         if any(_UNIT.search(t.decode()) or b"\n" in t for (i, _), t in zip(pieces, self._texts) if not sp.is_byte(i)):
             raise ValueError("a piece of the model reaches across a word's end")
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.a: dict[str, bytes] = {}  # the ids of each word
+        self.b: dict[str, bytes] = {}
+        self._changed: set[str] = set()  # words that the second tokenizer doesn't give back
         self._size = 0
 
     def _learn(self, units: list[str]) -> None:
-        self._size += sum(map(len, units))
-        a = self._bytes.encode_batch_fast(units, add_special_tokens=False)
-        b = self._pieces.encode(["\n" + u for u in units], num_threads=1)  # the tokenizer's own leading space goes with the line end
-        for unit, one, other in zip(units, a, b):
-            ids, other, text = one.ids, other[2:], unit.encode()
-            whole = b"".join([self._texts[i] for i in other]) == text and self.a_sizes[ids].sum() == len(text)
-            self._known[unit] = (np.array(ids, "<u4").tobytes(), np.array(other, "<u4").tobytes()) if whole else None
-
-    def encode(self, texts: list[str | None]) -> list[list[tuple[bytes, bytes]]]:
-        """For every text, its words' ids by both tokenizers; no words if a tokenizer changes the text."""
+        """Tokenise words that end in no white space as one text, which is faster, and cut the ids by byte offsets."""
+        text = "".join(units)
+        a = np.array(self._bytes.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        b = self._pieces.encode("\n" + text)[2:]  # the tokenizer's own leading space goes with the line end
+        if b"".join(map(self._texts.__getitem__, b)) != text.encode():  # byte-level tokens always give the text back
+            if len(units) == 1:
+                self._changed.add(text)
+            else:
+                for unit in units:
+                    self._learn([unit])
+            return
+        b, ends = np.array(b, dtype="<u4"), np.cumsum([len(u.encode()) for u in units])
+        for known, ids, sizes in ((self.a, a, self.a_sizes), (self.b, b, self.b_sizes)):
+            cuts = (4 * (np.searchsorted(np.cumsum(sizes[ids]), ends) + 1)).tolist()
+            data = ids.tobytes()
+            known.update((u, data[x:y]) for u, x, y in zip(units, [0, *cuts], cuts))
+
+    def split(self, texts: list[str | None]) -> list[list[str]]:
+        """Every text's words, whose ids are then known; none if a tokenizer changes the text."""
         if self._size > REMEMBERED:
-            self._known.clear()
+            self.a.clear(), self.b.clear(), self._changed.clear()
             self._size = 0
-        split = [_UNIT.split(" " + t) if t else [] for t in texts]
-        self._learn(list({u for units in split for u in units}.difference(self._known)))
-        found = [[*map(self._known.__getitem__, units)] for units in split]
-        return [[] if None in words else words for words in found]
+        found = [_UNIT.split(" " + t) if t else [] for t in texts]
+        new = list(set().union(*found).difference(self.a, self._changed))
+        self._size += sum(map(len, new))
+        whole = [u for u in new if not u[-1].isspace()]
+        for k in range(0, len(whole), 1000):
+            self._learn(whole[k: k + 1000])
+        for unit in new:
+            if unit[-1].isspace():
+                self._learn([unit])
+        return [[] if self._changed and not self._changed.isdisjoint(units) else units for units in found]
 
 
 @functools.cache
@@ -149,12 +166,13 @@ class _Block:
         self._groups: list[list[str]] = []
         self._links: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, doc_id: object, words: list[tuple[bytes, bytes]]) -> None:
+    def add(self, doc_id: object, words: list[str]) -> None:
         place = len(self.ids)
         self.ids.append(doc_id)
         self._groups.append([])
         for k in range(0, len(words), self._run_tokens):
-            a, b = (b"".join(x) for x in zip(*words[k: k + self._run_tokens]))
+            part = words[k: k + self._run_tokens]
+            a, b = (b"".join(map(known.__getitem__, part)) for known in (self._pairs.a, self._pairs.b))
             self._run.append((place, a, b))
             self._waiting += len(a) // 4
             if self._waiting >= self._run_tokens:
@@ -239,7 +257,7 @@ def index_links(docs: DataFrame, byte_vocabulary: str, piece_model: bytes, group
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
-                for doc_id, words in zip(part["id"].to_pylist(), pairs.encode(part["text"].to_pylist())):
+                for doc_id, words in zip(part["id"].to_pylist(), pairs.split(part["text"].to_pylist())):
                     block.add(doc_id, words)
                     if block.full():
                         yield from block.rows(number, fields)
