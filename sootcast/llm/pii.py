@@ -5,7 +5,8 @@ with a valid check digit, IBANs with valid check digits, phone numbers in intern
 form, with a bracketed area code or in common local forms, US social security numbers, IPv4 addresses and
 calendar dates. A keyed Feistel network permutes each value within its own format: a
 letter becomes a letter, a digit a digit, an octet an octet, a date a date, and check
-digits are valid again. Slashed dates are read as day/month, or as month/day where only that
+digits are valid again. Signs and blanks within a number, and the country code of a phone
+number, don't change its pseudonym. Slashed dates are read as day/month, or as month/day where only that
 is a date. The same value gets the same pseudonym in every document, two
 values never the same one, and only who has the key can tell which is which.
 
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-# possessive and tied to the start of a word, so that long words are tried once
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,24}"
+# Possessive and tied to the start of a word, so that long words are tried once. Repeated groups
+# are possessive or bounded, as matching others takes a stack as deep as the text is long.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){0,126}\.[A-Za-z]{2,24}"
 IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
 IPV4 = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9A-Za-z/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9A-Za-z]|[/.-][0-9])"
@@ -37,7 +39,12 @@ LOCAL = (r"(?<![0-9A-Za-z]|[0-9][.-])(?:(?:1[ .-])?(?:[2-9][0-9]{2}-[0-9]{3}-[0-
 #: Others: 555 123 4567, 020 7946 0958 and 0171 1234567.
 SPACED = r"(?<![0-9A-Za-z]|[0-9][ .-])(?:(?:1 )?[2-9][0-9]{2} [0-9]{3} [0-9]{4}|0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4})(?![0-9A-Za-z]|[ .-][0-9])"
 #: Groups of digits that may hold card numbers, up to a blank before a value of another kind.
-CARD = rf"(?<![0-9A-Za-z])[0-9](?:(?! (?:{IPV4}|{DATE}|{SSN}|{LOCAL}))[ -]?[0-9]){{12,}}(?![0-9A-Za-z])"
+CARD = (r"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![A-Za-z])"
+        rf"(?:(?! (?:{IPV4}|{DATE}|{SSN}|{LOCAL}))[ -][0-9]++(?![A-Za-z]))*+")
+#: Country codes of one and two digits; all others have three.
+SHORT_CODES = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+#: The part of a phone number that stays: the country code, or the digit that stands for it in local forms.
+PHONE_START = rf"^(?:\+(?:{SHORT_CODES}|[0-9]{{3}})[ .-]?(?:\(0\))?|\(?0|1(?=[ .-]))"
 #: Where two kinds could begin at the same place, the first wins.
 KINDS = (EMAIL, IBAN, IPV4, DATE, SSN, PHONE, LOCAL, SPACED, CARD)
 
@@ -90,11 +97,11 @@ def permuted_characters(text: Column, key: str) -> Column:
     return once(F.transform(_characters(text), read), moved)
 
 
-def luhn_sum(digits: Column) -> Column:
-    """The Luhn sum of a string of digits, modulo 10; 0 for a valid number."""
+def luhn_digit(digits: Column) -> Column:
+    """The check digit that makes a string of digits valid."""
     twice = lambda d: d * 2 - F.when(d > 4, 9).otherwise(0)
-    values = F.transform(_characters(F.reverse(digits)), lambda d, i: F.when(i % 2 == 0, d.cast("int")).otherwise(twice(d.cast("int"))))
-    return F.aggregate(values, F.lit(0), lambda a, d: a + d) % 10
+    values = F.transform(_characters(F.reverse(digits)), lambda d, i: F.when(i % 2 == 1, d.cast("int")).otherwise(twice(d.cast("int"))))
+    return ((10 - F.aggregate(values, F.lit(0), lambda a, d: a + d) % 10) % 10).cast("string")
 
 
 def iban_remainder(iban: Column) -> Column:
@@ -104,35 +111,57 @@ def iban_remainder(iban: Column) -> Column:
 
 
 def _respaced(plain: Column, pattern: Column) -> Column:
-    """The letters and digits of ``plain``, with the blanks and hyphens of ``pattern`` where they stood."""
-    before = lambda i: F.length(F.regexp_replace(F.substring(pattern, F.lit(1), i), "[ -]", ""))
-    return F.array_join(F.transform(_characters(pattern), lambda c, i: F.when(c.isin(" ", "-"), c).otherwise(F.substring(plain, before(i + 1), F.lit(1)))), "")
+    """The letters and digits of ``plain``, with the signs of ``pattern`` where they stood."""
+    before = lambda i: F.length(F.regexp_replace(F.substring(pattern, F.lit(1), i), "[^0-9A-Za-z]", ""))
+    return F.array_join(F.transform(_characters(pattern), lambda c, i: F.when(c.rlike("[0-9A-Za-z]"), F.substring(plain, before(i + 1), F.lit(1))).otherwise(c)), "")
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+#: Groups of digits are searched for card numbers in blocks, so that long lists are put together block by block.
+GROUPS_AT_ONCE = 512
 
 
 def _card(value: Column, key: str) -> Column:
     """Groups of digits with a pseudonym for each card number: a valid group, or else the longest valid run of groups, of 13 to 19 digits."""
     def moved(digits: Column) -> Column:
         new = permuted_characters(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
-        return once(new, lambda n: F.concat(n, ((10 - luhn_sum(F.concat(n, F.lit("0")))) % 10).cast("string")))
-
-    plain = lambda run: F.regexp_replace(run, "[^0-9]", "")
-    valid = lambda run: once(plain(run), lambda digits: F.when(F.length(digits).between(13, 19), luhn_sum(digits) == 0).otherwise(False))
+        return once(new, lambda n: F.concat(n, luhn_digit(n)))
 
     def read(groups: Column) -> Column:
+        def card_at(k: Column) -> Column:
+            """The number of groups and the text of the card number that begins with group k."""
+            sizes = F.array(F.lit(1), *[F.lit(n) for n in range(19, 1, -1)])
+            runs = F.transform(F.filter(sizes, lambda n: k + n <= F.size(groups)), lambda n: once(
+                F.array_join(F.slice(groups, k + 1, n), ""), lambda run: F.struct(n.alias("n"), run.alias("run"), _digits(run).alias("digits"))))
+            return F.get(F.filter(runs, lambda r: F.when(F.length(r["digits"]).between(13, 19), F.call_function("luhn_check", r["digits"])).otherwise(False)), F.lit(0))
+
         def step(state: Column, k: Column) -> Column:
-            runs = F.transform(F.concat(F.array(F.lit(1)), F.sequence(F.least(F.lit(19), F.size(groups) - k), F.lit(1), F.lit(-1))),
-                               lambda n: F.struct(n.alias("n"), F.array_join(F.slice(groups, k + 1, n), "").alias("run")))
-            card = F.get(F.filter(runs, lambda r: valid(r["run"])), F.lit(0))
-            found = once(card, lambda c: F.when(c.isNull(), F.struct(F.get(groups, k).alias("text"), (k + 1).alias("next"))).otherwise(
-                F.struct(once(once(plain(c["run"]), moved), lambda new: _respaced(new, c["run"])).alias("text"), (k + c["n"]).alias("next"))))
-            return F.when(k < state["next"], state).otherwise(once(found, lambda f: F.struct(F.concat(state["text"], f["text"]).alias("text"), f["next"].alias("next"))))
+            found = lambda c: F.when(c.isNull(), F.struct(F.get(groups, k).alias("text"), (k + 1).alias("next"))).otherwise(
+                F.struct(once(moved(c["digits"]), lambda new: _respaced(new, c["run"])).alias("text"), (k + c["n"]).alias("next")))
+            return F.when(k < state["next"], state).otherwise(
+                once(once(card_at(k), found), lambda f: F.struct(F.concat(state["text"], f["text"]).alias("text"), f["next"].alias("next"))))
+
+        def block(state: Column, first: Column) -> Column:
+            places = F.sequence(first, F.least(first + GROUPS_AT_ONCE, F.size(groups)) - 1)
+            own = F.aggregate(places, F.struct(F.lit("").alias("text"), state["next"].alias("next")), step)
+            return once(own, lambda o: F.struct(F.concat(state["text"], o["text"]).alias("text"), o["next"].alias("next")))
 
         start = F.struct(F.lit("").alias("text"), F.lit(0).alias("next"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda state: state["text"])
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1, F.lit(GROUPS_AT_ONCE)), start, block, lambda state: state["text"])
 
     return once(F.split(value, "(?<=[ -])"), read)
 
 
+def _phone(value: Column, key: str) -> Column:
+    """The digits after the country code move, whatever signs part them."""
+    start = F.regexp_extract(value, PHONE_START, 0)
+    rest = F.substring(value, F.length(start) + 1, F.length(value))
+    return F.concat(start, once(permuted_characters(_digits(rest), key), lambda new: _respaced(new, rest)))
+
+
 def _iban(value: Column, key: str) -> Column:
     def moved(plain: Column) -> Column:
         country = F.substring(plain, 1, 2)
@@ -172,12 +201,12 @@ def _date(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found in a text."""
     at = F.instr(value, "@")
-    code = F.regexp_extract(value, r"^(\+[0-9]{1,3})[ .(-]", 1)  # the country code of a phone number stays
     return (F.when(at > 0, F.concat(permuted_characters(F.substring(value, F.lit(1), at - 1), key), F.substring(value, at, F.length(value))))
             .when(value.rlike("^[A-Z]"), _iban(value, key))
             .when(_is(value, IPV4), _ipv4(value, key))
             .when(_is(value, DATE), _date(value, key))
-            .when(_is(value, SSN) | _is(value, LOCAL) | _is(value, SPACED) | value.rlike(r"^[+(]"), F.concat(code, permuted_characters(F.substring(value, F.length(code) + 1, F.length(value)), key)))
+            .when(_is(value, SSN), permuted_characters(value, key))
+            .when(_is(value, LOCAL) | _is(value, SPACED) | value.rlike(r"^[+(]"), _phone(value, key))
             .otherwise(_card(value, key)))
 
 

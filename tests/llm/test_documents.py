@@ -206,6 +206,30 @@ def test_month_first_dates_and_local_phone_numbers(spark):
     assert len(set(found)) == len(dates) and all(d.day > 12 for d in found)
 
 
+def test_phone_numbers_stay_linked_across_spellings(spark):
+    """Made-up phone numbers."""
+    spellings = [["+1 (876) 555-3199", "+1 876 555 3199", "+1-876-555-3199", "+18765553199", "(876) 555-3199", "876-555-3199", "1-876-555-3199"],
+                 ["+44 (0)20 7946 0958", "+442079460958", "020 7946 0958"], ["+33 6 12 34 56 78", "06 12 34 56 78"]]
+    for same in spellings:
+        got = [r.text for r in pii.pseudonymise(table(spark, [f"call {v}!" for v in same]), "key").orderBy("doc_id").collect()]
+        digits = [re.sub("[^0-9]", "", g) for g in got]
+        least = min(digits, key=len).lstrip("0") if same[0][1] != "1" else min(digits, key=len)
+        assert all(d.endswith(least) for d in digits) and not re.sub("[^0-9]", "", same[0]).endswith(least)
+        assert [re.sub("[0-9]", "0", g) for g in got] == [re.sub("[0-9]", "0", f"call {v}!") for v in same]
+
+
+def test_pseudonyms_in_very_long_texts(spark):
+    """A megabyte each of digits, lists of numbers and dotted labels, around a made-up card number and address."""
+    card, address = "4539 5787 6362 1486", "bob.smith42@mail.example.com"
+    fill = ["7" * 1_000_000, "12 " * 333_000, "2 " * 100_000, "12345-" * 160_000, "a@" + "b." * 500_000, "x.1" * 330_000, "+1 " * 330_000, "(0) " * 250_000, "AB12 " * 200_000, "@" * 1_000_000]
+    texts = [f"{f}; {card} {address} ;" for f in fill] + [f"12 {card} {address}"]
+    got = [r.text for r in pii.pseudonymise(table(spark, texts), "key").orderBy("doc_id").collect()]
+    new = re.fullmatch(r"12 ([0-9 ]{19}) (.*)", got[-1]).groups()
+    assert new[0] != card and new[1] != address
+    for text, old in zip(got, texts[:-1]):
+        assert f"; {new[0]} {new[1]} ;" in text and len(text) == len(old)
+
+
 def test_pseudonyms_are_a_permutation(spark):
     texts = [f"198.51.{a}.{b}" for a in range(4) for b in range(256)] + [f"{d:03}-00-0000" for d in range(1000)]
     got = [r.text for r in pii.pseudonymise(table(spark, texts), "key").collect()]
