@@ -14,6 +14,7 @@ with the result's name, which is replaced.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -34,65 +35,152 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Tags that end when the next of the same group begins.
 SIBLINGS = ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"})
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # an empty drawing has no end tag
-    r"|<(script|style|noscript|template|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
-    r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*(?:>|\Z)", re.S | re.I)
+#: Elements whose content is no text of the page.
+_SKIPPED = re.compile(r"<(script|style|noscript|template|svg|iframe|object)\b", re.I)
+_END_TAGS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style noscript template svg iframe object".split()}
+_TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.I)
+_OTHER = re.compile(r"<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*(?:>|\Z)", re.I)  # declarations, and tags cut off or with open quotes
+_QUOTE_OR_END = re.compile("[>\"']")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile("[a-z]{2,}")
 
 
 class Block(NamedTuple):
     text: str
-    tags: tuple[str, ...]
-    names: tuple[str, ...]
+    leaf: str  # the innermost tag
+    tags: frozenset[str]
+    names: frozenset[str]
     linked: int  # characters inside links
 
 
+class Token(NamedTuple):
+    """A piece of markup: a tag, or with an empty name anything that is no text."""
+
+    start: int
+    end: int
+    closing: bool = False
+    tag: str = ""
+    attributes: str = ""
+
+
+def tokens(html: str) -> Iterator[Token]:
+    """The page's markup in order. Every stretch is searched a fixed number of times, however broken it is."""
+    last, next_sign, ends = html.rfind(">"), -1, {}
+
+    def sign_from(at: int) -> int:
+        found = _QUOTE_OR_END.search(html, at)
+        return found.start() if found else len(html)
+
+    def tag_end(at: int) -> int:
+        """Where the tag ends, not counting ">" in quotes; 0 if it doesn't. That follows from the next quote or ">" alone, so it is kept."""
+        nonlocal next_sign
+        if next_sign < at:
+            next_sign = sign_from(at)
+        sign, passed = next_sign, []
+        while sign not in ends:
+            passed.append(sign)
+            if sign == len(html) or html[sign] == ">":
+                ends[sign] = sign + 1 if sign < len(html) else 0
+            elif (quoted := html.find(html[sign], sign + 1)) < 0:
+                ends[sign] = 0
+            else:
+                sign = sign_from(quoted + 1)
+        ends.update(dict.fromkeys(passed, ends[sign]))
+        return ends[sign]
+
+    at = html.find("<")
+    while at >= 0:
+        found = None
+        if html.startswith("<!--", at):
+            end = html.find("-->", at + 4)
+            found = Token(at, end + 3 if end >= 0 else len(html))
+        elif name := _SKIPPED.match(html, at):
+            tag = name[1].lower()
+            if tag == "svg" and (end := tag_end(at)) and html[end - 2] == "/":  # an empty drawing has no end tag
+                found = Token(at, end)
+            elif last >= name.end():
+                end = _END_TAGS[tag].search(html, html.find(">", name.end()) + 1)
+                found = Token(at, end.end() if end else len(html))
+        if not found and (name := _TAG.match(html, at)) and (end := tag_end(name.end())):
+            found = Token(at, end, bool(name[1]), name[2].lower(), html[name.end(): end - 1])
+        if not found and (other := _OTHER.match(html, at)):
+            found = Token(at, other.end())
+        if found:
+            yield found
+        at = html.find("<", found.end if found else at + 1)
+
+
+class _Element:
+    """An open element that begins a block, with all tags and names around its text."""
+
+    def __init__(self, tag: str, names: frozenset[str], around: _Element | None):
+        self.tag = tag
+        self.inline: list[str] = []  # tags open inside it, in order
+        self.counts: Counter[str] = Counter()  # and how many of each
+        self.tags, self.names = (around.tags, around.names) if around else (frozenset(), frozenset())
+        if tag and tag not in self.tags:
+            self.tags |= {tag}
+        if not names <= self.names:
+            self.names |= names
+
+
 def leaf_blocks(html: str | None) -> list[Block]:
     """The page's blocks of text in order, with character references decoded and white space collapsed."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack = [_Element("", frozenset(), None)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
-    linked, links = 0, 0
+    linked = 0
     html = html or ""
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(t for t, _ in stack if t not in INLINE), tuple(n for _, names in stack for n in names), linked))
+            blocks.append(Block(text, stack[-1].tag, stack[-1].tags, stack[-1].names, linked))
         parts.clear()
         linked = 0
 
+    def leave() -> str:
+        """Close the innermost element that begins a block."""
+        element = stack.pop()
+        opened[element.tag] -= 1
+        opened.subtract(element.counts)
+        return element.tag
+
     at = 0
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
-            parts.append(html[at: token.start()])
-            linked += links and token.start() - at
-        at = token.end()
-        if not token[3]:
+    for token in tokens(html):
+        if token.start > at:
+            parts.append(html[at: token.start])
+            linked += (token.start - at) * (opened["a"] > 0)
+        at, tag = token.end, token.tag
+        if not tag:
             continue
-        tag = token[3].lower()
         if tag not in INLINE:
             close()
         elif tag == "br":
             parts.append(" ")
-        if token[2]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[depth:])):
-                del stack[depth:]
+        if token.closing:
+            if tag in INLINE:
+                last = "" if stack[-1].counts[tag] else tag
+                while last != tag:
+                    last = stack[-1].inline.pop()
+                    stack[-1].counts[last] -= 1
+                    opened[last] -= 1
+            elif opened[tag]:
+                while leave() != tag:
+                    pass
         elif tag not in VOID:
+            opened[tag] += 1
+            if tag in INLINE:
+                stack[-1].inline.append(tag)
+                stack[-1].counts[tag] += 1
+                continue
             for group in SIBLINGS:
-                if tag in group or (group == {"p"} and tag not in INLINE):
-                    depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] in group), None)
-                    if depth is not None and all(t in INLINE or t in group for t, _ in stack[depth:]):
-                        del stack[depth:]
-            found = "".join(" ".join(x) for x in _NAMES.findall(token[4])).lower() if "=" in token[4] and tag not in INLINE else ""
-            stack.append((tag, tuple(_WORD.findall(found))))
-        links = any(t == "a" for t, _ in stack)
+                if (tag in group or group == {"p"}) and stack[-1].tag in group:
+                    leave()
+            found = "".join(" ".join(x) for x in _NAMES.findall(token.attributes)).lower() if "=" in token.attributes else ""
+            stack.append(_Element(tag, frozenset(_WORD.findall(found)), stack[-1]))
     parts.append(html[at:])
     close()
     return blocks
@@ -103,7 +191,7 @@ def features(block: Block) -> set[str]:
     words = block.text.count(" ") + 1
     size = "1-3" if words < 4 else "4-15" if words < 16 else "16-"
     found = {f"tag {t}" for t in block.tags if t not in ("html", "body")} | {f"name {n}" for n in block.names}
-    found |= {f"leaf {block.tags[-1] if block.tags else ''}", f"words {size}", "all"}
+    found |= {f"leaf {block.leaf}", f"words {size}", "all"}
     if 2 * block.linked > len(block.text):
         found.add("mostly links")
     if block.text[-1] in ".!?:;\"'”»":

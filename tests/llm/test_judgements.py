@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -161,6 +162,31 @@ def test_an_empty_drawing_hides_no_text():
     assert texts("<svg/><p>One</p><svg width='9'><title>No</title><path d='M0'/></svg><p>Two</p>") == ["One", "Two"]
 
 
+#: The markup of a page by one pattern, whose time grows with the square of broken markup.
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|noscript|template|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*(?:>|\Z)", re.S | re.I)
+
+
+def test_markup_is_read_as_by_one_pattern():
+    rng = random.Random(9)
+    bits = ["<", ">", '"', "'", "</", "<a ", "<b>", "</b>", '<div class="x y">', "</div>", "<svg ", "<svg/>", "<svg a='>'/>", "</SVG>", "<script>", "<script ", "</script >",
+            "<!--", "-->", "<!x", "text ", 'a="b>c"', "/>", "<li>", "</a>", "<script-x>", "<p"]
+    for _ in range(5000):
+        html = "".join(rng.choice(bits) for _ in range(rng.randint(1, 40)))
+        want = [(m.start(), m.end(), bool(m[2]), (m[3] or "").lower(), m[4] or "") for m in MARKUP.finditer(html)]
+        assert [tuple(t) for t in main_text.tokens(html)] == want, html
+
+
+def test_broken_markup_takes_linear_time():
+    """A megabyte of each takes about a second; the square of that length would take hours."""
+    for bit in ("<script ", '<svg "', '<a "', "<a '\"", "<div>x", "<b><div>", "</b>", "<a <", "<svg '>\""):
+        blocks = main_text.leaf_blocks("<p>One</p>" + bit * (1_000_000 // len(bit)))
+        assert blocks[0].text == "One"
+    assert main_text.leaf_blocks("<i><div>" + "<b>" * 100_000 + "</i>" * 100_000 + "x")[0].text == "x"
+
+
 def test_decoding_finds_the_best_path():
     """Against all labellings of short pages."""
     from itertools import product
