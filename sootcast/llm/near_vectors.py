@@ -38,7 +38,7 @@ LINE, BLOCK = 256, 2048
 RECALL = 0.97
 #: One collision says little, so vectors join enough directions for near pairs to collide twice.
 LEAST_COLLISIONS = 2
-_JOINED = (4, 6, 8, 10, 12, 16, 20, 24, 32)
+_JOINED = (4, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 96, 128)
 
 
 class Plan(NamedTuple):
@@ -76,9 +76,10 @@ def calibrated(count: int, dimension: int, least: float, recall: float = RECALL,
         plan = Plan(dimension, min(directions, 1 << 14), joined, window, 1)
         (a, p), (b, q) = plan.ends(one), plan.ends(other)
         met = ((a[:, :, None] == b[:, None, :]) & (np.abs(p[:, :, None] - q[:, None, :]) <= window)).sum(axis=(1, 2))
-        if (met >= LEAST_COLLISIONS).mean() >= recall:
-            break
-    return plan._replace(collisions=max((c for c in range(2, joined + 1) if (met >= c).mean() >= recall), default=1))
+        enough = [c for c in range(LEAST_COLLISIONS, joined + 1) if (met >= c).mean() >= recall]
+        if enough:
+            return plan._replace(collisions=max(enough))
+    raise ValueError(f"no plan finds {recall:.0%} of pairs of cosine {least} among {count} vectors of length {dimension}")
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:

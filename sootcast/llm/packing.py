@@ -49,12 +49,11 @@ class WordTokens:
     """Tokenises texts word by word, remembering each word's ids.
 
     Right for tokenizers that drop white space and never join characters across it.
-    Strings of special tokens in a text are ordinary text.
+    A special token's string in a text becomes that token, as in the tokenizer's plain call.
     """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
         pieces = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(pieces.values(), default=0) + 1, dtype=bool)

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -31,6 +31,8 @@ SLOTS = 1 << SLOT_BITS
 
 #: At most so many labelled texts, chosen by a hash of their id, fit a model.
 TRAINING_TEXTS = 2500
+#: They have at most so many characters together.
+TRAINING_CHARACTERS = 30_000_000
 
 _PUNCTUATION = np.zeros(256, dtype=np.uint8)
 _PUNCTUATION[[ord(c) for c in "\"#$%&'()*+-/:;<=>?@[\\]^_`{|}~"]] = 3
@@ -133,16 +135,23 @@ def follow_the_leader(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.
     return Model(leader(z, np.sqrt(n)).astype(np.float32), bias)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = TRAINING_TEXTS,
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = TRAINING_TEXTS, most_characters: int = TRAINING_CHARACTERS,
                 id_column: str = "doc_id", text_column: str = "text") -> Model:
     """Fit on at most ``most`` labelled texts, those with the smallest hash of their id.
 
+    They have at most ``most_characters`` together, and none has a tenth of that alone.
+
     ``labels`` has one row for each id with a 0/1 label; rows without a label don't count.
     """
     key = F.col(id_column)
     chosen = (labels.where(F.col(label).isNotNull() & key.isNotNull()).groupBy(key.alias("_id"))
               .agg(F.max(label).alias("_label")).orderBy(F.xxhash64("_id"), "_id").limit(most))
-    sample = docs.select(key.alias("_id"), F.col(text_column).alias("_text")).join(F.broadcast(chosen), "_id")
+    texts = docs.select(key.alias("_id"), F.col(text_column).alias("_text"))
+    sizes = (texts.join(F.broadcast(chosen), "_id").groupBy("_id", "_label").agg(F.sum(F.coalesce(F.length("_text"), F.lit(0))).alias("_size"))
+             .where(F.col("_size") < most_characters / 10))  # at most ``most`` rows, so the window stays small
+    upto = F.sum("_size").over(Window.orderBy(F.xxhash64("_id"), "_id").rowsBetween(Window.unboundedPreceding, 0))
+    chosen = sizes.withColumn("_upto", upto).where(F.col("_upto") <= most_characters).select("_id", "_label")
+    sample = texts.join(F.broadcast(chosen), "_id")
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

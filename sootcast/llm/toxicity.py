@@ -31,8 +31,6 @@ from sootcast.session import ship_package
 
 #: At most so many labelled texts, chosen by a hash of their id, fit a lexicon.
 TRAINING_TEXTS = 8000
-#: At most so many terms make up a lexicon, those of the largest weight.
-MOST_TERMS = 5000
 #: A term needs so many labelled texts of label 1 that aren't copies of each other, and so large a log-odds ratio.
 LEAST_TEXTS, LEAST_WEIGHT = 6, 3.0
 #: Beginnings of words of these lengths may become terms, beside whole words.
@@ -141,13 +139,14 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
 
     ship_package(docs.sparkSession)
     counts = sample.mapInArrow(counted, "term string, ones long, zeros long").groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
-    rows = counts.where((F.col("term") == "") | ((F.col("ones") >= LEAST_TEXTS) & (F.col("ones") > F.col("zeros"))))
-    rows = rows.orderBy(F.col("term") != "", F.desc(F.col("ones") / (F.col("zeros") + 0.5)), "term").limit(4 * MOST_TERMS).collect()
-    if not rows or rows[0]["term"] or not rows[0]["ones"] or not rows[0]["zeros"]:
+    counts = stored(counts, "toxicity-terms")
+    total = counts.where("term = ''").first()
+    if not total or not total["ones"] or not total["zeros"]:
         return Lexicon({}, exceptions, 0.0, -math.inf)
-    ones, zeros = rows[0]["ones"], rows[0]["zeros"]
-    weight = {r["term"]: math.log((r["ones"] + 0.5) / (ones + 1)) - math.log((r["zeros"] + 0.5) / (zeros + 1)) for r in rows[1:]}
-    count = {r["term"]: r["ones"] for r in rows[1:]}
+    ratio = F.log((F.col("ones") + 0.5) / (total["ones"] + 1)) - F.log((F.col("zeros") + 0.5) / (total["zeros"] + 1))
+    rows = counts.where(F.col("term") != "").where(F.col("ones") >= LEAST_TEXTS).withColumn("weight", ratio).where(F.col("weight") >= LEAST_WEIGHT).collect()
+    weight = {r["term"]: r["weight"] for r in rows}
+    count = {r["term"]: r["ones"] for r in rows}
     for term in list(weight):  # a beginning that is nearly always the same longer term gives way to it
         for beginning in (term[: k + 1] for k in STEMS if k + 1 < len(term)):
             if count.get(beginning, 0) * 0.9 <= count[term]:
@@ -155,10 +154,9 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
     kept: dict[str, float] = {}
     for term in sorted(weight, key=lambda t: (len(t.strip()), t)):
         shorter = [kept[term[: k + 1]] for k in STEMS if term[: k + 1] in kept and term[: k + 1] != term]
-        if weight[term] >= LEAST_WEIGHT and weight[term] > max(shorter, default=0.0):
+        if weight[term] > max(shorter, default=0.0):
             kept[term] = weight[term]
-    terms = dict(sorted(kept.items(), key=lambda x: (-x[1], x[0]))[:MOST_TERMS])
-    return _calibrated(sample, Lexicon(terms, exceptions, 1.0, 0.0))
+    return _calibrated(sample, Lexicon(kept, exceptions, 1.0, 0.0))
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:

@@ -45,8 +45,7 @@ def test_components_are_those_of_a_plain_search(spark):
 def test_packed_pieces_join_to_the_tokenizers_ids(spark, length):
     vocabulary = word_vocabulary()
     plain = Tokenizer.from_str(vocabulary)
-    plain.encode_special_tokens = True
-    texts = ODD[:7] + ["word, " * 900] + ODD[8:] + ["The end."] * 3
+    texts = ["<|endoftext|>", "so<|startoftext|>on. <|endoftext|>, <|ENDOFTEXT|>"] + ODD[:7] + ["word, " * 900] + ODD[8:] + ["The end."] * 3
     rows = packing.pack_documents(table(spark, texts).repartition(3), vocabulary, length).collect()
     for i, text in enumerate(texts):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)

@@ -134,9 +134,37 @@ def test_near_vectors_as_by_all_cosines(spark, monkeypatch, block):
 
 
 def test_calibration_reaches_the_recall():
-    for count, dimension in ((10, 2), (1000, 16), (200_000, 64)):
+    """Measured on other pairs than those of the calibration."""
+    rng = np.random.default_rng(77)
+    for count, dimension in ((10, 2), (1000, 16), (200_000, 64), (3_000_000, 64), (1000, 1)):
         plan = near_vectors.calibrated(count, dimension, 0.9)
-        assert plan.joined <= plan.directions and plan.collisions >= 1
+        one, other = rng.standard_normal((2, 1500, dimension))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (other * one).sum(axis=1, keepdims=True) * one
+        other = 0.9 * one + math.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True) if dimension > 1 else one
+        found = 0
+        for a, p, b, q in zip(*plan.ends(one), *plan.ends(other)):
+            q = dict(zip(b.tolist(), q.tolist()))
+            found += sum(abs(x - q.get(e, math.inf)) <= plan.window for e, x in zip(a.tolist(), p.tolist())) >= plan.collisions
+        assert found / 1500 >= near_vectors.RECALL - 0.02
+    with pytest.raises(ValueError):
+        near_vectors.calibrated(10**7, 64, 0.1)
+
+
+def test_a_lexicon_keeps_every_term_of_enough_weight(spark):
+    """6,500 made-up words, each in eleven toxic texts that aren't copies of each other."""
+    rng = random.Random(12)
+    letters = "bcdfghjkmnpqrtvwxz"
+    words = ["".join(rng.choice(letters) for _ in range(9)) for _ in range(6500)]
+    toxic = [[] for _ in range(400)]
+    for w in words:
+        for k in rng.sample(range(400), 11):
+            toxic[k].append(w)
+    texts = [" ".join(t) for t in toxic] + [syllables(rng, EN, 60) for _ in range(400)]
+    labels = spark.createDataFrame([(i, int(i < 400)) for i in range(800)], "doc_id long, toxic int")
+    terms = toxicity.fit_lexicon(table(spark, texts), labels).terms
+    matching = lambda word: {word, *(word[: k + 1] for k in toxicity.STEMS)} & terms.keys()
+    assert all(matching(toxicity.folded(w)) for w in words) and len(terms) > 5000
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>No.</p>";</script></head><body>

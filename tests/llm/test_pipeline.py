@@ -56,6 +56,16 @@ def test_near_copies_are_dropped_by_row(spark, folder):
     assert sorted(map(tuple, got), key=str) == sorted([*rows[:4], rows[7]], key=str)
 
 
+def test_leaks_are_dropped_by_row(spark, folder):
+    """A leaked text without an id goes; a clean one that shares the id of a leaked one stays, with all its columns."""
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    rows = [(None, f"see here {item} there", 1, 0.5), (7, f"again {item}", 2, 0.5), (7, "a clean text of the same id", 3, 0.5), (None, "another clean text", 4, 0.5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int, _quality double")
+    assert sorted(r._row for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()) == [3, 4]
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.keep_one_of_near_copies):
+        assert stage(spark, docs, folder).columns == docs.columns
+
+
 def test_run_returns_whole_sequences(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert len({r.doc_id for r in rows}) == 123 and sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
