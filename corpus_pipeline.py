@@ -20,10 +20,22 @@ from sootcast.llm.queries import LEAST_SCORE, pseudonym_key, word_vocabulary
 from sootcast.llm.store import stored
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    return max(docs.columns, key=len) + "_"
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored so that each row keeps a number of its own, and that column's name."""
+    name = _free_name(docs)
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects. Empty ones get the labels' mean and stay if most labels are good."""
+    score = _free_name(docs)
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score_quality(docs, model, "_quality").where(f"_quality >= {LEAST_SCORE}").drop("_quality")
+    return quality.score_quality(docs, model, score).where(F.col(score) >= LEAST_SCORE).drop(score)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,17 +43,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Each row is judged by its own text, also where ids are null or repeated.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")  # stored, so that a row keeps its number
-    groups = near_duplicates.near_duplicates(rows, id_column="_row").select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows, row = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, id_column=row).select(row, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.col(row).alias("row"))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = decontamination.contaminated_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item, each row by its own text."""
+    rows, row = _numbered(docs)
+    leaks = decontamination.contaminated_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=row)
+    return rows.join(leaks.select(row).distinct(), row, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
