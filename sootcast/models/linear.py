@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sootcast.session import ship_package
+from sootcast.sources.store import load_run, save_run
 
 COEF_SCHEMA = "station_id long, n_train long, intercept double, coefficients array<double>"
 
@@ -89,10 +90,9 @@ def predict(rows: DataFrame, coef: DataFrame, extra_keys: list[str] | None = Non
 
 def save(coef: DataFrame, path: str, run_id: int) -> None:
     """Store the coefficient table of one run (replacing only that run's folder)."""
-    (coef.withColumn("run_id", F.lit(int(run_id)).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+    save_run(coef, path, run_id)
 
 
 def load(spark: SparkSession, path: str, run_id: int) -> DataFrame:
-    return (spark.read.schema(COEF_SCHEMA + ", run_id long").parquet(path)
-            .where(F.col("run_id") == int(run_id)).drop("run_id"))
+    """The coefficient table of one run."""
+    return load_run(spark, path, run_id)

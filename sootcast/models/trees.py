@@ -23,15 +23,27 @@ def eligible(rows: DataFrame, min_train_rows: int) -> DataFrame:
     return rows.join(counts, "station_id", "left_semi")
 
 
-def best_splits(rows: DataFrame, keys: list[str], min_leaf: int) -> DataFrame:
+def tried_features(keys: list[str], share: float, seed: int) -> Column:
+    """The numbers of the features that a node may split on: at least one, drawn by a hash of node and seed."""
+    drawn = F.array_sort(F.transform(F.sequence(F.lit(0), F.size("features") - 1), lambda f: F.struct(F.xxhash64(*keys, F.lit(seed), f).alias("at"), f.alias("feature"))))
+    return F.slice(drawn, F.lit(1), F.greatest(F.lit(1), F.round(F.size("features") * share).cast("int")))["feature"]
+
+
+def best_splits(rows: DataFrame, keys: list[str], min_leaf: int, feature_share: float = 1.0, seed: int = 0) -> DataFrame:
     """For every open node the feature and threshold that lower the squared error most.
 
+    With a ``feature_share`` below 1, each node tries that share of the features.
+
     ``rows`` are train rows with ``weight``, ``label`` and ``features``. Of equal gains the
     first feature and then the smallest threshold wins; a node that no split improves has
     no row.
     """
-    cells = (rows.select(*keys, "weight", "label", F.posexplode("features").alias("feature", "value"))
-             .groupBy(*keys, "feature", "value")
+    if feature_share < 1:
+        values = F.transform(tried_features(keys, feature_share, seed), lambda f: F.struct(f.alias("feature"), F.get("features", f).alias("value")))
+        cells = rows.select(*keys, "weight", "label", F.inline(values))
+    else:
+        cells = rows.select(*keys, "weight", "label", F.posexplode("features").alias("feature", "value"))
+    cells = (cells.groupBy(*keys, "feature", "value")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"), F.sum(F.col("weight") * F.col("label")).alias("s")))
     node = Window.partitionBy(*keys, "feature")
     upto = node.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
@@ -50,7 +62,7 @@ def best_splits(rows: DataFrame, keys: list[str], min_leaf: int) -> DataFrame:
 
 
 def fit_score(rows: DataFrame, max_depth: int = 5, min_leaf: int = 1, min_train_rows: int = 200,
-              weight: Column | None = None, trees: int = 1) -> DataFrame:
+              weight: Column | None = None, trees: int = 1, feature_share: float = 1.0, seed: int = 0) -> DataFrame:
     """Grow ``trees`` trees per station on its train rows and score all its rows with their mean.
 
     ``weight`` is a column of the row (and of ``tree``, its number); train rows of weight 0
@@ -62,7 +74,7 @@ def fit_score(rows: DataFrame, max_depth: int = 5, min_leaf: int = 1, min_train_
             .withColumns({"weight": w.cast("double"), "node": F.lit(1).cast("long"), "open": F.lit(True)}))
     rows = rows.select("station_id", "ts", "split", "label", "features", "tree", "weight", "node", "open").checkpoint()
     for _ in range(max_depth):
-        splits = best_splits(rows.where("open AND weight > 0"), keys, min_leaf)
+        splits = best_splits(rows.where("open AND weight > 0"), keys, min_leaf, feature_share, seed)
         rows = rows.join(splits, keys, "left")
         beyond = (F.get("features", F.col("feature")) > F.col("threshold")).cast("long")
         found = F.col("open") & F.col("feature").isNotNull()

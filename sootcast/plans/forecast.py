@@ -16,8 +16,9 @@ from sootcast.plans.prepare import scaled_rows
 from sootcast.session import ship_package, workspace
 from sootcast.sources.store import table_exists
 
-#: Train windows in a shard, which one task holds in memory; more windows make more shards.
-SHARD_WINDOWS = 50_000
+#: Train windows in a shard, which one task holds in memory. The number of shards follows
+#: from the data alone, so results are the same on any cluster.
+SHARD_WINDOWS = 10_000
 HISTORY = "epoch int, n_train long, n_val long, train_loss double, val_loss double"
 
 
@@ -59,8 +60,8 @@ def losses(data: DataFrame, net: Lstm) -> dict[str, tuple[int, float]]:
 
 
 def fit_on_windows(windows: DataFrame, root: str, hidden: int = 50, rate: float = 1e-3, epochs: int = 50, batch: int = 128,
-                   seed: int = 92) -> DataFrame:
-    """Train one LSTM on all windows and return a row of losses per epoch.
+                   seed: int = 92, shard_windows: int = SHARD_WINDOWS) -> DataFrame:
+    """Train one LSTM on all windows and return a row of losses for each of ``epochs`` epochs.
 
     Every epoch trains each shard's copy of the network and averages the weights, which
     are stored with the losses in one row; a restart resumes after the last such row.
@@ -69,11 +70,11 @@ def fit_on_windows(windows: DataFrame, root: str, hidden: int = 50, rate: float
     ship_package(spark)
     data = windows.select("station_id", "split", "label_ts", "features", "label").checkpoint()
     count = data.where("split = 'train'").count()
-    shards = max(2, spark.sparkContext.defaultParallelism, -(-count // SHARD_WINDOWS))
+    shards = max(2, -(-count // shard_windows))
     train = data.where("split = 'train'").withColumn("shard", F.pmod(F.xxhash64("station_id", "label_ts"), F.lit(shards)))
     net, start, path = Lstm(len(DEFAULT_PREDICTORS), hidden, seed), 0, f"{root}/epochs"
-    if table_exists(spark, path):
-        last = spark.read.parquet(path).orderBy(F.desc("epoch")).first()
+    asked = F.col("epoch") < epochs
+    if table_exists(spark, path) and (last := spark.read.parquet(path).where(asked).orderBy(F.desc("epoch")).first()):
         net.flat, start = np.asarray(last["weights"]), last["epoch"] + 1
     for epoch in range(start, epochs if count else 0):
         net.flat = averaged_weights(train, net, rate, batch, (seed, epoch))
@@ -84,7 +85,7 @@ def fit_on_windows(windows: DataFrame, root: str, hidden: int = 50, rate: float
     gates, head = net._split(net.flat)
     final = [("gates", list(gates.shape), gates.ravel().tolist()), ("head", list(head.shape), head.tolist())]
     spark.createDataFrame(final, "name string, shape array<int>, values array<double>").write.mode("overwrite").parquet(f"{root}/final_weights")
-    return spark.read.parquet(path).drop("weights") if count else spark.createDataFrame([], HISTORY)
+    return spark.read.parquet(path).where(asked).drop("weights") if count else spark.createDataFrame([], HISTORY)
 
 
 def fit_distributed(spark: SparkSession, data_dir: str, hidden: int = 50, length: int = 6, rate: float = 1e-3, epochs: int = 50,

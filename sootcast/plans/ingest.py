@@ -18,8 +18,9 @@ from sootcast.functions.values import channel_key, clean_value
 from sootcast.operators import hourly, ingest
 from sootcast.operators.lookup import lookup_side
 from sootcast.operators.quarantine import QUARANTINE_COLUMNS, bad_gas_dates, quarantine, unknown_channel_readings
-from sootcast.session import workspace
-from sootcast.sources.store import empty_stations, read_station_table, table_exists, write_station_table
+from sootcast.session import input_state, kept_folder, workspace
+from sootcast.sources.store import (empty_stations, month_of, read_station_table, table_exists, write_station_months,
+                                    write_station_table)
 from sootcast.sources.tables import Tables
 
 
@@ -138,7 +139,8 @@ def station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_table_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace(spark, data_dir, "station_hourly")
+    """Where the folder's station table is kept: new files change its rows by ingest, backfill or merge, not its place."""
+    return kept_folder(spark, data_dir, "station_hourly")
 
 
 def ingest_station_hourly(spark: SparkSession, data_dir: str, out_path: str | None = None,
@@ -182,7 +184,7 @@ def prepare_periods(spark: SparkSession, data_dir: str, periods: list[int] | Non
 
 
 def stored_station_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored station table, built first if this input has none yet."""
+    """The stored station table, built first if this folder has none yet."""
     path = station_table_path(spark, data_dir)
     if not table_exists(spark, path):
         return ingest_station_hourly(spark, data_dir, out_path=path)
@@ -230,19 +232,21 @@ def merge_late_readings(spark: SparkSession, data_dir: str, cutoff: str = "2019-
     before the cutoff (sheets in full). The merge finds the station-hours the late
     rows touch, aggregates the current raw rows of exactly those hours (late rows,
     repeats and corrections included), fills empty hours where a station's range
-    has grown, and rewrites only the affected station partitions. All cutoffs share
-    one table and one log; a cutoff in the log is not merged again, and a restart
-    after a stop computes the same values.
+    has grown, and rewrites only the months of the stations concerned. All cutoffs
+    share one table and one log, also when files are added later; a cutoff that the
+    log has for the files as they are is not merged again, and a restart after a stop
+    computes the same values.
     """
     t = Tables(spark, data_dir)
-    root = root or workspace(spark, data_dir, "merge")
+    root = root or kept_folder(spark, data_dir, "merge")
     table_path, log_path = f"{root}/station_hourly", f"{root}/_merge_log"
-    cut = ntz(cutoff)
+    cut, state = ntz(cutoff), input_state(spark, data_dir)
     rules, gas, meteo = t.channel_rules, t.gas_sheets, t.meteo_sheets
     if not table_exists(spark, table_path):
         early = t.readings.where(F.col("ingested_at") < cut)
-        write_station_table(hourly.station_hourly(ingest.clean_sources(early, gas, meteo, rules)), table_path)
-    if table_exists(spark, log_path) and not spark.read.parquet(log_path).where(F.col("cutoff") == cutoff).isEmpty():
+        write_station_months(hourly.station_hourly(ingest.clean_sources(early, gas, meteo, rules)), table_path)
+    done = (F.col("cutoff") == cutoff) & (F.col("input_state") == state)
+    if table_exists(spark, log_path) and not spark.read.parquet(log_path).where(done).isEmpty():
         return read_station_table(spark, table_path)
     late = t.readings.where(F.col("ingested_at") >= cut)
     late = ingest.snapped(ingest.attach_rules(ingest.normalise_readings(late, rules), rules))
@@ -252,12 +256,15 @@ def merge_late_readings(spark: SparkSession, data_dir: str, cutoff: str = "2019-
     raw = t.readings.withColumn("_hour", hour_start("ts")).join(near, ["station_id", "_hour"], "left_semi").drop("_hour")
     stations = touched.select("station_id").distinct()
     clean = ingest.clean_sources(raw, gas.join(stations, "station_id", "left_semi"), meteo.join(stations, "station_id", "left_semi"), rules)
-    fresh = hourly.wide_hourly(clean.join(touched, ["station_id", "hour"], "left_semi"), apply_factor=True)
-    stored = read_station_table(spark, table_path).join(stations, "station_id", "left_semi")
-    kept = stored.join(touched.withColumnRenamed("hour", "ts"), ["station_id", "ts"], "left_anti")
-    rows = kept.unionByName(fresh.select(*kept.columns))
-    merged = hourly.densify(rows, ["station_id"]).select("station_id", "ts", *STATION_CHANNELS).checkpoint()
-    write_station_table(merged, table_path, only_written_stations=True)
-    (spark.createDataFrame([(cutoff,)], "cutoff string")
+    fresh = hourly.wide_hourly(clean.join(touched, ["station_id", "hour"], "left_semi"), apply_factor=True).checkpoint()
+    stored = read_station_table(spark, table_path, with_month=True)
+    # only the hours of whole stations are read, to find those newly inside their range
+    hours = stored.select("station_id", "ts").join(stations, "station_id", "left_semi").unionByName(fresh.select("station_id", "ts")).distinct()
+    added = hourly.densify(hours, ["station_id"], present_flag="present").where("NOT present").drop("present")
+    changed = fresh.select("station_id", "ts", *STATION_CHANNELS).unionByName(added, allowMissingColumns=True)
+    months = changed.select("station_id", month_of("ts").alias("month")).distinct()
+    kept = stored.join(months, ["station_id", "month"], "left_semi").join(changed.select("station_id", "ts"), ["station_id", "ts"], "left_anti")
+    write_station_months(kept.select(*changed.columns).unionByName(changed).checkpoint(), table_path, only_written_months=True)
+    (spark.createDataFrame([(cutoff, state)], "cutoff string, input_state string")
      .withColumn("merged_at", F.localtimestamp()).write.mode("append").parquet(log_path))
     return read_station_table(spark, table_path)

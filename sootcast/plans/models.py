@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from sootcast.channels import DEFAULT_PREDICTORS, DEFAULT_TARGET
 from sootcast.functions.metrics import r2, rmse
-from sootcast.models import linear, trees
+from sootcast.models import boosting, linear, trees
 from sootcast.models.trees import RESULT_COLUMNS
 from sootcast.operators import scaling
 from sootcast.plans.prepare import assemble_features, split_rows
-from sootcast.session import shared_dir, workspace
-from sootcast.sources.store import upsert_rows
+from sootcast.session import kept_folder, shared_dir, workspace
+from sootcast.sources.store import load_run, save_run, table_exists, upsert_rows
 
 MIN_TRAIN_ROWS = 200
 
@@ -116,16 +116,17 @@ def tree_proxy(spark: SparkSession, data_dir: str, max_depth: int = 5, min_leaf:
 
 def forest_proxy(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10,
                  min_leaf: int = 2, sample_share: float = 1.0, seed: int = 92,
-                 source: ModelInput = USUAL_INPUT) -> DataFrame:
-    """Bootstrap random forest of squared-error trees per station."""
+                 source: ModelInput = USUAL_INPUT, feature_share: float = 1.0) -> DataFrame:
+    """Bootstrap random forest of squared-error trees per station, whose nodes try a share of the features."""
     return trees.fit_score(model_rows(spark, data_dir, source), max_depth, min_leaf, MIN_TRAIN_ROWS,
-                           trees.bootstrap_weight(sample_share, seed), n_trees)
+                           trees.bootstrap_weight(sample_share, seed), n_trees, feature_share, seed)
 
 
-def target_scaler(labelled: DataFrame, source: ModelInput) -> DataFrame:
-    """Offset and scale of the target per station."""
-    return scaling.fit_scaler(labelled, [source.target], source.scaler).select(
-        "station_id", F.col("offset").alias("_off"), F.col("scale").alias("_sc"))
+def adaboost_tree(spark: SparkSession, data_dir: str, rounds: int = 50, rate: float = 0.1, loss: str = "square", max_depth: int = 5,
+                  source: ModelInput = USUAL_INPUT, state_root: str | None = None) -> DataFrame:
+    """Boosted regression trees per station by AdaBoost.R2, with weighted-median prediction."""
+    root = state_root or workspace(spark, data_dir, f"boosting-{source.tag}-{rate}-{loss}-{max_depth}")
+    return boosting.boosted_trees(model_rows(spark, data_dir, source), root, rounds, rate, loss, max_depth, MIN_TRAIN_ROWS)
 
 
 def physical_scores(scored: DataFrame, scaler: DataFrame, count_name: str = "n_rows") -> DataFrame:
@@ -142,22 +143,24 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, reload: bool = False,
                      run_id: int = 1, source: ModelInput = USUAL_INPUT) -> DataFrame:
     """Fit the linear proxy on train only (or reload it), score, write results.
 
-    Saves the model by run id, writes the test predictions, appends per-split
-    metrics to the run report and returns them. Reloading gives identical rows.
+    Saves the model by run id with the scaler it was fitted on, writes the test
+    predictions, appends per-split metrics to the run report and returns them. A
+    reloaded model scores the folder's rows as they are now, also new ones, by its own
+    scaler; on unchanged rows the results are identical.
     """
-    shared_dir(spark)
-    labelled = split_rows(spark, data_dir, source.channels, source.train_months, source.val_months).checkpoint()
-    scaled = scaling.scale_splits(labelled, source.channels, source.scaler)
-    rows = scaling.assemble_features(scaled, source.target, list(source.predictors))
-    root = workspace(spark, data_dir, f"holdout-{source.tag}")
-    model_path = f"{root}/models"
+    root = kept_folder(spark, data_dir, f"holdout-{source.tag}")
+    labelled = split_rows(spark, data_dir, source.channels, source.train_months, source.val_months).where("split <> 'unassigned'").checkpoint()
     if not reload:
-        linear.save(linear.fit(rows, len(source.predictors), MIN_TRAIN_ROWS), model_path, run_id)
-    coef = linear.load(spark, model_path, run_id)
-    if reload and coef.isEmpty():
-        raise ValueError(f"no stored model of run {run_id} under {model_path}")
+        fitted = scaling.fit_scaler(labelled, source.channels, source.scaler).checkpoint()
+        rows = scaling.assemble_features(scaling.apply_scaler(labelled, fitted, source.channels), source.target, list(source.predictors))
+        linear.save(linear.fit(rows, len(source.predictors), MIN_TRAIN_ROWS), f"{root}/models", run_id)
+        save_run(fitted, f"{root}/scalers", run_id)
+    if not table_exists(spark, f"{root}/models") or (coef := linear.load(spark, f"{root}/models", run_id)).isEmpty():
+        raise ValueError(f"no stored model of run {run_id} under {root}/models")
+    table = load_run(spark, f"{root}/scalers", run_id)
+    rows = scaling.assemble_features(scaling.apply_scaler(labelled, table, source.channels), source.target, list(source.predictors))
     scored = linear.predict(rows, coef).select(*RESULT_COLUMNS)
-    scaler = target_scaler(labelled, source)
+    scaler = table.where(F.col("channel") == source.target).select("station_id", F.col("offset").alias("_off"), F.col("scale").alias("_sc"))
     test = (scored.where(F.col("split") == "test").join(scaler, "station_id")
             .select("station_id", "ts", "label", "prediction",
                     (F.col("label") * F.col("_sc") + F.col("_off")).alias("actual_phys"),

@@ -14,7 +14,7 @@ from sootcast.channels import DEFAULT_CHANNELS
 from sootcast.operators import results, scaling
 from sootcast.operators.sequences import time_sequences
 from sootcast.plans.prepare import split_rows
-from sootcast.session import workspace
+from sootcast.session import kept_folder, workspace
 from sootcast.sources.store import commit_version, latest_version, upsert_rows
 from sootcast.sources.tables import Tables
 
@@ -52,11 +52,19 @@ def run_report(table: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def append_metrics(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Append every run's report row to the run report, replacing rows of runs already there."""
+    """Append every run's report row to the run report, replacing rows of runs already there.
+
+    The report keeps the rows of runs that the folder no longer holds; returned are those it holds now.
+    """
     t = Tables(spark, data_dir)
     report = run_report(results.prediction_table(t.run_predictions, t.runs), t.runs)
-    out_path = out_path or workspace(spark, data_dir, "run_report")
-    return upsert_rows(spark, report, out_path, ["run_id"])
+    stored = upsert_rows(spark, report, out_path or report_path(spark, data_dir), ["run_id"])
+    return stored.join(t.runs.select("run_id"), "run_id", "left_semi")
+
+
+def report_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the folder's run report is kept."""
+    return kept_folder(spark, data_dir, "run_report")
 
 
 def params_map(runs: DataFrame) -> DataFrame:

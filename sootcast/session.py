@@ -91,6 +91,16 @@ def workspace(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/sootcast/{tag}-{code_tag()}/{job}"
 
 
+def kept_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The folder for a job's tables that live on: merged, backfilled, appended to or loaded again later.
+
+    It stays the same when the input folder's files or the library change. ``job`` names
+    every parameter that the stored tables depend on.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/sootcast/kept-{tag}/{job}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -24,10 +24,24 @@ STATION_TABLE_SCHEMA = T.StructType(
 
 def write_station_table(df: DataFrame, path: str, only_written_stations: bool = False) -> None:
     """Replace the station table at ``path``, or with ``only_written_stations`` just those in ``df``."""
-    (df.select(*STATION_TABLE_SCHEMA.fieldNames())
-     .repartition("station_id").sortWithinPartitions("ts")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_written_stations else "static")
-     .partitionBy("station_id").parquet(path))
+    _write_parts(df, path, ["station_id"], only_written_stations)
+
+
+def write_station_months(df: DataFrame, path: str, only_written_months: bool = False) -> None:
+    """The same with a folder for each station and month, for tables of which a few hours change at a time."""
+    _write_parts(df.withColumn("month", month_of("ts")), path, ["station_id", "month"], only_written_months)
+
+
+def month_of(ts: str) -> Column:
+    """The month folder of an hour, as a number such as 201903."""
+    return F.year(ts) * 100 + F.month(ts)
+
+
+def _write_parts(df: DataFrame, path: str, parts: list[str], only_written: bool) -> None:
+    (df.select(*STATION_TABLE_SCHEMA.fieldNames(), *parts[1:])
+     .repartition(*parts).sortWithinPartitions(*parts, "ts")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_written else "static")
+     .partitionBy(*parts).parquet(path))
 
 
 def empty_stations(spark: SparkSession, path: str, stations: list[int]) -> None:
@@ -53,17 +67,18 @@ def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType,
                              f"expected {f.dataType.simpleString()}")
 
 
-def read_station_table(spark: SparkSession, path: str, station: int | None = None) -> DataFrame:
-    """Read the station table back with its declared schema, optionally one station.
+def read_station_table(spark: SparkSession, path: str, station: int | None = None, with_month: bool = False) -> DataFrame:
+    """Read the station table back with its declared schema, optionally one station or with the month folders' numbers.
 
     The station filter prunes to that station's folder; nothing is inferred
     from the data beyond checking that the stored columns match the schema.
     """
     check_stored_schema(spark, path, STATION_TABLE_SCHEMA)
-    df = spark.read.schema(STATION_TABLE_SCHEMA).parquet(path)
+    month = [T.StructField("month", T.IntegerType())] if with_month else []
+    df = spark.read.schema(T.StructType([*STATION_TABLE_SCHEMA.fields, *month])).parquet(path)
     if station is not None:
         df = df.where(F.col("station_id") == F.lit(station).cast("long"))
-    return df.select(*STATION_TABLE_SCHEMA.fieldNames())
+    return df.select(*STATION_TABLE_SCHEMA.fieldNames(), *(f.name for f in month))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -105,6 +120,17 @@ def upsert_rows(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     return spark.read.schema(new.schema).parquet(path).drop("_bucket")
 
 
+def save_run(table: DataFrame, path: str, run_id: int) -> None:
+    """Store one run's part of a model table, replacing only that run's folder."""
+    (table.withColumn("run_id", F.lit(int(run_id)).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+
+
+def load_run(spark: SparkSession, path: str, run_id: int) -> DataFrame:
+    """One run's part of a model table; no rows if there is none."""
+    return spark.read.parquet(path).where(F.col("run_id") == int(run_id)).drop("run_id")
+
+
 def commit_version(spark: SparkSession, root: str, tables: dict) -> str:
     """Write a set of tables as one new version and commit it atomically.
 

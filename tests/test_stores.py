@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,23 +110,118 @@ def _copied(spark, source, change=lambda name, df: df):
     return folder
 
 
-def test_changed_input_gives_new_results(spark, sf0001):
-    """A station that left the data leaves the stored table, by a new ingest and by a backfill."""
+def _files(path):
+    """Every data file under a folder with its time of change."""
+    return {str(f): f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+
+
+def _add_readings(spark, folder, station, value, ingested):
+    """One more file, with a made-up correction of one of the station's readings; its month."""
+    old = spark.read.parquet(f"{folder}/readings.parquet")
+    row = old.where((F.col("station_id") == station) & (F.upper(F.trim("channel")) == "BC")).orderBy("reading_id").limit(1)
+    new = row.withColumns({"reading_id": F.lit(10**12 + int(value)), "value": F.lit(float(value)),
+                           "ingested_at": F.lit(ingested).cast("timestamp_ntz")}).select([F.col(f.name).cast(f.dataType) for f in old.schema.fields])
+    new.write.mode("append").parquet(f"{folder}/readings.parquet")
+    return row.select(F.date_format("ts", "yyyyMM")).first()[0]
+
+
+def _same(one, other):
+    rounded = lambda df: df.select("station_id", "ts", *[F.round(c, 6).alias(c) for c in STATION_CHANNELS])
+    return rounded(one).exceptAll(rounded(other)).isEmpty() and one.count() == other.count()
+
+
+def test_new_files_change_kept_tables_in_place(spark, sf0001):
+    """After a file arrives, a backfill rewrites its station alone and a merge the months it touches."""
     from sootcast.plans import ingest
+    from sootcast.session import kept_folder
 
     folder = _copied(spark, sf0001)
-    before = {r.station_id for r in ingest.read_prepared(spark, folder).select("station_id").distinct().collect()}
-    gone, path = min(before), ingest.station_table_path(spark, folder)
-    rest = _copied(spark, sf0001, lambda name, df: df.where(F.col("station_id") != gone) if "station_id" in df.columns else df)
-    ingest.ingest_station_hourly(spark, rest, out_path=path)
-    assert {r.station_id for r in ingest.read_station_table(spark, path).select("station_id").distinct().collect()} == before - {gone}
-    other = min(before - {gone})
+    ingest.read_prepared(spark, folder).count()
+    ingest.merge_late_readings(spark, folder).count()
+    table, merged = ingest.station_table_path(spark, folder), f"{kept_folder(spark, folder, 'merge')}/station_hourly"
+    station = spark.read.parquet(f"{folder}/readings.parquet").where(F.upper(F.trim("channel")) == "BC").agg(F.min("station_id")).first()[0]
+    month = _add_readings(spark, folder, station, 777_000, dt.datetime(2021, 2, 1))
+    assert ingest.station_table_path(spark, folder) == table
+
+    before = _files(table)
+    got = ingest.backfill_station(spark, folder, [station])
+    want = ingest.station_hourly(spark, folder).checkpoint()
+    assert _same(got, want.where(F.col("station_id") == station)) and _same(ingest.read_prepared(spark, folder), want)
+    assert all(f"station_id={station}/" in f for f, _ in before.items() ^ _files(table).items())
+
+    before = _files(merged)
+    assert _same(ingest.merge_late_readings(spark, folder, "2021-01-15 00:00:00"), want)
+    changed = {f for f, _ in before.items() ^ _files(merged).items()}
+    assert changed and all(f"station_id={station}/month={month}/" in f for f in changed)
+
+
+def test_a_backfill_leaves_no_rows_of_a_station_without_data(spark, sf0001):
+    from sootcast.plans import ingest
+
+    folder = _copied(spark, sf0001)
+    gone = ingest.read_prepared(spark, folder).agg(F.min("station_id")).first()[0]
     for name in ("readings", "gas_sheets", "meteo_sheets"):
-        old = spark.read.parquet(f"{folder}/{name}.parquet").where(F.col("station_id") != other).checkpoint()
-        old.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    assert ingest.station_table_path(spark, folder) != path
-    assert other not in {r.station_id for r in ingest.read_prepared(spark, folder).select("station_id").distinct().collect()}
-    assert ingest.backfill_station(spark, folder, [other]).count() == 0
+        rest = spark.read.parquet(f"{folder}/{name}.parquet").where(F.col("station_id") != gone).checkpoint()
+        rest.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    assert ingest.backfill_station(spark, folder, [gone]).count() == 0
+    assert gone not in {r.station_id for r in ingest.read_prepared(spark, folder).select("station_id").distinct().collect()}
+
+
+def test_the_run_report_keeps_older_runs(spark, sf0001):
+    from sootcast.plans import sinks
+
+    folder = _folder()
+    runs, scored = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("runs", "run_predictions"))
+    last = runs.agg(F.max("run_id")).first()[0]
+    scored.write.parquet(f"{folder}/run_predictions.parquet")
+    runs.where(F.col("run_id") < last).write.parquet(f"{folder}/runs.parquet")
+    first = sinks.append_metrics(spark, folder).collect()
+    runs.where(F.col("run_id") == last).write.mode("overwrite").parquet(f"{folder}/runs.parquet")
+    second = sinks.append_metrics(spark, folder).collect()
+    assert [r.run_id for r in second] == [last] and len(first) == runs.count() - 1
+    report = spark.read.parquet(sinks.report_path(spark, folder)).drop("_bucket").collect()
+    assert sorted(report, key=lambda r: r.run_id) == sorted(first + second, key=lambda r: r.run_id)
+
+
+def test_a_saved_model_scores_new_data(spark, sf001):
+    """On new files the reloaded model predicts as before, so a single new hour changes the counts alone."""
+    from sootcast.plans.models import evaluate_holdout
+
+    folder = _copied(spark, sf001)
+    fitted = {(r.station_id, r.split): r for r in evaluate_holdout(spark, folder, run_id=3).collect()}
+    station = next(iter(fitted))[0]
+    _add_readings(spark, folder, station, 1, dt.datetime(2020, 2, 1))
+    again = {(r.station_id, r.split): r for r in evaluate_holdout(spark, folder, reload=True, run_id=3).collect()}
+    assert again.keys() == fitted.keys() and all(abs(again[k].n_rows - fitted[k].n_rows) <= 1 for k in fitted)
+    assert all(again[k].rmse == pytest.approx(fitted[k].rmse) for k in fitted if k[0] != station)
+
+
+def test_search_results_hold_every_setting_as_text(spark, sf0001):
+    import json
+
+    from sootcast.plans import sinks
+
+    folder = _folder()
+    got = {r.run_id: r for r in sinks.write_search_results(spark, sf0001, out_path=folder).collect()}
+    report = {r.run_id: r for r in sinks.append_metrics(spark, sf0001).collect()}
+    runs = spark.read.parquet(f"{sf0001}/runs.parquet").collect()
+    assert len(got) == len(runs)
+    for run in runs:
+        settings = run.params.asDict() | {k: run[k] for k in sinks.RUN_SETTINGS}
+        found = got[run.run_id]
+        assert {k: type(settings[k])(v) for k, v in found.params.items()} == {k: v for k, v in settings.items() if v is not None}
+        assert [found[c] for c in ("rmse_train", "r2_train", "rmse_val", "r2_val")] == [report[run.run_id][c] for c in ("rmse_train", "r2_train", "rmse_val", "r2_val")]
+    text = spark.read.option("header", "true").option("escape", "\\").csv(f"{folder}/text").collect()
+    assert {int(r.run_id): json.loads(r.params) for r in text} == {k: r.params for k, r in got.items()}
+
+
+def test_reloaded_models_score_identically(spark, sf001):
+    from sootcast.plans.models import model_rows, model_roundtrip
+
+    rows = model_roundtrip(spark, sf001).collect()
+    assert rows and all(r.max_abs_diff == 0 for r in rows)
+    counts = {r.station_id: r["count"] for r in model_rows(spark, sf001).groupBy("station_id").count().collect()}
+    assert all(counts[r.station_id] == r.n_scored for r in rows)
 
 
 def test_backfill_empties_a_station_without_rows(spark):
