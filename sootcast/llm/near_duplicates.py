@@ -46,7 +46,7 @@ SURE_OVERLAP = 0.75
 #: The other classes are grouped again by so many runs of so many shingles.
 RUNS, RUN_SHINGLES = 64, 3
 #: A tile's block holds at most about so many shingles; each set counts as SET_COST more.
-BLOCK_SHINGLES, SET_COST = 1 << 21, 1 << 10
+BLOCK_SHINGLES, SET_COST = 1 << 20, 1 << 10
 
 _MULTIPLIERS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 

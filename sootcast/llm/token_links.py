@@ -33,11 +33,11 @@ from sootcast.llm.store import stored
 from sootcast.session import ship_package
 
 #: A block of documents ends at so many documents or tokens.
-BLOCK_DOCS, BLOCK_TOKENS = 1 << 15, 1 << 20
+BLOCK_DOCS, BLOCK_TOKENS = 1 << 15, 1 << 21
 #: Tokens are aligned in this many runs for each block; a run may end within a long text.
-RUNS = 8
+RUNS = 16
 #: Characters of words whose tokens a Python worker remembers; beyond it, the worker forgets all and starts anew.
-REMEMBERED = 1 << 22
+REMEMBERED = 6 << 20
 #: Groups with more links than this are counted by distinct ids instead of link by link.
 LARGE_GROUP = 64
 #: A bitmap of a whole block; shorter ones are lists of 16-bit places.
