@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sootcast.channels import DEFAULT_PREDICTORS, DEFAULT_TARGET
 from sootcast.functions.metrics import r2, rmse
-from sootcast.models import boosting, linear, trees
+from sootcast.models import boosting, kernel, linear, trees
 from sootcast.models.trees import RESULT_COLUMNS
 from sootcast.operators import scaling
 from sootcast.plans.prepare import assemble_features, split_rows
@@ -129,6 +129,14 @@ def adaboost_tree(spark: SparkSession, data_dir: str, rounds: int = 50, rate: fl
     return boosting.boosted_trees(model_rows(spark, data_dir, source), root, rounds, rate, loss, max_depth, MIN_TRAIN_ROWS)
 
 
+def svr_proxy(spark: SparkSession, data_dir: str, penalty: float = 1.0, gamma: float = 0.1, epsilon: float = 0.1,
+              source: ModelInput = USUAL_INPUT, state_root: str | None = None) -> DataFrame:
+    """Support-vector regression with a Gaussian kernel per station; a stopped fit goes on after its last complete round."""
+    root = state_root or workspace(spark, data_dir, f"svr-{source.tag}-{penalty}-{gamma}-{epsilon}")
+    rows = trees.eligible(model_rows(spark, data_dir, source), MIN_TRAIN_ROWS)
+    return kernel.fit_score(rows, [(penalty, gamma, epsilon)], root).select(*RESULT_COLUMNS)
+
+
 def physical_scores(scored: DataFrame, scaler: DataFrame, count_name: str = "n_rows") -> DataFrame:
     """RMSE in physical units and R2 per station and split."""
     j = scored.join(scaler, "station_id")
