@@ -277,3 +277,8 @@ def test_treatments_of_negative_values(spark):
     for row in treated.collect():
         found.setdefault(row.channel, []).append(row.v)
     assert found == {"BC": [5.0, 2.0, None, None], "T": [-5.0, 2.0, None, None], "O3": [0.0, 2.0, None, None], "N": [None, 2.0, None, None]}
+
+
+def test_snapped_hours_repeat_their_timestamp_little(spark):
+    """A filter on an hour is evaluated on raw readings, so its work is that of the whole expression."""
+    assert str(hour_start(snap("ts", "minutes"))).lower().count("timestampdiff") <= 3
