@@ -3,30 +3,26 @@
 Readings arrive in ingestion order. Each is normalised, matched to its rule
 (broadcast static table), snapped and cleaned as in batch ingest, and accepted
 only if it was ingested before its snapped hour's end plus the allowed
-lateness. State is kept per (station, channel, hour): the latest version of
-each (sensor, timestamp) in that hour, so a correction replaces the value it
-corrects and a resent copy changes nothing. Updated hours are emitted on every
-micro-batch and upserted by key; an hour's state is dropped once the
-watermark on ``ingested_at`` passes its acceptance deadline. Rows may arrive up
-to two days out of order (``watermark``) and still count.
+lateness. Of each (sensor, timestamp) in an hour the latest version counts, so a
+correction replaces the value it corrects and a resent copy changes nothing. The
+versions of hours that may still change are kept as a table for each micro-batch,
+which the next one reads: a replayed batch starts from the same versions. Changed hours
+are upserted by key. An hour's versions are dropped once readings ingested two days
+(``OUT_OF_ORDER_HOURS``) after its acceptance deadline have been seen; rows may arrive
+that much out of order and still count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sootcast.functions.timeexpr import to_micros
 from sootcast.plans import ingest_sql
 from sootcast.operators import ingest
-from sootcast.session import ship_package
+from sootcast.sources.store import table_exists
 from sootcast.streaming.upserts import by_day, keep_current
 
-OUT_SCHEMA = "station_id long, channel string, ts timestamp_ntz, mean_value double, n_values long"
+OUT_OF_ORDER_HOURS = 48
 
 # What the maintained table holds once the whole stream has been read
 # (DuckDB dialect, raw tables as views): accepted rows only, latest version
@@ -52,50 +48,35 @@ latest AS (SELECT * FROM in_time QUALIFY row_number() OVER (PARTITION BY sensor_
 SELECT station_id, channel, hour AS ts, avg(v) AS mean_value, count(v) AS n_values
 FROM latest GROUP BY ALL""")
 
-# One entry per (sensor, timestamp) of an hour; times in microseconds.
-VERSION_COLUMNS = ["sensor_id", "ts", "ingested_at", "reading_id", "value"]
-STATE_SCHEMA = "sensor_id array<long>, ts array<long>, ingested_at array<long>, reading_id array<long>, value array<double>"
+HOUR = ["station_id", "channel", "hour"]
 
 
 def accepted_readings(stream: DataFrame, rules: DataFrame, lateness_hours: int = 48) -> DataFrame:
     """Rule-matched, snapped, cleaned readings ingested within the allowed lateness."""
     r = ingest.snapped(ingest.attach_rules(ingest.normalise_readings(stream, rules), rules))
-    deadline = F.timestamp_add("HOUR", F.lit(1 + lateness_hours), F.col("hour"))
-    return (r.where(F.col("ingested_at") < deadline)
-            .select("station_id", "channel", "hour", "sensor_id", to_micros("ts").alias("ts"),
-                    to_micros("ingested_at").alias("ingested_at"), "reading_id", F.col("value_clean").alias("value"),
-                    F.floor(to_micros(deadline) / 1000).alias("deadline_ms"),
-                    F.timestamp_micros(to_micros("ingested_at")).alias("_event_time")))
-
-
-def latest_per_reading(versions: pd.DataFrame) -> pd.DataFrame:
-    """The version of every (sensor, timestamp) that was ingested last, ties to the largest id."""
-    return versions.sort_values(["ingested_at", "reading_id"]).drop_duplicates(["sensor_id", "ts"], keep="last")
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    parts = list(batches)
-    deadline = int(parts[0]["deadline_ms"].iloc[0])
-    if state.exists:
-        parts.append(pd.DataFrame(dict(zip(VERSION_COLUMNS, state.get))))
-    kept = latest_per_reading(pd.concat([p[VERSION_COLUMNS] for p in parts if len(p)]))
-    value = kept["value"].astype("float64")
-    state.update(tuple(kept[c].tolist() for c in VERSION_COLUMNS[:-1]) + ([None if pd.isna(v) else v for v in value],))
-    state.setTimeoutTimestamp(deadline)
-    yield pd.DataFrame({"station_id": [key[0]], "channel": [key[1]], "ts": [key[2]],
-                        "mean_value": [value.mean() if value.count() else None], "n_values": [value.count()]})
-
-
-def hourly_updates(stream: DataFrame, rules: DataFrame, lateness_hours: int = 48,
-                   watermark: str = "48 hours") -> DataFrame:
-    """Streaming DataFrame of changed hours: ``(station_id, channel, ts, mean_value, n_values)``."""
-    ship_package(stream.sparkSession)
-    acc = accepted_readings(stream, rules, lateness_hours).withWatermark("_event_time", watermark)
-    return acc.groupBy("station_id", "channel", "hour").applyInPandasWithState(
-        _update, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    r = r.withColumn("deadline", F.timestamp_add("HOUR", F.lit(1 + lateness_hours), F.col("hour")))
+    return r.where("ingested_at < deadline").select(*HOUR, "sensor_id", "ts", "ingested_at", "reading_id", F.col("value_clean").alias("value"), "deadline")
+
+
+def changed_hours(batch: DataFrame, before: DataFrame | None, open_path: str | None) -> DataFrame:
+    """Means of the hours that ``batch`` adds readings to, with the versions of hours still open stored at ``open_path``.
+
+    ``before`` holds the open hours' versions as the previous batch left them.
+    """
+    rows = batch.withColumn("is_new", F.lit(True))
+    passed = None if before is None else before.agg(F.timestamp_add("HOUR", F.lit(-OUT_OF_ORDER_HOURS), F.max("ingested_at")).alias("t")).first()["t"]
+    if passed is not None:
+        rows = rows.where(F.col("deadline") > F.lit(passed).cast("timestamp_ntz")).unionByName(before.withColumn("is_new", F.lit(False)))
+    version = F.struct("ingested_at", "reading_id", "value", "deadline")
+    latest = (rows.groupBy(*HOUR, "sensor_id", "ts").agg(F.max_by(version, F.struct("ingested_at", "reading_id")).alias("v"), F.max("is_new").alias("is_new"))
+              .select(*HOUR, "sensor_id", "ts", "v.*", "is_new"))
+    if open_path:
+        latest = latest.checkpoint()
+        newest = latest.agg(F.max("ingested_at").alias("t")).first()["t"]
+        still_open = F.col("deadline") > F.timestamp_add("HOUR", F.lit(-OUT_OF_ORDER_HOURS), F.lit(newest).cast("timestamp_ntz"))
+        latest.where(still_open).select(*batch.columns).write.mode("overwrite").parquet(open_path)
+    means = latest.groupBy(*HOUR).agg(F.avg("value").alias("mean_value"), F.count("value").alias("n_values"), F.max("is_new").alias("is_new"))
+    return means.where("is_new").select("station_id", "channel", F.col("hour").alias("ts"), "mean_value", "n_values")
 
 
 def run_hourly_stream(spark: SparkSession, source_dir: str, rules: DataFrame, table_path: str,
@@ -105,5 +86,14 @@ def run_hourly_stream(spark: SparkSession, source_dir: str, rules: DataFrame, ta
     Each run takes up where the last one ended (see ``keep_current``). The table is
     partitioned by day, so a batch rewrites only the days it changes.
     """
-    stream = spark.readStream.schema(reading_schema).parquet(source_dir)
-    return keep_current(hourly_updates(stream, rules), table_path, checkpoint_path, ["station_id", "channel", "ts"], by_day())
+    readings = accepted_readings(spark.readStream.schema(reading_schema).parquet(source_dir), rules)
+
+    def merged(batch: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return changed_hours(batch, None, None)
+        last, now = (f"{table_path}_open/batch={k}" for k in (batch_id - 1, batch_id))
+        session = batch.sparkSession
+        before = session.read.schema(batch.schema).parquet(last) if batch_id and table_exists(session, last) else None
+        return changed_hours(batch, before, now)
+
+    return keep_current(readings, table_path, checkpoint_path, ["station_id", "channel", "ts"], by_day(), merged)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,16 @@ def by_day(ts: str = "ts") -> Column:
     return F.unix_date(F.col(ts).cast("date")).cast("long")
 
 
-def keep_current(updates: DataFrame, table_path: str, checkpoint_path: str, key: list[str], partition: Column | None = None) -> DataFrame:
+def keep_current(updates: DataFrame, table_path: str, checkpoint_path: str, key: list[str], partition: Column | None = None,
+                 merged: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
     """Upsert all rows that ``updates`` has to give by ``key``, then return the whole table.
 
-    Progress and state live in ``checkpoint_path``. A run that ends or fails is taken up by
+    ``merged`` turns a batch and its number into the rows to store, for streams that combine
+    new rows with stored ones. Progress and state live in ``checkpoint_path``. A run that ends or fails is taken up by
     the next one: a batch that was cut short is replayed and writes the same rows again.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # the upsert reads it more than once
+        batch = (batch if merged is None else merged(batch, batch_id)).persist()  # the upsert reads it more than once
         try:
             if not batch.isEmpty():
                 upsert_rows(batch.sparkSession, batch, table_path, key, partition=partition)
@@ -31,6 +35,7 @@ def keep_current(updates: DataFrame, table_path: str, checkpoint_path: str, key:
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
     spark = updates.sparkSession
+    schema = updates.schema if merged is None else merged(spark.createDataFrame([], updates.schema), -1).schema
     if not table_exists(spark, table_path):
-        return spark.createDataFrame([], updates.schema)
-    return spark.read.schema(updates.schema).parquet(table_path).select(*updates.columns)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
