@@ -1,8 +1,9 @@
 """Publish an estimate of the target for every station-hour as its row streams in.
 
-A model per station is fitted beforehand on older hours. State per station-hour is its
-latest row and the ids of the versions seen, so neither the order of arrival nor repeated
-rows change the result. A revised row replaces the published estimate.
+A model per station is fitted beforehand on older hours. The published table keeps the ids
+of the versions seen of every station-hour, and a batch is merged with the stored rows of its
+hours. So neither the order of arrival nor repeated rows change the result, and no executor
+has to hold the hours of the whole network in memory. A revised row replaces the published estimate.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sootcast.functions.values import missing_as_null
 from sootcast.models import least_squares as ols
+from sootcast.sources.store import table_exists
 from sootcast.streaming.upserts import by_day, keep_current
 
 
@@ -34,9 +36,19 @@ def station_models(rows: DataFrame, target: str, predictors: list[str], min_rows
 
 def run_estimate_stream(stream: DataFrame, models: DataFrame, target: str, predictors: list[str], table_path: str, checkpoint_path: str) -> DataFrame:
     """Consume all rows of ``stream`` and return ``station_id, ts, row_id, <target>, estimate, n_versions``."""
-    latest = stream.groupBy("station_id", "ts").agg(
-        F.max_by(F.struct("row_id", *[missing_as_null(c).alias(c) for c in [target, *predictors]]), "row_id").alias("r"),
-        F.size(F.collect_set("row_id")).cast("long").alias("n_versions"))
-    rows = latest.select("station_id", "ts", "r.*", "n_versions").join(models, "station_id", "left")
-    updates = rows.select("station_id", "ts", "row_id", target, ols.predicted("model", predictors).alias("estimate"), "n_versions")
-    return keep_current(updates, table_path, checkpoint_path, ["station_id", "ts"], by_day())
+    rows = stream.select("row_id", "station_id", "ts", *[missing_as_null(c).alias(c) for c in [target, *predictors]])
+
+    def merged(batch: DataFrame, batch_id: int) -> DataFrame:
+        estimates = batch.join(models, "station_id", "left").select(
+            "station_id", "ts", "row_id", target, ols.predicted("model", predictors).alias("estimate"), F.array("row_id").alias("versions"))
+        session = batch.sparkSession
+        if batch_id > 0 and table_exists(session, table_path):
+            days = batch.select(by_day().alias("_bucket")).distinct()
+            stored = session.read.parquet(table_path).join(F.broadcast(days), "_bucket", "left_semi")
+            stored = stored.join(batch.select("station_id", "ts").distinct(), ["station_id", "ts"], "left_semi")
+            estimates = estimates.unionByName(stored.select(*estimates.columns))
+        latest = estimates.groupBy("station_id", "ts").agg(F.max_by(F.struct("row_id", target, "estimate"), "row_id").alias("r"),
+                                                           F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"))
+        return latest.select("station_id", "ts", "r.*", F.size("versions").cast("long").alias("n_versions"), "versions")
+
+    return keep_current(rows, table_path, checkpoint_path, ["station_id", "ts"], by_day(), merged).drop("versions")
