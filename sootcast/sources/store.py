@@ -28,18 +28,24 @@ def write_station_table(df: DataFrame, path: str, only_written_stations: bool =
 
 
 def write_station_months(df: DataFrame, path: str, only_written_months: bool = False) -> None:
-    """The same with a folder for each station and month, for tables of which a few hours change at a time."""
-    _write_parts(df.withColumn("month", month_of("ts")), path, ["station_id", "month"], only_written_months)
+    """The same with a folder for each month and group of stations, for tables of which a few hours change at a time."""
+    _write_parts(df.withColumns(month_parts()), path, list(MONTH_PARTS), only_written_months)
 
 
-def month_of(ts: str) -> Column:
-    """The month folder of an hour, as a number such as 201903."""
-    return F.year(ts) * 100 + F.month(ts)
+#: Groups that the stations of a month table are dealt into, so that its folders don't grow in number with the network.
+STATION_GROUPS = 16
+MONTH_PARTS = ("month", "station_group")
+
+
+def month_parts() -> dict[str, Column]:
+    """The folder of a station-hour in a month table: a month such as 201903 and a group of stations."""
+    return {"month": F.year("ts") * 100 + F.month("ts"), "station_group": F.pmod("station_id", F.lit(STATION_GROUPS)).cast("int")}
 
 
 def _write_parts(df: DataFrame, path: str, parts: list[str], only_written: bool) -> None:
-    (df.select(*STATION_TABLE_SCHEMA.fieldNames(), *parts[1:])
-     .repartition(*parts).sortWithinPartitions(*parts, "ts")
+    columns = STATION_TABLE_SCHEMA.fieldNames()
+    (df.select(*columns, *(c for c in parts if c not in columns))
+     .repartition(*parts).sortWithinPartitions(*parts, "station_id", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_written else "static")
      .partitionBy(*parts).parquet(path))
 
@@ -67,18 +73,18 @@ def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType,
                              f"expected {f.dataType.simpleString()}")
 
 
-def read_station_table(spark: SparkSession, path: str, station: int | None = None, with_month: bool = False) -> DataFrame:
-    """Read the station table back with its declared schema, optionally one station or with the month folders' numbers.
+def read_station_table(spark: SparkSession, path: str, station: int | None = None, month_table: bool = False) -> DataFrame:
+    """Read the station table back with its declared schema, optionally one station, or a month table with its folder columns.
 
     The station filter prunes to that station's folder; nothing is inferred
     from the data beyond checking that the stored columns match the schema.
     """
     check_stored_schema(spark, path, STATION_TABLE_SCHEMA)
-    month = [T.StructField("month", T.IntegerType())] if with_month else []
-    df = spark.read.schema(T.StructType([*STATION_TABLE_SCHEMA.fields, *month])).parquet(path)
+    parts = [T.StructField(c, T.IntegerType()) for c in MONTH_PARTS] if month_table else []
+    df = spark.read.schema(T.StructType([*STATION_TABLE_SCHEMA.fields, *parts])).parquet(path)
     if station is not None:
         df = df.where(F.col("station_id") == F.lit(station).cast("long"))
-    return df.select(*STATION_TABLE_SCHEMA.fieldNames(), *(f.name for f in month))
+    return df.select(*STATION_TABLE_SCHEMA.fieldNames(), *(f.name for f in parts))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

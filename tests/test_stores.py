@@ -138,7 +138,7 @@ def test_new_files_change_kept_tables_in_place(spark, sf0001):
     folder = _copied(spark, sf0001)
     ingest.read_prepared(spark, folder).count()
     ingest.merge_late_readings(spark, folder).count()
-    table, merged = ingest.station_table_path(spark, folder), f"{kept_folder(spark, folder, 'merge')}/station_hourly"
+    table, merged = ingest.station_table_path(spark, folder), f"{kept_folder(spark, folder, 'merge')}/station_months"
     station = spark.read.parquet(f"{folder}/readings.parquet").where(F.upper(F.trim("channel")) == "BC").agg(F.min("station_id")).first()[0]
     month = _add_readings(spark, folder, station, 777_000, dt.datetime(2021, 2, 1))
     assert ingest.station_table_path(spark, folder) == table
@@ -152,7 +152,18 @@ def test_new_files_change_kept_tables_in_place(spark, sf0001):
     before = _files(merged)
     assert _same(ingest.merge_late_readings(spark, folder, "2021-01-15 00:00:00"), want)
     changed = {f for f, _ in before.items() ^ _files(merged).items()}
-    assert changed and all(f"station_id={station}/month={month}/" in f for f in changed)
+    assert changed and all(f"month={month}/station_group={station % 16}/" in f for f in changed)
+
+
+def test_more_stations_need_no_more_month_folders(spark):
+    from sootcast.sources.store import read_station_table, write_station_months
+
+    path = f"{_folder()}/table"
+    hours = spark.range(200).select(F.col("id").alias("station_id"), F.lit(dt.datetime(2019, 3, 1)).cast("timestamp_ntz").alias("ts"),
+                                    *[F.lit(1.0).alias(c) for c in STATION_CHANNELS])
+    write_station_months(hours, path)
+    assert read_station_table(spark, path).exceptAll(hours).isEmpty() and read_station_table(spark, path).count() == 200
+    assert len({f.rsplit("/", 1)[0] for f in _files(path) if f.endswith(".parquet")}) == 16
 
 
 def test_a_backfill_leaves_no_rows_of_a_station_without_data(spark, sf0001):
