@@ -50,15 +50,15 @@ class ModelInput:
 USUAL_INPUT = ModelInput()
 
 
-def model_rows(spark: SparkSession, data_dir: str, source: ModelInput = USUAL_INPUT) -> DataFrame:
-    """The tabular model input, materialised once in the shared checkpoint folder.
+def model_rows(spark: SparkSession, data_dir: str, source: ModelInput = USUAL_INPUT, station: int | None = None) -> DataFrame:
+    """The tabular model input of one station or all, materialised once in the shared checkpoint folder.
 
     Fitting and scoring both read it, so the ingest and preparation plan runs
     once per job, and a lost executor recomputes nothing upstream of it.
     """
     shared_dir(spark)
     return assemble_features(spark, data_dir, source.target, list(source.predictors), source.scaler,
-                             source.train_months, source.val_months).checkpoint()
+                             source.train_months, source.val_months, station).checkpoint()
 
 
 def linear_proxy(spark: SparkSession, data_dir: str, source: ModelInput = USUAL_INPUT) -> DataFrame:

@@ -17,28 +17,38 @@ from sootcast.plans.ingest import station_hourly
 from sootcast.sources.tables import Tables
 
 
-def station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly station-table rows that hold at least one value (no filled empty hours)."""
+def station_rows(spark: SparkSession, data_dir: str, station: int | None = None) -> DataFrame:
+    """Hourly station-table rows that hold at least one value (no filled empty hours), of one station or all.
+
+    For one station, rows of other stations are dropped as they are read, but for those of
+    its own sensors: one of them may be the correction of a reading.
+    """
     t = Tables(spark, data_dir)
-    clean = ingest.clean_sources(t.readings, t.gas_sheets, t.meteo_sheets, t.channel_rules)
+    readings, gas, meteo, keep = t.readings, t.gas_sheets, t.meteo_sheets, F.lit(True)
+    if station is not None:
+        keep = F.col("station_id") == F.lit(int(station)).cast("long")
+        readings = readings.join(readings.where(keep).select("sensor_id").distinct(), "sensor_id", "left_semi")
+        gas, meteo = gas.where(keep), meteo.where(keep)
+    clean = ingest.clean_sources(readings, gas, meteo, t.channel_rules).where(keep)
     return hourly.wide_hourly(clean, apply_factor=True).select("station_id", "ts", *STATION_CHANNELS)
 
 
-def complete_rows(spark: SparkSession, data_dir: str, channels: list[str] | None = None) -> DataFrame:
+def complete_rows(spark: SparkSession, data_dir: str, channels: list[str] | None = None, station: int | None = None) -> DataFrame:
     channels = channels or DEFAULT_CHANNELS
-    return splits.drop_incomplete(splits.select_channels(station_rows(spark, data_dir), channels),
+    return splits.drop_incomplete(splits.select_channels(station_rows(spark, data_dir, station), channels),
                                   channels)
 
 
 def split_rows(spark: SparkSession, data_dir: str, channels: list[str] | None = None,
-               train_months: int = 12, val_months: int = 6) -> DataFrame:
-    return splits.calendar_split(complete_rows(spark, data_dir, channels), train_months, val_months)
+               train_months: int = 12, val_months: int = 6, station: int | None = None) -> DataFrame:
+    return splits.calendar_split(complete_rows(spark, data_dir, channels, station), train_months, val_months)
 
 
 def scaled_rows(spark: SparkSession, data_dir: str, scaler: str = "standard",
-                channels: list[str] | None = None, train_months: int = 12, val_months: int = 6) -> DataFrame:
+                channels: list[str] | None = None, train_months: int = 12, val_months: int = 6,
+                station: int | None = None) -> DataFrame:
     channels = channels or DEFAULT_CHANNELS
-    labelled = split_rows(spark, data_dir, channels, train_months, val_months)
+    labelled = split_rows(spark, data_dir, channels, train_months, val_months, station)
     return scaling.scale_splits(labelled, channels, scaler).select(
         "station_id", "ts", "split", *channels)
 
@@ -123,10 +133,10 @@ def mask_features(spark: SparkSession, data_dir: str, p: float = 0.1, seed: int
 
 def assemble_features(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
                       predictors: list[str] | None = None, scaler: str = "standard",
-                      train_months: int = 12, val_months: int = 6) -> DataFrame:
-    """Tabular model rows: label and ordered feature array per station-hour."""
+                      train_months: int = 12, val_months: int = 6, station: int | None = None) -> DataFrame:
+    """Tabular model rows: label and ordered feature array per station-hour, of one station or all."""
     predictors = predictors or DEFAULT_PREDICTORS
-    rows = scaled_rows(spark, data_dir, scaler, [target] + predictors, train_months, val_months)
+    rows = scaled_rows(spark, data_dir, scaler, [target] + predictors, train_months, val_months, station)
     return scaling.assemble_features(rows, target, predictors)
 
 

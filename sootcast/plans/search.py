@@ -46,7 +46,7 @@ def grid_search(spark: SparkSession, data_dir: str, station: int = 100001, penal
     after its last complete round.
     """
     grid = tube_grid(penalties or DECADES, widths or DECADES, tubes or TUBES)
-    rows = model_rows(spark, data_dir, source).where(F.col("station_id") == int(station))
+    rows = model_rows(spark, data_dir, source, station)
     tag = hashlib.sha1(repr(grid).encode()).hexdigest()[:10]
     root = workspace(spark, data_dir, f"search-{source.tag}-{station}-{tag}")
     ranked_trials(kernel.fit_score(rows.where("split IN ('train', 'val')"), grid, f"{root}/models"), grid).write.mode("overwrite").parquet(f"{root}/report")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sootcast.models import kernel
 from sootcast.plans import search
+from sootcast.plans.prepare import assemble_features
 
 FEATURE_ROWS = "station_id long, ts timestamp_ntz, split string, label double, features array<double>"
 
@@ -92,3 +93,13 @@ def test_equal_rows_and_constant_features_do_no_harm(spark):
     assert len(got) == 60 and np.abs(got.prediction - 1.0).max() <= 0.11
     none = spark.createDataFrame([], FEATURE_ROWS)
     assert kernel.fit_score(none, [(1.0, 0.1, 0.1)], tempfile.mkdtemp(prefix="sootcast-")).count() == 0
+
+
+def test_one_stations_rows_are_those_among_all(spark, sf001):
+    """Only its sensors' readings are aggregated."""
+    every = assemble_features(spark, sf001).where("station_id = 100002")
+    alone = assemble_features(spark, sf001, station=100002)
+    columns = ["ts", "split", "label", "features"]
+    want, got = (df.select(columns).orderBy("ts").toPandas() for df in (every, alone))
+    assert len(want) and want[["ts", "split"]].equals(got[["ts", "split"]])
+    assert np.allclose(np.stack(want.features), np.stack(got.features)) and np.allclose(want.label, got.label)
