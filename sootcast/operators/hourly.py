@@ -9,6 +9,8 @@ many raw readings it has) and emits the missing ones after each present hour.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,17 +80,21 @@ def station_hourly(clean: DataFrame) -> DataFrame:
 def station_periods(clean: DataFrame, periods: list[int]) -> DataFrame:
     """The station table for buckets of several lengths at once, in minutes that divide a day.
 
-    Every value enters one bucket per period, counted from midnight, so a day's mean is
-    that of its single values. Tasks sum up their buckets before the shuffle.
+    Every value enters one bucket, the longest that all periods are made of, counted from
+    midnight. The periods add up the buckets' sums and counts, so a day's mean is that of its
+    single values, and tasks hold no value's bucket more than once.
     """
     if not periods or any(p < 1 or 1440 % p for p in periods):
         raise ValueError("periods are whole minutes that divide a day")
-    minutes = F.explode(F.array(*[F.lit(int(p)) for p in sorted(set(periods))]))
-    keyed = clean.withColumn("period_minutes", minutes)
-    keyed = keyed.withColumn("hour", floor_to("ts_snapped", F.col("period_minutes").cast("long") * MICROS_PER_MINUTE))
+    start = lambda ts, minutes: floor_to(ts, minutes.cast("long") * MICROS_PER_MINUTE)
+    value = {c: F.when(F.col("channel") == c, F.col("value_clean") * F.col("unit_factor")) for c in STATION_CHANNELS}
+    buckets = (clean.groupBy("station_id", start("ts_snapped", F.lit(gcd(*periods))).alias("bucket"))
+               .agg(*[F.sum(v).alias(c) for c, v in value.items()], *[F.count(v).alias(f"n_{c}") for c, v in value.items()]))
     keys = ["period_minutes", "station_id"]
-    return (densify(wide_hourly(keyed, keys, apply_factor=True), keys, step_minutes=F.col("period_minutes"))
-            .select(*keys, "ts", *STATION_CHANNELS))
+    means = (buckets.withColumn("period_minutes", F.explode(F.array(*[F.lit(int(p)) for p in sorted(set(periods))])))
+             .groupBy(*keys, start("bucket", F.col("period_minutes")).alias("ts"))
+             .agg(*[F.try_divide(F.sum(c), F.sum(f"n_{c}")).alias(c) for c in STATION_CHANNELS]))
+    return densify(means, keys, step_minutes=F.col("period_minutes")).select(*keys, "ts", *STATION_CHANNELS)
 
 
 def convert_units(means: DataFrame, rules: DataFrame) -> DataFrame:
