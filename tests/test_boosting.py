@@ -105,3 +105,20 @@ def test_the_virtual_sensor_fills_hours_and_its_forest_scores_again(spark):
     hours = virtual.current_hours(spark.read.parquet(f"{folder}/prepared_hours.parquet"), "NO2 O3 N PM25 T RH".split()).dropna()
     again = network_forest.predicted(hours, f"{folder}/forest", "p", F.array(*"NO2 O3 N PM25 T RH".split())).toPandas().sort_values("ts")
     assert np.array_equal(again.p, got.estimated.dropna())
+
+
+def test_more_trees_of_a_network_forest_take_no_more_jobs(spark):
+    """The label is a step of the first feature, which has four values; the second is noise."""
+    rows = spark.range(2000).select(F.when(F.col("id") % 4 > 1, 5.0).otherwise(1.0).alias("label"), F.array((F.col("id") % 4).cast("double"), F.rand(1)).alias("features"))
+    newest = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    assert rows.count() == 2000
+    jobs = []
+    for trees in (20, 400):
+        path, before = tempfile.mkdtemp(prefix="sootcast-"), newest()
+        network_forest.fit_forest(rows, path, trees, max_depth=2, feature_share=1.0)
+        jobs.append(newest() - before)
+        nodes = spark.read.parquet(f"{path}/forest").where("node = 1").toPandas()
+        assert len(nodes) == trees and set(nodes.feature) == {0} and set(nodes.threshold) == {1.5}
+        got = network_forest.predicted(rows, path, "p", F.col("features"))
+        assert got.where("abs(p - label) > 1e-9").isEmpty()
+    assert jobs[0] == jobs[1]
