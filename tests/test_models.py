@@ -165,6 +165,24 @@ def test_distributed_training_learns_and_resumes(spark):
     assert history.val_loss.min() < val.var()
 
 
+def test_training_reads_each_shard_as_one_packed_row(spark):
+    """And the losses of packed windows are those of the windows."""
+    from sootcast.plans import forecast
+
+    rng = np.random.default_rng(4)
+    rows = [("train" if k % 3 else "val", k % 2, 1, k, rng.standard_normal((6, 3)).tolist(), float(rng.standard_normal())) for k in range(1300)]
+    windows = spark.createDataFrame(rows, "split string, shard long, station_id long, label_ts long, features array<array<double>>, label double")
+    shards, net, pdf = forecast.packed(windows).persist(), Lstm(3, 5, seed=1), windows.toPandas()
+    assert shards.count() == 4
+    one = shards.where("split = 'val' AND shard = 1").first()
+    own = pdf[(pdf.split == "val") & (pdf.shard == 1)]
+    assert one.n == len(own) and np.array_equal(np.frombuffer(one.x).reshape(-1, 6, 3), forecast.windows_array(own))
+    found = forecast.losses(shards, net)
+    for split, part in pdf.groupby("split"):
+        assert found[split] == (len(part), pytest.approx(np.mean((net.predict(forecast.windows_array(part)) - part.label) ** 2)))
+    assert np.allclose(forecast.averaged_weights(shards, net, 1e-2, 16, (7, 0)), forecast.averaged_weights(windows, net, 1e-2, 16, (7, 0)))
+
+
 def test_horizon_skill_matches_brute_force(spark):
     from sootcast.plans.models import horizon_skill
 
