@@ -61,6 +61,19 @@ def best_splits(rows: DataFrame, keys: list[str], min_leaf: int, feature_share:
             .select(*keys, "split.*"))
 
 
+def next_level(rows: DataFrame, min_leaf: int, feature_share: float = 1.0, seed: int = 0) -> DataFrame:
+    """``rows`` after every open node was split. A tree's rows come together first, so that no sums by feature and value are exchanged."""
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "station_id", "tree")
+    splits = best_splits(rows.where("open AND weight > 0"), ["station_id", "tree", "node"], min_leaf, feature_share, seed)
+    # joined as one row per tree, because a join by node too would move all rows
+    found = splits.groupBy("station_id", "tree").agg(F.collect_list(F.struct("node", "feature", "threshold")).alias("found"))
+    found = found.select("station_id", "tree", F.col("found.node").alias("nodes"), F.col("found.feature").alias("chosen"), F.col("found.threshold").alias("thresholds"))
+    joined = rows.join(found, ["station_id", "tree"], "left").withColumn("at", F.when(F.col("open"), F.array_position("nodes", F.col("node")).cast("int") - 1))
+    split = F.coalesce(F.col("at") >= 0, F.lit(False))
+    beyond = (F.get("features", F.get("chosen", F.col("at"))) > F.get("thresholds", F.col("at"))).cast("long")
+    return joined.withColumns({"node": F.when(split, 2 * F.col("node") + beyond).otherwise(F.col("node")), "open": split}).select(*rows.columns)
+
+
 def fit_score(rows: DataFrame, max_depth: int = 5, min_leaf: int = 1, min_train_rows: int = 200,
               weight: Column | None = None, trees: int = 1, feature_share: float = 1.0, seed: int = 0) -> DataFrame:
     """Grow ``trees`` trees per station on its train rows and score all its rows with their mean.
@@ -74,12 +87,7 @@ def fit_score(rows: DataFrame, max_depth: int = 5, min_leaf: int = 1, min_train_
             .withColumns({"weight": w.cast("double"), "node": F.lit(1).cast("long"), "open": F.lit(True)}))
     rows = rows.select("station_id", "ts", "split", "label", "features", "tree", "weight", "node", "open").checkpoint()
     for _ in range(max_depth):
-        splits = best_splits(rows.where("open AND weight > 0"), keys, min_leaf, feature_share, seed)
-        rows = rows.join(splits, keys, "left")
-        beyond = (F.get("features", F.col("feature")) > F.col("threshold")).cast("long")
-        found = F.col("open") & F.col("feature").isNotNull()
-        rows = rows.withColumns({"node": F.when(found, 2 * F.col("node") + beyond).otherwise(F.col("node")), "open": found})
-        rows = rows.drop("feature", "threshold").checkpoint()
+        rows = next_level(rows, min_leaf, feature_share, seed).checkpoint()
     leaves = rows.where("weight > 0").groupBy(*keys).agg((F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("leaf"))
     scored = rows.join(leaves, keys)
     if trees == 1:

@@ -122,3 +122,13 @@ def test_more_trees_of_a_network_forest_take_no_more_jobs(spark):
         got = network_forest.predicted(rows, path, "p", F.col("features"))
         assert got.where("abs(p - label) > 1e-9").isEmpty()
     assert jobs[0] == jobs[1]
+
+
+def test_a_level_of_a_forest_exchanges_rows_but_no_sums(spark):
+    _, _, _, rows = _rows(spark)
+    rows = rows.selectExpr("*", "explode(sequence(1, 5)) AS tree", "1.0D AS weight", "1L AS node", "true AS open").checkpoint()
+    for _ in range(3):
+        level = trees.next_level(rows, 1)
+        assert "ENSURE_REQUIREMENTS" not in level._jdf.queryExecution().executedPlan().toString()
+        rows = level.checkpoint()
+    assert rows.count() == 600 and rows.select("node").distinct().count() > 4
